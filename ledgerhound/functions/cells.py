@@ -4,13 +4,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CELLS_PER_E_FOLD = 256
+_LAST_CELL = 2**15 - 1
 
 
 def magnitude_cell(value: Column) -> Column:
-    """A cell number that never falls as the value grows, found without looking at the data.
+    """A 16-bit cell number that never falls as the value grows, found without looking at the data.
 
-    A cell is about 0.4% of its values wide, so all 64-bit integers, and so all sums of money, fall
-    into fewer than 23,000 cells.
+    A cell is about 0.4% of its values wide. Only values beyond 1e55 share the outermost cells.
     """
     number = value.cast("double")
-    return F.floor(F.signum(number) * F.log1p(F.abs(number)) * CELLS_PER_E_FOLD)
+    distance = F.least(F.log1p(F.abs(number)) * CELLS_PER_E_FOLD, F.lit(_LAST_CELL))
+    return (F.signum(number) * distance).cast("short")

@@ -12,8 +12,7 @@ from ledgerhound.schemas import MONEY
 # Possessive quantifiers keep matching linear, and off the stack, however long a line is.
 _FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 _INTEGER = r"\A[+-]?[0-9]++\z"
-_PLAIN_NUMBER = r"\A[+-]?[0-9]++(?:\.[0-9]++)?\z"
-_NUMBER_WITH_EXPONENT = r"\A[+-]?[0-9]++(?:\.[0-9]++)?[eE][+-]?[0-9]++\z"
+_NUMBER = r"\A[+-]?[0-9]++(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?\z"
 
 
 def without_carriage_return(line: Column) -> Column:
@@ -22,17 +21,16 @@ def without_carriage_return(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields, still in their quotes; null if a quote is open or out of place."""
+    """What each field says without its quotes, untrimmed; null if a quote is open or out of place."""
+    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"),
-        F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),")),
+        line.rlike(rf"\A{_FIELD}(?:,{_FIELD})*+\z"), F.transform(quoted_fields, _unquoted)
     )
 
 
-def field_text(field: Column) -> Column:
-    """What a field says once its quotes are gone. Nothing is trimmed, and empty means null."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
+def _unquoted(field: Column) -> Column:
+    inner = field.substr(F.lit(2), F.length(field) - 2)
+    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def to_integer(text: Column) -> Column:
@@ -45,8 +43,7 @@ def to_money(text: Column) -> Column:
 
     Other text, and a value too large to be money, gives null.
     """
-    exact = text.try_cast(MONEY)
-    # An extreme exponent is settled by magnitude: as a decimal it could take billions of digits.
+    # Extreme values are settled by magnitude: as a decimal, 1E-999999999 has a billion digits.
     magnitude = F.abs(text.try_cast("double"))
-    scaled = F.when(magnitude < 0.001, F.lit(0).cast(MONEY)).when(magnitude < 10.0**MONEY.precision, exact)
-    return F.when(text.rlike(_PLAIN_NUMBER), exact).when(text.rlike(_NUMBER_WITH_EXPONENT), scaled)
+    moderate = F.when(magnitude < 0.001, "0").when(magnitude < 10.0**MONEY.precision, text)
+    return F.when(text.rlike(_NUMBER), moderate).try_cast(MONEY)

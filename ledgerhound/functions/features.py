@@ -25,9 +25,9 @@ BALANCE_TOLERANCE = Decimal("0.01")
 class SizeLimits(NamedTuple):
     """The lowest amount of each size band above Routine."""
 
-    significant: Decimal = Decimal("100000.00")
-    high_value: Decimal = Decimal("441000.00")
-    extreme: Decimal = Decimal("1500000.00")
+    significant: int | Decimal = 100_000
+    high_value: int | Decimal = 441_000
+    extreme: int | Decimal = 1_500_000
 
 
 def transaction_id(position: str = "txn_no") -> Column:

@@ -38,15 +38,21 @@ def parse_ledger_lines(lines: DataFrame) -> DataFrame:
     data_lines = lines.where((F.col("byte_offset") != 0) & ~F.col("line").isin("", "\r"))
 
     fields = F.col("_fields")
-    numeric = {field.name: _NUMBER_READERS[field.dataType] for field in schemas.PAYMENT if field.dataType != schemas.TEXT}
+    texts = {f"_{name}": F.nullif(F.get(fields, at), F.lit("")) for at, name in enumerate(schemas.PAYMENT_COLUMNS)}
+    numbers = {
+        field.name: _NUMBER_READERS[field.dataType](F.col(f"_{field.name}"))
+        for field in schemas.PAYMENT
+        if field.dataType in _NUMBER_READERS
+    }
     read = (
         measured_lookup(data_lines, headed_files, ["file_no"], spread_by=["byte_offset"])
-        .withColumn("_fields", csv_text.split_fields(text))
-        .withColumns({f"_{name}": csv_text.field_text(F.get(fields, at)) for at, name in enumerate(schemas.PAYMENT_COLUMNS)})
-        .withColumns({name: to_number(F.col(f"_{name}")) for name, to_number in numeric.items()})
+        .withColumn("_fields", text)
+        .withColumn("_fields", csv_text.split_fields(fields))
+        .withColumns(texts)
+        .withColumns(numbers)
     )
 
-    unread_number = reduce(operator.or_, (F.isnotnull(f"_{name}") & F.isnull(name) for name in numeric))
+    unread_number = reduce(operator.or_, (F.isnotnull(f"_{name}") & F.isnull(name) for name in numbers))
     status = (
         F.when(F.isnull("_headed"), "bad_header")
         .when(~F.array_size(fields).eqNullSafe(len(schemas.PAYMENT_COLUMNS)), "bad_shape")
@@ -55,6 +61,6 @@ def parse_ledger_lines(lines: DataFrame) -> DataFrame:
     )
     readable = is_readable()
     payment = [
-        F.when(readable, F.col(name if name in numeric else f"_{name}")).alias(name) for name in schemas.PAYMENT_COLUMNS
+        F.when(readable, F.col(name if name in numbers else f"_{name}")).alias(name) for name in schemas.PAYMENT_COLUMNS
     ]
     return read.withColumn("status", status).select(*lines.columns, "status", *payment)

@@ -94,13 +94,15 @@ def describe(rows: DataFrame, columns: Sequence[str] | None = None, by: Sequence
         )
         for name in columns
     ]
-    moments = numbers.groupBy(*by).agg(F.array(*per_column).alias("columns")).select(*by, F.inline("columns"))
+    grouped = numbers.groupBy(*by).agg(F.array(*per_column).alias("columns"))
+    moments = grouped.select(*by, F.posexplode("columns").alias("place", "moments")).select(*by, "place", "moments.*")
 
-    series = [*by, "column_name"]
-    values = numbers.unpivot(list(by), columns, "column_name", "value")
+    # A column is known by its place, not its name: small integer keys are far cheaper to hash.
+    series = [*by, "place"]
+    values = numbers.select(*by, F.posexplode(F.array(*columns)).alias("place", "value"))
     quartiles = (
-        exact_quantiles(values, series, list(QUARTILES.values()))
+        exact_quantiles(values.withColumn("place", F.col("place").cast("short")), series, list(QUARTILES.values()))
         .groupBy(*series)
         .agg(*(F.max(F.when(F.col("fraction") == q, interpolated())).alias(name) for name, q in QUARTILES.items()))
     )
-    return moments.join(quartiles, series, "left").select(*series, *STATISTICS)
+    return moments.join(quartiles, series, "left").select(*by, "column_name", *STATISTICS)

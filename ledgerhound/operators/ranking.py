@@ -7,10 +7,20 @@ from pyspark.sql import functions as F
 
 from ledgerhound.functions.cells import magnitude_cell
 from ledgerhound.operators.joins import salted_lookup
+from ledgerhound.sources.scratch import materialize
 
 CHUNK_BYTES = 4 * 1024 * 1024
 
 
+def in_order(rows: DataFrame, *keys: Column | str) -> DataFrame:
+    """`orderBy` for few rows that are costly to compute.
+
+    A sort first samples its input, which runs the input's last stage twice. Shuffling the rows
+    beforehand makes that stage a cheap read.
+    """
+    return rows.hint("rebalance").orderBy(*keys)
+
+
 def with_weight_before(rows: DataFrame, order: Sequence[str], weight: Column) -> DataFrame:
     """Add `weight_before`, the summed weight of all earlier rows, and `weight_total`.
 
@@ -46,6 +56,7 @@ def with_rows_below(rows: DataFrame, value: str, row_id: str) -> DataFrame:
 
     Only the distinct values are ranked, so any number of ties costs no more than one value does.
     """
+    rows = materialize(rows, "ranked").rows
     frequencies = rows.where(F.isnotnull(value)).groupBy(value).agg(F.count("*").alias("_ties"))
     ranked = with_weight_before(
         frequencies.withColumn("_cell", magnitude_cell(F.col(value))), ["_cell", value], F.col("_ties")

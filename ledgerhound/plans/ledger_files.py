@@ -47,8 +47,8 @@ def read_ledger(spark: SparkSession, path: str, quarantine_path: str | None = No
     """The ledger at `path`. A missing path is an error.
 
     A path ending in `.parquet` is a table that carries its own `txn_no` or `transaction_id`. Any
-    other is a headed CSV file, or a folder of them, whose rows are numbered here.
+    other is a headed CSV file, or a folder of them, whose rows are numbered here, once.
     """
     if path.rstrip("/").endswith(".parquet"):
         return conform_payments(spark.read.parquet(files.require(spark, path)))
-    return ledger_from_lines(read_lines(spark, path), quarantine_path)
+    return materialize(ledger_from_lines(read_lines(spark, path), quarantine_path), "ledger").rows

@@ -3,14 +3,17 @@
 import logging
 from dataclasses import dataclass
 from decimal import Decimal
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerhound.operators import quality, scoring
 from ledgerhound.parallel import run_together
 from ledgerhound.plans.ledger_files import read_ledger
 from ledgerhound.reports import risk
 from ledgerhound.sources.csv_files import write_csv
+from ledgerhound.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -23,35 +26,34 @@ class ScoringReport:
     failed_checks: list[Row]
 
 
-def write_scored(ledger: DataFrame, output_path: str) -> ScoringReport:
-    """Replace `output_path` with the ledger scored under the standard rules.
+def score_ledger(
+    spark: SparkSession, input_path: str, output_path: str, quarantine_path: str | None = None
+) -> ScoringReport:
+    """Replace `output_path` with the ledger at `input_path`, scored under the standard rules.
 
-    Checks that fail are logged and reported, but never stop the run.
+    Checks that fail are logged and reported, but never stop the run. `read_ledger` describes the
+    forms that the input may have.
     """
-    scored = scoring.score(ledger)
-    _, outcomes, row_count, scores, shares = run_together(
-        ledger.sparkSession,
-        [
-            lambda: write_csv(scored, output_path),
-            quality.run_checks(scored, quality.scored_checks(scored)).collect,
-            scored.count,
-            risk.score_summary(scored).first,
-            risk.priority_share(scored).collect,
-        ],
+    scored = scoring.score(read_ledger(spark, input_path, quarantine_path))
+    checks = quality.run_checks(scored, quality.scored_checks(scored))
+    _, outcomes, distribution = run_together(
+        spark, [partial(write_csv, scored, output_path), checks.collect, partial(_distribution, scored)]
     )
-    report = ScoringReport(row_count, scores.asDict(), dict(shares), quality.warn_of_failures(outcomes))
+    report = ScoringReport(*distribution, quality.warn_of_failures(outcomes))
     log.info("Scored %d payments into %s", report.row_count, output_path)
     log.info("Scores: %s", report.scores)
     log.info("Priorities: %s", ", ".join(f"{name} {share}%" for name, share in report.priority_percentages.items()))
     return report
 
 
-def score_ledger(spark: SparkSession, input_path: str, output_path: str, quarantine_path: str | None = None) -> ScoringReport:
-    """Score the ledger at `input_path` under the standard rules. See `read_ledger` for its forms."""
-    return write_scored(read_ledger(spark, input_path, quarantine_path), output_path)
+def _distribution(scored: DataFrame) -> tuple[int, dict[str, float], dict[str, Decimal]]:
+    """The row count, score statistics and priority shares, all from one narrow scan."""
+    counts = materialize(risk.score_counts(scored), "scores", payments=F.sum("transaction_count"))
+    summary, shares = risk.score_summary(counts.rows).first(), risk.priority_share(counts.rows).collect()
+    return counts.figures["payments"] or 0, summary.asDict(), dict(shares)
 
 
 def audit_ledger(spark: SparkSession, input_path: str, output_path: str, quarantine_path: str | None = None) -> None:
-    """Score the ledger at `input_path` under the balance-audit rules, keeping any ids that it has."""
+    """Replace `output_path` with the ledger under the balance-audit rules, keeping any ids it has."""
     write_csv(scoring.score_with_balance_audit(read_ledger(spark, input_path, quarantine_path)), output_path)
     log.info("Wrote the balance audit to %s", output_path)

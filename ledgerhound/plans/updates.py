@@ -3,7 +3,7 @@
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhound.operators import cases, facts, scoring, summaries
@@ -16,6 +16,8 @@ from ledgerhound.warehouse import StoredWarehouse
 
 log = logging.getLogger(__name__)
 
+COMPACT_ABOVE_FOLDERS = 100
+
 
 @dataclass(frozen=True)
 class FactChange:
@@ -54,9 +56,10 @@ def merge_feed(warehouse: StoredWarehouse, feed: DataFrame) -> FactChange:
     Only days on which a stored payment is replaced are written anew; new payments are added beside
     the files that exist. Merging the same feed again leaves the same rows.
     """
-    scored = scoring.score(feed)
-    usable = facts.to_fact(scored).dropDuplicates(["transaction_id"])
-    newly_rejected = facts.rejected(scored).subtract(warehouse.rejected_payments.read())
+    last_sent_first = Window.partitionBy("txn_no").orderBy(F.desc("sent_at"))
+    deliveries = feed.where(facts.is_usable()).withColumn("delivery", F.row_number().over(last_sent_first))
+    usable = facts.to_fact(scoring.score(deliveries.where(F.col("delivery") == 1)))
+    newly_rejected = facts.rejected(scoring.score(feed)).subtract(warehouse.rejected_payments.read())
     added, _ = run_together(
         warehouse.spark,
         [
@@ -65,12 +68,19 @@ def merge_feed(warehouse: StoredWarehouse, feed: DataFrame) -> FactChange:
         ],
     )
 
-    stored = warehouse.fact
-    overtaken = stored.select("transaction_id", "day", "sender_account").join(added.for_join(), "transaction_id", "left_semi")
-    superseded = materialize(overtaken, "superseded", days=F.collect_set("day"))
+    table, stored = warehouse.fact_table, warehouse.fact
+    overtaken = stored.join(added.for_join(), "transaction_id", "left_semi")
+    superseded = materialize(
+        overtaken.select("transaction_id", "day", "sender_account"), "superseded", days=F.collect_set("day")
+    )
     days = superseded.figures["days"]
     survivors = stored.where(F.col("day").isin(days)).join(superseded.for_join(), "transaction_id", "left_anti")
-    version = warehouse.fact_table.replace_partitions(survivors.unionByName(added.rows), days)
+    if superseded.is_small:
+        # A broadcast join leaves the stored rows in place, so they are copied without any shuffle.
+        rows = survivors.unionByName(table.laid_out(added.rows))
+    else:
+        rows = table.laid_out(survivors.unionByName(added.rows))
+    version = table.replace_partitions(rows, days)
     log.info("Inserted %d payments and replaced %d", added.count - superseded.count, superseded.count)
     return FactChange(version.number, added, superseded)
 
@@ -132,3 +142,15 @@ def merge_case_edits(warehouse: StoredWarehouse, case_updates: DataFrame) -> Non
     )
     if days:
         warehouse.case_table.replace_partitions(cases.apply_edits(stored.where(F.col("day").isin(days)), edits), days)
+
+
+def maintain(warehouse: StoredWarehouse, compact_above: int = COMPACT_ABOVE_FOLDERS) -> list[str]:
+    """Compact the tables that many appends have scattered, and rebuild stale summaries.
+
+    Run it while no stream is writing. It returns the folders that no table uses any more.
+    """
+    for table in warehouse.stored_tables():
+        if len(table.version().folders) > compact_above:
+            table.compact()
+    loading.rebuild_stale_tables(warehouse)
+    return [folder for table in warehouse.stored_tables() for folder in table.unused_folders()]

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhound.queries.plain_sql import WAREHOUSE, percent
 from ledgerhound.reports import investigation
+from ledgerhound.reports.investigation import HIGH_VALUE_ABOVE, LARGE_CASH_OUT_ABOVE, MULE_MIN_SENDERS
 from ledgerhound.sources.inputs import read_input
 from ledgerhound.warehouse import open_warehouse
 
@@ -29,7 +30,7 @@ def queue(spark: SparkSession, data_dir: str) -> DataFrame:
 QUEUE_SQL = WAREHOUSE + QUEUE_SELECT.format(cases="pending")
 
 
-def high_value_cases(spark: SparkSession, data_dir: str, min_amount: int = 441_000) -> DataFrame:
+def high_value_cases(spark: SparkSession, data_dir: str, min_amount: int = HIGH_VALUE_ABOVE) -> DataFrame:
     """Pending cases large enough for a senior investigator."""
     return investigation.high_value_cases(open_warehouse(spark, data_dir).cases, min_amount)
 
@@ -40,7 +41,7 @@ FROM pending WHERE amount > 441000 ORDER BY amount DESC, transaction_id
 """
 
 
-def large_cash_outs(spark: SparkSession, data_dir: str, min_amount: int = 100_000) -> DataFrame:
+def large_cash_outs(spark: SparkSession, data_dir: str, min_amount: int = LARGE_CASH_OUT_ABOVE) -> DataFrame:
     """Large pending cash-outs, where the money is leaving the system."""
     return investigation.large_cash_outs(open_warehouse(spark, data_dir).cases, min_amount)
 
@@ -62,7 +63,7 @@ FROM cases GROUP BY ALL ORDER BY 1, 2 NULLS FIRST
 """
 
 
-def mule_accounts(spark: SparkSession, data_dir: str, min_senders: int = investigation.MULE_MIN_SENDERS) -> DataFrame:
+def mule_accounts(spark: SparkSession, data_dir: str, min_senders: int = MULE_MIN_SENDERS) -> DataFrame:
     """Likely money mules: accounts that collect suspect payments from several senders."""
     return investigation.mule_accounts(open_warehouse(spark, data_dir).fact, min_senders)
 

@@ -58,7 +58,7 @@ AUDIT_LEDGER_SQL = AUDITED_ROWS_SQL
 
 def score_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, extremes, median and upper quartile of the scores."""
-    return risk.score_summary(scored_rows(spark, data_dir))
+    return risk.score_summary(risk.score_counts(scored_rows(spark, data_dir)))
 
 
 SCORE_SUMMARY_SQL = f"""{WAREHOUSE}
@@ -70,7 +70,7 @@ FROM scored
 
 def priority_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each priority's percentage of the ledger."""
-    return risk.priority_share(scored_rows(spark, data_dir))
+    return risk.priority_share(risk.score_counts(scored_rows(spark, data_dir)))
 
 
 PRIORITY_SHARE_SQL = f"""{WAREHOUSE}

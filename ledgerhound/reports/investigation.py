@@ -10,34 +10,38 @@ from ledgerhound.functions.totals import money_total
 from ledgerhound.operators import views
 from ledgerhound.operators.cases import is_pending
 from ledgerhound.operators.joins import salted_lookup
+from ledgerhound.operators.ranking import in_order
 from ledgerhound.operators.sketches import approximate_distinct
+from ledgerhound.sources.scratch import materialize
 
+HIGH_VALUE_ABOVE = 441_000
+LARGE_CASH_OUT_ABOVE = 100_000
 MULE_MIN_SENDERS = 2
 REVIEW_TARGET_HOURS = 1
 
 
 def queue(cases: DataFrame, customers: DataFrame) -> DataFrame:
     """Pending Critical and High cases in the order to work on them, with the sender's record."""
-    waiting = views.pending_priority_cases(cases).select("transaction_id", "customer_id", "amount", "priority", "risk_score")
-    return views.with_sender_record(waiting, customers).orderBy(most_urgent_first(), F.desc("amount"), "transaction_id")
+    shown = ["transaction_id", "customer_id", "amount", "priority", "risk_score"]
+    waiting = views.with_sender_record(views.pending_priority_cases(cases).select(shown), customers)
+    return in_order(waiting, most_urgent_first(), F.desc("amount"), "transaction_id")
 
 
-def _pending_above(cases: DataFrame, min_amount: int) -> DataFrame:
-    return cases.where(is_pending() & (F.col("amount") > min_amount)).orderBy(F.desc("amount"), "transaction_id")
+def _pending_above(cases: DataFrame, min_amount: int, *details: str) -> DataFrame:
+    pending = cases.where(is_pending() & (F.col("amount") > min_amount))
+    shown = pending.select("transaction_id", "customer_id", "amount", *details)
+    return in_order(shown, F.desc("amount"), "transaction_id")
 
 
-def high_value_cases(cases: DataFrame, min_amount: int = 441_000) -> DataFrame:
+def high_value_cases(cases: DataFrame, min_amount: int = HIGH_VALUE_ABOVE) -> DataFrame:
     """Pending cases of any priority strictly above an amount, largest first."""
-    return _pending_above(cases, min_amount).select(
-        "transaction_id", "customer_id", "amount", "transaction_type", "priority", "risk_score"
-    )
+    return _pending_above(cases, min_amount, "transaction_type", "priority", "risk_score")
 
 
-def large_cash_outs(cases: DataFrame, min_amount: int = 100_000) -> DataFrame:
+def large_cash_outs(cases: DataFrame, min_amount: int = LARGE_CASH_OUT_ABOVE) -> DataFrame:
     """Pending cash-outs strictly above an amount: money that is about to leave the system."""
-    return _pending_above(cases.where(F.col("transaction_type") == "CASH_OUT"), min_amount).select(
-        "transaction_id", "customer_id", "amount", "account_drained", "risk_score"
-    )
+    cash_outs = cases.where(F.col("transaction_type") == "CASH_OUT")
+    return _pending_above(cash_outs, min_amount, "account_drained", "risk_score")
 
 
 def workload(cases: DataFrame) -> DataFrame:
@@ -100,7 +104,7 @@ def sender_history(fact: DataFrame) -> DataFrame:
     )
     up_to_here = Window.partitionBy("customer_id").orderBy("step").rowsBetween(Window.unboundedPreceding, 0)
     records = hours.withColumns({name: F.sum(name).over(up_to_here) - F.col(name) for name in counts})
-    suspects = payments.where(is_suspect()).select("transaction_id", "customer_id", "step")
+    suspects = materialize(payments.where(is_suspect()).select("transaction_id", "customer_id", "step"), "cases").rows
     known = salted_lookup(suspects, records.where("has_case"), ["customer_id", "step"], spread_by=["transaction_id"])
     rate = percentage(F.col("prior_frauds"), F.col("prior_transactions"))
     return known.select(*suspects.columns, *counts, rate.alias("prior_fraud_rate"))

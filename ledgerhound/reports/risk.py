@@ -4,25 +4,25 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound import schemas
-from ledgerhound.functions.risk import CRITICAL_SCORE, PRIORITIES, most_urgent_first
+from ledgerhound.functions.risk import CRITICAL_SCORE, PRIORITIES, most_urgent_first, priority
 from ledgerhound.functions.rounding import percentage, quotient
 from ledgerhound.functions.totals import money_total
 from ledgerhound.operators.ranking import band_of_position, with_weight_before
 
 
-def _score_counts(payments: DataFrame) -> DataFrame:
+def score_counts(payments: DataFrame) -> DataFrame:
     """Payments per score: 101 rows at most, whatever the size of the table."""
     return payments.groupBy("risk_score").agg(F.count("*").alias("transaction_count"))
 
 
 def score_histogram(fact: DataFrame) -> DataFrame:
-    return _score_counts(fact).orderBy(F.desc("risk_score"))
+    return score_counts(fact).orderBy(F.desc("risk_score"))
 
 
-def score_summary(scored: DataFrame) -> DataFrame:
-    """Mean, extremes, median and upper quartile of the scores of a scoring run."""
+def score_summary(counts: DataFrame) -> DataFrame:
+    """Mean, extremes, median and upper quartile of the scores, from their `score_counts`."""
     score, frequency = F.col("risk_score"), F.col("transaction_count")
-    return _score_counts(scored).agg(
+    return counts.agg(
         (F.sum(score * frequency) / F.sum(frequency)).alias("mean_score"),
         F.min(score).alias("min_score"),
         F.percentile(score, 0.5, frequency).alias("p50_score"),
@@ -31,11 +31,13 @@ def score_summary(scored: DataFrame) -> DataFrame:
     )
 
 
-def priority_share(scored: DataFrame) -> DataFrame:
-    """Every priority's percentage of a scoring run, even if it is 0, with halves rounded to even."""
-    counts = scored.agg(F.count("*").alias("total"), *(F.count_if(F.col("priority") == name).alias(name) for name in PRIORITIES))
+def priority_share(counts: DataFrame) -> DataFrame:
+    """Every priority's percentage of `score_counts`, even if it is 0, with halves rounded to even."""
+    frequency, queue = F.col("transaction_count"), priority()
+    per_queue = [F.sum(F.when(queue == name, frequency).otherwise(0)).alias(name) for name in PRIORITIES]
+    queues = counts.agg(F.sum(frequency).alias("total"), *per_queue).unpivot("total", None, "priority", "rows")
     share = quotient(F.col("rows") * 100, F.col("total"), schemas.PERCENT, half_even=True)
-    return counts.unpivot("total", list(PRIORITIES), "priority", "rows").select("priority", share.alias("percent"))
+    return queues.select("priority", share.alias("percent"))
 
 
 def priority_distribution(fact: DataFrame) -> DataFrame:
@@ -86,7 +88,7 @@ def percentile_bands(fact: DataFrame, bands: int = 100) -> DataFrame:
     Sorted by score, the payments of one score fill one run of positions. The bands follow from the
     ends of those runs, so no payment is ever sorted.
     """
-    runs = with_weight_before(_score_counts(fact), ["risk_score"], F.col("transaction_count"))
+    runs = with_weight_before(score_counts(fact), ["risk_score"], F.col("transaction_count"))
     first, total = F.col("weight_before"), F.col("weight_total")
     last = first + F.col("transaction_count") - 1
     touched = F.sequence(band_of_position(first, total, bands), band_of_position(last, total, bands))

@@ -66,14 +66,17 @@ class StoredTable:
 
     def replace(self, rows: DataFrame, marks: Marks | None = None) -> Version:
         """Make `rows` the whole table and `marks` its only marks."""
-        return self._write(rows, self.version(), [], marks or {})
+        return self._write(self.laid_out(rows), self.version(), [], marks or {})
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> Version:
         base = self.version()
-        return self._write(rows, base, base.folders, {**base.marks, **(marks or {})})
+        return self._write(self.laid_out(rows), base, base.folders, {**base.marks, **(marks or {})})
 
     def replace_partitions(self, rows: DataFrame, values: Iterable[int], marks: Marks | None = None) -> Version:
-        """Drop the partitions with these values and add `rows`. Other files stay as they are."""
+        """Drop the partitions with these values and add `rows`. Other files stay as they are.
+
+        Rows read from this table are already in a good layout. Pass any others through `laid_out`.
+        """
         base = self.version()
         dropped = {f"{self.partition_by}={value}" for value in values}
         kept = []
@@ -83,6 +86,11 @@ class StoredTable:
             kept += [folder] if remaining == partitions else remaining
         return self._write(rows, base, kept, {**base.marks, **(marks or {})})
 
+    def laid_out(self, rows: DataFrame) -> DataFrame:
+        """Rows moved so that a small partition gets one file and a large one many tasks."""
+        rows = rows.select(self.schema.names)
+        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+
     def compact(self) -> Version:
         """Rewrite the table into few large files, after many small appends."""
         return self.replace(self.read().hint("rebalance"), self.version().marks)
@@ -105,12 +113,8 @@ class StoredTable:
 
     def _write(self, rows: DataFrame, base: Version, kept: list[str], marks: Marks) -> Version:
         folder = f"write=w{uuid.uuid4().hex}"
-        rows = rows.select(self.schema.names)
-        if self.partition_by:
-            # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-            rows = rows.hint("rebalance", self.partition_by)
         written = Observation()
-        rows.observe(written, F.count("*").alias("rows")).write.parquet(
+        rows.select(self.schema.names).observe(written, F.count("*").alias("rows")).write.parquet(
             f"{self.path}/{folder}", partitionBy=self.partition_by
         )
         count = written.get["rows"]

@@ -1,18 +1,20 @@
 """What all streams share: reading arriving files, starting a query and writing each batch once."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from ledgerhound.session import temporary_settings
 from ledgerhound.sources import files
 from ledgerhound.sources.table import StoredTable
 
 STREAM_BATCH = "stream_batch"
 MAX_BYTES_PER_BATCH = 256 * 1024**3
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 # Remembering every payment takes more room than the heap has, so state is kept on disk.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -32,19 +34,6 @@ def read_arriving(spark: SparkSession, path: str, schema: StructType, files_per_
     return spark.readStream.schema(schema).options(**limit).parquet(path)
 
 
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session doesn't make itself, for the length of the block."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
-
-
 def start(
     stream: DataFrame,
     target: StoredTable,
@@ -57,13 +46,17 @@ def start(
     Its progress is kept inside the target table's folder, so the two can't be separated, and
     starting the stream again continues from there.
     """
+    spark = stream.sparkSession
+    # Spark turns adaptive execution off for a stream with state, but writing a batch is batch work.
+    adaptive = {_ADAPTIVE: spark.conf.get(_ADAPTIVE)}
 
     def write_computed_once(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
             # State advances only in partitions that are computed, even if the batch is already stored.
             batch.count()
-            write_batch(batch, batch_id)
+            with temporary_settings(batch.sparkSession, adaptive):
+                write_batch(batch, batch_id)
         finally:
             batch.unpersist()
 
@@ -73,7 +66,8 @@ def start(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(write_computed_once)
     )
-    with _defaults(stream.sparkSession, _STATE_ON_DISK):
+    not_chosen = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
+    with temporary_settings(spark, not_chosen):
         return writer.start()
 
 

@@ -29,16 +29,22 @@ class Warehouse:
     daily: DataFrame
     hourly: DataFrame
 
-    def relations(self) -> dict[str, DataFrame]:
-        """All tables and views, by the names that SQL knows them under."""
-        fact, customers, case_rows, daily, hourly = self.fact, self.customers, self.cases, self.daily, self.hourly
+    def tables(self) -> dict[str, DataFrame]:
+        """The tables, by the names that SQL knows them under."""
         return {
             "dim_transaction_type": self.types,
-            FACT_TABLE: fact,
-            "customer_summary": customers,
-            "fraud_investigation": case_rows,
-            "daily_fraud_summary": daily,
-            "hourly_fraud_summary": hourly,
+            FACT_TABLE: self.fact,
+            "customer_summary": self.customers,
+            "fraud_investigation": self.cases,
+            "daily_fraud_summary": self.daily,
+            "hourly_fraud_summary": self.hourly,
+        }
+
+    def relations(self) -> dict[str, DataFrame]:
+        """The tables and the views over them."""
+        tables = self.tables()
+        _, fact, customers, case_rows, daily, hourly = tables.values()
+        return tables | {
             "vw_high_risk_transactions": views.high_risk_transactions(fact),
             "vw_high_risk_customers": views.high_risk_customers(customers),
             "vw_daily_fraud": views.daily_fraud(daily),
@@ -114,6 +120,9 @@ class StoredWarehouse(Warehouse):
     def _table(self, name: str, schema: StructType, partition_by: str | None = None) -> StoredTable:
         return StoredTable(self.spark, f"{self.location}/{name}", schema, partition_by)
 
+    def stored_tables(self) -> list[StoredTable]:
+        return [table for table in vars(self).values() if isinstance(table, StoredTable)]
+
     @property
     def types(self) -> DataFrame:
         return self.type_table.read()

@@ -3,7 +3,10 @@ from pathlib import Path
 
 import pytest
 
-from ledgerhound.session import build_session
+from ledgerhound.operators import joins
+from ledgerhound.session import build_session, temporary_settings
+from ledgerhound.sources import scratch
+from tests.builders import odd_tables, write_inputs
 
 pytest.register_assert_rewrite("tests.comparing")
 
@@ -30,3 +33,18 @@ def sample_dir() -> str:
 def small_dir() -> str:
     """A folder of input tables with 2,000 payments."""
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    """A folder of small input tables full of nulls, ties, limits and awkward text."""
+    return write_inputs(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch):
+    """Make small tables take the paths of large ones: nothing fits a broadcast, and few keys do."""
+    monkeypatch.setattr(scratch, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(joins, "HEAVY_KEYS", 2)
+    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield

@@ -3,11 +3,38 @@
 import pytest
 
 from ledgerhound.queries.catalog import all_queries
+from tests.builders import drain, payment, write_inputs
 from tests.comparing import assert_matches_sql
 
 STATED = {name: query for name, query in all_queries().items() if query.sql}
+FRAUD_FIGURES = [name for name in STATED if name.startswith(("executive", "dashboard", "risk", "calibration"))]
+
+
+def check(spark, data_dir, name):
+    assert_matches_sql(STATED[name].run(spark, data_dir), data_dir, STATED[name].sql)
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_on_the_sample_tables(spark, sample_dir, name):
-    assert_matches_sql(STATED[name].run(spark, sample_dir), sample_dir, STATED[name].sql)
+    check(spark, sample_dir, name)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_odd_rows_without_broadcasts(spark, odd_dir, as_if_large, name):
+    check(spark, odd_dir, name)
+
+
+@pytest.mark.parametrize("name", STATED)
+def test_on_empty_tables(spark, tmp_path, name):
+    check(spark, write_inputs(tmp_path), name)
+
+
+@pytest.mark.parametrize("name", FRAUD_FIGURES)
+def test_without_any_fraud(spark, tmp_path, name):
+    check(spark, write_inputs(tmp_path, ledger=[payment(1), drain(2, step=30), drain(3, step=100)]), name)
+
+
+@pytest.mark.parametrize("name", FRAUD_FIGURES)
+def test_with_frauds_that_cancel_out(spark, tmp_path, name):
+    ledger = [drain(1, amount=-5, isfraud=1), drain(2, step=30, amount=5, isfraud=1, type="CASH_OUT")]
+    check(spark, write_inputs(tmp_path, ledger=ledger), name)
