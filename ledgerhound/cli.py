@@ -53,7 +53,7 @@ def score(spark: SparkSession, arguments: Arguments) -> None:
 def load(spark: SparkSession, arguments: Arguments) -> None:
     """Build the warehouse from a scored ledger's CSV."""
     warehouse = StoredWarehouse(spark, arguments.warehouse)
-    loading.load_scored_csv(warehouse, arguments.scored)
+    loading.load_scored_csv(warehouse, arguments.scored, balance_audit=arguments.balance_audit)
     loading.rebuild_stale_tables(warehouse)
     _report_counts(loading.publish_and_count(warehouse))
 
@@ -96,18 +96,19 @@ def copy_to_database(spark: SparkSession, arguments: Arguments) -> None:
 
 def stream(spark: SparkSession, arguments: Arguments) -> None:
     """Keep one table current from the Parquet files that arrive in a folder."""
-    warehouse, every = StoredWarehouse(spark, arguments.warehouse), arguments.every
+    warehouse = StoredWarehouse(spark, arguments.warehouse)
+    every, forget_after = arguments.every, arguments.forget_after
     schema = schemas.CASE_UPDATES if arguments.table == "cases" else schemas.PAYMENT_FEED
     arriving = read_arriving(spark, arguments.folder, schema)
     match arguments.table:
         case "fact":
-            running = payments.ingest(arriving, warehouse, every)
+            running = payments.ingest(arriving, warehouse, every, forget_after)
         case "alerts":
-            running = payments.raise_alerts(arriving, warehouse.customers, warehouse.live_alerts, every=every)
+            running = payments.raise_alerts(arriving, warehouse.customers, warehouse.live_alerts, every, forget_after)
         case "daily":
-            running = payments.keep_daily_summary(arriving, warehouse.live_daily, every)
+            running = payments.keep_daily_summary(arriving, warehouse.live_daily, every, forget_after)
         case "mules":
-            running = payments.watch_mule_accounts(arriving, warehouse.live_mule_accounts, every=every)
+            running = payments.watch_mule_accounts(arriving, warehouse.live_mule_accounts, every)
         case _:
             running = case_edits.apply_case_edits(arriving, warehouse, every)
     running.awaitTermination()
@@ -153,6 +154,9 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--output", help="write the whole result as Parquet to this new folder")
     result.add_argument("--show", type=int, default=20, help="otherwise print this many rows")
 
+    rules = argparse.ArgumentParser(add_help=False)
+    rules.add_argument("--balance-audit", action="store_true", help="the balance-audit rules, not the standard ones")
+
     service = argparse.ArgumentParser(add_help=False)
     source = service.add_mutually_exclusive_group(required=True)
     source.add_argument("--url", help=f"address of a hosted model, whose key is in {SERVICE_KEY_VARIABLE}")
@@ -173,10 +177,9 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(positional)
         return added
 
-    scoring = command(score, "ledger", "scored")
-    scoring.add_argument("--balance-audit", action="store_true", help="use the balance-audit rules")
+    scoring = command(score, "ledger", "scored", options=[rules])
     scoring.add_argument("--quarantine", help="where unreadable CSV lines go; without it they are an error")
-    command(load, "scored", "warehouse")
+    command(load, "scored", "warehouse", options=[rules])
     command(build, "ledger", "warehouse")
     command(take_in, "files", "warehouse", options=[result])
     command(merge_feed, "feed", "warehouse")
@@ -187,6 +190,7 @@ def _parser() -> argparse.ArgumentParser:
     streaming = command(stream, "folder", "warehouse")
     streaming.add_argument("table", choices=["fact", "alerts", "daily", "mules", "cases"])
     streaming.add_argument("--every", help='an interval such as "1 minute"; without it, stop once caught up')
+    streaming.add_argument("--forget-after", help='how long fact, alerts and daily remember an id, such as "45 days"')
     command(narrate, "requests", "warehouse", "store", options=[service])
     command(case_cards, "warehouse", "store", options=[service])
     querying = command(query, "data", options=[result])

@@ -13,6 +13,7 @@ from ledgerhound.sources.scratch import Materialized
 
 SALTS = 1024
 HEAVY_KEYS = 10_000
+HEAVY_FROM_ROWS = 1_000
 
 
 def salted_lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
@@ -37,14 +38,14 @@ def measured_lookup(rows: DataFrame, table: Materialized, keys: Sequence[str], s
 def weighted_lookup(rows: DataFrame, table: DataFrame, key: str, weight: str, row_id: str) -> DataFrame:
     """Left-join a table whose `weight` column tells how many rows a key can have at most.
 
-    The 10,000 heaviest keys are broadcast, and their rows pass the shuffle under their unique
-    `row_id`, a column of the key's type. Every other key holds under a ten-thousandth of the total
-    weight. Unlike `salted_lookup`, this reads `rows` only once.
+    The heaviest keys, 10,000 at most, are broadcast, and their rows pass the shuffle under their
+    unique `row_id`, a column of the key's type. All other keys are joined in the shuffle: each has
+    few rows or under a ten-thousandth of the total weight. `rows` is read only once.
     """
     values = [name for name in table.columns if name not in (key, weight)]
     packed = table.where(F.isnotnull(key)).select(key, weight, F.struct(*values).alias("_found"))
-    heavy = packed.orderBy(F.desc(weight), key).limit(HEAVY_KEYS).select(key, F.col("_found").alias("_heavy"))
-    routed = rows.join(F.broadcast(heavy), key, "left").withColumn(
+    heavy = packed.where(F.col(weight) >= HEAVY_FROM_ROWS).orderBy(F.desc(weight), key).limit(HEAVY_KEYS)
+    routed = rows.join(F.broadcast(heavy.select(key, F.col("_found").alias("_heavy"))), key, "left").withColumn(
         "_route", F.when(F.isnull("_heavy"), F.col(key)).otherwise(F.col(row_id))
     )
     joined = routed.join(packed.select(F.col(key).alias("_route"), "_found"), "_route", "left")

@@ -76,3 +76,9 @@ def score_with_balance_audit(
     )
     scored = with_risk(featured, rules).withColumn("account_drained", F.col("account_drained").cast("int"))
     return scored.select(*schemas.AUDIT_SCORED.names, *keep)
+
+
+def in_standard_shape(audited: DataFrame) -> DataFrame:
+    """A balance audit with the columns of a standard scoring run, so that it can be loaded too."""
+    changes = {"balance_change": features.balance_change(), "account_drained": F.col("account_drained") == 1}
+    return audited.withColumns(changes).select(schemas.SCORED.names)

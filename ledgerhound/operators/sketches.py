@@ -10,6 +10,12 @@ from ledgerhound.operators.profiling import QUARTILES
 QUANTILE_ACCURACY = 5_000
 DISTINCT_SKETCH_BITS = 13
 PERCENTILE_HALVINGS = 8
+SKETCHING_TASKS = 4096
+
+
+def _in_few_sketches(rows: DataFrame) -> DataFrame:
+    """Let a task read many splits, because one task has to merge the sketches of all the others."""
+    return rows.coalesce(max(SKETCHING_TASKS, rows.sparkSession.sparkContext.defaultParallelism))
 
 
 def approximate_quartiles(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
@@ -25,8 +31,8 @@ def approximate_quartiles(rows: DataFrame, columns: Sequence[str], by: Sequence[
             F.max(name).alias("max_value"),
         )
 
-    grouped = rows.dropna(subset=list(by)).groupBy(*by).agg(F.array(*map(figures, columns)).alias("columns"))
-    return grouped.select(*by, F.inline("columns"))
+    groups = _in_few_sketches(rows.dropna(subset=list(by))).groupBy(*by)
+    return groups.agg(F.array(*map(figures, columns)).alias("columns")).select(*by, F.inline("columns"))
 
 
 def approximate_distinct(column: str) -> Column:
@@ -47,7 +53,7 @@ def with_approximate_percentile(rows: DataFrame, value: str) -> DataFrame:
     """
     slices = 2**PERCENTILE_HALVINGS
     fractions = F.expr(f"array({', '.join(f'{cut / slices}D' for cut in range(1, slices))})")
-    cuts = rows.agg(F.percentile_approx(value, fractions, QUANTILE_ACCURACY)).scalar()
+    cuts = _in_few_sketches(rows).agg(F.percentile_approx(value, fractions, QUANTILE_ACCURACY)).scalar()
     searched = rows.withColumns({"_cuts": cuts, "_below": F.lit(0)})
     for stride in (2**power for power in reversed(range(PERCENTILE_HALVINGS))):
         further = F.col("_below") + stride

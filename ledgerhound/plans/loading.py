@@ -31,22 +31,30 @@ class LoadReport(NamedTuple):
 
 
 def load_fact(
-    warehouse: StoredWarehouse,
-    scored: DataFrame,
-    required: Sequence[str] = schemas.PAYMENT_COLUMNS,
-    marks: Marks | None = None,
+    warehouse: StoredWarehouse, scored: DataFrame, marks: Marks | None = None, trusted: bool = True
 ) -> LoadReport:
-    """Replace the fact table with the usable rows of a scored ledger, and quarantine the others."""
+    """Replace the fact table with the usable rows of a scored ledger, and quarantine the others.
+
+    Rows that come straight from `scoring.score` are `trusted`. In any others the derived columns
+    are checked for nulls too, and a repeated id is an error that leaves the fact table as it was.
+    """
+    required = schemas.PAYMENT_COLUMNS if trusted else schemas.SCORED.names
     # The quarantine comes first, so that marks on the fact table vouch for both.
     rejected = warehouse.rejected_payments.replace(facts.rejected(scored, required).hint("rebalance"))
-    loaded = warehouse.fact_table.replace(facts.to_fact(scored, required), marks)
+    loaded = warehouse.fact_table.replace(facts.to_fact(scored, required), marks, check_key=not trusted)
     log.info("Loaded %d payments and quarantined %d", loaded.rows_written, rejected.rows_written)
     return LoadReport(loaded.rows_written, rejected.rows_written)
 
 
-def load_scored_csv(warehouse: StoredWarehouse, path: str, marks: Marks | None = None) -> LoadReport:
-    """Load what a scoring run wrote. A file may have been edited, so derived columns are checked too."""
-    return load_fact(warehouse, read_csv(warehouse.spark, path, schemas.SCORED), schemas.SCORED.names, marks)
+def load_scored_csv(
+    warehouse: StoredWarehouse, path: str, marks: Marks | None = None, balance_audit: bool = False
+) -> LoadReport:
+    """Load what a scoring run wrote, under the standard rules or the balance-audit ones."""
+    if balance_audit:
+        scored = scoring.in_standard_shape(read_csv(warehouse.spark, path, schemas.AUDIT_SCORED))
+    else:
+        scored = read_csv(warehouse.spark, path, schemas.SCORED)
+    return load_fact(warehouse, scored, marks, trusted=False)
 
 
 def store_types(warehouse: StoredWarehouse, existing: DataFrame | None = None) -> None:

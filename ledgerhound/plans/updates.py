@@ -77,10 +77,9 @@ def merge_feed(warehouse: StoredWarehouse, feed: DataFrame) -> FactChange:
     survivors = stored.where(F.col("day").isin(days)).join(superseded.for_join(), "transaction_id", "left_anti")
     if superseded.is_small:
         # A broadcast join leaves the stored rows in place, so they are copied without any shuffle.
-        rows = survivors.unionByName(table.laid_out(added.rows))
+        version = table.replace_partitions(survivors.unionByName(table.lay_out(added.rows)), days, laid_out=True)
     else:
-        rows = table.laid_out(survivors.unionByName(added.rows))
-    version = table.replace_partitions(rows, days)
+        version = table.replace_partitions(survivors.unionByName(added.rows), days)
     log.info("Inserted %d payments and replaced %d", added.count - superseded.count, superseded.count)
     return FactChange(version.number, added, superseded)
 
@@ -95,9 +94,7 @@ def refresh_customers(warehouse: StoredWarehouse, change: FactChange) -> None:
     if not change.follows(table):
         loading.rebuild_stale_tables(warehouse)
         return
-    losers = change.superseded.for_join().select(F.col("sender_account").alias("customer_id"))
-    if not change.superseded.is_small:
-        losers = losers.distinct()
+    losers = change.superseded.for_join().select(F.col("sender_account").alias("customer_id")).distinct()
     recounted = summaries.sender_totals(warehouse.fact).join(losers, "customer_id", "left_semi")
     grown = summaries.add_sender_totals(table.read(), summaries.sender_totals(change.added.rows))
     totals = recounted.unionByName(grown.join(losers, "customer_id", "left_anti"))

@@ -10,4 +10,5 @@ from pyspark.sql.types import ArrayType, StructType
 def literal_rows(spark: SparkSession, schema: StructType, rows: Sequence[tuple]) -> DataFrame:
     """The rows as part of the query plan; `createDataFrame` would start Python workers for them."""
     records = F.array(*(F.struct(*map(F.lit, row)) for row in rows)).cast(ArrayType(schema))
-    return spark.range(1, numPartitions=1).select(F.inline(records))
+    # The limit tells the optimizer the size, so that it can drop a join with no rows altogether.
+    return spark.range(1, numPartitions=1).select(F.inline(records)).limit(len(rows))

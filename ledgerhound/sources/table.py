@@ -11,6 +11,7 @@ A table has one writer at a time and any number of readers. Nothing is ever dele
 `unused_folders` lists what a retention job may remove.
 """
 
+import bisect
 import json
 import uuid
 from collections.abc import Iterable, Mapping
@@ -26,6 +27,8 @@ from ledgerhound.sources.literals import literal_rows
 
 Marks = Mapping[str, Any]
 
+COMPACT_BELOW_BYTES = 4 * 1024**3
+
 
 @dataclass(frozen=True)
 class Version:
@@ -51,31 +54,39 @@ class StoredTable:
     partition_by: str | None = None
 
     def version(self) -> Version:
-        names = [name for name in files.names_in(self.spark, f"{self.path}/_versions") if name.endswith(".json")]
-        if not names:
-            return Version()
-        return Version(**json.loads(files.read_text(self.spark, f"{self.path}/_versions/{names[-1]}")))
+        """The current version. Numbers have no gaps, so a few probes find it without a listing."""
+
+        def is_unwritten(number: int) -> bool:
+            return not files.exists(self.spark, self._version_file(number))
+
+        beyond = 1
+        while not is_unwritten(beyond):
+            beyond *= 2
+        latest = bisect.bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_unwritten)
+        return Version(**json.loads(files.read_text(self.spark, self._version_file(latest)))) if latest else Version()
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes don't change what the DataFrame returns."""
-        folders = [f"{self.path}/{folder}" for folder in self.version().folders]
-        if not folders:
-            return literal_rows(self.spark, self.schema, [])
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(self.schema.names)
+        return self._read(self.version().folders)
+
+    def replace(self, rows: DataFrame, marks: Marks | None = None, check_key: bool = False) -> Version:
+        """Make `rows` the whole table and `marks` its only marks.
 
-    def replace(self, rows: DataFrame, marks: Marks | None = None) -> Version:
-        """Make `rows` the whole table and `marks` its only marks."""
-        return self._write(self.laid_out(rows), self.version(), [], marks or {})
+        With `check_key`, a value that occurs twice in the first column is an error, and the table
+        stays as it was.
+        """
+        return self._write(self.lay_out(rows), self.version(), [], marks or {}, check_key)
 
     def append(self, rows: DataFrame, marks: Marks | None = None) -> Version:
         base = self.version()
-        return self._write(self.laid_out(rows), base, base.folders, {**base.marks, **(marks or {})})
+        return self._write(self.lay_out(rows), base, base.folders, {**base.marks, **(marks or {})})
 
-    def replace_partitions(self, rows: DataFrame, values: Iterable[int], marks: Marks | None = None) -> Version:
+    def replace_partitions(
+        self, rows: DataFrame, values: Iterable[int], marks: Marks | None = None, laid_out: bool = False
+    ) -> Version:
         """Drop the partitions with these values and add `rows`. Other files stay as they are.
 
-        Rows read from this table are already in a good layout. Pass any others through `laid_out`.
+        `laid_out` spares the shuffle for rows that are already grouped by partition.
         """
         base = self.version()
         dropped = {f"{self.partition_by}={value}" for value in values}
@@ -84,16 +95,20 @@ class StoredTable:
             partitions = self._partitions_in(folder)
             remaining = [partition for partition in partitions if partition.split("/")[1] not in dropped]
             kept += [folder] if remaining == partitions else remaining
-        return self._write(rows, base, kept, {**base.marks, **(marks or {})})
+        return self._write(rows if laid_out else self.lay_out(rows), base, kept, {**base.marks, **(marks or {})})
 
-    def laid_out(self, rows: DataFrame) -> DataFrame:
-        """Rows moved so that a small partition gets one file and a large one many tasks."""
+    def lay_out(self, rows: DataFrame) -> DataFrame:
+        """Move rows so that a small partition gets one file and a large one many tasks."""
         rows = rows.select(self.schema.names)
         return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
 
-    def compact(self) -> Version:
-        """Rewrite the table into few large files, after many small appends."""
-        return self.replace(self.read().hint("rebalance"), self.version().marks)
+    def compact(self, smaller_than: int = COMPACT_BELOW_BYTES) -> Version:
+        """Merge the folders of many small writes into one. Large folders are left alone."""
+        base = self.version()
+        small = [f for f in base.folders if files.size_in_bytes(self.spark, f"{self.path}/{f}") < smaller_than]
+        rows = self._read(small)
+        merged = self.lay_out(rows) if self.partition_by else rows.hint("rebalance")
+        return self._write(merged, base, [folder for folder in base.folders if folder not in small], base.marks)
 
     def unused_folders(self) -> list[str]:
         """Folders left by earlier versions and by stopped writes. Ask while no write is running."""
@@ -105,19 +120,29 @@ class StoredTable:
                 unused += sorted(set(self._partitions_in(name)) - used) if name in partly_used else [name]
         return [f"{self.path}/{folder}" for folder in unused]
 
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:08d}.json"
+
     def _partitions_in(self, folder: str) -> list[str]:
         if "/" in folder:
             return [folder]
         names = files.names_in(self.spark, f"{self.path}/{folder}")
         return [f"{folder}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
 
-    def _write(self, rows: DataFrame, base: Version, kept: list[str], marks: Marks) -> Version:
+    def _read(self, folders: list[str]) -> DataFrame:
+        if not folders:
+            return literal_rows(self.spark, self.schema, [])
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(self.schema.names)
+
+    def _write(self, rows: DataFrame, base: Version, kept: list[str], marks: Marks, check_key: bool = False) -> Version:
         folder = f"write=w{uuid.uuid4().hex}"
         written = Observation()
-        rows.select(self.schema.names).observe(written, F.count("*").alias("rows")).write.parquet(
-            f"{self.path}/{folder}", partitionBy=self.partition_by
-        )
-        count = written.get["rows"]
+        counted = rows.select(self.schema.names).observe(written, F.count("*").alias("rows"))
+        counted.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
+        count, key = written.get["rows"], self.schema.names[0]
+        if check_key and count and self._read([folder]).select(key).distinct().count() < count:
+            raise ValueError(f"Some rows for {self.path} have the same {key}")
         version = Version(base.number + 1, [*kept, folder] if count else kept, dict(marks), count)
-        files.create_text(self.spark, f"{self.path}/_versions/{version.number:08d}.json", json.dumps(asdict(version)))
+        files.create_text(self.spark, self._version_file(version.number), json.dumps(asdict(version)))
         return version

@@ -1,7 +1,9 @@
 """Streams over the live payment feed, which delivers each payment at least once and maybe late.
 
-A watermark would drop late payments and forget early ones, so there is none. Each stream instead
-remembers the numbers of the payments it has used, in state that is spread over the executors' disks.
+A watermark on the time of payment would drop late payments, so there is none. Each stream instead
+remembers the ids of the payments it has used, in state that is spread over the executors' disks.
+By default it remembers them for good, which is exact. Where redeliveries are known to stop, a
+`forget_after` such as "45 days", counted from a payment's arrival, bounds the state.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -20,12 +22,21 @@ from ledgerhound.streaming.runner import STREAM_BATCH, append_once, start
 from ledgerhound.warehouse import StoredWarehouse
 
 
-def _first_deliveries(feed: DataFrame, wanted: Column) -> DataFrame:
-    """Each usable payment that is wanted, once. Filtering first keeps all others out of the state."""
-    return facts.to_fact(scoring.score(feed)).where(wanted).dropDuplicates(["transaction_id"])
+def _payments(feed: DataFrame) -> DataFrame:
+    return facts.to_fact(scoring.score(feed))
 
 
-def ingest(feed: DataFrame, warehouse: StoredWarehouse, every: str | None = None) -> StreamingQuery:
+def _once(rows: DataFrame, key: str, forget_after: str | None) -> DataFrame:
+    """The first row of each key. Filter beforehand, to keep unwanted rows out of the state."""
+    if forget_after is None:
+        return rows.dropDuplicates([key])
+    stamped = rows.withColumn("arrived_at", F.current_timestamp()).withWatermark("arrived_at", forget_after)
+    return stamped.dropDuplicatesWithinWatermark([key]).drop("arrived_at")
+
+
+def ingest(
+    feed: DataFrame, warehouse: StoredWarehouse, every: str | None = None, forget_after: str | None = None
+) -> StreamingQuery:
     """Score arriving payments, and append each once to the fact table or to the quarantine."""
     current = warehouse.fact_table.version()
     if current.folders and STREAM_BATCH not in current.marks:
@@ -33,42 +44,50 @@ def ingest(feed: DataFrame, warehouse: StoredWarehouse, every: str | None = None
 
     def store(batch: DataFrame, batch_id: int) -> None:
         scored = scoring.score(batch)
-        append_once(warehouse.rejected_payments, facts.rejected(scored), batch_id)
+        append_once(warehouse.rejected_payments, facts.rejected(scored).hint("rebalance"), batch_id)
         append_once(warehouse.fact_table, facts.to_fact(scored), batch_id)
 
-    return start(feed.dropDuplicates(["txn_no"]), warehouse.fact_table, store, every=every)
+    return start(_once(feed, "txn_no", forget_after), warehouse.fact_table, store, every=every)
 
 
 def raise_alerts(
     feed: DataFrame,
     customers: DataFrame,
     alerts: StoredTable,
-    min_amount: int = FEED_MIN_AMOUNT,
     every: str | None = None,
+    forget_after: str | None = None,
+    min_amount: int = FEED_MIN_AMOUNT,
 ) -> StreamingQuery:
     """Append an alert for each High or Critical payment strictly above an amount.
 
     The sender's fraud rate is that of `customers` when the stream starts, and null for a new sender.
     """
-    rates = materialize(customers.select("customer_id", F.col("fraud_percentage").alias("sender_historic_fraud_rate")), "rates")
-    alarming = _first_deliveries(feed, is_high_risk() & (F.col("amount") > min_amount)).select(
-        "transaction_id", F.col("sender_account").alias("customer_id"), "amount", "priority"
+    rate = F.col("fraud_percentage").alias("sender_historic_fraud_rate")
+    rates = materialize(customers.select("customer_id", rate), "fraud-rates")
+    alarming = (
+        _payments(feed)
+        .where(is_high_risk() & (F.col("amount") > min_amount))
+        .select("transaction_id", F.col("sender_account").alias("customer_id"), "amount", "priority")
     )
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        append_once(alerts, measured_lookup(batch, rates, ["customer_id"], spread_by=["transaction_id"]), batch_id)
+        rated = measured_lookup(batch, rates, ["customer_id"], spread_by=["transaction_id"])
+        append_once(alerts, rated.hint("rebalance"), batch_id)
 
-    return start(alarming, alerts, store, every=every)
+    return start(_once(alarming, "transaction_id", forget_after), alerts, store, every=every)
 
 
-def keep_daily_summary(feed: DataFrame, daily: StoredTable, every: str | None = None) -> StreamingQuery:
+def keep_daily_summary(
+    feed: DataFrame, daily: StoredTable, every: str | None = None, forget_after: str | None = None
+) -> StreamingQuery:
     """Keep the daily summary of the feed current. A late payment counts for the day of its step."""
-    days = summaries.daily_summary(_first_deliveries(feed, F.lit(True)))
-    return start(days, daily, lambda batch, _: daily.replace(batch.coalesce(1)), "complete", every)
+    counted = _payments(feed).select("transaction_id", "day", "is_fraud", "amount")
+    days = summaries.daily_summary(_once(counted, "transaction_id", forget_after))
+    return start(days, daily, lambda batch, _: daily.replace(batch.hint("rebalance")), "complete", every)
 
 
 def watch_mule_accounts(
-    feed: DataFrame, watch_list: StoredTable, min_senders: int = MULE_MIN_SENDERS, every: str | None = None
+    feed: DataFrame, watch_list: StoredTable, every: str | None = None, min_senders: int = MULE_MIN_SENDERS
 ) -> StreamingQuery:
     """Keep the list of accounts that have received suspect payments from several senders.
 
@@ -78,18 +97,10 @@ def watch_mule_accounts(
     """
 
     def tally(name: str, senders: int, payments: int) -> Column:
-        return F.struct(
-            F.col(name).alias("name"),
-            F.lit(senders).alias("senders"),
-            F.lit(payments).alias("payments"),
-        )
+        return F.struct(F.col(name).alias("name"), F.lit(senders).alias("senders"), F.lit(payments).alias("payments"))
 
-    suspects = facts.to_fact(scoring.score(feed)).where(is_suspect())
-    tallies = suspects.select(
-        "receiver_account",
-        "amount",
-        F.inline(F.array(tally("transaction_id", senders=0, payments=1), tally("sender_account", senders=1, payments=0))),
-    )
+    both = F.array(tally("transaction_id", senders=0, payments=1), tally("sender_account", senders=1, payments=0))
+    tallies = _payments(feed).where(is_suspect()).select("receiver_account", "amount", F.inline(both))
     receivers = (
         tallies.dropDuplicates(["receiver_account", "name", "senders"])
         .groupBy("receiver_account")

@@ -46,5 +46,6 @@ def as_if_large(spark, monkeypatch):
     """Make small tables take the paths of large ones: nothing fits a broadcast, and few keys do."""
     monkeypatch.setattr(scratch, "BROADCAST_MAX_ROWS", 0)
     monkeypatch.setattr(joins, "HEAVY_KEYS", 2)
+    monkeypatch.setattr(joins, "HEAVY_FROM_ROWS", 5)
     with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

@@ -75,6 +75,15 @@ def test_marks_outlast_appends_and_compaction_but_not_replacement(spark, table):
     assert table.replace(notes(spark)).marks == {}
 
 
+def test_compaction_leaves_large_folders_alone(spark, table):
+    large = table.replace(spark.range(5000).select(F.lit(1).alias("day"), F.md5(F.col("id").cast("string")).alias("note")))
+    for number in range(2, 7):
+        assert table.append(notes(spark, (1, "small"))).number == table.version().number == number
+    compacted = table.compact(smaller_than=10_000)
+    assert (compacted.folders[:-1], compacted.rows_written) == (large.folders, 5)
+    assert table.read().count() == 5005
+
+
 def test_a_version_cannot_be_written_twice(spark, tmp_path):
     path = str(tmp_path / "00000001.json")
     files.create_text(spark, path, "één")

@@ -1,6 +1,7 @@
 """Streams give the batch result however their input is cut, and whenever they are stopped."""
 
 import random
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -103,6 +104,16 @@ def test_a_running_stream_stores_payments_as_they_arrive(spark, tmp_path, wareho
         running.stop()
 
 
+@pytest.mark.parametrize(("forget_after", "counted"), [("45 days", 3), ("0 seconds", 4)])
+def test_ids_are_remembered_for_as_long_as_asked(spark, tmp_path, warehouse, forget_after, counted):
+    folder, weeks_late = tmp_path / "arriving", datetime(2020, 1, 1, tzinfo=timezone.utc)
+    for delivery, row in enumerate([payment(1), payment(2, sent_at=weeks_late), payment(3), payment(1)]):
+        write_table(folder / f"{delivery}.parquet", schemas.PAYMENT_FEED, [row])
+        feed = read_arriving(spark, str(folder), schemas.PAYMENT_FEED)
+        payments.keep_daily_summary(feed, warehouse.live_daily, forget_after=forget_after).awaitTermination()
+    assert warehouse.live_daily.read().first().total_transactions == counted
+
+
 def test_a_loaded_fact_table_is_not_streamed_into(spark, tmp_path, warehouse):
     warehouse.fact_table.replace(fact_of(spark, [payment()]))
     with pytest.raises(ValueError, match="merge the feed"):

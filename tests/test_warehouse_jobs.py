@@ -88,6 +88,22 @@ def test_every_row_is_loaded_or_quarantined_with_its_reasons(spark, tmp_path):
     assert_same_rows(warehouse.rejected_payments.read().select("transaction_id", "reason"), reasons)
 
 
+def test_a_file_with_a_repeated_id_is_not_loaded(spark, tmp_path):
+    warehouse = built(spark, tmp_path)
+    write_csv(scoring.score(ledger_of(spark, [payment(1), payment(1, step=99)])), str(tmp_path / "scored"))
+    with pytest.raises(ValueError, match="same transaction_id"):
+        loading.load_scored_csv(warehouse, str(tmp_path / "scored"))
+    assert_same_rows(warehouse.fact, fact_of(spark, LEDGER))
+
+
+def test_a_balance_audit_can_be_loaded(spark, tmp_path):
+    write_csv(scoring.score_with_balance_audit(ledger_of(spark, [drain(amount=100)])), str(tmp_path / "audited"))
+    warehouse = StoredWarehouse(spark, str(tmp_path / "warehouse"))
+    loading.load_scored_csv(warehouse, str(tmp_path / "audited"), balance_audit=True)
+    loaded = warehouse.fact.select("transaction_id", "balance_change", "account_drained", "risk_score")
+    assert_same_rows(loaded, [("TXN_0", -100, True, 55)])
+
+
 @pytest.mark.parametrize("table", ["fact_transactions", "customer_summary"])
 def test_a_build_that_stopped_is_simply_run_again(spark, tmp_path, table):
     built(spark, tmp_path)
