@@ -195,7 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     command(case_cards, "warehouse", "store", options=[service])
     querying = command(query, "data", options=[result])
     querying.add_argument("name", choices=all_queries(), metavar="name")
-    querying.add_argument("--set", action="append", default=[], metavar="NAME=NUMBER", help="a parameter, such as day=9")
+    querying.add_argument("--set", action="append", default=[], metavar="NAME=NUMBER", help="for example day=9")
     command(sql, "data", "statement", options=[result])
     return parser
 

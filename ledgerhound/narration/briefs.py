@@ -166,4 +166,5 @@ def case_briefs(cases: DataFrame, customers: DataFrame) -> DataFrame:
     waiting = views.with_sender_record(views.pending_priority_cases(cases), customers).withColumnsRenamed(
         {"transaction_type": "type", "sender_historic_fraud_rate": "fraud_percentage"}
     )
-    return waiting.select("transaction_id", "customer_id", "amount", "priority", "risk_score", TRANSACTION.render().alias("brief"))
+    shown = ["transaction_id", "customer_id", "amount", "priority", "risk_score"]
+    return waiting.select(*shown, TRANSACTION.render().alias("brief"))

@@ -46,12 +46,12 @@ def find_customers(requests: DataFrame, customers: DataFrame) -> DataFrame:
 
 
 def check_payloads(requests: DataFrame) -> DataFrame:
-    """Judge each `kpi_payload`: ok, empty_payload for an object without members, or invalid.
+    """Check each `kpi_payload`: ok, empty_payload for an object without members, or invalid.
 
     A payload is JSON text, or a struct or map, which is written as JSON with its nulls.
     """
     payload = F.col("kpi_payload")
     if dict(requests.dtypes)["kpi_payload"] != "string":
         requests = requests.withColumn("kpi_payload", F.to_json(payload, {"ignoreNullFields": "false"}))
-    status = F.when(is_empty_json_object(payload), "empty_payload").when(is_json_object(payload), OK).otherwise("invalid")
-    return requests.select("request_id", status.alias("status"), payload)
+    status = F.when(is_empty_json_object(payload), "empty_payload").when(is_json_object(payload), OK)
+    return requests.select("request_id", status.otherwise("invalid").alias("status"), payload)

@@ -124,6 +124,7 @@ def constraint_violations(candidates: DataFrame, case_keys: DataFrame, types: Da
 
 def load_counts(relations: Mapping[str, DataFrame], must_have_rows: Sequence[str]) -> DataFrame:
     """Each relation's row count, failing those of `must_have_rows` that are empty."""
-    counts = [rows.agg(F.lit(name).alias("relation"), F.count("*").alias("row_count")) for name, rows in relations.items()]
+    row_count = F.count("*").alias("row_count")
+    counts = [rows.agg(F.lit(name).alias("relation"), row_count) for name, rows in relations.items()]
     failed = F.col("relation").isin(*must_have_rows) & (F.col("row_count") == 0)
     return reduce(DataFrame.union, counts).withColumn("passed", ~failed)

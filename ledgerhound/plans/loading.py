@@ -5,7 +5,6 @@ A build that stopped midway is simply run again.
 """
 
 import logging
-from collections.abc import Sequence
 from functools import partial
 from typing import NamedTuple
 

@@ -18,8 +18,9 @@ from ledgerhound.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 _OUTCOME = schema(status=TEXT, narrative=TEXT, error_text=TEXT)
+_CASE = schema(transaction_id=TEXT, customer_id=TEXT, amount=MONEY, priority=TEXT, risk_score=INT)
 NARRATIVES = schema(schema(request_id=LONG, route=TEXT), _OUTCOME)
-CASE_CARDS = schema(schema(transaction_id=TEXT, customer_id=TEXT, amount=MONEY, priority=TEXT, risk_score=INT), _OUTCOME)
+CASE_CARDS = schema(_CASE, _OUTCOME)
 
 _TICKETS = 2**30
 
@@ -60,7 +61,8 @@ class Narrator:
         waves = math.ceil(waiting.count / self.calls_per_wave)
         for wave in range(waves):
             turn = F.col("_ticket").between(wave * _TICKETS // waves, (wave + 1) * _TICKETS // waves - 1)
-            store.append(waiting.rows.where(turn).drop("_ticket").repartition(tasks, key).mapInArrow(send, store.schema))
+            calls = waiting.rows.where(turn).drop("_ticket").repartition(tasks, key)
+            store.append(calls.mapInArrow(send, store.schema))
             log.info("Stored wave %d of %d in %s", wave + 1, waves, store.path)
         return waiting.count
 

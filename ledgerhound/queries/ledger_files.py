@@ -27,7 +27,9 @@ _READ_AS = {
     "decimal(15,2)": """if(regexp_full_match({0}, '[+-]?[0-9]+([.][0-9]+)?([eE][+-]?[0-9]+)?'),
         TRY_CAST({0} AS DECIMAL(15, 2)), NULL)""",
 }
-_VALUES = {field.name: _READ_AS[field.dataType.simpleString()].format(f"texts[{at}]") for at, field in enumerate(PAYMENT, 1)}
+_VALUES = {
+    field.name: _READ_AS[field.dataType.simpleString()].format(f"texts[{at}]") for at, field in enumerate(PAYMENT, 1)
+}
 
 PARSED_LINES_SQL = rf"""
 WITH trimmed AS (
@@ -61,8 +63,8 @@ def numbered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     parsed = parse_ledger_lines(read_input(spark, data_dir, "ledger_lines"))
     # Numbering reads its input twice, and parsing is the costly part.
     places = materialize(parsed.select("file_no", "byte_offset", "status", "step"), "places").rows
-    numbered = number_in_file_order(places.where(is_readable()))
-    return with_time(numbered.select("file_no", "byte_offset", transaction_id().alias("transaction_id"), "step"), first_step=0)
+    numbered = number_in_file_order(places.where(is_readable())).withColumn("transaction_id", transaction_id())
+    return with_time(numbered.select("file_no", "byte_offset", "transaction_id", "step"), first_step=0)
 
 
 NUMBERED_ROWS_SQL = f"""

@@ -104,7 +104,8 @@ SELECT request_id, route,
          WHEN json_type(text) = 'VARCHAR' THEN 'ok' ELSE 'bad_reply' END AS status,
     if(status = 'ok', text ->> '$', NULL) AS narrative,
     CASE status WHEN 'timeout' THEN 'No answer within 15 seconds'
-        WHEN 'unavailable' THEN coalesce('The service refused with status ' || http_status, 'The service did not respond')
+        WHEN 'unavailable'
+            THEN coalesce('The service refused with status ' || http_status, 'The service did not respond')
         WHEN 'bad_reply' THEN 'The reply holds no readable text' END AS error_text
 FROM answered
 """

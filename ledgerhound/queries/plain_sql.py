@@ -117,3 +117,4 @@ USABLE = " AND ".join(
 )
 
 WAREHOUSE = warehouse_over("ledger")
+FEED_WAREHOUSE = warehouse_over("(SELECT DISTINCT * FROM payment_feed)")

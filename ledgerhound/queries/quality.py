@@ -6,10 +6,11 @@ from ledgerhound import schemas
 from ledgerhound.operators import quality, scoring
 from ledgerhound.queries.plain_sql import PAYMENT_COLUMNS, WAREHOUSE
 from ledgerhound.queries.scoring import SCORED_ROWS_SQL
-from ledgerhound.reports import ledger_profile
+from ledgerhound.queries.tables import TYPE_DIMENSION_SQL
+from ledgerhound.reports import ledger_profile, reconciliation
 from ledgerhound.sources.inputs import read_input
 from ledgerhound.sources.literals import literal_rows
-from ledgerhound.warehouse import FACT_TABLE, DerivedWarehouse, open_warehouse
+from ledgerhound.warehouse import CASE_TABLE, CUSTOMER_TABLE, DAILY_TABLE, FACT_TABLE, DerivedWarehouse, open_warehouse
 
 
 def impossible_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,8 +31,9 @@ def derived_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 DERIVED_COLUMNS_SQL = f"""{WAREHOUSE}
 SELECT column_name, 'nulls' AS check_name, observed, observed = 0 AS passed
-FROM (SELECT count(*) - count(COLUMNS(*)) FROM scored) UNPIVOT (observed FOR column_name IN (
-    transaction_id, hour, day, priority, risk_score, account_drained, transaction_size, transaction_risk, balance_change))
+FROM (SELECT count(*) - count(COLUMNS(*)) FROM scored)
+    UNPIVOT (observed FOR column_name IN (transaction_id, hour, day, priority, risk_score, account_drained,
+        transaction_size, transaction_risk, balance_change))
 UNION ALL SELECT 'hour', 'min', min(hour), coalesce(min(hour) >= 0, true) FROM scored
 UNION ALL SELECT 'hour', 'max', max(hour), coalesce(max(hour) <= 23, true) FROM scored
 UNION ALL SELECT 'day', 'min', min(day), coalesce(min(day) >= 1, true) FROM scored
@@ -88,14 +90,9 @@ UNION ALL SELECT 'case_in_fact', count(DISTINCT txn_no) FROM case_updates ANTI J
 
 def load_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row counts of the four main tables. Only an empty fact table fails."""
-    warehouse = open_warehouse(spark, data_dir)
-    tables = {
-        FACT_TABLE: warehouse.fact,
-        "customer_summary": warehouse.customers,
-        "fraud_investigation": warehouse.cases,
-        "daily_fraud_summary": warehouse.daily,
-    }
-    return quality.load_counts(tables, must_have_rows=[FACT_TABLE])
+    tables = open_warehouse(spark, data_dir).tables()
+    main = {name: tables[name] for name in (FACT_TABLE, CUSTOMER_TABLE, CASE_TABLE, DAILY_TABLE)}
+    return quality.load_counts(main, must_have_rows=[FACT_TABLE])
 
 
 LOAD_COUNTS_SQL = f"""{WAREHOUSE}
@@ -104,3 +101,28 @@ UNION ALL SELECT 'customer_summary', count(*), true FROM customers
 UNION ALL SELECT 'fraud_investigation', count(*), true FROM cases
 UNION ALL SELECT 'daily_fraud_summary', count(*), true FROM daily
 """
+
+
+def reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether a warehouse keeps its keys and non-null rules, and its summaries add up to its facts."""
+    return reconciliation.reconcile(open_warehouse(spark, data_dir).tables())
+
+
+RECONCILE_SQL = f"""{WAREHOUSE}, sound AS (
+    SELECT relation, unnest(checks) AS check_name, expected FROM (VALUES
+        ('dim_transaction_type', ['unique_keys', 'complete_rows'], (SELECT count(*) FROM ({TYPE_DIMENSION_SQL}))),
+        ('fact_transactions', ['unique_keys', 'complete_rows', 'known_types'], (SELECT count(*) FROM fact)),
+        ('fraud_investigation', ['unique_keys', 'complete_rows', 'known_payments', 'suspects_covered'],
+            (SELECT count(*) FROM cases)),
+        ('customer_summary', ['unique_keys', 'complete_rows'], (SELECT count(*) FROM customers)),
+        ('customer_summary', ['payments_counted'], (SELECT count(*) FROM fact)),
+        ('customer_summary', ['frauds_counted'], (SELECT count(*) FROM fact WHERE is_fraud)),
+        ('daily_fraud_summary', ['unique_keys', 'complete_rows'], (SELECT count(*) FROM daily)),
+        ('daily_fraud_summary', ['payments_counted'], (SELECT count(*) FROM fact)),
+        ('daily_fraud_summary', ['frauds_counted'], (SELECT count(*) FROM fact WHERE is_fraud)),
+        ('hourly_fraud_summary', ['unique_keys', 'complete_rows'], (SELECT count(*) FROM hourly)),
+        ('hourly_fraud_summary', ['frauds_counted'], (SELECT count(*) FROM fact WHERE is_fraud))
+    ) AS counted (relation, checks, expected)
+)
+SELECT *, expected AS observed, true AS passed FROM sound
+"""

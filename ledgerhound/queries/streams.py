@@ -6,14 +6,12 @@ from pyspark.sql import functions as F
 from ledgerhound import schemas
 from ledgerhound.plans import loading
 from ledgerhound.queries.investigation import MULE_SELECT
-from ledgerhound.queries.plain_sql import WAREHOUSE, warehouse_over
+from ledgerhound.queries.plain_sql import FEED_WAREHOUSE, WAREHOUSE
 from ledgerhound.sources.inputs import INPUT_SCHEMAS, input_path
 from ledgerhound.streaming import case_edits, payments
 from ledgerhound.streaming.runner import read_arriving
 from ledgerhound.warehouse import open_warehouse, scratch_warehouse
 
-_FEED_WAREHOUSE = warehouse_over("(SELECT DISTINCT * FROM payment_feed)")
-
 
 def _arriving(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_arriving(spark, input_path(data_dir, name), INPUT_SCHEMAS[name])
@@ -26,7 +24,7 @@ def ingested_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.fact
 
 
-INGESTED_PAYMENTS_SQL = f"{_FEED_WAREHOUSE} SELECT * FROM fact"
+INGESTED_PAYMENTS_SQL = f"{FEED_WAREHOUSE} SELECT * FROM fact"
 
 
 def alerts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,7 +49,7 @@ def live_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-LIVE_DAILY_SUMMARY_SQL = f"{_FEED_WAREHOUSE} SELECT * FROM daily"
+LIVE_DAILY_SUMMARY_SQL = f"{FEED_WAREHOUSE} SELECT * FROM daily"
 
 
 def mule_watch_list(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +59,7 @@ def mule_watch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
-MULE_WATCH_LIST_SQL = _FEED_WAREHOUSE + MULE_SELECT
+MULE_WATCH_LIST_SQL = FEED_WAREHOUSE + MULE_SELECT
 
 
 def live_case_edits(spark: SparkSession, data_dir: str) -> DataFrame:

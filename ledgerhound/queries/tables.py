@@ -10,7 +10,7 @@ from ledgerhound.plans import loading, updates
 from ledgerhound.queries.plain_sql import PAYMENT_COLUMNS, USABLE, WAREHOUSE, warehouse_over
 from ledgerhound.reports import executive
 from ledgerhound.sources.csv_files import write_csv
-from ledgerhound.sources.database import Database, configured_database
+from ledgerhound.sources.database import configured_database
 from ledgerhound.sources.inputs import input_path, read_input
 from ledgerhound.sources.scratch import scratch_path
 from ledgerhound.warehouse import DerivedWarehouse, scratch_warehouse
@@ -35,10 +35,11 @@ def load_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 LOAD_FACT_SQL = FACT_ROWS_SQL
 
 
-def database_copy(spark: SparkSession, data_dir: str, database: Database | None = None, table: str | None = None) -> DataFrame:
-    """Copy the fact table into a SQL database and read it back. Each data folder has its own table."""
-    database = database or configured_database(spark)
-    table = table or f"fact_transactions_{hashlib.sha256(str(data_dir).encode()).hexdigest()[:8]}"
+def database_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the fact table into the session's SQL database and read it back from there."""
+    # Each data folder has a table of its own, so that one copy doesn't replace another's rows.
+    table = f"fact_transactions_{hashlib.sha256(str(data_dir).encode()).hexdigest()[:8]}"
+    database = configured_database(spark)
     database.replace_table(table, fact_rows(spark, data_dir))
     return database.read_table(spark, table, schemas.FACT)
 
@@ -185,3 +186,16 @@ def refreshed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REFRESHED_CUSTOMERS_SQL = f"{warehouse_over(_MERGED)} SELECT * FROM customers"
+
+
+def refreshed_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the ledger's edited cases, then open, correct and close cases as the feed demands."""
+    warehouse = scratch_warehouse(spark)
+    loaded = warehouse.fact_table.replace(fact_rows(spark, data_dir))
+    updates.merge_case_edits(warehouse, read_input(spark, data_dir, "case_updates"))
+    loading.store_cases(warehouse, warehouse.fact, {loading.FACT_VERSION: loaded.number})
+    updates.refresh_days(warehouse, updates.merge_feed(warehouse, read_input(spark, data_dir, "payment_feed")))
+    return warehouse.cases
+
+
+REFRESHED_CASES_SQL = f"{warehouse_over(_MERGED)} SELECT * FROM cases"

@@ -67,11 +67,9 @@ def type_share(fact: DataFrame) -> DataFrame:
     """Losses per payment type and their share of all losses, largest first."""
     losses = fact.where("is_fraud").groupBy("type").agg(money_total().alias("type_fraud_amount"))
     loss = F.col("type_fraud_amount")
-    return (
-        losses.withColumn("all_losses", F.sum(loss).over(Window.partitionBy()))
-        .select("type", loss, quotient(loss * 100, F.col("all_losses"), _OPEN_PERCENT).alias("percentage_of_total_fraud"))
-        .orderBy(loss.desc(), "type")
-    )
+    share = quotient(loss * 100, F.col("all_losses"), _OPEN_PERCENT).alias("percentage_of_total_fraud")
+    with_total = losses.withColumn("all_losses", F.sum(loss).over(Window.partitionBy()))
+    return with_total.select("type", loss, share).orderBy(loss.desc(), "type")
 
 
 def type_volume(fact: DataFrame) -> DataFrame:

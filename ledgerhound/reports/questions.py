@@ -34,12 +34,10 @@ def top_critical(cases: DataFrame, customers: DataFrame, limit: int = 10) -> Dat
 
 def urgent_customer(customers: DataFrame) -> DataFrame:
     """The high-risk sender with the highest mean score and, among those, the most drains."""
-    return (
-        customers.where("high_risk_customer_flag")
-        .select("customer_id", "total_transactions", "fraud_transactions", "account_drained_count", "average_risk_score")
-        .orderBy(F.desc("average_risk_score"), F.desc("account_drained_count"), "customer_id")
-        .limit(1)
+    high_risk = customers.where("high_risk_customer_flag").select(
+        "customer_id", "total_transactions", "fraud_transactions", "account_drained_count", "average_risk_score"
     )
+    return high_risk.orderBy(F.desc("average_risk_score"), F.desc("account_drained_count"), "customer_id").limit(1)
 
 
 def riskiest_pending(fact: DataFrame, cases: DataFrame) -> DataFrame:

@@ -64,8 +64,8 @@ class Database:
         return stored.select(*(F.col(column.name).cast(column.dataType) for column in schema))
 
     def _count(self, spark: SparkSession, table: str) -> int:
-        counted = spark.read.jdbc(self.url, f"(SELECT COUNT(*) AS n FROM {table}) counted", properties=dict(self.options))
-        return int(counted.first()[0])
+        counted = f"(SELECT COUNT(*) AS n FROM {table}) counted"
+        return int(spark.read.jdbc(self.url, counted, properties=dict(self.options)).first()[0])
 
 
 def configured_database(spark: SparkSession) -> Database:

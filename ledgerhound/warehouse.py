@@ -16,7 +16,12 @@ from ledgerhound.sources.inputs import read_input
 from ledgerhound.sources.scratch import scratch_path
 from ledgerhound.sources.table import StoredTable
 
+TYPE_TABLE = "dim_transaction_type"
 FACT_TABLE = "fact_transactions"
+CUSTOMER_TABLE = "customer_summary"
+CASE_TABLE = "fraud_investigation"
+DAILY_TABLE = "daily_fraud_summary"
+HOURLY_TABLE = "hourly_fraud_summary"
 
 
 class Warehouse:
@@ -32,26 +37,26 @@ class Warehouse:
     def tables(self) -> dict[str, DataFrame]:
         """The tables, by the names that SQL knows them under."""
         return {
-            "dim_transaction_type": self.types,
+            TYPE_TABLE: self.types,
             FACT_TABLE: self.fact,
-            "customer_summary": self.customers,
-            "fraud_investigation": self.cases,
-            "daily_fraud_summary": self.daily,
-            "hourly_fraud_summary": self.hourly,
+            CUSTOMER_TABLE: self.customers,
+            CASE_TABLE: self.cases,
+            DAILY_TABLE: self.daily,
+            HOURLY_TABLE: self.hourly,
         }
 
     def relations(self) -> dict[str, DataFrame]:
         """The tables and the views over them."""
         tables = self.tables()
-        _, fact, customers, case_rows, daily, hourly = tables.values()
+        fact, customers = tables[FACT_TABLE], tables[CUSTOMER_TABLE]
         return tables | {
             "vw_high_risk_transactions": views.high_risk_transactions(fact),
             "vw_high_risk_customers": views.high_risk_customers(customers),
-            "vw_daily_fraud": views.daily_fraud(daily),
-            "vw_hourly_fraud": views.hourly_fraud(hourly),
+            "vw_daily_fraud": views.daily_fraud(tables[DAILY_TABLE]),
+            "vw_hourly_fraud": views.hourly_fraud(tables[HOURLY_TABLE]),
             "vw_cashout_fraud": views.cash_out_fraud(fact),
             "vw_transfer_fraud": views.transfer_fraud(fact),
-            "vw_priority_cases": views.priority_cases(case_rows, customers),
+            "vw_priority_cases": views.priority_cases(tables[CASE_TABLE], customers),
         }
 
     def publish(self) -> dict[str, DataFrame]:
@@ -104,12 +109,12 @@ class StoredWarehouse(Warehouse):
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = str(location).rstrip("/")
-        self.type_table = self._table("dim_transaction_type", schemas.TRANSACTION_TYPES)
+        self.type_table = self._table(TYPE_TABLE, schemas.TRANSACTION_TYPES)
         self.fact_table = self._table(FACT_TABLE, schemas.FACT, partition_by="day")
-        self.customer_table = self._table("customer_summary", schemas.STORED_CUSTOMERS)
-        self.case_table = self._table("fraud_investigation", schemas.STORED_CASES, partition_by="day")
-        self.daily_table = self._table("daily_fraud_summary", schemas.DAILY)
-        self.hourly_table = self._table("hourly_fraud_summary", schemas.HOURLY)
+        self.customer_table = self._table(CUSTOMER_TABLE, schemas.STORED_CUSTOMERS)
+        self.case_table = self._table(CASE_TABLE, schemas.STORED_CASES, partition_by="day")
+        self.daily_table = self._table(DAILY_TABLE, schemas.DAILY)
+        self.hourly_table = self._table(HOURLY_TABLE, schemas.HOURLY)
         self.edit_log = self._table("case_edits", schemas.CASE_EDITS)
         self.rejected_payments = self._table("quarantine/payments", schemas.REJECTED_PAYMENTS)
         self.rejected_lines = self._table("quarantine/lines", schemas.REJECTED_LINES)

@@ -22,7 +22,8 @@ HEADER = (
     "nameDest,oldbalanceDest,newbalanceDest,isFraud,isFlaggedFraud"
 )
 NOON = datetime(2025, 4, 1, 12, tzinfo=timezone.utc)
-AWKWARD_TEXTS = ["", " padded ", 'a, "b"', "line\nbreak", "cr\r\nlf\r", "back\\slash", "#hash", "Çé確認😀", "Ａ", "x" * 3000]
+AWKWARD_TEXTS = ["", " padded ", 'a, "b"', "line\nbreak", "cr\r\nlf\r", "back\\slash", "#hash"]
+AWKWARD_TEXTS += ["Çé確認😀", "Ａ", "x" * 3000]
 
 
 def payment(txn_no: int = 1, **changes) -> dict:
@@ -113,10 +114,11 @@ def odd_payment(chance: random.Random, txn_no: int) -> dict:
     """A payment drawn from values on the limits of the rules, with nulls and one very busy account."""
     amounts = ["-7.01", 0, "0.01", "1.01", 50000, "50000.01", "99999.99", 100000, "440999.99", 441000, 1500000, 10**12]
     accounts = ["HOT"] * 30 + AWKWARD_TEXTS + [f"C{number}" for number in range(45)] + ["c1", "TXN00000007"]
+    types = [*facts.STANDARD_TYPES * 2, *["TRANSFER", "CASH_OUT"] * 4, "transfer", "DEBIT ", "REFUND", ""]
     row = payment(
         txn_no,
         step=chance.choice([-25, -1, 0, 1, 24, 25, 30, 168, 169, 313, 320, 336, 337, 505, 600, 2**31 - 1, -(2**31)]),
-        type=chance.choice([*facts.STANDARD_TYPES * 2, *["TRANSFER", "CASH_OUT"] * 4, "transfer", "DEBIT ", "REFUND", ""]),
+        type=chance.choice(types),
         amount=chance.choice(amounts),
         nameorig=chance.choice(accounts + [f"ONCE{txn_no}"] * 15),
         oldbalanceorg=chance.choice(amounts),
@@ -157,7 +159,8 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         texts = (csv_line(odd_payment(chance, number)) for number in range(count))
         return [text for text in texts if "\n" not in text]
 
-    broken = ["", "\r", HEADER, "1,PAYMENT,5", '1,"PAYMENT,1,a,1,1,b,1,1,0,0', "1,PAYMENT,inf,a,1,1,b,1,1,0,0", ",,,,,,,,,,"]
+    broken = ["", "\r", HEADER, "1,PAYMENT,5", '1,"PAYMENT,1,a,1,1,b,1,1,0,0']
+    broken += ["1,PAYMENT,inf,a,1,1,b,1,1,0,0", ",,,,,,,,,,"]
     files = {
         -4: [HEADER.upper(), *lines(60), *broken, '"+2","TRANSFER",1.5E6,a,1.005,0,"",-1.005,1e-2,1,0'],
         3: [line + "\r" for line in [HEADER, *lines(90)]],
@@ -166,11 +169,13 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         10**15: [HEADER, *lines(40)],
     }
 
-    payloads = [None, "", "null", "{}", " { } ", "[1]", '"a"', '{"a": 1', '{"a": 1} x', '{"a": null}', '{"é": {"b": [1]}}']
+    payloads = [None, "", "null", "{}", " { } ", "[1]", '"a"', '{"a": 1', '{"a": 1} x']
+    payloads += ['{"a": null}', '{"é": {"b": [1]}}']
+    routes = ["investigate", "executive-summary", "customer-summary", "dashboard-insights", "Investigate"]
     requests = [
         request(
             number,
-            chance.choice(["investigate", "executive-summary", "customer-summary", "dashboard-insights", "Investigate"]),
+            chance.choice(routes),
             txn_no=chance.choice([None, 7, 7, 7, 900, chance.choice(numbers)]),
             day_no=chance.choice([None, -1, 0, 1, 3, 14]),
             customer_id=chance.choice([None, "HOT", "HOT", "hot", *AWKWARD_TEXTS]),
@@ -188,7 +193,8 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
         }
         for number in chance.sample(range(310), 280)
     ]
-    types = [dict(zip(schemas.TRANSACTION_TYPES.names, (name, "Medium", "Older"))) for name in ("DEBIT", "REFUND", "payment")]
+    older = {"risk_level": "Medium", "business_category": "Older"}
+    types = [{"type": name, **older} for name in ("DEBIT", "REFUND", "payment")]
     return {
         "ledger": ledger,
         "ledger_lines": chance.sample(placed_lines(files), len(placed_lines(files))),

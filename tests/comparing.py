@@ -19,8 +19,11 @@ def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
 
 def in_any_order(rows) -> list[tuple]:
     """Rows sorted by their exact values. Floats may differ in the last digits, so they don't count."""
-    rows = rows.collect() if isinstance(rows, DataFrame) else rows
-    return sorted(map(tuple, rows), key=lambda row: [(0,) if v is None or isinstance(v, float) else (1, v) for v in row])
+
+    def exact_values(row: tuple) -> list[tuple]:
+        return [() if value is None or isinstance(value, float) else (value,) for value in row]
+
+    return sorted(map(tuple, rows.collect() if isinstance(rows, DataFrame) else rows), key=exact_values)
 
 
 def assert_rows_equal(actual: list[tuple], expected: list[tuple]) -> None:

@@ -66,8 +66,8 @@ def test_rows_below_equal_a_global_rank(spark):
 @pytest.mark.parametrize("row_total", [1, 37, 100, 101, 199, 9973])
 def test_bands_equal_ntile(spark, row_total):
     band = ranking.band_of_position(F.col("id"), F.lit(row_total), 100)
-    differing = spark.range(row_total).withColumn("tile", F.ntile(100).over(Window.orderBy("id"))).where(band != F.col("tile"))
-    assert differing.isEmpty()
+    tiled = spark.range(row_total).withColumn("tile", F.ntile(100).over(Window.orderBy("id")))
+    assert tiled.where(band != F.col("tile")).isEmpty()
 
 
 @pytest.mark.parametrize("strategy", ["salted", "weighted"])

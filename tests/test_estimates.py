@@ -22,7 +22,8 @@ def data_dir(request, tmp_path):
 
 def test_quartiles(spark, data_dir):
     estimates = profiles.approximate_money_by_label(spark, data_dir).collect()
-    assert_same_rows([row[:3] for row in estimates], [row[:3] for row in run_sql(data_dir, profiles.MONEY_BY_LABEL_SQL)[1]])
+    _, exact = run_sql(data_dir, profiles.MONEY_BY_LABEL_SQL)
+    assert_same_rows([row[:3] for row in estimates], [row[:3] for row in exact])
     for label, column, count, *figures in estimates:
         sql = f"SELECT {column} FROM ledger WHERE isfraud = {label} AND {column} IS NOT NULL ORDER BY 1"
         values = [value for (value,) in run_sql(data_dir, sql)[1]]
@@ -36,8 +37,9 @@ def test_quartiles(spark, data_dir):
 
 
 def test_senders_per_receiver(spark, data_dir):
-    sql = f"{WAREHOUSE} SELECT receiver_account, count(*), sum(amount), count(DISTINCT sender_account) FROM fact GROUP BY 1"
-    exact, estimates = sorted(run_sql(data_dir, sql)[1]), sorted(investigation.receiver_fan_in(spark, data_dir).collect())
+    sql = "SELECT receiver_account, count(*), sum(amount), count(DISTINCT sender_account) FROM fact GROUP BY 1"
+    exact = sorted(run_sql(data_dir, WAREHOUSE + sql)[1])
+    estimates = sorted(investigation.receiver_fan_in(spark, data_dir).collect())
     assert [row[:3] for row in estimates] == [row[:3] for row in exact]
     for estimate, (*_, senders) in zip(estimates, exact):
         assert 1 <= estimate.approx_senders <= estimate.incoming_count

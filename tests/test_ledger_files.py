@@ -45,7 +45,8 @@ def test_money(spark):
         "0E400": 0,
         "9999999999999.994": Decimal("9999999999999.99"),
     }
-    unreadable = ["9999999999999.995", "1E13", "1E2147483647", "inf", "NaN", " 1", "1 ", '"1,000"', "1.", ".5", "1d", "٣"]
+    unreadable = ["9999999999999.995", "1E13", "1E2147483647", "inf", "NaN"]
+    unreadable += [" 1", "1 ", '"1,000"', "1.", ".5", "1d", "٣"]
     expected = readable | dict.fromkeys(unreadable, "bad_number")
     assert read_field(spark, "amount", expected) == expected
 

@@ -73,9 +73,10 @@ def test_payloads_are_judged_strictly_and_passed_on_whole(spark):
     requests = [request(at, "dashboard-insights", kpi_payload=payload) for at, payload in enumerate(expected)]
     answers = briefs.dashboard_briefs(frame(spark, schemas.BRIEF_REQUESTS, requests)).orderBy("request_id").collect()
     assert {payload: answer.status for payload, answer in zip(expected, answers, strict=True)} == expected
+    headings = ["Emerging Patterns", "Top Risks", "Business Recommendations"]
     for payload, answer in zip(expected, answers):
         if answer.status == "ok":
-            assert all(part in answer.brief for part in (payload, "Emerging Patterns", "Top Risks", "Business Recommendations"))
+            assert all(part in answer.brief for part in (payload, *headings))
         else:
             assert answer.brief is None
 
@@ -198,8 +199,9 @@ def test_each_usable_request_is_sent_once_across_a_restart(spark, odd_dir, tmp_p
 
 def test_every_pending_priority_case_gets_one_card(spark, odd_dir, tmp_path):
     narrator = narratives.Narrator(counting_service(tmp_path / "calls"), tasks=2)
+    warehouse = DerivedWarehouse(spark, odd_dir)
     for _ in range(2):
-        cards = narratives.write_case_cards(DerivedWarehouse(spark, odd_dir), narrator, str(tmp_path / "cards")).collect()
+        cards = narratives.write_case_cards(warehouse, narrator, str(tmp_path / "cards")).collect()
     waiting = {row[0]: row for row in run_sql(odd_dir, views.PRIORITY_CASES_SQL)[1]}
     assert sorted(card.transaction_id for card in cards) == sorted(waiting)
     assert len(list((tmp_path / "calls").iterdir())) == len(waiting)

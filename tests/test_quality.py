@@ -4,7 +4,10 @@ from pyspark.sql import functions as F
 
 from ledgerhound.operators import quality, scoring
 from ledgerhound.queries.quality import constraint_violations
-from tests.builders import edit, ledger_of, payment, write_inputs
+from ledgerhound.reports.reconciliation import reconcile
+from ledgerhound.warehouse import CASE_TABLE, DAILY_TABLE, FACT_TABLE, HOURLY_TABLE, TYPE_TABLE, DerivedWarehouse
+from tests.builders import drain, edit, ledger_of, payment, write_inputs
+from tests.comparing import assert_same_rows
 
 
 def failures(scored):
@@ -38,4 +41,24 @@ def test_constraint_violations(spark, tmp_path):
         transaction_types=[{"type": "REFUND", "risk_level": "Low", "business_category": "Returns"}],
     )
     broken = dict(constraint_violations(spark, data_dir).where("violations > 0").collect())
-    assert broken == {"primary_key": 2, "type_in_dimension": 2, "not_null_type": 1, "not_null_step": 1, "case_in_fact": 1}
+    assert broken == dict(primary_key=2, type_in_dimension=2, not_null_type=1, not_null_step=1, case_in_fact=1)
+
+
+def test_reconciliation_finds_what_is_wrong_with_a_warehouse(spark, tmp_path):
+    ledger = [drain(1, isfraud=1), drain(2, step=30), payment(3)]
+    tables = DerivedWarehouse(spark, write_inputs(tmp_path, ledger=ledger)).tables()
+    tables[TYPE_TABLE] = tables[TYPE_TABLE].where("type != 'PAYMENT'")
+    tables[CASE_TABLE] = tables[CASE_TABLE].replace("TXN00000002", "TXN00000009")
+    tables[DAILY_TABLE] = tables[DAILY_TABLE].withColumn("day", F.lit(1))
+    tables[HOURLY_TABLE] = tables[HOURLY_TABLE].withColumn("fraud_count", F.lit(None).cast("long"))
+    assert_same_rows(
+        reconcile(tables).where("NOT passed").drop("passed"),
+        [
+            (FACT_TABLE, "known_types", 3, 2),
+            (CASE_TABLE, "known_payments", 2, 1),
+            (CASE_TABLE, "suspects_covered", 2, 1),
+            (DAILY_TABLE, "unique_keys", 2, 1),
+            (HOURLY_TABLE, "complete_rows", 2, 0),
+            (HOURLY_TABLE, "frauds_counted", 1, 0),
+        ],
+    )

@@ -105,7 +105,7 @@ def test_a_foreign_ledger_is_conformed(spark):
     amounts = F.explode(F.lit([float("nan"), float("inf"), 2e6]))
     foreign = ledger_of(spark, [payment()]).withColumn("amount", amounts).withColumnRenamed("nameorig", "nameOrig")
     scored = scoring.score(scoring.conform_payments(foreign))
-    assert values(scored, "amount", "transaction_size") == [(None, "Routine"), (None, "Routine"), (2_000_000, "Extreme")]
+    assert values(scored, "amount", "transaction_size") == [(None, "Routine")] * 2 + [(2_000_000, "Extreme")]
     with pytest.raises(ValueError, match="isfraud"):
         scoring.conform_payments(foreign.drop("isfraud"))
 

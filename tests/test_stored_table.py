@@ -76,7 +76,7 @@ def test_marks_outlast_appends_and_compaction_but_not_replacement(spark, table):
 
 
 def test_compaction_leaves_large_folders_alone(spark, table):
-    large = table.replace(spark.range(5000).select(F.lit(1).alias("day"), F.md5(F.col("id").cast("string")).alias("note")))
+    large = table.replace(spark.range(5000).selectExpr("1 AS day", "md5(string(id)) AS note"))
     for number in range(2, 7):
         assert table.append(notes(spark, (1, "small"))).number == table.version().number == number
     compacted = table.compact(smaller_than=10_000)

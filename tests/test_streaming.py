@@ -83,7 +83,8 @@ def test_the_watch_list_counts_each_sender_once(run_with_a_crash, warehouse, odd
 
 def test_an_older_edit_never_overwrites_a_newer_one(spark, run_with_a_crash, warehouse, odd_dir):
     loading.store_cases(warehouse, DerivedWarehouse(spark, odd_dir).fact)
-    cases = run_with_a_crash("case_updates", warehouse.case_table, lambda log: case_edits.apply_case_edits(log, warehouse))
+    table = warehouse.case_table
+    cases = run_with_a_crash("case_updates", table, lambda log: case_edits.apply_case_edits(log, warehouse))
     edited = cases.where(F.isnotnull("update_seq")).select(schemas.CASE_EDITS.names)
     assert_matches_sql(edited, odd_dir, streams.LIVE_CASE_EDITS_SQL)
 

@@ -84,8 +84,8 @@ def test_every_row_is_loaded_or_quarantined_with_its_reasons(spark, tmp_path):
     for _ in range(2):
         assert loading.load_scored_csv(warehouse, str(tmp_path / "scored")) == (1, 3)
     assert_same_rows(warehouse.fact, fact_of(spark, ledger))
-    reasons = [("TXN00000002", "unknown_type"), ("TXN00000003", "null_amount,unknown_type"), ("TXN00000004", "null_type")]
-    assert_same_rows(warehouse.rejected_payments.read().select("transaction_id", "reason"), reasons)
+    reasons = {"TXN00000002": "unknown_type", "TXN00000003": "null_amount,unknown_type", "TXN00000004": "null_type"}
+    assert_same_rows(warehouse.rejected_payments.read().select("transaction_id", "reason"), reasons.items())
 
 
 def test_a_file_with_a_repeated_id_is_not_loaded(spark, tmp_path):
