@@ -1,6 +1,8 @@
 """From the lines of headed CSV ledger files to typed payments, with a verdict on every line."""
 
 import operator
+import re
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -12,7 +14,6 @@ from ledgerhound.operators.joins import measured_lookup
 from ledgerhound.sources.scratch import materialize
 
 OK = "ok"
-HEADER = ",".join(schemas.PAYMENT_COLUMNS)
 
 _NUMBER_READERS = {schemas.INT: csv_text.to_integer, schemas.MONEY: csv_text.to_money}
 
@@ -21,24 +22,26 @@ def is_readable() -> Column:
     return F.col("status") == OK
 
 
-def parse_ledger_lines(lines: DataFrame) -> DataFrame:
+def parse_ledger_lines(lines: DataFrame, header: Sequence[str] = schemas.PAYMENT_COLUMNS) -> DataFrame:
     """Add `status` and the eleven payment columns to every data line that isn't empty.
 
     `lines` has `file_no`, `byte_offset` and `line`, in any order; a file's header is at offset 0.
     The payment columns are null unless the status is ok. Otherwise it is the first that applies:
 
     - bad_header: the file's header is missing or, ignoring case, not the declared one
-    - bad_shape: the line doesn't have eleven fields, or a quote is open or out of place
+    - bad_shape: the line has another number of fields, or a quote is open or out of place
     - bad_number: a numeric field holds something that isn't a number fitting its column
+
+    A `header` in lower case may declare further columns, of which only `transaction_id` is read.
     """
-    text = csv_text.without_carriage_return(F.col("line"))
+    text, fields = csv_text.without_carriage_return(F.col("line")), F.col("_fields")
     # The pattern ignores the case of ASCII letters only, so no look-alike letter can pass.
-    headers = lines.where((F.col("byte_offset") == 0) & text.rlike(rf"(?i)\A{HEADER}\z"))
+    headers = lines.where((F.col("byte_offset") == 0) & text.rlike(rf"(?i)\A{re.escape(','.join(header))}\z"))
     headed_files = materialize(headers.select("file_no", F.lit(True).alias("_headed")).distinct(), "headed-files")
     data_lines = lines.where((F.col("byte_offset") != 0) & ~F.col("line").isin("", "\r"))
 
-    fields = F.col("_fields")
-    texts = {f"_{name}": F.nullif(F.get(fields, at), F.lit("")) for at, name in enumerate(schemas.PAYMENT_COLUMNS)}
+    wanted = [name for name in ("transaction_id", *schemas.PAYMENT_COLUMNS) if name in header]
+    texts = {f"_{name}": F.nullif(F.get(fields, header.index(name)), F.lit("")) for name in wanted}
     numbers = {
         field.name: _NUMBER_READERS[field.dataType](F.col(f"_{field.name}"))
         for field in schemas.PAYMENT
@@ -46,8 +49,8 @@ def parse_ledger_lines(lines: DataFrame) -> DataFrame:
     }
     read = (
         measured_lookup(data_lines, headed_files, ["file_no"], spread_by=["byte_offset"])
-        .withColumn("_fields", text)
-        .withColumn("_fields", csv_text.split_fields(fields))
+        .withColumn("_text", text)
+        .withColumn("_fields", csv_text.split_fields(F.col("_text")))
         .withColumns(texts)
         .withColumns(numbers)
     )
@@ -55,12 +58,10 @@ def parse_ledger_lines(lines: DataFrame) -> DataFrame:
     unread_number = reduce(operator.or_, (F.isnotnull(f"_{name}") & F.isnull(name) for name in numbers))
     status = (
         F.when(F.isnull("_headed"), "bad_header")
-        .when(~F.array_size(fields).eqNullSafe(len(schemas.PAYMENT_COLUMNS)), "bad_shape")
+        .when(~F.array_size(fields).eqNullSafe(len(header)), "bad_shape")
         .when(unread_number, "bad_number")
         .otherwise(OK)
     )
     readable = is_readable()
-    payment = [
-        F.when(readable, F.col(name if name in numbers else f"_{name}")).alias(name) for name in schemas.PAYMENT_COLUMNS
-    ]
-    return read.withColumn("status", status).select(*lines.columns, "status", *payment)
+    values = [F.when(readable, F.col(name if name in numbers else f"_{name}")).alias(name) for name in wanted]
+    return read.withColumn("status", status).select(*lines.columns, "status", *values)

@@ -1,6 +1,7 @@
 """Read a ledger from where it was delivered, setting aside the lines that can't be read."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +11,16 @@ from ledgerhound.operators.parsing import is_readable, parse_ledger_lines
 from ledgerhound.operators.ranking import number_in_file_order
 from ledgerhound.operators.scoring import conform_payments
 from ledgerhound.sources import files
-from ledgerhound.sources.csv_files import read_lines
+from ledgerhound.sources.csv_files import read_header, read_lines
 from ledgerhound.sources.scratch import materialize
 from ledgerhound.sources.table import StoredTable
 
 log = logging.getLogger(__name__)
 
 
-def parse_and_quarantine(lines: DataFrame, quarantine_path: str | None) -> DataFrame:
+def parse_and_quarantine(
+    lines: DataFrame, quarantine_path: str | None, header: Sequence[str] = schemas.PAYMENT_COLUMNS
+) -> DataFrame:
     """Parse the lines once, and return each data line's place, status and payment.
 
     Unreadable lines replace the table at `quarantine_path`, with their text, place and reason.
@@ -25,7 +28,7 @@ def parse_and_quarantine(lines: DataFrame, quarantine_path: str | None) -> DataF
     """
     if "file_path" not in lines.columns:
         lines = lines.withColumn("file_path", F.lit(None).cast("string"))
-    judged = parse_ledger_lines(lines).withColumn("line", F.when(~is_readable(), F.col("line")))
+    judged = parse_ledger_lines(lines, header).withColumn("line", F.when(~is_readable(), F.col("line")))
     parsed = materialize(judged, "parsed-lines", unreadable=F.count_if(~is_readable()))
     unreadable = parsed.figures["unreadable"]
     if quarantine_path:
@@ -34,21 +37,26 @@ def parse_and_quarantine(lines: DataFrame, quarantine_path: str | None) -> DataF
     elif unreadable:
         raise ValueError(f"{unreadable} lines can't be read; give a quarantine path to set them aside")
     log.info("Read %d data lines, of which %d are unreadable", parsed.count, unreadable)
-    return parsed.rows.select("file_no", "byte_offset", "status", *schemas.PAYMENT_COLUMNS)
+    return parsed.rows.drop("file_path", "line")
 
 
-def ledger_from_lines(lines: DataFrame, quarantine_path: str | None) -> DataFrame:
+def ledger_from_lines(
+    lines: DataFrame, quarantine_path: str | None, header: Sequence[str] = schemas.PAYMENT_COLUMNS
+) -> DataFrame:
     """The readable lines as one ledger, numbered in file order."""
-    readable = parse_and_quarantine(lines, quarantine_path).where(is_readable())
-    return number_in_file_order(readable).select(schemas.LEDGER.names)
+    readable = parse_and_quarantine(lines, quarantine_path, header).where(is_readable())
+    return number_in_file_order(readable).drop("file_no", "byte_offset", "status")
 
 
 def read_ledger(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
-    """The ledger at `path`. A missing path is an error.
+    """The ledger in a file or folder, which must exist.
 
-    A path ending in `.parquet` is a table that carries its own `txn_no` or `transaction_id`. Any
-    other is a headed CSV file, or a folder of them, whose rows are numbered here, once.
+    Parquet files carry their own `txn_no` or `transaction_id`. Any other files are headed CSV, whose
+    rows are numbered here, once. If the first has columns besides the eleven, all must have them.
     """
-    if path.rstrip("/").endswith(".parquet"):
-        return conform_payments(spark.read.parquet(files.require(spark, path)))
-    return materialize(ledger_from_lines(read_lines(spark, path), quarantine_path), "ledger").rows
+    first_file = files.first_file(spark, path)
+    if first_file.endswith(".parquet"):
+        return conform_payments(spark.read.parquet(path))
+    names = read_header(spark, first_file)
+    header = names if set(names) > set(schemas.PAYMENT_COLUMNS) else schemas.PAYMENT_COLUMNS
+    return materialize(ledger_from_lines(read_lines(spark, path), quarantine_path, header), "ledger").rows

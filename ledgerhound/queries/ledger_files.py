@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhound.functions.features import transaction_id
-from ledgerhound.operators.parsing import HEADER, is_readable, parse_ledger_lines
+from ledgerhound.operators.parsing import is_readable, parse_ledger_lines
 from ledgerhound.operators.ranking import number_in_file_order
 from ledgerhound.operators.scoring import with_time
 from ledgerhound.plans.intake import take_in_lines
@@ -40,7 +40,7 @@ WITH trimmed AS (
     FROM trimmed WHERE byte_offset <> 0 AND text <> ''
 ), typed AS (
     SELECT *, {", ".join(f"{value} AS {name}" for name, value in _VALUES.items())},
-        file_no IN (SELECT file_no FROM trimmed WHERE byte_offset = 0 AND lower(text) = '{HEADER}') AS headed
+        file_no IN (SELECT file_no FROM trimmed WHERE byte_offset = 0 AND lower(text) = '{",".join(_VALUES)}') AS headed
     FROM split
 )
 SELECT file_no, byte_offset,

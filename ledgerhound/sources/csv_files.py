@@ -35,6 +35,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, line_breaks_in_
     return spark.read.csv(files.require(spark, path), schema, **dialect, **options)
 
 
+def read_header(spark: SparkSession, file_path: str) -> list[str]:
+    """The names in a file's first line, with ASCII letters in lower case."""
+    first = spark.read.text(file_path).first()
+    return first.value.encode().lower().decode().split(",") if first else []
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line of a file or folder with `file_no`, `file_path` and its `byte_offset` in the file.
 

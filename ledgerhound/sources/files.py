@@ -1,8 +1,9 @@
 """Small file operations on any file system Spark can reach: local, HDFS or an object store."""
 
 import uuid
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -43,10 +44,23 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    """One row for each data file under `path`. No file is opened unless its content is selected."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(require(spark, path))
+
+
+def first_file(spark: SparkSession, path: str) -> str:
+    """The data file under `path` whose own path sorts first. It is an error if there is none."""
+    found = _listing(spark, path).inputFiles()
+    if not found:
+        raise FileNotFoundError(f"No files in {path}")
+    return min(map(unquote, found))
+
+
 def fingerprint(spark: SparkSession, path: str) -> str:
     """A value that changes whenever a file under `path` is added, removed or rewritten."""
-    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(require(spark, path))
-    count, digest = listing.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    each_file = F.xxhash64("path", "length", "modificationTime")
+    count, digest = _listing(spark, path).agg(F.count("*"), F.bit_xor(each_file)).first()
     return f"{count}:{digest}"
 
 

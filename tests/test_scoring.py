@@ -140,15 +140,22 @@ def test_the_job_numbers_a_csv_ledger_in_file_order(spark, tmp_path):
 
 
 def test_the_audit_keeps_given_ids_and_drops_other_columns(spark, tmp_path):
-    source, output = str(tmp_path / "keyed.parquet"), str(tmp_path / "audited")
+    source, output = str(tmp_path / "keyed"), str(tmp_path / "audited")
     extras = {"Transaction_ID": F.lit("own-1"), "branch": F.lit("north")}
     ledger_of(spark, [payment()]).drop("txn_no").withColumns(extras).write.parquet(source)
     scoring_run.audit_ledger(spark, source, output)
     assert values(read_csv(spark, output, schemas.AUDIT_SCORED), "transaction_id") == ["own-1"]
 
 
+def test_the_audit_keeps_the_ids_of_a_csv_ledger_too(spark, tmp_path):
+    source, output = tmp_path / "keyed 100%.csv", str(tmp_path / "audited")
+    source.write_text(f"Transaction_ID,{HEADER},Ämter (old)\r\nown-1,{csv_line(drain())},north\r\n", encoding="utf-8")
+    scoring_run.audit_ledger(spark, str(source), output)
+    assert values(read_csv(spark, output, schemas.AUDIT_SCORED), "transaction_id", "type") == [("own-1", "TRANSFER")]
+
+
 @pytest.mark.parametrize("job", [scoring_run.score_ledger, scoring_run.audit_ledger])
-@pytest.mark.parametrize("name", ["nowhere.parquet", "nowhere.csv"])
+@pytest.mark.parametrize("name", ["nowhere.parquet", "nowhere/*.csv", "."])
 def test_a_missing_input_is_an_error(spark, tmp_path, job, name):
     with pytest.raises(FileNotFoundError):
         job(spark, str(tmp_path / name), str(tmp_path / "scored"))
