@@ -25,8 +25,9 @@ def is_readable() -> Column:
 def parse_ledger_lines(lines: DataFrame, header: Sequence[str] = schemas.PAYMENT_COLUMNS) -> DataFrame:
     """Add `status` and the eleven payment columns to every data line that isn't empty.
 
-    `lines` has `file_no`, `byte_offset` and `line`, in any order; a file's header is at offset 0.
-    The payment columns are null unless the status is ok. Otherwise it is the first that applies:
+    `lines` has `file_no`, `position` and `line`, in any order. A position is a line number or a
+    byte offset; either way the file's header is at 0. The payment columns are null unless the
+    status is ok. Otherwise it is the first that applies:
 
     - bad_header: the file's header is missing or, ignoring case, not the declared one
     - bad_shape: the line has another number of fields, or a quote is open or out of place
@@ -36,9 +37,9 @@ def parse_ledger_lines(lines: DataFrame, header: Sequence[str] = schemas.PAYMENT
     """
     text, fields = csv_text.without_carriage_return(F.col("line")), F.col("_fields")
     # The pattern ignores the case of ASCII letters only, so no look-alike letter can pass.
-    headers = lines.where((F.col("byte_offset") == 0) & text.rlike(rf"(?i)\A{re.escape(','.join(header))}\z"))
+    headers = lines.where((F.col("position") == 0) & text.rlike(rf"(?i)\A{re.escape(','.join(header))}\z"))
     headed_files = materialize(headers.select("file_no", F.lit(True).alias("_headed")).distinct(), "headed-files")
-    data_lines = lines.where((F.col("byte_offset") != 0) & ~F.col("line").isin("", "\r"))
+    data_lines = lines.where((F.col("position") != 0) & ~F.col("line").isin("", "\r"))
 
     wanted = [name for name in ("transaction_id", *schemas.PAYMENT_COLUMNS) if name in header]
     texts = {f"_{name}": F.nullif(F.get(fields, header.index(name)), F.lit("")) for name in wanted}
@@ -48,7 +49,7 @@ def parse_ledger_lines(lines: DataFrame, header: Sequence[str] = schemas.PAYMENT
         if field.dataType in _NUMBER_READERS
     }
     read = (
-        measured_lookup(data_lines, headed_files, ["file_no"], spread_by=["byte_offset"])
+        measured_lookup(data_lines, headed_files, ["file_no"], spread_by=["position"])
         .withColumn("_text", text)
         .withColumn("_fields", csv_text.split_fields(F.col("_text")))
         .withColumns(texts)

@@ -4,9 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType
+from pyspark.sql.types import ArrayType, DoubleType, FloatType, NumericType
 
 from ledgerhound.operators.quantiles import exact_quantiles, interpolated
+from ledgerhound.sources.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 STATISTICS = ("count", "mean", "std", "min", *QUARTILES, "max")
@@ -46,17 +47,17 @@ def duplicate_rows(rows: DataFrame) -> DataFrame:
 
 
 def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """How often each non-null value of the columns occurs, and its percentage of those values."""
+    """How often each non-null value of the columns occurs."""
     as_text = rows.select(*(F.col(name).cast("string") for name in columns))
-    counts = (
-        as_text.unpivot([], list(columns), "column_name", "item")
-        .where(F.isnotnull("item"))
-        .groupBy("column_name", "item")
-        .agg(F.count("*").alias("value_count"))
-    )
+    values = as_text.unpivot([], list(columns), "column_name", "item").where(F.isnotnull("item"))
+    return values.groupBy("column_name", "item").agg(F.count("*").alias("value_count"))
+
+
+def with_percent(counts: DataFrame) -> DataFrame:
+    """Add to `value_counts` each value's percentage of its column's non-null values."""
     one_row_per_column = counts.groupBy("column_name").agg(F.sum("value_count").alias("total"))
     return counts.join(F.broadcast(one_row_per_column), "column_name").select(
-        "column_name", "item", "value_count", (F.col("value_count") * 100.0 / F.col("total")).alias("value_percent")
+        *counts.columns, (F.col("value_count") * 100.0 / F.col("total")).alias("value_percent")
     )
 
 
@@ -65,12 +66,11 @@ def crosstab(rows: DataFrame, across: str, label: str) -> DataFrame:
 
     `label` is a class column with few values. Rows with a null in either column are left out.
     """
-    counts = rows.dropna(subset=[across, label]).groupBy(across, label).agg(F.count("*").alias("row_count"))
-    labels = counts.agg(F.collect_set(label)).scalar()
-    zeros = counts.select(across, labels.alias("labels")).select(
-        across, F.explode("labels").alias(label), F.lit(0).alias("row_count")
-    )
-    return counts.unionByName(zeros).groupBy(across, label).agg(F.sum("row_count").alias("row_count"))
+    pairs = rows.dropna(subset=[across, label]).groupBy(across, label)
+    counts = materialize(pairs.agg(F.count("*").alias("row_count")), "crosstab", labels=F.collect_set(label))
+    labels = F.lit(counts.figures["labels"]).cast(ArrayType(rows.schema[label].dataType))
+    zeros = counts.rows.select(across, F.explode(labels).alias(label), F.lit(0).alias("row_count"))
+    return counts.rows.unionByName(zeros).groupBy(across, label).agg(F.sum("row_count").alias("row_count"))
 
 
 def describe(rows: DataFrame, columns: Sequence[str] | None = None, by: Sequence[str] = ()) -> DataFrame:

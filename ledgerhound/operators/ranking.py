@@ -9,7 +9,7 @@ from ledgerhound.functions.cells import magnitude_cell
 from ledgerhound.operators.joins import salted_lookup
 from ledgerhound.sources.scratch import materialize
 
-CHUNK_BYTES = 4 * 1024 * 1024
+BLOCK_BITS = 17
 
 
 def in_order(rows: DataFrame, *keys: Column | str) -> DataFrame:
@@ -35,19 +35,23 @@ def with_weight_before(rows: DataFrame, order: Sequence[str], weight: Column) ->
         return rows.withColumns({"weight_before": inside, "weight_total": F.sum(weight).over(members)})
     totals = rows.groupBy(*block).agg(F.sum(weight).alias("_block_weight"))
     starts = with_weight_before(totals, block, F.col("_block_weight")).drop("_block_weight")
-    return rows.join(starts, block).withColumn("weight_before", F.col("weight_before") + inside)
+    # The window reuses this join's shuffle. Left to itself, Spark may broadcast the rows instead.
+    joined = rows.join(starts.hint("shuffle_hash"), block)
+    return joined.withColumn("weight_before", F.col("weight_before") + inside)
 
 
-def number_in_file_order(rows: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
-    """Add `txn_no`, counting from 1 without gaps by `file_no` and then `byte_offset`.
+def number_in_file_order(rows: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
+    """Add `txn_no`, counting from 1 without gaps by `file_no` and then `position`.
 
-    The numbers depend on those two columns alone, not on how the rows are stored or split.
+    The numbers depend on those two columns alone, not on how the rows are stored or split. A file
+    is cut into sections and those into chunks, so even a huge file is numbered by many tasks.
     """
-    chunk = F.call_function("div", F.col("byte_offset"), F.lit(chunk_bytes))
-    blocks = rows.withColumns(
-        {"_files": magnitude_cell(F.col("file_no")), "_chunk": F.struct("file_no", chunk.alias("chunk"))}
-    )
-    counted = with_weight_before(blocks, ["_files", "_chunk", "byte_offset"], F.lit(1))
+    levels = {
+        "_files": magnitude_cell(F.col("file_no")),
+        "_section": F.struct("file_no", F.shiftright("position", 2 * block_bits).alias("section")),
+        "_chunk": F.shiftright("position", block_bits),
+    }
+    counted = with_weight_before(rows.withColumns(levels), [*levels, "position"], F.lit(1))
     return counted.select((F.col("weight_before") + 1).alias("txn_no"), *rows.columns)
 
 

@@ -1,6 +1,7 @@
 """The whole chain from raw CSV files to the analysts' queue, resuming where it last stopped."""
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,24 +20,24 @@ DELIVERY = "delivery"
 
 def take_in_files(spark: SparkSession, input_path: str, location: str) -> DataFrame:
     """Build the warehouse at `location` from a folder of headed CSV files, and return the queue."""
-    return take_in_lines(read_lines(spark, input_path), files.fingerprint(spark, input_path), location)
+    delivery = files.fingerprint(spark, input_path)
+    return take_in_lines(lambda: read_lines(spark, input_path), delivery, StoredWarehouse(spark, location))
 
 
-def take_in_lines(lines: DataFrame, delivery: str, location: str) -> DataFrame:
-    """The same for files that are already split into lines. `delivery` identifies their contents.
+def take_in_lines(read: Callable[[], DataFrame], delivery: str, warehouse: StoredWarehouse) -> DataFrame:
+    """The same for the lines that `read` returns, whose contents `delivery` identifies.
 
     Each stage records the delivery it was completed for, and is skipped when that one comes again.
     Rows are numbered by their place in the files, so repeating a stage never renumbers them.
     """
-    spark = lines.sparkSession
-    warehouse = StoredWarehouse(spark, location)
+    spark = warehouse.spark
     scored_path = f"{warehouse.location}/scored_ledger"
     scored_marker = f"{scored_path}/_{DELIVERY}"
 
     if files.exists(spark, scored_marker) and files.read_text(spark, scored_marker) == delivery:
         log.info("This delivery is already scored")
     else:
-        write_csv(scoring.score(ledger_from_lines(lines, warehouse.rejected_lines.path)), scored_path)
+        write_csv(scoring.score(ledger_from_lines(read(), warehouse.rejected_lines.path)), scored_path)
         files.create_text(spark, scored_marker, delivery)
 
     if warehouse.fact_table.version().marks.get(DELIVERY) == delivery:

@@ -45,7 +45,7 @@ def ledger_from_lines(
 ) -> DataFrame:
     """The readable lines as one ledger, numbered in file order."""
     readable = parse_and_quarantine(lines, quarantine_path, header).where(is_readable())
-    return number_in_file_order(readable).drop("file_no", "byte_offset", "status")
+    return number_in_file_order(readable).drop("file_no", "position", "status")
 
 
 def read_ledger(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Jobs that start from the unparsed lines of CSV ledger files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerhound.functions.features import transaction_id
 from ledgerhound.operators.parsing import is_readable, parse_ledger_lines
@@ -14,11 +15,17 @@ from ledgerhound.schemas import PAYMENT
 from ledgerhound.sources import files
 from ledgerhound.sources.inputs import input_path, read_input
 from ledgerhound.sources.scratch import materialize, scratch_path
+from ledgerhound.warehouse import scratch_warehouse
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_input(spark, data_dir, "ledger_lines").withColumnRenamed("byte_offset", "position")
 
 
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line as a typed payment, or with the reason it was quarantined."""
-    return parse_and_quarantine(read_input(spark, data_dir, "ledger_lines"), scratch_path(spark, "quarantine"))
+    parsed = parse_and_quarantine(_lines(spark, data_dir), scratch_path(spark, "quarantine"))
+    return parsed.withColumnRenamed("position", "byte_offset")
 
 
 _READ_AS = {
@@ -60,11 +67,12 @@ SELECT row_number() OVER (ORDER BY file_no, byte_offset) AS txn_no, * FROM ({PAR
 
 def numbered_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Consecutive ids for the readable lines in file order, with hour and day counted from step 0."""
-    parsed = parse_ledger_lines(read_input(spark, data_dir, "ledger_lines"))
+    parsed = parse_ledger_lines(_lines(spark, data_dir))
     # Numbering reads its input twice, and parsing is the costly part.
-    places = materialize(parsed.select("file_no", "byte_offset", "status", "step"), "places").rows
+    places = materialize(parsed.select("file_no", "position", "status", "step"), "places").rows
     numbered = number_in_file_order(places.where(is_readable())).withColumn("transaction_id", transaction_id())
-    return with_time(numbered.select("file_no", "byte_offset", "transaction_id", "step"), first_step=0)
+    shown = numbered.select("file_no", F.col("position").alias("byte_offset"), "transaction_id", "step")
+    return with_time(shown, first_step=0)
 
 
 NUMBERED_ROWS_SQL = f"""
@@ -77,7 +85,7 @@ FROM {_NUMBERED}
 def files_to_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from the files through scoring and the warehouse to the analysts' queue."""
     delivery = files.fingerprint(spark, input_path(data_dir, "ledger_lines"))
-    return take_in_lines(read_input(spark, data_dir, "ledger_lines"), delivery, scratch_path(spark, "warehouse"))
+    return take_in_lines(lambda: _lines(spark, data_dir), delivery, scratch_warehouse(spark))
 
 
 FILES_TO_QUEUE_SQL = f"""{warehouse_over(_NUMBERED)}, unedited AS (

@@ -1,6 +1,7 @@
 """Profiles of the raw ledger, over every row as it was delivered."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerhound import schemas
 from ledgerhound.operators import profiling, sketches
@@ -41,7 +42,7 @@ SELECT (SELECT count(*) FROM ledger) - count(*) AS duplicate_rows FROM (SELECT D
 def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The frequencies of the types, the label and the legacy flag, most frequent first."""
     counts = profiling.value_counts(_payments(spark, data_dir), ["type", "isfraud", "isflaggedfraud"])
-    return counts.orderBy("column_name", counts.value_count.desc(), "item")
+    return profiling.with_percent(counts).orderBy("column_name", F.desc("value_count"), "item")
 
 
 VALUE_COUNTS_SQL = """

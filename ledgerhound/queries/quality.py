@@ -4,13 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhound import schemas
 from ledgerhound.operators import quality, scoring
+from ledgerhound.plans import loading
 from ledgerhound.queries.plain_sql import PAYMENT_COLUMNS, WAREHOUSE
 from ledgerhound.queries.scoring import SCORED_ROWS_SQL
-from ledgerhound.queries.tables import TYPE_DIMENSION_SQL
 from ledgerhound.reports import ledger_profile, reconciliation
 from ledgerhound.sources.inputs import read_input
 from ledgerhound.sources.literals import literal_rows
-from ledgerhound.warehouse import CASE_TABLE, CUSTOMER_TABLE, DAILY_TABLE, FACT_TABLE, DerivedWarehouse, open_warehouse
+from ledgerhound.warehouse import (
+    CASE_TABLE,
+    CUSTOMER_TABLE,
+    DAILY_TABLE,
+    FACT_TABLE,
+    DerivedWarehouse,
+    open_warehouse,
+    scratch_warehouse,
+)
 
 
 def impossible_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,13 +112,18 @@ UNION ALL SELECT 'daily_fraud_summary', count(*), true FROM daily
 
 
 def reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether a warehouse keeps its keys and non-null rules, and its summaries add up to its facts."""
-    return reconciliation.reconcile(open_warehouse(spark, data_dir).tables())
+    """Whether a stored warehouse keeps its constraints and adds up. A data folder is loaded first."""
+    warehouse = open_warehouse(spark, data_dir)
+    if isinstance(warehouse, DerivedWarehouse):
+        payments, warehouse = warehouse.fact, scratch_warehouse(spark)
+        warehouse.fact_table.replace(payments)
+        loading.rebuild_stale_tables(warehouse)
+    return reconciliation.reconcile(warehouse.tables())
 
 
 RECONCILE_SQL = f"""{WAREHOUSE}, sound AS (
     SELECT relation, unnest(checks) AS check_name, expected FROM (VALUES
-        ('dim_transaction_type', ['unique_keys', 'complete_rows'], (SELECT count(*) FROM ({TYPE_DIMENSION_SQL}))),
+        ('dim_transaction_type', ['unique_keys', 'complete_rows'], 5),
         ('fact_transactions', ['unique_keys', 'complete_rows', 'known_types'], (SELECT count(*) FROM fact)),
         ('fraud_investigation', ['unique_keys', 'complete_rows', 'known_payments', 'suspects_covered'],
             (SELECT count(*) FROM cases)),

@@ -10,6 +10,7 @@ from ledgerhound.functions.features import SizeLimits, size_band
 from ledgerhound.functions.totals import amount_lost
 from ledgerhound.operators import scoring
 from ledgerhound.operators.quantiles import exact_quantiles
+from ledgerhound.sources.scratch import materialize
 
 
 def compare_rule_sets(ledger: DataFrame) -> DataFrame:
@@ -43,7 +44,7 @@ def backtest_thresholds(fact: DataFrame) -> DataFrame:
 def size_limits_from_fraud(fact: DataFrame, current: SizeLimits = SizeLimits()) -> SizeLimits:
     """Start High-Value at the median fraud and Extreme at the upper quartile; no fraud, no change."""
     fields = {0.5: "high_value", 0.75: "extreme"}
-    amounts = fact.where("is_fraud").select(F.col("amount").alias("value"))
+    amounts = materialize(fact.where("is_fraud").select(F.col("amount").alias("value")), "fraud-amounts").rows
     limits = {}
     for found in exact_quantiles(amounts, [], list(fields)).collect():
         exact = found.lower + (found.upper - found.lower) * Decimal(found.share)

@@ -14,6 +14,7 @@ from pyspark.sql.types import DecimalType
 from ledgerhound.functions.rounding import quotient
 from ledgerhound.operators import profiling
 from ledgerhound.schemas import PAYMENT_COLUMNS
+from ledgerhound.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +29,8 @@ def impossible_amounts(ledger: DataFrame) -> DataFrame:
 
 def fraud_amounts(ledger: DataFrame) -> DataFrame:
     """Statistics of the amounts of confirmed frauds."""
-    return profiling.describe(ledger.where(F.col("isfraud") == 1), ["amount"]).drop("column_name")
+    amounts = materialize(ledger.where(F.col("isfraud") == 1).select("amount"), "fraud-amounts").rows
+    return profiling.describe(amounts).drop("column_name")
 
 
 def money_by_label(ledger: DataFrame) -> DataFrame:
@@ -48,7 +50,8 @@ def explore(ledger: DataFrame) -> DataFrame:
     log.info("Ledger columns: %s", ", ".join(f"{name} {kind}" for name, kind in payments.dtypes))
     columns = profiling.overview(payments)
     shape = columns.agg(F.max("row_count").alias("rows"), F.count("null_count").alias("columns"))
-    frequencies = _figures(profiling.value_counts(payments, ["type", "isfraud"]), ["column_name", "item"])
+    counts = profiling.with_percent(profiling.value_counts(payments, ["type", "isfraud"]))
+    frequencies = _figures(counts, ["column_name", "item"])
     parts = [
         _figures(shape),
         _figures(profiling.duplicate_rows(payments)),

@@ -159,7 +159,7 @@ CASE_EDITS = schema(schema(transaction_id=TEXT, update_seq=LONG), ANALYST_FIELDS
 # Quarantine and the tables that only streams keep.
 
 REJECTED_PAYMENTS = schema(schema(transaction_id=TEXT, reason=TEXT), PAYMENT)
-REJECTED_LINES = schema(file_no=LONG, file_path=TEXT, byte_offset=LONG, reason=TEXT, line=TEXT)
+REJECTED_LINES = schema(file_no=LONG, file_path=TEXT, position=LONG, reason=TEXT, line=TEXT)
 ALERTS = schema(
     transaction_id=TEXT,
     customer_id=TEXT,

@@ -42,29 +42,25 @@ def read_header(spark: SparkSession, file_path: str) -> list[str]:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of a file or folder with `file_no`, `file_path` and its `byte_offset` in the file.
+    """Every line of a file or folder, with `file_no`, `file_path` and its number from 0 as `position`.
 
-    Files are numbered from 1 in the order of their paths. A first scan adds up the bytes of each
-    split, and each line is then placed inside its own split, so large files are read in parallel.
+    Files are numbered from 1 in the order of their paths. Large files are read in parallel splits,
+    and only once: Spark may split them differently on a second scan if the cluster has changed size.
     """
-    lines = spark.read.text(files.require(spark, path), lineSep="\n", recursiveFileLookup=True).select(
+    text = spark.read.text(files.require(spark, path), lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("split"),
-        F.monotonically_increasing_id().alias("position"),
+        F.monotonically_increasing_id().alias("scan_order"),
         F.col("value").alias("line"),
     )
-    length = F.octet_length("line") + 1
+    lines = materialize(text, "lines").rows
     # These windows see one row per split, no more than the file listing that Spark already holds.
-    in_file = Window.partitionBy("file_path").orderBy("split")
+    lines_before = F.sum("size").over(Window.partitionBy("file_path").orderBy("split")) - F.col("size")
     splits = (
         lines.groupBy("file_path", "split")
-        .agg(F.sum(length).alias("bytes"))
-        .withColumn("start", F.sum("bytes").over(in_file) - F.col("bytes"))
+        .agg(F.count("*").alias("size"), F.min("scan_order").alias("first"))
+        .withColumn("shift", lines_before - F.col("first"))
         .withColumn("file_no", F.dense_rank().over(Window.orderBy("file_path")).cast("long"))
     )
-    in_split = Window.partitionBy("file_path", "split").orderBy("position")
-    return (
-        lines.withColumn("from_start", F.sum(length).over(in_split) - length)
-        .join(materialize(splits, "splits").for_join(), ["file_path", "split"])
-        .select("file_no", "file_path", (F.col("start") + F.col("from_start")).alias("byte_offset"), "line")
-    )
+    placed = lines.join(materialize(splits, "splits").for_join(), ["file_path", "split"])
+    return placed.select("file_no", "file_path", (F.col("scan_order") + F.col("shift")).alias("position"), "line")

@@ -50,9 +50,9 @@ def test_describe_interpolates_and_keeps_undefined_statistics(spark):
 def test_rows_are_numbered_without_gaps_across_files_and_chunks(spark):
     file_numbers = [-5, 0, 1, 1, 1, 2, 10**17, 10**17 + 1]
     places = sorted({(chance.choice(file_numbers), chance.randrange(5000)) for _ in range(2000)})
-    shuffled = [{"file_no": file, "byte_offset": offset} for file, offset in chance.sample(places, len(places))]
+    shuffled = [{"file_no": file, "position": offset} for file, offset in chance.sample(places, len(places))]
     rows = spark.createDataFrame(pa.Table.from_pylist(shuffled)).repartition(7)
-    numbered = ranking.number_in_file_order(rows, chunk_bytes=300)
+    numbered = ranking.number_in_file_order(rows, block_bits=5)
     assert_same_rows(numbered, [(number, *place) for number, place in enumerate(places, 1)])
 
 

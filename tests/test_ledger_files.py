@@ -20,8 +20,8 @@ GOOD = csv_line(payment())
 
 
 def parse(spark, files):
-    parsed = parse_ledger_lines(frame(spark, schemas.LEDGER_LINES, placed_lines(files)))
-    return parsed.orderBy("file_no", "byte_offset").collect()
+    lines = frame(spark, schemas.LEDGER_LINES, placed_lines(files)).withColumnRenamed("byte_offset", "position")
+    return parse_ledger_lines(lines).orderBy("file_no", "position").collect()
 
 
 def read_field(spark, column, texts):
@@ -88,7 +88,7 @@ def test_lines_are_placed_exactly_however_files_are_split(spark, tmp_path):
     (tmp_path / "d.csv.gz").write_bytes(gzip.compress(contents[3]))
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
         lines = read_lines(spark, str(tmp_path)).drop("file_path").collect()
-    assert_same_rows(lines, [tuple(row.values()) for row in placed_lines(files)])
+    assert_same_rows(lines, [(number, *line) for number, texts in files.items() for line in enumerate(texts)])
 
 
 def test_unreadable_lines_are_quarantined_or_an_error(spark, tmp_path):
@@ -99,7 +99,7 @@ def test_unreadable_lines_are_quarantined_or_an_error(spark, tmp_path):
 
     assert_same_rows(read_ledger(spark, str(source), quarantine), ledger_of(spark, [payment(1)]))
     set_aside = StoredTable(spark, quarantine, schemas.REJECTED_LINES).read()
-    assert_same_rows(set_aside, [(1, f"file:{source}", len(HEADER) + 1, "bad_shape", "cut,short")])
+    assert_same_rows(set_aside, [(1, f"file:{source}", 1, "bad_shape", "cut,short")])
 
 
 def test_the_scored_csv_keeps_every_character(spark, tmp_path):

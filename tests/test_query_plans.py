@@ -72,7 +72,8 @@ def test_a_stored_warehouse_spares_the_fact_table(spark, small_dir, tmp_path):
 
 
 def test_the_line_parser_stays_small_enough_to_be_compiled(spark, small_dir):
-    parsed = parse_ledger_lines(read_input(spark, small_dir, "ledger_lines"))
+    lines = read_input(spark, small_dir, "ledger_lines").withColumnRenamed("byte_offset", "position")
+    parsed = parse_ledger_lines(lines)
     parsed.collect()
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", plan_of(parsed, "codegen"))
     assert max(map(int, sizes)) < LARGEST_METHOD_THAT_THE_JVM_COMPILES
