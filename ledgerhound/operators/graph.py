@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ledgerhound.functions.features import day_number
 from ledgerhound.operators import graph_blocks
-from ledgerhound.operators.joins import salted_lookup
+from ledgerhound.operators.joins import measured_lookup, salted_lookup
 from ledgerhound.sources.scratch import Materialized, materialize
 
 # With more edges than this, a block spans so little time that a chain rarely takes two steps in it.
@@ -95,13 +95,11 @@ def _best_offers(offers: DataFrame) -> DataFrame:
 def _go_on(edges: DataFrame, frontier: Materialized, in_blocks: bool) -> DataFrame:
     """Nodes and steps reached from the frontier: by one edge, or by whole chains inside a block.
 
-    A broadcast frontier leaves the edges in their blocks, which hold payments close in time. A
-    larger one is joined by shuffling both sides from storage, where Spark splits hot senders.
+    Only a broadcast frontier leaves the edges in their blocks, which hold payments close in time.
     """
-    taken = F.col("since") <= F.col("step")
-    if not (in_blocks and frontier.is_small):
-        return edges.join(frontier.for_join(), "source").where(taken).select("target", "step")
-    marked = edges.join(frontier.for_join(), "source", "left").select(
-        "source", "target", "step", F.coalesce(taken, F.lit(False)).alias("taken")
-    )
-    return marked.mapInArrow(graph_blocks.follow_in_time, "node string, step int")
+    taken = F.coalesce(F.col("since") <= F.col("step"), F.lit(False))
+    marked = measured_lookup(edges, frontier, ["source"], spread_by=["target", "step"]).withColumn("taken", taken)
+    if in_blocks and frontier.is_small:
+        blocks = marked.select("source", "target", "step", "taken")
+        return blocks.mapInArrow(graph_blocks.follow_in_time, "node string, step int")
+    return marked.where("taken").select("target", "step")

@@ -23,10 +23,12 @@ COMPACT_ABOVE_FOLDERS = 100
 class FactChange:
     """What the merge that made one `version` of the fact table did.
 
-    `added` has the rows it wrote, and `superseded` the id, day and sender of those they replaced.
+    `fact` is that version, `added` has the rows that the merge wrote, and `superseded` the id, day
+    and sender of those they replaced.
     """
 
     version: int
+    fact: DataFrame
     added: Materialized
     superseded: Materialized
 
@@ -42,11 +44,11 @@ class FactChange:
         """Whether this change is all that a table derived from the fact table is missing."""
         return table.version().marks.get(FACT_VERSION) == self.version - 1
 
-    def label(self, fact: DataFrame) -> DataFrame:
-        """Add `merge_action` to rows of the merged table: inserted, replaced or kept."""
+    def labelled_fact(self) -> DataFrame:
+        """The merged table with each row's `merge_action`: inserted, replaced or kept."""
         replaced = self.superseded.for_join().select("transaction_id", F.lit("replaced").alias("merge_action"))
         actions = self.added.rows.select("transaction_id").join(replaced, "transaction_id", "left")
-        labelled = fact.join(actions.fillna({"merge_action": "inserted"}), "transaction_id", "left")
+        labelled = self.fact.join(actions.fillna({"merge_action": "inserted"}), "transaction_id", "left")
         return labelled.fillna({"merge_action": "kept"})
 
 
@@ -59,7 +61,7 @@ def merge_feed(warehouse: StoredWarehouse, feed: DataFrame) -> FactChange:
     last_sent_first = Window.partitionBy("txn_no").orderBy(F.desc("sent_at"))
     deliveries = feed.where(facts.is_usable()).withColumn("delivery", F.row_number().over(last_sent_first))
     usable = facts.to_fact(scoring.score(deliveries.where(F.col("delivery") == 1)))
-    newly_rejected = facts.rejected(scoring.score(feed)).subtract(warehouse.rejected_payments.read())
+    newly_rejected = facts.rejected(scoring.score(feed)).distinct().subtract(warehouse.rejected_payments.read())
     added, _ = run_together(
         warehouse.spark,
         [
@@ -81,7 +83,7 @@ def merge_feed(warehouse: StoredWarehouse, feed: DataFrame) -> FactChange:
     else:
         version = table.replace_partitions(survivors.unionByName(added.rows), days)
     log.info("Inserted %d payments and replaced %d", added.count - superseded.count, superseded.count)
-    return FactChange(version.number, added, superseded)
+    return FactChange(version.number, warehouse.fact, added, superseded)
 
 
 def refresh_customers(warehouse: StoredWarehouse, change: FactChange) -> None:
@@ -95,7 +97,7 @@ def refresh_customers(warehouse: StoredWarehouse, change: FactChange) -> None:
         loading.rebuild_stale_tables(warehouse)
         return
     losers = change.superseded.for_join().select(F.col("sender_account").alias("customer_id")).distinct()
-    recounted = summaries.sender_totals(warehouse.fact).join(losers, "customer_id", "left_semi")
+    recounted = summaries.sender_totals(change.fact).join(losers, "customer_id", "left_semi")
     grown = summaries.add_sender_totals(table.read(), summaries.sender_totals(change.added.rows))
     totals = recounted.unionByName(grown.join(losers, "customer_id", "left_anti"))
     table.replace(summaries.with_customer_figures(totals), change.marks)
@@ -104,7 +106,7 @@ def refresh_customers(warehouse: StoredWarehouse, change: FactChange) -> None:
 def refresh_days(warehouse: StoredWarehouse, change: FactChange) -> None:
     """Update the cases and the daily summary by reading only the days that changed."""
     changed = F.col("day").isin(change.days)
-    payments = warehouse.fact.where(changed)
+    payments = change.fact.where(changed)
     if change.follows(warehouse.case_table):
         warehouse.case_table.replace_partitions(loading.edited_cases(warehouse, payments), change.days, change.marks)
     if change.follows(warehouse.daily_table):

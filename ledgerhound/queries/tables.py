@@ -155,7 +155,7 @@ def merged_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark)
     warehouse.fact_table.replace(fact_rows(spark, data_dir))
     change = updates.merge_feed(warehouse, read_input(spark, data_dir, "payment_feed"))
-    return change.label(warehouse.fact).select(
+    return change.labelled_fact().select(
         "transaction_id", "merge_action", "day", "type", "amount", "sender_account", "is_fraud", "risk_score"
     )
 

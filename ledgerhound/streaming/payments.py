@@ -1,10 +1,4 @@
-"""Streams over the live payment feed, which delivers each payment at least once and maybe late.
-
-A watermark on the time of payment would drop late payments, so there is none. Each stream instead
-remembers the ids of the payments it has used, in state that is spread over the executors' disks.
-By default it remembers them for good, which is exact. Where redeliveries are known to stop, a
-`forget_after` such as "45 days", counted from a payment's arrival, bounds the state.
-"""
+"""Streams over the live payment feed, which delivers each payment at least once and maybe late."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +12,7 @@ from ledgerhound.reports.dashboard import FEED_MIN_AMOUNT
 from ledgerhound.reports.investigation import MULE_MIN_SENDERS
 from ledgerhound.sources.scratch import materialize
 from ledgerhound.sources.table import StoredTable
+from ledgerhound.streaming.deduplication import first_of_each
 from ledgerhound.streaming.runner import STREAM_BATCH, append_once, start
 from ledgerhound.warehouse import StoredWarehouse
 
@@ -26,14 +21,6 @@ def _payments(feed: DataFrame) -> DataFrame:
     return facts.to_fact(scoring.score(feed))
 
 
-def _once(rows: DataFrame, key: str, forget_after: str | None) -> DataFrame:
-    """The first row of each key. Filter beforehand, to keep unwanted rows out of the state."""
-    if forget_after is None:
-        return rows.dropDuplicates([key])
-    stamped = rows.withColumn("arrived_at", F.current_timestamp()).withWatermark("arrived_at", forget_after)
-    return stamped.dropDuplicatesWithinWatermark([key]).drop("arrived_at")
-
-
 def ingest(
     feed: DataFrame, warehouse: StoredWarehouse, every: str | None = None, forget_after: str | None = None
 ) -> StreamingQuery:
@@ -47,7 +34,8 @@ def ingest(
         append_once(warehouse.rejected_payments, facts.rejected(scored).hint("rebalance"), batch_id)
         append_once(warehouse.fact_table, facts.to_fact(scored), batch_id)
 
-    return start(_once(feed, "txn_no", forget_after), warehouse.fact_table, store, every=every)
+    deliveries = first_of_each(feed.drop("sent_at"), ["txn_no"], forget_after)
+    return start(deliveries, warehouse.fact_table, store, every=every)
 
 
 def raise_alerts(
@@ -74,7 +62,7 @@ def raise_alerts(
         rated = measured_lookup(batch, rates, ["customer_id"], spread_by=["transaction_id"])
         append_once(alerts, rated.hint("rebalance"), batch_id)
 
-    return start(_once(alarming, "transaction_id", forget_after), alerts, store, every=every)
+    return start(first_of_each(alarming, ["transaction_id"], forget_after), alerts, store, every=every)
 
 
 def keep_daily_summary(
@@ -82,7 +70,7 @@ def keep_daily_summary(
 ) -> StreamingQuery:
     """Keep the daily summary of the feed current. A late payment counts for the day of its step."""
     counted = _payments(feed).select("transaction_id", "day", "is_fraud", "amount")
-    days = summaries.daily_summary(_once(counted, "transaction_id", forget_after))
+    days = summaries.daily_summary(first_of_each(counted, ["transaction_id"], forget_after))
     return start(days, daily, lambda batch, _: daily.replace(batch.hint("rebalance")), "complete", every)
 
 
@@ -102,7 +90,7 @@ def watch_mule_accounts(
     both = F.array(tally("transaction_id", senders=0, payments=1), tally("sender_account", senders=1, payments=0))
     tallies = _payments(feed).where(is_suspect()).select("receiver_account", "amount", F.inline(both))
     receivers = (
-        tallies.dropDuplicates(["receiver_account", "name", "senders"])
+        first_of_each(tallies, ["receiver_account", "name", "senders"])
         .groupBy("receiver_account")
         .agg(
             F.sum("senders").alias("distinct_victims"),

@@ -31,7 +31,8 @@ def read_arriving(spark: SparkSession, path: str, schema: StructType, files_per_
         folder, separator, name = path.rpartition("/")
         path = f"{folder}{separator}{{{name}}}"
     limit = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BYTES_PER_BATCH}
-    return spark.readStream.schema(schema).options(**limit).parquet(path)
+    # By default Spark would pass over a file that is dated a week before the newest one.
+    return spark.readStream.schema(schema).options(**limit, maxFileAge="36500d").parquet(path)
 
 
 def start(
@@ -73,5 +74,8 @@ def start(
 
 def append_once(table: StoredTable, rows: DataFrame, batch_id: int) -> None:
     """Append a batch unless the table has it already, as it may after a restart."""
-    if table.version().marks.get(STREAM_BATCH, -1) < batch_id:
+    last_stored = table.version().marks.get(STREAM_BATCH, -1)
+    if last_stored > batch_id:
+        raise RuntimeError(f"{table.path} is ahead of its stream, whose progress must have been lost")
+    if last_stored < batch_id:
         table.append(rows, {STREAM_BATCH: batch_id})

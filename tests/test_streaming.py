@@ -1,5 +1,6 @@
 """Streams give the batch result however their input is cut, and whenever they are stopped."""
 
+import os
 import random
 from datetime import datetime, timezone
 
@@ -13,11 +14,13 @@ from ledgerhound.queries import streams
 from ledgerhound.sources import files
 from ledgerhound.sources.inputs import INPUT_SCHEMAS
 from ledgerhound.streaming import case_edits, payments
-from ledgerhound.streaming.runner import read_arriving
+from ledgerhound.streaming.runner import append_once, read_arriving
 from ledgerhound.warehouse import DerivedWarehouse, StoredWarehouse
 from tests.builders import drain, fact_of, odd_tables, payment, write_table
 from tests.comparing import assert_matches_sql
 
+YEARS_AGO = 1_000_000_000
+
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
@@ -26,7 +29,7 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture(params=["before the table is written", "after the table is written"])
 def run_with_a_crash(request, spark, tmp_path):
-    """Deliver an input table in three shuffled files, with a crash during the second batch."""
+    """Deliver an input table in three shuffled files: the second meets a crash, the third is very old."""
 
     def run(input_name, target, start):
         rows, schema, folder = odd_tables()[input_name], INPUT_SCHEMAS[input_name], tmp_path / "arriving"
@@ -49,7 +52,7 @@ def run_with_a_crash(request, spark, tmp_path):
         with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException, match="was stopped"):
             patch.setattr(files, "create_text", crash)
             catch_up()
-        write_table(folder / "2.parquet", schema, rows[2::3])
+        os.utime(write_table(folder / "2.parquet", schema, rows[2::3]), (YEARS_AGO, YEARS_AGO))
         catch_up()
         return target.read()
 
@@ -115,6 +118,21 @@ def test_ids_are_remembered_for_as_long_as_asked(spark, tmp_path, warehouse, for
     assert warehouse.live_daily.read().first().total_transactions == counted
 
 
+def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path, warehouse):
+    flood = [payment(number if number % 3 else 0) for number in range(30_000)]
+    path = write_table(tmp_path / "flood.parquet", schemas.PAYMENT_FEED, flood)
+    running = payments.ingest(read_arriving(spark, path, schemas.PAYMENT_FEED), warehouse)
+    running.awaitTermination()
+    assert warehouse.fact.count() == 20_001
+    assert running.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 10
+
+
+def test_a_stream_that_lost_its_progress_does_not_skip_batches_in_silence(spark, warehouse):
+    append_once(warehouse.fact_table, fact_of(spark, [payment(1)]), batch_id=5)
+    with pytest.raises(RuntimeError, match="ahead of its stream"):
+        append_once(warehouse.fact_table, fact_of(spark, [payment(2)]), batch_id=0)
+
+
 def test_a_loaded_fact_table_is_not_streamed_into(spark, tmp_path, warehouse):
     warehouse.fact_table.replace(fact_of(spark, [payment()]))
     with pytest.raises(ValueError, match="merge the feed"):

@@ -162,7 +162,7 @@ def test_a_feed_gives_the_same_warehouse_as_a_rebuild(spark, tmp_path):
     updates.merge_case_edits(warehouse, frame(spark, schemas.CASE_UPDATES, EDITS))
     day_without_corrections = {path for path in warehouse.fact.inputFiles() if "/day=3/" in path}
 
-    actions = updates.apply_feed(warehouse, feed).label(warehouse.fact).orderBy("transaction_id").collect()
+    actions = updates.apply_feed(warehouse, feed).labelled_fact().orderBy("transaction_id").collect()
     assert [row.merge_action for row in actions] == ["replaced", "kept", "replaced", "kept", "inserted", "kept"]
     assert day_without_corrections < set(warehouse.fact.inputFiles())
     assert_built_from(warehouse, tmp_path, ledger=MERGED, case_updates=EDITS)
@@ -181,6 +181,15 @@ def test_a_feed_that_stopped_is_simply_applied_again(spark, tmp_path, table):
     assert_built_from(warehouse, tmp_path, ledger=MERGED)
 
 
+def test_several_merges_can_be_followed_up_one_by_one(spark, tmp_path):
+    warehouse, later = built(spark, tmp_path), payment(7, nameorig="A")
+    changes = [updates.merge_feed(warehouse, frame(spark, schemas.PAYMENT_FEED, feed)) for feed in (FEED, [later])]
+    for change in changes:
+        assert change.follows(warehouse.customer_table)
+        updates.refresh_customers(warehouse, change)
+    assert_same_rows(warehouse.customers, summaries.customer_summary(fact_of(spark, [*MERGED, later])))
+
+
 def deliver(folder, ledger):
     folder.mkdir(exist_ok=True)
     (folder / "1.csv").write_text("\n".join([HEADER, *map(csv_line, ledger[:2]), "made-up,cut,line"]))
