@@ -89,7 +89,8 @@ def maintain(spark: SparkSession, arguments: Arguments) -> None:
 def copy_to_database(spark: SparkSession, arguments: Arguments) -> None:
     """Copy the six warehouse tables into a SQL database."""
     login = {"user": arguments.user, "password": os.environ.get(DATABASE_PASSWORD_VARIABLE)}
-    database = Database(arguments.jdbc_url, {name: value for name, value in login.items() if value})
+    options = {name: value for name, value in login.items() if value}
+    database = Database(arguments.jdbc_url, options, arguments.connections)
     for name, rows in _built_warehouse(spark, arguments.warehouse).tables().items():
         database.replace_table(name, rows)
 
@@ -128,13 +129,15 @@ def narrate(spark: SparkSession, arguments: Arguments) -> None:
     """Answer a table of requests with narratives from a text service."""
     narrator = narratives.Narrator(_text_service(arguments), tasks=arguments.tasks)
     requests = spark.read.schema(schemas.BRIEF_REQUESTS).parquet(arguments.requests)
-    narratives.narrate_requests(requests, open_warehouse(spark, arguments.warehouse), narrator, arguments.store)
+    warehouse = open_warehouse(spark, arguments.warehouse)
+    _deliver(narratives.narrate_requests(requests, warehouse, narrator, arguments.store), arguments)
 
 
 def case_cards(spark: SparkSession, arguments: Arguments) -> None:
     """Have a text service write a card for every pending Critical or High case."""
     narrator = narratives.Narrator(_text_service(arguments), tasks=arguments.tasks)
-    narratives.write_case_cards(open_warehouse(spark, arguments.warehouse), narrator, arguments.store)
+    warehouse = open_warehouse(spark, arguments.warehouse)
+    _deliver(narratives.write_case_cards(warehouse, narrator, arguments.store), arguments)
 
 
 def query(spark: SparkSession, arguments: Arguments) -> None:
@@ -144,8 +147,12 @@ def query(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def sql(spark: SparkSession, arguments: Arguments) -> None:
-    """Run a Spark SQL statement on the warehouse's tables and views."""
-    open_warehouse(spark, arguments.data).publish()
+    """Run a Spark SQL statement on the warehouse's tables, views, live tables and quarantine."""
+    warehouse = open_warehouse(spark, arguments.data)
+    warehouse.publish()
+    if isinstance(warehouse, StoredWarehouse):
+        for name, rows in warehouse.operational_relations().items():
+            rows.createOrReplaceTempView(name)
     _deliver(spark.sql(arguments.statement), arguments)
 
 
@@ -187,12 +194,13 @@ def _parser() -> argparse.ArgumentParser:
     command(maintain, "warehouse")
     copying = command(copy_to_database, "warehouse", "jdbc_url")
     copying.add_argument("--user", help=f"the database user, whose password is in {DATABASE_PASSWORD_VARIABLE}")
+    copying.add_argument("--connections", type=int, default=Database.connections, help="how many tasks write at once")
     streaming = command(stream, "folder", "warehouse")
     streaming.add_argument("table", choices=["fact", "alerts", "daily", "mules", "cases"])
     streaming.add_argument("--every", help='an interval such as "1 minute"; without it, stop once caught up')
     streaming.add_argument("--forget-after", help='how long fact, alerts and daily remember an id, such as "45 days"')
-    command(narrate, "requests", "warehouse", "store", options=[service])
-    command(case_cards, "warehouse", "store", options=[service])
+    command(narrate, "requests", "warehouse", "store", options=[service, result])
+    command(case_cards, "warehouse", "store", options=[service, result])
     querying = command(query, "data", options=[result])
     querying.add_argument("name", choices=all_queries(), metavar="name")
     querying.add_argument("--set", action="append", default=[], metavar="NAME=NUMBER", help="for example day=9")

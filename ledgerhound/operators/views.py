@@ -1,4 +1,4 @@
-"""The seven views that the warehouse publishes for dashboards."""
+"""The views that the warehouse publishes for dashboards."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -75,3 +75,10 @@ def priority_cases(cases: DataFrame, customers: DataFrame) -> DataFrame:
         "sender_historic_fraud_rate",
         "sender_prior_drains",
     )
+
+
+def current_watch_list(entries: DataFrame) -> DataFrame:
+    """The newest entry of each account on the live mule list: the one that counts the most payments."""
+    payments = "total_incoming_transfers"
+    figures = ["distinct_victims", "total_stolen_amount", payments]
+    return entries.groupBy("receiver_account").agg(*(F.max_by(name, payments).alias(name) for name in figures))

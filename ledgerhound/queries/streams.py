@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhound import schemas
+from ledgerhound.operators import views
 from ledgerhound.plans import loading
 from ledgerhound.queries.investigation import MULE_SELECT
 from ledgerhound.queries.plain_sql import FEED_WAREHOUSE, WAREHOUSE
@@ -56,7 +57,7 @@ def mule_watch_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the list of accounts that the feed shows collecting suspect payments from several senders."""
     table = scratch_warehouse(spark).live_mule_accounts
     payments.watch_mule_accounts(_arriving(spark, data_dir, "payment_feed"), table).awaitTermination()
-    return table.read()
+    return views.current_watch_list(table.read())
 
 
 MULE_WATCH_LIST_SQL = FEED_WAREHOUSE + MULE_SELECT

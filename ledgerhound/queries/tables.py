@@ -128,10 +128,10 @@ def daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily summary and publish it to SQL as `vw_daily_fraud` and `daily_trend`."""
     warehouse = scratch_warehouse(spark)
     loading.store_daily(warehouse, fact_rows(spark, data_dir))
-    stored = warehouse.daily
-    views.daily_fraud(stored).createOrReplaceTempView("vw_daily_fraud")
-    executive.daily_trend(stored).createOrReplaceTempView("daily_trend")
-    return spark.table("vw_daily_fraud")
+    by_day = views.daily_fraud(warehouse.daily)
+    by_day.createOrReplaceTempView("vw_daily_fraud")
+    executive.daily_trend(by_day).createOrReplaceTempView("daily_trend")
+    return by_day
 
 
 DAILY_SUMMARY_SQL = f"{WAREHOUSE} SELECT * FROM daily ORDER BY day"
@@ -141,10 +141,10 @@ def hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the hourly summary and publish it to SQL as `vw_hourly_fraud` and `hourly_trend`."""
     warehouse = scratch_warehouse(spark)
     loading.store_hourly(warehouse, fact_rows(spark, data_dir))
-    stored = warehouse.hourly
-    views.hourly_fraud(stored).createOrReplaceTempView("vw_hourly_fraud")
-    executive.hourly_trend(stored).createOrReplaceTempView("hourly_trend")
-    return spark.table("vw_hourly_fraud")
+    by_hour = views.hourly_fraud(warehouse.hourly)
+    by_hour.createOrReplaceTempView("vw_hourly_fraud")
+    executive.hourly_trend(by_hour).createOrReplaceTempView("hourly_trend")
+    return by_hour
 
 
 HOURLY_SUMMARY_SQL = f"{WAREHOUSE} SELECT * FROM hourly ORDER BY hour"

@@ -13,6 +13,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A few reports in a row generate more classes than Spark's default of 100 can keep compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python stack trace for each Column call costs more than most small reports do.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ledgerhound.functions.risk import is_high_risk, is_suspect
 from ledgerhound.functions.totals import money_total
-from ledgerhound.operators import facts, scoring, summaries
+from ledgerhound.operators import facts, scoring, summaries, views
 from ledgerhound.operators.joins import measured_lookup
 from ledgerhound.reports.dashboard import FEED_MIN_AMOUNT
 from ledgerhound.reports.investigation import MULE_MIN_SENDERS
@@ -16,6 +16,8 @@ from ledgerhound.streaming.deduplication import first_of_each
 from ledgerhound.streaming.runner import STREAM_BATCH, append_once, start
 from ledgerhound.warehouse import StoredWarehouse
 
+CONDENSE_ABOVE_BATCHES = 50
+
 
 def _payments(feed: DataFrame) -> DataFrame:
     return facts.to_fact(scoring.score(feed))
@@ -82,6 +84,8 @@ def watch_mule_accounts(
     Each payment raises two tallies: one under its id, for the amounts, and one under its sender, for
     the count of senders. Only the first tally of each name is let through. No receiver ever needs
     the set of its senders in one place, however many there are.
+
+    A batch appends only the accounts it changed; read the table through `views.current_watch_list`.
     """
 
     def tally(name: str, senders: int, payments: int) -> Column:
@@ -100,6 +104,7 @@ def watch_mule_accounts(
     )
 
     def store(changed: DataFrame, _: int) -> None:
-        watch_list.replace(watch_list.read().join(changed, "receiver_account", "left_anti").unionByName(changed))
+        if len(watch_list.append(changed.hint("rebalance")).folders) > CONDENSE_ABOVE_BATCHES:
+            watch_list.replace(views.current_watch_list(watch_list.read()))
 
     return start(receivers.where(F.col("distinct_victims") >= min_senders), watch_list, store, "update", every)

@@ -125,6 +125,17 @@ class StoredWarehouse(Warehouse):
     def _table(self, name: str, schema: StructType, partition_by: str | None = None) -> StoredTable:
         return StoredTable(self.spark, f"{self.location}/{name}", schema, partition_by)
 
+    def operational_relations(self) -> dict[str, DataFrame]:
+        """What jobs and streams keep beside the warehouse proper, by the names to give them in SQL."""
+        return {
+            "case_edits": self.edit_log.read(),
+            "rejected_payments": self.rejected_payments.read(),
+            "rejected_lines": self.rejected_lines.read(),
+            "live_alerts": self.live_alerts.read(),
+            "live_daily_fraud_summary": self.live_daily.read(),
+            "live_mule_accounts": views.current_watch_list(self.live_mule_accounts.read()),
+        }
+
     def stored_tables(self) -> list[StoredTable]:
         return [table for table in vars(self).values() if isinstance(table, StoredTable)]
 

@@ -8,11 +8,12 @@ from ledgerhound.cli import SERVICE_KEY_VARIABLE, main
 from ledgerhound.narration.service import Reply
 from ledgerhound.plans import narratives
 from ledgerhound.queries import investigation, streams, tables
+from ledgerhound.queries.plain_sql import FEED_WAREHOUSE
 from ledgerhound.sources.database import configured_database
 from ledgerhound.sources.inputs import input_path
 from ledgerhound.sources.table import StoredTable
 from ledgerhound.warehouse import StoredWarehouse
-from tests.builders import write_inputs
+from tests.builders import HEADER, csv_line, drain, payment, write_inputs
 from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 
 
@@ -44,9 +45,33 @@ def test_query_parameters_and_sql_agree(warehouse, capsys):
     assert int(summary.split("|")[1]) == int(counted.split("|")[1]) > 0
 
 
-def test_stream(warehouse, small_dir):
-    main(["stream", input_path(small_dir, "payment_feed"), warehouse.location, "alerts"])
-    assert_matches_sql(warehouse.live_alerts.read(), small_dir, streams.ALERTS_SQL)
+@pytest.mark.parametrize(
+    ("table", "relation", "sql"),
+    [
+        ("alerts", "live_alerts", streams.ALERTS_SQL),
+        ("daily", "live_daily_fraud_summary", streams.LIVE_DAILY_SUMMARY_SQL),
+        ("mules", "live_mule_accounts", streams.MULE_WATCH_LIST_SQL),
+    ],
+    ids=["alerts", "daily", "mules"],
+)
+def test_what_a_stream_keeps_is_available_to_sql(spark, warehouse, small_dir, tmp_path, table, relation, sql):
+    main(["stream", input_path(small_dir, "payment_feed"), warehouse.location, table])
+    main(["sql", warehouse.location, f"SELECT * FROM {relation}", "--output", str(tmp_path / "result")])
+    assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), small_dir, sql)
+
+
+def test_a_warehouse_can_be_fed_by_streams_alone(spark, small_dir, tmp_path, capsys):
+    main(["stream", input_path(small_dir, "payment_feed"), str(tmp_path), "fact"])
+    main(["stream", input_path(small_dir, "case_updates"), str(tmp_path), "cases"])
+    main(["maintain", str(tmp_path)])
+    assert capsys.readouterr().out.count("fact_transactions") == 0
+    assert_matches_sql(StoredWarehouse(spark, str(tmp_path)).cases, small_dir, f"{FEED_WAREHOUSE} SELECT * FROM cases")
+
+
+def test_take_in(spark, tmp_path, capsys):
+    (tmp_path / "ledger.csv").write_text("\n".join([HEADER, csv_line(payment()), csv_line(drain())]))
+    main(["take-in", str(tmp_path / "ledger.csv"), str(tmp_path / "warehouse")])
+    assert "TXN00000002" in capsys.readouterr().out
 
 
 def test_copy_to_database(spark, warehouse):

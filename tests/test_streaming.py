@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from ledgerhound import schemas
+from ledgerhound.operators import views
 from ledgerhound.plans import loading
 from ledgerhound.queries import streams
 from ledgerhound.sources import files
@@ -78,10 +79,11 @@ def test_the_daily_summary_counts_each_payment_once(run_with_a_crash, warehouse,
     assert_matches_sql(days, odd_dir, streams.LIVE_DAILY_SUMMARY_SQL)
 
 
-def test_the_watch_list_counts_each_sender_once(run_with_a_crash, warehouse, odd_dir):
+def test_the_watch_list_counts_each_sender_once(run_with_a_crash, warehouse, odd_dir, monkeypatch):
+    monkeypatch.setattr(payments, "CONDENSE_ABOVE_BATCHES", 2)
     table = warehouse.live_mule_accounts
     mules = run_with_a_crash("payment_feed", table, lambda feed: payments.watch_mule_accounts(feed, table))
-    assert_matches_sql(mules, odd_dir, streams.MULE_WATCH_LIST_SQL)
+    assert_matches_sql(views.current_watch_list(mules), odd_dir, streams.MULE_WATCH_LIST_SQL)
 
 
 def test_an_older_edit_never_overwrites_a_newer_one(spark, run_with_a_crash, warehouse, odd_dir):
