@@ -8,9 +8,9 @@ from itertools import count
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerhound.functions.features import day_number
 from ledgerhound.operators import graph_blocks
 from ledgerhound.operators.joins import measured_lookup, salted_lookup
+from ledgerhound.operators.ranking import in_order
 from ledgerhound.sources.scratch import Materialized, materialize
 
 # With more edges than this, a block spans so little time that a chain rarely takes two steps in it.
@@ -59,7 +59,8 @@ def earliest_arrivals(edges: DataFrame, follow_in_blocks_up_to: int = FOLLOW_IN_
     also tells whether a start edge itself ends in the node, as `is_start`. Each pass goes on only
     from the nodes whose arrival the last pass improved.
     """
-    stored = materialize(edges.withColumn("day", day_number()).hint("rebalance", "day").drop("day"), "edges")
+    # Stored in time order, a path crosses each block once and a pass skips the edges that are too early.
+    stored = materialize(in_order(edges, "step", "source", "target"), "edges")
     improved = F.col("improved")
     offers = stored.rows.where("is_start").select(
         F.col("target").alias("node"), F.lit(None).cast("int").alias("step"), F.col("step").alias("offered"), "is_start"
