@@ -40,7 +40,8 @@ def take_in_lines(read: Callable[[], DataFrame], delivery: str, warehouse: Store
         write_csv(scoring.score(ledger_from_lines(read(), warehouse.rejected_lines.path)), scored_path)
         files.create_text(spark, scored_marker, delivery)
 
-    if warehouse.fact_table.version().marks.get(DELIVERY) == delivery:
+    loaded_tables = (warehouse.fact_table, warehouse.rejected_payments)
+    if all(table.version().marks.get(DELIVERY) == delivery for table in loaded_tables):
         log.info("This delivery is already loaded")
     else:
         loading.load_scored_csv(warehouse, scored_path, {DELIVERY: delivery})

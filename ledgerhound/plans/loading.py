@@ -38,9 +38,13 @@ def load_fact(
     are checked for nulls too, and a repeated id is an error that leaves the fact table as it was.
     """
     required = schemas.PAYMENT_COLUMNS if trusted else schemas.SCORED.names
-    # The quarantine comes first, so that marks on the fact table vouch for both.
-    rejected = warehouse.rejected_payments.replace(facts.rejected(scored, required).hint("rebalance"))
-    loaded = warehouse.fact_table.replace(facts.to_fact(scored, required), marks, check_key=not trusted)
+    loaded, rejected = run_together(
+        warehouse.spark,
+        [
+            partial(warehouse.fact_table.replace, facts.to_fact(scored, required), marks, check_key=not trusted),
+            partial(warehouse.rejected_payments.replace, facts.rejected(scored, required).hint("rebalance"), marks),
+        ],
+    )
     log.info("Loaded %d payments and quarantined %d", loaded.rows_written, rejected.rows_written)
     return LoadReport(loaded.rows_written, rejected.rows_written)
 

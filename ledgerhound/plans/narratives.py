@@ -22,6 +22,7 @@ _CASE = schema(transaction_id=TEXT, customer_id=TEXT, amount=MONEY, priority=TEX
 NARRATIVES = schema(schema(request_id=LONG, route=TEXT), _OUTCOME)
 CASE_CARDS = schema(_CASE, _OUTCOME)
 
+MAX_WAVES = 100
 _TICKETS = 2**30
 
 
@@ -31,7 +32,7 @@ class Narrator:
 
     At most `tasks` times `threads_per_task` calls are in flight, which should fit the service's
     quota; `tasks` defaults to the cluster's parallelism. Results are stored after about every
-    `calls_per_wave` calls, which bounds what a stop can waste.
+    `calls_per_wave` calls, or every hundredth of a larger job, which bounds what a stop can waste.
     """
 
     service: TextService
@@ -58,7 +59,7 @@ class Narrator:
 
         send = partial(ask_in_batches, self.service, self.settings, self.threads_per_task, kept)
         tasks = self.tasks or rows.sparkSession.sparkContext.defaultParallelism
-        waves = math.ceil(waiting.count / self.calls_per_wave)
+        waves = min(math.ceil(waiting.count / self.calls_per_wave), MAX_WAVES)
         for wave in range(waves):
             turn = F.col("_ticket").between(wave * _TICKETS // waves, (wave + 1) * _TICKETS // waves - 1)
             calls = waiting.rows.where(turn).drop("_ticket").repartition(tasks, key)

@@ -1,7 +1,5 @@
 """Jobs that load, build and update the warehouse's tables. Each returns what it stored."""
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhound import schemas
@@ -37,9 +35,7 @@ LOAD_FACT_SQL = FACT_ROWS_SQL
 
 def database_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the fact table into the session's SQL database and read it back from there."""
-    # Each data folder has a table of its own, so that one copy doesn't replace another's rows.
-    table = f"fact_transactions_{hashlib.sha256(str(data_dir).encode()).hexdigest()[:8]}"
-    database = configured_database(spark)
+    database, table = configured_database(spark), "fact_transactions_copy"
     database.replace_table(table, fact_rows(spark, data_dir))
     return database.read_table(spark, table, schemas.FACT)
 

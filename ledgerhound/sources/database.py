@@ -4,11 +4,14 @@ import logging
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledgerhound.sources.scratch import scratch_path
+
 log = logging.getLogger(__name__)
 
 # Text that the library writes itself is short. Other text gets the database's unbounded type.
@@ -71,12 +74,14 @@ class Database:
 def configured_database(spark: SparkSession) -> Database:
     """The database that the setting `spark.ledgerhound.jdbc.url` names.
 
-    A local session without that setting gets an in-memory Derby database. Only its own process can
-    see that one, so it is no use to a session with separate executors.
+    A local session without that setting gets a new embedded Derby database in scratch space. Only
+    its own process can see that one, so it is no use to a session with separate executors.
     """
     url = spark.conf.get(URL_SETTING, None)
     if url:
         return Database(url)
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-        raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach")
-    return Database("jdbc:derby:memory:ledgerhound;create=true", batch_rows=5_000)
+    if re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        folder = urlsplit(scratch_path(spark, "database"))
+        if folder.scheme in ("", "file"):
+            return Database(f"jdbc:derby:{folder.path};create=true", batch_rows=5_000)
+    raise RuntimeError(f"Set {URL_SETTING} to a database that every executor can reach")

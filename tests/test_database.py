@@ -1,4 +1,4 @@
-"""Copies to and from a SQL database, using the in-memory Derby that ships with Spark."""
+"""Copies to and from a SQL database, using the embedded Derby that ships with Spark."""
 
 from types import SimpleNamespace
 

@@ -197,7 +197,7 @@ def deliver(folder, ledger):
     return str(folder)
 
 
-@pytest.mark.parametrize("stage", ["scored_ledger", "fact_transactions", "daily_fraud_summary"])
+@pytest.mark.parametrize("stage", ["scored_ledger", "fact_transactions", "quarantine/payments", "daily_fraud_summary"])
 def test_the_chain_from_files_resumes_after_a_stop(spark, tmp_path, stage):
     folder, warehouse = deliver(tmp_path / "files", LEDGER), StoredWarehouse(spark, str(tmp_path / "warehouse"))
     with stopping_at(f"warehouse/{stage}"):
@@ -208,7 +208,8 @@ def test_the_chain_from_files_resumes_after_a_stop(spark, tmp_path, stage):
     assert_built_from(warehouse, tmp_path, ledger=LEDGER)
     assert (warehouse.rejected_lines.read().count(), warehouse.rejected_payments.read().count()) == (1, 1)
     assert warehouse.rejected_lines.version().number == (2 if stage == "scored_ledger" else 1)
-    assert warehouse.fact_table.version().number == warehouse.customer_table.version().number == 1
+    assert warehouse.fact_table.version().number == (2 if stage == "quarantine/payments" else 1)
+    assert warehouse.customer_table.version().number == 1
 
 
 def test_changed_files_are_taken_in_anew(spark, tmp_path):
