@@ -10,8 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhound import schemas
 from ledgerhound.narration.service import TextService, http_service
+from ledgerhound.operators import profiling
 from ledgerhound.plans import intake, loading, narratives, scoring_run, updates
+from ledgerhound.plans.ledger_files import read_ledger
 from ledgerhound.queries.catalog import all_queries
+from ledgerhound.reports import ledger_profile
 from ledgerhound.session import build_session
 from ledgerhound.sources import files
 from ledgerhound.sources.database import Database
@@ -25,6 +28,13 @@ Arguments = argparse.Namespace
 DATABASE_PASSWORD_VARIABLE = "LEDGERHOUND_DATABASE_PASSWORD"
 SERVICE_KEY_VARIABLE = "LEDGERHOUND_SERVICE_KEY"
 
+PROFILES = {
+    "columns": profiling.overview,
+    "statistics": ledger_profile.explore,
+    "business": ledger_profile.validate_business,
+    "labels": ledger_profile.compare_labels,
+}
+
 
 def _built_warehouse(spark: SparkSession, location: str) -> StoredWarehouse:
     files.require(spark, f"{location}/{FACT_TABLE}")
@@ -44,6 +54,12 @@ def _report_counts(counts: DataFrame) -> None:
         raise SystemExit("The fact table is empty")
 
 
+def profile(spark: SparkSession, arguments: Arguments) -> None:
+    """Take a first look at a raw CSV or Parquet ledger."""
+    ledger = read_ledger(spark, arguments.ledger, arguments.quarantine)
+    _deliver(PROFILES[arguments.kind](ledger), arguments)
+
+
 def score(spark: SparkSession, arguments: Arguments) -> None:
     """Score a ledger and write it as CSV."""
     job = scoring_run.audit_ledger if arguments.balance_audit else scoring_run.score_ledger
@@ -91,7 +107,8 @@ def copy_to_database(spark: SparkSession, arguments: Arguments) -> None:
     login = {"user": arguments.user, "password": os.environ.get(DATABASE_PASSWORD_VARIABLE)}
     options = {name: value for name, value in login.items() if value}
     database = Database(arguments.jdbc_url, options, arguments.connections)
-    for name, rows in _built_warehouse(spark, arguments.warehouse).tables().items():
+    warehouse = _built_warehouse(spark, arguments.warehouse)
+    for name, rows in (warehouse.relations() if arguments.views else warehouse.tables()).items():
         database.replace_table(name, rows)
 
 
@@ -159,7 +176,10 @@ def sql(spark: SparkSession, arguments: Arguments) -> None:
 def _parser() -> argparse.ArgumentParser:
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="write the whole result as Parquet to this new folder")
-    result.add_argument("--show", type=int, default=20, help="otherwise print this many rows")
+    result.add_argument("--show", type=int, default=100, help="otherwise print this many rows")
+
+    raw_input = argparse.ArgumentParser(add_help=False)
+    raw_input.add_argument("--quarantine", help="where unreadable CSV lines go; without it they are an error")
 
     rules = argparse.ArgumentParser(add_help=False)
     rules.add_argument("--balance-audit", action="store_true", help="the balance-audit rules, not the standard ones")
@@ -184,8 +204,8 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(positional)
         return added
 
-    scoring = command(score, "ledger", "scored", options=[rules])
-    scoring.add_argument("--quarantine", help="where unreadable CSV lines go; without it they are an error")
+    command(profile, "ledger", options=[raw_input, result]).add_argument("kind", choices=PROFILES)
+    command(score, "ledger", "scored", options=[raw_input, rules])
     command(load, "scored", "warehouse", options=[rules])
     command(build, "ledger", "warehouse")
     command(take_in, "files", "warehouse", options=[result])
@@ -194,6 +214,7 @@ def _parser() -> argparse.ArgumentParser:
     command(maintain, "warehouse")
     copying = command(copy_to_database, "warehouse", "jdbc_url")
     copying.add_argument("--user", help=f"the database user, whose password is in {DATABASE_PASSWORD_VARIABLE}")
+    copying.add_argument("--views", action="store_true", help="also copy the seven views, as tables for dashboards")
     copying.add_argument("--connections", type=int, default=Database.connections, help="how many tasks write at once")
     streaming = command(stream, "folder", "warehouse")
     streaming.add_argument("table", choices=["fact", "alerts", "daily", "mules", "cases"])

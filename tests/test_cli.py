@@ -32,6 +32,16 @@ def test_list(capsys):
     assert "investigation.queue" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    ("kind", "figure"),
+    [("columns", "decimal(15,2)"), ("statistics", "duplicate_rows"), ("business", "flag_count"), ("labels", "p75")],
+)
+def test_a_csv_ledger_is_profiled(spark, tmp_path, capsys, kind, figure):
+    (tmp_path / "ledger.csv").write_text("\n".join([HEADER, csv_line(payment()), csv_line(drain(isfraud=1))]))
+    main(["profile", str(tmp_path / "ledger.csv"), kind])
+    assert figure in capsys.readouterr().out
+
+
 def test_a_query_is_written_whole(spark, warehouse, small_dir, tmp_path):
     main(["query", warehouse.location, "investigation.queue", "--output", str(tmp_path / "queue")])
     assert_same_rows(spark.read.parquet(str(tmp_path / "queue")), run_sql(small_dir, investigation.QUEUE_SQL)[1])
@@ -76,8 +86,8 @@ def test_take_in(spark, tmp_path, capsys):
 
 def test_copy_to_database(spark, warehouse):
     database = configured_database(spark)
-    main(["copy-to-database", warehouse.location, database.url])
-    for name, rows in warehouse.tables().items():
+    main(["copy-to-database", warehouse.location, database.url, "--views"])
+    for name, rows in warehouse.relations().items():
         assert_same_rows(database.read_table(spark, name, rows.schema), rows)
 
 

@@ -1,9 +1,13 @@
 """Reading CSV ledger files. The broken lines here are made up for the tests."""
 
+import csv
 import gzip
-from decimal import Decimal
+import io
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from py4j.protocol import Py4JJavaError
 
 from ledgerhound import schemas
@@ -17,6 +21,8 @@ from tests.builders import AWKWARD_TEXTS, HEADER, csv_line, frame, ledger_of, pa
 from tests.comparing import assert_same_rows
 
 GOOD = csv_line(payment())
+NAMES = st.text('",\\\r\t aé😀\u2028', max_size=6)
+AMOUNTS = st.decimals(-(10**12), 10**12, places=3)
 
 
 def parse(spark, files):
@@ -64,6 +70,20 @@ def test_text_and_quotes(spark):
     assert read_field(spark, "nameorig", expected) == expected
 
 
+@settings(max_examples=5, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.tuples(NAMES, NAMES, AMOUNTS, st.booleans()), min_size=40, max_size=80))
+def test_whatever_a_csv_writer_writes_is_read_back(spark, payments):
+    lines, expected = [HEADER], []
+    for sender, receiver, amount, quote_all in payments:
+        row = payment(nameorig=sender, namedest=receiver, amount=f"{amount:E}" if quote_all else f"{amount:f}")
+        written = io.StringIO()
+        writer = csv.writer(written, quoting=csv.QUOTE_ALL if quote_all else csv.QUOTE_MINIMAL)
+        writer.writerow(row[name] for name in schemas.PAYMENT_COLUMNS)
+        lines.append(written.getvalue().removesuffix("\n"))
+        expected.append(("ok", sender or None, receiver or None, amount.quantize(Decimal("0.01"), ROUND_HALF_UP)))
+    assert [(row.status, row.nameorig, row.namedest, row.amount) for row in parse(spark, {1: lines})] == expected
+
+
 def test_headers_and_line_ends(spark):
     files = {
         1: [HEADER.upper() + "\r", GOOD + "\r", "", "\r", GOOD + "\r\r", HEADER],
