@@ -83,3 +83,10 @@ def test_lookups_equal_a_join_and_spread_a_hot_key(spark, as_if_large, strategy)
         found = joined.withColumn("task", F.spark_partition_id()).collect()
     assert_same_rows([row[:-1] for row in found], rows.join(table.drop("weight"), "key", "left"))
     assert np.bincount([row.task for row in found]).max() < 0.2 * len(found)
+
+
+def test_a_row_id_that_is_also_a_key_does_not_mislead_the_weighted_lookup(spark, as_if_large):
+    rows = spark.range(20).select(F.lit(100).cast("long").alias("key"), "id")
+    table = spark.range(101).selectExpr("id AS key", "if(id = 100, 20, 1) AS weight", "id AS found")
+    joined = joins.weighted_lookup(rows, table, "key", weight="weight", row_id="id")
+    assert [row.found for row in joined.collect()] == [100] * 20

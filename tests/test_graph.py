@@ -33,6 +33,7 @@ def passes(monkeypatch):
 
     def counting(rows, label, **figures):
         labels.append(label)
+        assert len(labels) <= 50, "the search doesn't converge"
         return materialize(rows, label, **figures)
 
     monkeypatch.setattr(graph, "materialize", counting)

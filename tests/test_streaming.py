@@ -86,6 +86,15 @@ def test_the_watch_list_counts_each_sender_once(run_with_a_crash, warehouse, odd
     assert_matches_sql(views.current_watch_list(mules), odd_dir, streams.MULE_WATCH_LIST_SQL)
 
 
+def test_the_watch_list_follows_a_total_that_falls(spark, tmp_path, warehouse):
+    folder, table = tmp_path / "arriving", warehouse.live_mule_accounts
+    deliveries = [[drain(1, nameorig="TXN00000001"), drain(2, nameorig="B")], [drain(3, nameorig="B", amount=-15)]]
+    for number, rows in enumerate(deliveries):
+        write_table(folder / f"{number}.parquet", schemas.PAYMENT_FEED, rows)
+        payments.watch_mule_accounts(read_arriving(spark, str(folder), schemas.PAYMENT_FEED), table).awaitTermination()
+    assert_same_rows(views.current_watch_list(table.read()), [("C2", 2, 5, 3)])
+
+
 def test_an_older_edit_never_overwrites_a_newer_one(spark, run_with_a_crash, warehouse, odd_dir):
     loading.store_cases(warehouse, DerivedWarehouse(spark, odd_dir).fact)
     table = warehouse.case_table
