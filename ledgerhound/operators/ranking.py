@@ -13,7 +13,7 @@ BLOCK_BITS = 17
 
 
 def in_order(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """`orderBy` for few rows that are costly to compute.
+    """`orderBy` for rows that cost more to compute than to shuffle, such as a small part of a scan.
 
     A sort first samples its input, which runs the input's last stage twice. Shuffling the rows
     beforehand makes that stage a cheap read.

@@ -1,6 +1,6 @@
 """Streams over the live payment feed, which delivers each payment at least once and maybe late."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -87,19 +87,16 @@ def watch_mule_accounts(
 
     A batch appends only the accounts it changed; read the table through `views.current_watch_list`.
     """
-
-    def tally(name: str, senders: int, payments: int) -> Column:
-        return F.struct(F.col(name).alias("name"), F.lit(senders).alias("senders"), F.lit(payments).alias("payments"))
-
-    both = F.array(tally("transaction_id", senders=0, payments=1), tally("sender_account", senders=1, payments=0))
-    tallies = _payments(feed).where(is_suspect()).select("receiver_account", "amount", F.inline(both))
+    suspects = _payments(feed).where(is_suspect())
+    tallies = suspects.unpivot(["receiver_account", "amount"], ["transaction_id", "sender_account"], "kind", "name")
+    is_payment = F.col("kind") == "transaction_id"
     receivers = (
-        first_of_each(tallies, ["receiver_account", "name", "senders"])
+        first_of_each(tallies, ["receiver_account", "kind", "name"])
         .groupBy("receiver_account")
         .agg(
-            F.sum("senders").alias("distinct_victims"),
-            money_total(F.when(F.col("payments") == 1, F.col("amount"))).alias("total_stolen_amount"),
-            F.sum("payments").alias("total_incoming_transfers"),
+            F.count_if(~is_payment).alias("distinct_victims"),
+            money_total(F.when(is_payment, F.col("amount"))).alias("total_stolen_amount"),
+            F.count_if(is_payment).alias("total_incoming_transfers"),
         )
     )
 
