@@ -54,8 +54,9 @@ def read_ledger(spark: SparkSession, path: str, quarantine_path: str | None = No
     Parquet files carry their own `txn_no` or `transaction_id`. Any other files are headed CSV, whose
     rows are numbered here, once. If the first has columns besides the eleven, all must have them.
     """
-    first_file = files.first_file(spark, path)
-    if first_file.endswith(".parquet") or path.rstrip("/").endswith(".parquet"):
+    path = files.require(spark, path).rstrip("/")
+    first_file = path if path.endswith(".parquet") else files.first_file(spark, path)
+    if first_file.endswith(".parquet"):
         return conform_payments(spark.read.parquet(path))
     names = read_header(spark, first_file)
     header = names if set(names) > set(schemas.PAYMENT_COLUMNS) else schemas.PAYMENT_COLUMNS

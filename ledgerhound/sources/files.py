@@ -1,7 +1,6 @@
 """Small file operations on any file system Spark can reach: local, HDFS or an object store."""
 
 import uuid
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -51,10 +50,10 @@ def _listing(spark: SparkSession, path: str) -> DataFrame:
 
 def first_file(spark: SparkSession, path: str) -> str:
     """The data file under `path` whose own path sorts first. It is an error if there is none."""
-    found = _listing(spark, path).inputFiles()
-    if not found:
-        raise FileNotFoundError(f"No files in {path}")
-    return min(map(unquote, found))
+    (first,) = _listing(spark, path).agg(F.min("path")).first()
+    if first is None:
+        raise FileNotFoundError(f"No data files in {path}")
+    return first
 
 
 def fingerprint(spark: SparkSession, path: str) -> str:
