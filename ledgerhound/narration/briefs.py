@@ -15,6 +15,7 @@ from ledgerhound.narration import lookups
 from ledgerhound.operators import views
 from ledgerhound.warehouse import Warehouse
 
+# The routes that a request can name.
 TRANSACTION_ROUTE = "investigate"
 DAY_ROUTE = "executive-summary"
 CUSTOMER_ROUTE = "customer-summary"

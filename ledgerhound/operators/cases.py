@@ -7,6 +7,7 @@ from ledgerhound import schemas
 from ledgerhound.functions.features import transaction_id
 from ledgerhound.functions.risk import is_suspect
 
+# The status in which every case starts.
 PENDING = "Pending Review"
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from ledgerhound.functions.cells import magnitude_cell
 from ledgerhound.sources.scratch import materialize
 
+# Enough parts to tell single cents apart in any cell below ten million.
 SPLIT_INTO = 2**22
 
 

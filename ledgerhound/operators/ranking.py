@@ -9,6 +9,7 @@ from ledgerhound.functions.cells import magnitude_cell
 from ledgerhound.operators.joins import salted_lookup
 from ledgerhound.sources.scratch import materialize
 
+# A chunk spans 2^17 positions of a file, and a section 2^17 chunks.
 BLOCK_BITS = 17
 
 

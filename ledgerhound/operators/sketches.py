@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from ledgerhound.operators.profiling import QUARTILES
 
+# Sketch sizes: a rank error of 1 in 5,000, up to 2^13 registers, and 2^8 slices of percentiles.
 QUANTILE_ACCURACY = 5_000
 DISTINCT_SKETCH_BITS = 13
 PERCENTILE_HALVINGS = 8
+
 SKETCHING_TASKS = 4096
 
 

@@ -21,6 +21,7 @@ from ledgerhound.warehouse import FACT_TABLE, StoredWarehouse
 
 log = logging.getLogger(__name__)
 
+# The mark under which a derived table records the version of the fact table it was made from.
 FACT_VERSION = "fact_version"
 
 

@@ -8,6 +8,7 @@ from ledgerhound.functions.totals import money_total
 from ledgerhound.operators.ranking import with_rows_below
 from ledgerhound.operators.sketches import with_approximate_percentile
 
+# A sender with more payments than this has a mean that is worth ranking.
 ESTABLISHED_ABOVE = 5
 
 # Each tier's name and the fewest payments that put a sender in it.

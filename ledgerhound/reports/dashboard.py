@@ -9,6 +9,7 @@ from ledgerhound.functions.rounding import quotient
 from ledgerhound.functions.totals import amount_lost, money_total
 from ledgerhound.operators import views
 
+# The amount above which a case shows in the dashboard's feed and raises a live alert.
 FEED_MIN_AMOUNT = 50_000
 
 

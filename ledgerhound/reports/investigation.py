@@ -14,9 +14,12 @@ from ledgerhound.operators.ranking import in_order
 from ledgerhound.operators.sketches import approximate_distinct
 from ledgerhound.sources.scratch import materialize
 
+# The amounts above which a pending case goes on a list of its own.
 HIGH_VALUE_ABOVE = 441_000
 LARGE_CASH_OUT_ABOVE = 100_000
+# The fewest different senders of suspect payments that make a receiver a likely mule.
 MULE_MIN_SENDERS = 2
+# How soon after its payment a case should get its first review.
 REVIEW_TARGET_HOURS = 1
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ledgerhound.sources import files
 
+# The most that is copied to every executor. Parquet can pack many rows in few bytes, so both count.
 BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 
