@@ -4,18 +4,25 @@ They live under `spark.checkpoint.dir`, so they outlast the loss of any executor
 """
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from itertools import count
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerhound.session import temporary_settings
 from ledgerhound.sources import files
 
 # The most that is copied to every executor. Parquet can pack many rows in few bytes, so both count.
 BROADCAST_MAX_ROWS = 1_000_000
 BROADCAST_MAX_BYTES = 32 * 1024 * 1024
 
+# Once rows are written, nothing reads the shuffles that led to them, so executors can free the disk.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 
 def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
@@ -55,11 +62,26 @@ def materialize(rows: DataFrame, label: str, **figures: Column) -> Materialized:
 
     `figures` are aggregates over the rows, computed in the same pass as the write.
     """
+    return _write_and_measure(rows, scratch_path(rows.sparkSession, label), figures)
+
+
+Store = Callable[..., Materialized]
+
+
+@contextmanager
+def workspace(spark: SparkSession) -> Iterator[Store]:
+    """A `materialize` for the steps of one computation; what it wrote is removed when the block ends."""
+    with files.temporary_folder(spark, _shared_folder(spark), "ledgerhound") as folder:
+        steps = count(1)
+        yield lambda rows, label, **figures: _write_and_measure(rows, f"{folder}/{next(steps)}-{label}", figures)
+
+
+def _write_and_measure(rows: DataFrame, path: str, figures: dict[str, Column]) -> Materialized:
     spark = rows.sparkSession
-    path = scratch_path(spark, label)
     observation = Observation()
     measures = [F.count("*").alias("row_count"), *(figure.alias(name) for name, figure in figures.items())]
-    rows.observe(observation, *measures).write.parquet(path)
+    with temporary_settings(spark, FREE_SHUFFLE_FILES):
+        rows.observe(observation, *measures).write.parquet(path, compression="zstd")
     measured = observation.get
     stored = spark.read.schema(rows.schema).parquet(path)
     return Materialized(stored, measured.pop("row_count"), files.size_in_bytes(spark, path), measured)
