@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ledgerhound.llm import arrays, blocks, descent, texts, window_network
 from ledgerhound.llm.documents import restore, set_aside
-from ledgerhound.llm.window_network import BOUNDARY, EMBEDDING, REACH, SHAPES, TOKENS, Prior
+from ledgerhound.llm.window_network import BOUNDARY, EMBEDDING, MAX_OUTPUT_WEIGHT, REACH, SHAPES, TOKENS
 from ledgerhound.sources.scratch import workspace
 
 # An epoch visits the corpus in slices between these sixteenths. The small first ones give all tasks a
@@ -30,7 +30,6 @@ from ledgerhound.sources.scratch import workspace
 SLICE_EDGES = (0, 1, 4, 16)
 END_OF_WORD = ord(" ")
 COUNTING_BLOCK_BYTES = 8 << 20
-PLACES_AT_ONCE = 1024
 
 
 @dataclass(frozen=True)
@@ -38,7 +37,7 @@ class LanguageModel:
     """Tokens below `texts.SHAPES` are shapes, and those from there on the `words`. It can be pickled."""
 
     words: pa.Array
-    prior: Prior
+    prior: np.ndarray
     byte_log_probabilities: np.ndarray
     weights: np.ndarray
 
@@ -52,15 +51,12 @@ class LanguageModel:
         content, offsets = arrays.from_binary(words.distinct)
         spelling = arrays.sums(self.byte_log_probabilities[content], offsets) + self.byte_log_probabilities[END_OF_WORD]
         scores = np.where(token < texts.SHAPES, spelling, 0)[words.codes]
-        tokens, places = _laid_out(words, token)
         layers = descent.named_views(self.weights, SHAPES)
-        for first in range(0, len(places), PLACES_AT_ONCE):
-            part = slice(first, first + PLACES_AT_ONCE)
-            scores[part] += window_network.log_probabilities(layers, self.prior, tokens, places[part])
+        scores += window_network.log_probabilities(layers, self.prior, *_laid_out(words, token))
         return arrays.to_structs(count=np.diff(words.offsets), total=arrays.sums(scores, words.offsets))
 
 
-def train(docs: DataFrame, epochs: int = 1, batch_words: int = 2048, rate: float = 0.003, seed: int = 0) -> LanguageModel:
+def train(docs: DataFrame, epochs: int = 1, batch_words: int = 2048, rate: float = 0.005, seed: int = 0) -> LanguageModel:
     """Count the words of every `text`, then learn from each of them `epochs` times.
 
     Null and empty texts add nothing, repeated rows count each time, and without any text all shapes
@@ -107,7 +103,7 @@ def _frequency_model(docs: DataFrame, seed: int) -> LanguageModel:
         words = frequent["word"].combine_chunks()
         shapes, spelled = 1 + blocks.summed_matrix(counts, partial(_tally_rare_words, words), (256, 2)).T
     tokens = np.concatenate([shapes[: texts.SHAPES], frequent["count"].to_numpy()])
-    prior = Prior.of(np.pad(tokens, (0, TOKENS - len(tokens))))
+    prior = window_network.prior_of(np.pad(tokens, (0, TOKENS - len(tokens))))
     return LanguageModel(words, prior, np.log(spelled / spelled.sum()), window_network.initial_weights(seed))
 
 
@@ -142,5 +138,6 @@ def _descend(model: LanguageModel, batch_words: int, rate: float, seed: int, bat
         # A batch takes evenly spaced words, so that it mixes all the documents of the block.
         for first in random.permutation(steps):
             optimizer.step(window_network.gradient(layers, model.prior, tokens, places[first::steps]))
+            layers.output.clip(-MAX_OUTPUT_WEIGHT, MAX_OUTPUT_WEIGHT, out=layers.output)
         seen += len(places)
     return seen * np.vstack([np.ones(EMBEDDING), (weights - model.weights).reshape(-1, EMBEDDING)])

@@ -7,7 +7,6 @@ corpus frequencies, and the network learns how the context changes them.
 """
 
 from types import SimpleNamespace
-from typing import NamedTuple
 
 import numpy as np
 
@@ -15,71 +14,73 @@ from ledgerhound.llm import descent
 
 REACH = 2
 NEIGHBOURS = np.array([step for step in range(-REACH, REACH + 1) if step])
-EMBEDDING, HIDDEN, SIDE = 16, 32, 64
+EMBEDDING, HIDDEN, SIDE = 8, 32, 64
 TOKENS = SIDE * SIDE
 # The token that stands beyond both ends of a text. It is never predicted.
 BOUNDARY = TOKENS
 SHAPES = {
     "embeddings": (TOKENS + 1, EMBEDDING),
-    "hidden": (HIDDEN, len(NEIGHBOURS) * EMBEDDING),
-    "hidden_bias": (HIDDEN, 1),
-    "output": (2 * SIDE, HIDDEN),
+    "hidden": (len(NEIGHBOURS) * EMBEDDING, HIDDEN),
+    "hidden_bias": (HIDDEN,),
+    "output": (HIDDEN, 2 * SIDE),
 }
+# With output weights within this bound, no logit can overflow or underflow a 32-bit exponential.
+MAX_OUTPUT_WEIGHT = 48 / HIDDEN
+# So many places keep their activations in the processor's cache.
+PLACES_AT_ONCE = 512
 
 
-class Prior(NamedTuple):
-    """The corpus frequency of each row, and as `columns[column, row]` that of a column within its row."""
-
-    rows: np.ndarray
-    columns: np.ndarray
-
-    @classmethod
-    def of(cls, counts: np.ndarray) -> "Prior":
-        square = counts.reshape(SIDE, SIDE)
-        rows = square.sum(axis=0)
-        return cls((rows / rows.sum())[:, None].astype(np.float32), (square / rows).astype(np.float32))
+def prior_of(counts: np.ndarray) -> np.ndarray:
+    """For each row of the square: the frequencies of all rows, followed by those of its own columns."""
+    square = counts.reshape(SIDE, SIDE).T
+    rows = square.sum(axis=1)
+    return np.hstack([np.tile(rows / rows.sum(), (SIDE, 1)), square / rows[:, None]]).astype(np.float32)
 
 
 def initial_weights(seed: int) -> np.ndarray:
     """Random features and a zero output layer, so that the untrained network predicts the prior."""
-    weights = np.random.default_rng(seed).normal(0, 0.1, descent.weight_count(SHAPES)).astype(np.float32)
+    weights = np.random.default_rng(seed).normal(0, 0.2, descent.weight_count(SHAPES)).astype(np.float32)
     descent.named_views(weights, SHAPES).output[:] = 0
     return weights
 
 
-def _forward(layers: SimpleNamespace, prior: Prior, tokens: np.ndarray, places: np.ndarray) -> SimpleNamespace:
-    """The activations, with one column for each place. `odds` are unnormalised, for rows and for columns."""
-    context = tokens[places[:, None] + NEIGHBOURS]
-    column, row = np.divmod(tokens[places], SIDE)
+def _forward(layers: SimpleNamespace, prior: np.ndarray, tokens: np.ndarray, places: np.ndarray) -> SimpleNamespace:
+    """The activations. Each place has two lines of unnormalised `odds`, for the row and for the column."""
+    context = tokens.take(places[:, None] + NEIGHBOURS)
+    column, row = np.divmod(tokens.take(places), SIDE)
     inputs = layers.embeddings.take(context, axis=0).reshape(len(places), -1)
-    hidden = np.tanh(layers.hidden @ inputs.T + layers.hidden_bias)
-    odds = (layers.output @ hidden).reshape(2, SIDE, -1)
-    np.exp(odds.clip(-30, 30, out=odds), out=odds)
-    odds[0] *= prior.rows
-    odds[1] *= prior.columns.take(row, axis=1)
-    truth = ([[0], [1]], np.stack([row, column]), np.arange(len(places)))
-    return SimpleNamespace(context=context, inputs=inputs, hidden=hidden, odds=odds, truth=truth)
+    hidden = np.tanh(inputs @ layers.hidden + layers.hidden_bias)
+    odds = hidden @ layers.output
+    np.exp(odds, out=odds)
+    odds *= prior.take(row, axis=0)
+    odds = odds.reshape(-1, SIDE)
+    truth = np.arange(0, odds.size, SIDE) + np.column_stack([row, column]).ravel()
+    totals = odds @ np.ones(SIDE, odds.dtype)
+    return SimpleNamespace(context=context, inputs=inputs, hidden=hidden, odds=odds, truth=truth, totals=totals)
 
 
-def log_probabilities(layers: SimpleNamespace, prior: Prior, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
+def log_probabilities(layers: SimpleNamespace, prior: np.ndarray, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The natural logarithm of the probability of the token at each place, given its neighbours."""
-    state = _forward(layers, prior, tokens, places)
-    return np.log(state.odds[state.truth] / state.odds.sum(axis=1).astype(np.float64)).sum(axis=0)
+    probabilities = np.empty(2 * len(places))
+    for first in range(0, len(places), PLACES_AT_ONCE):
+        state = _forward(layers, prior, tokens, places[first : first + PLACES_AT_ONCE])
+        probabilities[2 * first : 2 * (first + PLACES_AT_ONCE)] = state.odds.take(state.truth) / state.totals
+    return np.log(probabilities[::2] * probabilities[1::2])
 
 
-def gradient(layers: SimpleNamespace, prior: Prior, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
+def gradient(layers: SimpleNamespace, prior: np.ndarray, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The gradient of the summed negative `log_probabilities`, laid out like the weights."""
-    state = _forward(layers, prior, tokens, places)
-    error = state.odds
-    error *= 1 / error.sum(axis=1, keepdims=True)
-    error[state.truth] -= 1
-    error = error.reshape(2 * SIDE, -1)
-    hidden_error = (layers.output.T @ error) * (1 - state.hidden * state.hidden)
-
-    flat = np.zeros(descent.weight_count(SHAPES), error.dtype)
+    flat = np.zeros(descent.weight_count(SHAPES), layers.output.dtype)
     slopes = descent.named_views(flat, SHAPES)
-    slopes.output[:], slopes.hidden[:] = error @ state.hidden.T, hidden_error @ state.inputs
-    slopes.hidden_bias[:] = hidden_error.sum(axis=1, keepdims=True)
-    cells = np.arange(slopes.embeddings.size).reshape(-1, EMBEDDING).take(state.context, axis=0)
-    np.add.at(slopes.embeddings.reshape(-1), cells.ravel(), (hidden_error.T @ layers.hidden).ravel())
+    for first in range(0, len(places), PLACES_AT_ONCE):
+        state = _forward(layers, prior, tokens, places[first : first + PLACES_AT_ONCE])
+        error = np.einsum("ij,i->ij", state.odds, 1 / state.totals).reshape(-1, 2 * SIDE)
+        error.reshape(-1)[state.truth] -= 1
+        hidden_error = (error @ layers.output.T) * (1 - state.hidden * state.hidden)
+        slopes.output += state.hidden.T @ error
+        slopes.hidden += state.inputs.T @ hidden_error
+        slopes.hidden_bias += np.einsum("ij->j", hidden_error)
+        input_error = (hidden_error @ layers.hidden.T).reshape(-1, EMBEDDING)
+        for slope, part in zip(slopes.embeddings.T, input_error.T):
+            np.add.at(slope, state.context.ravel(), part)
     return flat
