@@ -43,7 +43,7 @@ def delete_repeated_runs(docs: DataFrame, min_lines: int = 3, min_bytes: int = 2
 
     text, deleted = F.col("document.text"), F.col("deleted")
     return restore(
-        set_aside(docs, key=document_key()).join(deletions.for_join(), "key", "left"),
+        set_aside(docs, key=document_key()).join(deletions.rows, "key", "left"),
         text=F.when(deleted.isNull(), text).otherwise(_without_lines(text, deleted)),
         n_lines=F.when(text != "", F.size(F.split(text, "\n"))).otherwise(0),
         n_deleted_lines=F.coalesce(F.array_size(deleted), F.lit(0)),
