@@ -26,7 +26,7 @@ def delete_repeated_runs(docs: DataFrame, min_lines: int = 3, min_bytes: int = 2
     A run counts if it has `min_lines` lines or `min_bytes` bytes: one long paragraph is enough, one
     short heading is not. Repeats inside a document count too, and the first occurrence stays. Lines
     end at line feeds and are compared by a 64-bit hash, without the white space around them. Blank
-    lines neither count nor interrupt a run, and go with it if they lie inside.
+    lines neither count nor interrupt a run, and those between two lines go with the first.
 
     Every row is returned, with the new `text`, its former `n_lines` and `n_deleted_lines`; these
     replace columns of the same name. Null and empty texts stay and have no lines. A null id comes
@@ -72,6 +72,12 @@ def fingerprints(docs: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
     def describe(line: Column, line_no: Column) -> Column:
         return F.struct(F.xxhash64(line).alias("hash"), F.octet_length(line).alias("bytes"), line_no.alias("line_no"))
 
+    def with_blanks_below(lines: Column) -> Column:
+        def last_no(line: Column, at: Column) -> Column:
+            return F.coalesce(F.get(lines, at + 1)["line_no"] - 1, line["line_no"])
+
+        return F.transform(lines, lambda line, at: line.withField("last_no", last_no(line, at)))
+
     def window_minimum(_: Column, first: Column) -> Column:
         members, bytes_before = [], F.lit(0)
         for step in range(min_lines):
@@ -86,7 +92,7 @@ def fingerprints(docs: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
     minima = F.array_distinct(F.array_compact(F.transform("lines", window_minimum)))
     reach = range(1 - min_lines, min_lines)
     contexts = F.transform(minima, lambda at: F.array(*(F.get("lines", at + step) for step in reach)))
-    hashed = docs.select(document_key().alias("key"), lines.alias("lines"))
+    hashed = docs.select(document_key().alias("key"), _bound(lines, with_blanks_below).alias("lines"))
     selected = hashed.select("key", F.explode(contexts).alias("context"))
     return selected.withColumn("fingerprint", F.col("context")[min_lines - 1]["hash"])
 
@@ -111,7 +117,7 @@ def _extend(positions: DataFrame, min_lines: int, min_bytes: int) -> DataFrame:
         "key",
         F.xxhash64("lines.hash").alias("run"),
         F.element_at("lines", 1)["line_no"].alias("first_line"),
-        F.element_at("lines", -1)["line_no"].alias("last_line"),
+        F.element_at("lines", -1)["last_no"].alias("last_line"),
     )
     return runs.dropna(subset=["first_line", "last_line"])
 

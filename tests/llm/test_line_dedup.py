@@ -18,7 +18,7 @@ def plain_deletion(texts, min_lines, min_bytes):
             for last in range(first, len(numbers)):
                 run = tuple(lines[number].strip(" \t\r") for number in numbers[first : last + 1])
                 if run in seen and (len(run) >= min_lines or len("".join(run).encode()) >= min_bytes):
-                    deleted.update(range(numbers[first], numbers[last] + 1))
+                    deleted.update(range(numbers[first], [*numbers, numbers[-1] + 1][last + 1]))
                 seen.add(run)
         kept = text and "\n".join(line for number, line in enumerate(lines) if number not in deleted)
         yield kept, len(lines), len(deleted)
