@@ -21,10 +21,8 @@ from ledgerhound.sources.scratch import materialize
 
 PIVOT_SAMPLE_ROWS = 2048
 FIRST_BATCH = 32
-# Below this squared length, every score and squared distance fits in 64 bits.
-MAX_SQUARED_LENGTH = 2.0**60
 # Caps are raised by this share of the magnitudes involved, far more than rounding can lower them.
-ROUNDING_MARGIN = 1e-12
+ROUNDING_MARGIN = 1e-6
 
 
 class PivotTable(NamedTuple):
@@ -58,8 +56,8 @@ def top_k(
 
     Rows with a null id, vector or component take no part, and other columns are ignored. A shorter
     or empty vector counts as padded with zeros. Repeated candidates are each ranked. Repeated
-    queries count once, and different vectors under one query id share one ranking. Vectors so long
-    that a score could overflow 64 bits are an error.
+    queries count once, and different vectors under one query id share one ranking. A score that
+    doesn't fit in 64 bits is an error.
     """
     if min(k, pivots, block_rows) < 1:
         raise ValueError("k, pivots and block_rows must be positive")
@@ -96,7 +94,7 @@ def choose_pivots(candidates: DataFrame, count: int) -> pa.ListArray:
     """Vectors that lie far apart, picked greedily from a bounded sample. They affect only the speed."""
     sample = candidates.orderBy(F.xxhash64("vec_id"), "vector").limit(PIVOT_SAMPLE_ROWS).toArrow()
     vectors = pa.array([[], *sample["vector"].to_pylist()], pa.list_(pa.int64()))
-    (matrix,) = _matrices(vectors)
+    matrix = _matrices(vectors)[0].astype(np.float64)
     chosen, nearest = [], np.full(len(matrix), np.inf)
     for _ in range(count):
         chosen.append(np.argmax(nearest))
@@ -111,18 +109,16 @@ def _matrices(*columns: pa.ListArray) -> list[np.ndarray]:
     matrices = [np.zeros((len(column), width), np.int64) for column in columns]
     for matrix, column, length in zip(matrices, columns, lengths):
         matrix[np.arange(width) < length[:, None]] = column.flatten().to_numpy()
-        if (_squares(matrix.astype(np.float64)) >= MAX_SQUARED_LENGTH).any():
-            raise OverflowError("A vector is too long for exact 64-bit scores; quantize it with a smaller scale")
     return matrices
 
 
 def _squares(matrix: np.ndarray) -> np.ndarray:
-    return np.einsum("ij,ij->i", matrix, matrix)
+    return np.einsum("ij,ij->i", matrix, matrix, dtype=np.float64)
 
 
 def _distances_to(pivots: pa.ListArray, vectors: pa.ListArray) -> pa.Array:
     rows, columns = _matrices(vectors, pivots)
-    distances = np.sqrt(_squares(rows)[:, None] + _squares(columns) - 2 * rows @ columns.T)
+    distances = np.sqrt(np.maximum(_squares(rows)[:, None] + _squares(columns) - rows @ (2.0 * columns.T), 0))
     return arrays.to_binary(distances.ravel(), len(pivots) * np.arange(len(vectors) + 1))
 
 
@@ -147,12 +143,14 @@ def search(
 ) -> tuple[np.ndarray, np.ndarray, int]:
     """The ids and scores of a block's `k` best candidates, and how many candidates were evaluated."""
     at_least = np.abs(table.distances - distances[:, None]).max(axis=0)
-    squares = table.squares + query @ query
+    squares = table.squares + _squares(query[None])
     caps = (squares - at_least**2) / 2 + ROUNDING_MARGIN * (squares + distances.max() ** 2)
     waiting = np.argsort(-caps)
     if excluded_id is not None:
         waiting = waiting[table.ids[waiting] != excluded_id]
-    ids, scores, evaluated = table.ids[:0], table.squares[:0], 0
+    if squares.max() >= 2**63 and (np.abs(table.vectors[waiting] @ query.astype(np.float64)) >= 2**63).any():
+        raise OverflowError("A score doesn't fit in 64 bits; quantize the vectors with a smaller scale")
+    ids, scores, evaluated = np.zeros(0, np.int64), np.zeros(0, np.int64), 0
     while len(waiting):
         batch, waiting = np.split(waiting, [max(k, FIRST_BATCH, evaluated)])
         evaluated += len(batch)

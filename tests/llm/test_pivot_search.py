@@ -5,6 +5,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 
 from ledgerhound.llm.pivot_search import PivotTable, quantize, search, top_k
@@ -23,7 +24,8 @@ def plain_top_k(queries, candidates, k):
 @pytest.mark.parametrize("block_rows", [16, 4096])
 def test_ties_repeats_and_ragged_vectors_in_any_blocks(spark, block_rows):
     chance = random.Random(1)
-    rows = [(at, [chance.randint(-3, 3) * (1 + at % 3) for _ in range(chance.choice([0, 2, 3, 3]))]) for at in range(200)]
+    lengths = chance.choices([0, 2, 3, 3], k=200)
+    rows = [(at, [chance.randint(-3, 3) * (1 + at % 3) for _ in range(length)]) for at, length in enumerate(lengths)]
     rows += [(at, [5, 5, 5]) for at in range(200, 300)] + rows[:3]
     unusable = [(None, [9, 9, 9]), (310, None), (320, [9, None, 9])]
     vectors = with_clashing_columns(table(spark, VECTORS, rows + unusable))
@@ -55,7 +57,8 @@ def test_fewer_candidates_than_k_and_none_at_all(spark):
     assert top_k(two, none).collect() == top_k(none, two).collect() == []
 
 
-def test_a_score_that_could_overflow_is_refused(spark):
-    huge = table(spark, VECTORS, [(1, [2**40]), (2, [2**40])])
-    with pytest.raises(OverflowError):
-        top_k(huge, huge)
+def test_huge_scores_are_exact_until_they_overflow(spark):
+    huge = table(spark, VECTORS, [(1, [2**61 + 1]), (2, [2**61 + 2]), (3, [3])])
+    assert_same_rows(top_k(huge.where("vec_id = 3"), huge, k=1), [(3, 1, 2, 3 * 2**61 + 6)])
+    with pytest.raises(PythonException, match="64 bits"):
+        top_k(huge, huge).collect()
