@@ -56,7 +56,9 @@ class LanguageModel:
         return arrays.to_structs(count=np.diff(words.offsets), total=arrays.sums(scores, words.offsets))
 
 
-def train(docs: DataFrame, epochs: int = 1, batch_words: int = 2048, rate: float = 0.005, seed: int = 0) -> LanguageModel:
+def train(
+    docs: DataFrame, epochs: int = 1, batch_words: int = 2048, rate: float = 0.005, seed: int = 0
+) -> LanguageModel:
     """Count the words of every `text`, then learn from each of them `epochs` times.
 
     Null and empty texts add nothing, repeated rows count each time, and without any text all shapes
@@ -74,9 +76,9 @@ def train(docs: DataFrame, epochs: int = 1, batch_words: int = 2048, rate: float
 
 
 def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add `n_tokens`, `pseudo_log_likelihood` and `pseudo_perplexity`, which is lower for more typical text.
+    """Add `n_tokens`, `pseudo_log_likelihood` and `loss_per_token`, the logarithm of the pseudo-perplexity.
 
-    A null or wordless text has no tokens, a likelihood of 0 and a null perplexity. Only `text` is
+    A null or wordless text has no tokens, a likelihood of 0 and a null loss. Only `text` is
     read, so repeated rows score alike. The new columns replace any of the same name.
     """
     scored = set_aside(docs, scored=blocks.block_udf(model.score_block, "count long, total double")("text"))
@@ -84,7 +86,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
         scored,
         n_tokens=F.col("scored.count"),
         pseudo_log_likelihood=F.col("scored.total"),
-        pseudo_perplexity=F.exp(-F.try_divide("scored.total", "scored.count")),
+        loss_per_token=-F.try_divide("scored.total", "scored.count"),
     )
 
 
@@ -127,7 +129,9 @@ def _laid_out(words: texts.Words, token: np.ndarray) -> tuple[np.ndarray, np.nda
     return tokens, places
 
 
-def _descend(model: LanguageModel, batch_words: int, rate: float, seed: int, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
+def _descend(
+    model: LanguageModel, batch_words: int, rate: float, seed: int, batches: Iterable[pa.RecordBatch]
+) -> np.ndarray:
     """Train on one partition. Returns its number of words, and below that the change of weights times it."""
     weights, random, seen = model.weights.copy(), np.random.default_rng(seed), 0
     layers, optimizer = descent.named_views(weights, SHAPES), descent.Adam(weights, rate)

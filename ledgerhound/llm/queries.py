@@ -107,7 +107,7 @@ def encoded_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rule_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it passes the rules of its language and source."""
-    judged = quality_rules.apply_rules(read_table(spark, data_dir, "documents").select("doc_id", "text", "lang", "source"))
+    judged = quality_rules.apply_rules(read_table(spark, data_dir, "documents"))
     return judged.select("doc_id", *quality_rules.COUNTS, "base_failed", "kept", "failed_rules")
 
 
@@ -115,7 +115,7 @@ def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's pseudo-likelihood under a network that learned from the whole corpus."""
     docs = read_table(spark, data_dir, "documents")
     scored = pseudo_likelihood.score(docs, pseudo_likelihood.train(docs))
-    return scored.select("doc_id", "n_tokens", "pseudo_log_likelihood", "pseudo_perplexity")
+    return scored.select("doc_id", "n_tokens", "pseudo_log_likelihood", "loss_per_token")
 
 
 def conversation_digests(turns: DataFrame) -> DataFrame:

@@ -32,7 +32,8 @@ def random_network():
 def test_the_probabilities_of_all_tokens_in_one_context_add_up_to_one(random_network):
     weights, prior = random_network
     tokens = np.array([[5, 6, masked, 7, 8] for masked in range(TOKENS)]).ravel()
-    found = window_network.log_probabilities(descent.named_views(weights, SHAPES), prior, tokens, 5 * np.arange(TOKENS) + 2)
+    places = 5 * np.arange(TOKENS) + 2
+    found = window_network.log_probabilities(descent.named_views(weights, SHAPES), prior, tokens, places)
     assert np.exp(found).sum() == pytest.approx(1)
 
 
@@ -52,7 +53,7 @@ def test_unseen_text_beats_the_same_words_shuffled_and_those_beat_gibberish(spar
     words = phrases(1000).split()
     texts = [words, random.Random(1).sample(words, len(words)), [f"{word}qz" for word in words]]
     scored = by_id(pseudo_likelihood.score(documents(spark, map(" ".join, texts)), model))
-    typical, shuffled, gibberish = (row.pseudo_perplexity for row in scored)
+    typical, shuffled, gibberish = (math.exp(row.loss_per_token) for row in scored)
     # The first word of a phrase is one of twenty unless the words after it are used: 20 ** (1 / 3) a word.
     assert typical < 1.5 < 20 ** (1 / 3) and 60 < shuffled < gibberish
 
@@ -64,11 +65,7 @@ def test_odd_rows_score_as_they_do_alone(spark, model):
         assert row.n_tokens == len((text or "").encode().split())
         alone = model.score_block(pa.array([text], pa.string()))[0]["total"].as_py()
         assert row.pseudo_log_likelihood == pytest.approx(alone, rel=1e-4)
-        assert row.pseudo_perplexity == (pytest.approx(per_word(alone, row.n_tokens), rel=1e-4) if row.n_tokens else None)
-
-
-def per_word(log_likelihood, count):
-    return math.exp(-log_likelihood / count) if -log_likelihood / count < 700 else math.inf
+        assert row.loss_per_token == (pytest.approx(-alone / row.n_tokens, rel=1e-4) if row.n_tokens else None)
 
 
 def test_a_model_of_an_empty_table_still_scores(spark):
