@@ -66,7 +66,8 @@ def _format(tokenizer: Tokenizer, learn_to_stop: bool, batches: Iterable[pa.Reco
             formatted, *per_token = zip(*(_encode(tokenizer, turns, learn_to_stop) for turns in conversations))
             offsets = arrays.offsets_of([len(ids) for ids in per_token[0]])
             lists = [arrays.to_lists(np.concatenate(values), offsets) for values in per_token]
-            yield pa.record_batch([batch["conv_id"][rows], pa.array(formatted), *lists], ["conv_id", "formatted", *PER_TOKEN])
+            columns = [batch["conv_id"][rows], pa.array(formatted), *lists]
+            yield pa.record_batch(columns, ["conv_id", "formatted", *PER_TOKEN])
 
 
 def _encode(tokenizer: Tokenizer, turns: Iterable[chat_template.Turn], learn_to_stop: bool) -> tuple:

@@ -162,7 +162,9 @@ def _merge_with_heap(vocabulary: Vocabulary, symbols: list[int], lot: np.uint64,
     return symbols[:-1]
 
 
-def _with_byte_fallback(vocabulary: Vocabulary, ids: np.ndarray, characters: np.ndarray, offsets: np.ndarray) -> pa.Array:
+def _with_byte_fallback(
+    vocabulary: Vocabulary, ids: np.ndarray, characters: np.ndarray, offsets: np.ndarray
+) -> pa.ListArray:
     """Spell each character that the vocabulary lacks as the pieces of its UTF-8 bytes."""
     unknown = np.flatnonzero(ids == vocabulary.unknown_id)
     spelled = np.frombuffer(characters[unknown].tobytes().decode("utf-32-le").encode(), np.uint8)

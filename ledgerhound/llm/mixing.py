@@ -154,7 +154,8 @@ def _last_lots(sizes: DataFrame, searching: Materialized, recipe: Recipe, store:
     for shift in LOT_SHIFTS:
         inside = measured_lookup(sizes, searching, LEVELS, spread_by=["identity"]).where(in_cell)
         prefix = F.shiftright(_lot(recipe), shift)
-        cells = inside.groupBy(*LEVELS, "full_epochs", "rest", prefix.alias("cell")).agg(F.sum("n_tokens").alias("tokens"))
+        by_cell = inside.groupBy(*LEVELS, "full_epochs", "rest", prefix.alias("cell"))
+        cells = by_cell.agg(F.sum("n_tokens").alias("tokens"))
         before = F.sum("tokens").over(Window.partitionBy(*LEVELS).orderBy("cell")) - F.col("tokens")
         reaching = cells.withColumn("rest", F.col("rest") - before).where("rest BETWEEN 1 AND tokens")
         searching, in_cell = store(reaching.drop("tokens"), "cells"), prefix == F.col("cell")

@@ -120,4 +120,5 @@ def _unsettled(followers: DataFrame, components: Materialized) -> DataFrame:
     )
     firsts = buckets.where("is_open").groupBy("roll", "count", "is_open").agg(F.min_by("group", "band").alias("group"))
     placed = members.withColumn("place", F.xxhash64("digest", "band"))
-    return weighted_lookup(placed, firsts.drop("roll"), "group", "count", "place").where("is_open").select(members.columns)
+    marked = weighted_lookup(placed, firsts.drop("roll"), "group", "count", "place")
+    return marked.where("is_open").select(members.columns)

@@ -3,6 +3,7 @@
 import os
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import sentencepiece
@@ -27,7 +28,8 @@ def load_vocabulary(model_path: str | None = None) -> Vocabulary:
     model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_MODEL)
     model = sentencepiece.SentencePieceProcessor(model_file=model_path)
     vocabulary = Vocabulary.of(model)
-    if merge_dropout.encode(vocabulary, pa.array([PROBE]), pa.array([0]).to_numpy(), 0)[0].as_py() != model.encode(PROBE):
+    (probed,) = merge_dropout.encode(vocabulary, pa.array([PROBE]), np.zeros(1, np.int64), dropout=0).to_pylist()
+    if probed != model.encode(PROBE):
         raise ValueError(f"{model_path} is not a BPE model with byte fallback and no normalisation")
     return vocabulary
 
@@ -66,4 +68,5 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null list gives null and an empty one an empty text. Null, control and unknown pieces spell
     nothing, bytes that aren't UTF-8 become U+FFFD, and an id outside the vocabulary is an error.
     """
-    return encoded.withColumn("text", blocks.block_udf(partial(merge_dropout.decode, vocabulary), "string")("token_ids"))
+    spelled = blocks.block_udf(partial(merge_dropout.decode, vocabulary), "string")
+    return encoded.withColumn("text", spelled("token_ids"))

@@ -58,7 +58,8 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3
     any other. Repeated rows all count and get one verdict. The new columns replace any of the same
     name, and `text` is left out; `keep_passing` returns the texts.
     """
-    measured = set_aside(docs, group=_group(), counts=_counts()).withColumn("document", F.col("document").dropFields("text"))
+    measured = set_aside(docs, group=_group(), counts=_counts())
+    measured = measured.withColumn("document", F.col("document").dropFields("text"))
     measured = materialize(measured, "counts").rows
     judged = _judge(measured, thresholds(sketch_ratios(measured, rules), rules, reach, min_group), rules)
     verdicts = {name: F.col(name) for name in ("base_failed", "kept", "failed_rules")}
@@ -88,7 +89,8 @@ def _base_failed() -> Column:
 def sketch_ratios(measured: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """A sketch for each `group` and `rule`, over the documents that pass the base checks."""
     ratios = F.array(*(F.struct(F.lit(rule.name).alias("rule"), rule.ratio().alias("ratio")) for rule in rules))
-    return quantile_sketch.sketch(measured.where(~_base_failed()).select("group", F.inline(ratios)), ["group", "rule"], "ratio")
+    passing = measured.where(~_base_failed()).select("group", F.inline(ratios))
+    return quantile_sketch.sketch(passing, ["group", "rule"], "ratio")
 
 
 def thresholds(sketches: DataFrame, rules: Sequence[Rule], reach: float, min_group: int) -> DataFrame:

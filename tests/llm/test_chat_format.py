@@ -13,7 +13,7 @@ ROLES = st.sampled_from(list(chat_template.TURN_MARKERS)) | HOSTILE
 
 
 @pytest.fixture(scope="module")
-def tokenizer():
+def tokenizer(tokenizer_dir):
     return chat_format.load_tokenizer()
 
 
@@ -52,8 +52,9 @@ def test_the_mask_covers_exactly_what_the_assistant_says(spark, tokenizer):
 
 
 def test_nulls_ties_and_repeated_rows(spark, tokenizer):
-    rows = [(1, None, "user", "last"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, "user", "a"), (1, -1, None, None)]
-    found = formatted(spark, tokenizer, [*rows, (None, 0, "tool", "42"), (None, 1, "assistant", "")], learn_to_stop=True)
+    rows = [(1, turn, "user", text) for turn, text in [(None, "last"), (0, "b"), (0, "a"), (0, "a")]]
+    rows += [(1, -1, None, None), (None, 0, "tool", "42"), (None, 1, "assistant", "")]
+    found = formatted(spark, tokenizer, rows, learn_to_stop=True)
     assert [tuple(turn) for turn in found[1].turns] == [("", ""), *(("user", text) for text in ("a", "a", "b", "last"))]
     assert found[None].formatted == "<s>[ROLE]tool[SAYS]42[/ROLE][REPLY]</s>"
     assert (found[1].loss_text, found[None].loss_text) == ("", "</s>")

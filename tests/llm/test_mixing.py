@@ -11,7 +11,7 @@ from ledgerhound.llm.mixing import Recipe, budgets, mix
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import documents, prose, table, with_clashing_columns
 
-TREE = Recipe(domain_of_source={"novels": "books"}, default_domain="web", source_weights={"blogs": 3, "spam": 0}, max_epochs=1)
+TREE = Recipe({"novels": "books"}, default_domain="web", source_weights={"blogs": 3, "spam": 0}, max_epochs=1)
 LEAVES = {("en", "blogs"): 30, ("en", "news"): 200, ("de", "news"): 300, ("en", "novels"): 5000, ("en", "spam"): 9000}
 
 
@@ -34,7 +34,8 @@ def test_shortages_go_to_siblings_before_ancestors(spark, total, blogs, news, ge
 def test_each_leaf_reads_its_seeded_epochs_up_to_its_budget(spark, as_if_large):
     chance = random.Random(1)
     sources = ["hot"] * 30 + ["blogs", "blogs", "novels", "spam", None]
-    rows = [(at, "w " * chance.randrange(9), chance.choice(["en", "de", None]), chance.choice(sources)) for at in range(3000)]
+    languages = ["en", "de", None]
+    rows = [(at, "w " * chance.randrange(9), chance.choice(languages), chance.choice(sources)) for at in range(3000)]
     docs, recipe = table(spark, "documents", rows), replace(TREE, max_epochs=3, corpus_share=0.3, seed=4)
     lots = F.array(*(F.xxhash64(F.lit(4), F.lit(epoch).cast("long"), F.xxhash64(document_key())) for epoch in range(3)))
     drawn, expected = docs.fillna("").where("text != ''").withColumn("lots", lots).collect(), []

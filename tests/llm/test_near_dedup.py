@@ -43,7 +43,7 @@ def test_samples_agree_as_often_as_the_weighted_similarity_says(size):
     chance = np.random.default_rng(size)
     hashes, one = np.arange(size, dtype=np.uint64), chance.uniform(1, 20, size)
     other = one * chance.uniform(0.4, 1.8, size)
-    agreement = np.mean(weighted_minhash.signature(hashes, one, 4000, 1) == weighted_minhash.signature(hashes, other, 4000, 1))
+    agreement = np.mean(np.equal(*(weighted_minhash.signature(hashes, weights, 4000, 1) for weights in (one, other))))
     assert agreement == pytest.approx(np.minimum(one, other).sum() / np.maximum(one, other).sum(), abs=0.025)
 
 
@@ -71,7 +71,8 @@ def test_no_link_is_lost_in_buckets_that_span_many_tiles_and_classes(spark, as_i
 
 def test_exactly_one_row_of_each_class_stays(spark):
     one, other = prose(1, 300), prose(2, 300)
-    rows = [(None, one), (7, one), (5, edited(one, 1, 1)), (8, other), (8, other), (9, None), (10, ""), (None, prose(3))]
+    rows = [(None, one), (7, one), (5, edited(one, 1, 1)), (8, other), (8, other)]
+    rows += [(9, None), (10, ""), (None, prose(3))]
     docs = with_clashing_columns(table(spark, "documents", rows))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

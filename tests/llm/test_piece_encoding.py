@@ -1,7 +1,5 @@
 """Merge dropout, against SentencePiece, a plain agenda and exact round trips."""
 
-import os
-
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -18,12 +16,12 @@ BLOCKS = st.lists(TEXTS.map("".join), min_size=1, max_size=4)
 
 
 @pytest.fixture(scope="module")
-def model():
-    return sentencepiece.SentencePieceProcessor(os.path.join(os.environ["TOKENIZER_DIR"], piece_encoding.DEFAULT_MODEL))
+def model(tokenizer_dir):
+    return sentencepiece.SentencePieceProcessor(f"{tokenizer_dir}/{piece_encoding.DEFAULT_MODEL}")
 
 
 @pytest.fixture(scope="module")
-def vocabulary():
+def vocabulary(tokenizer_dir):
     return piece_encoding.load_vocabulary()
 
 

@@ -59,10 +59,12 @@ def test_the_same_text_passes_where_it_is_normal_and_fails_where_it_is_not(spark
     usual = [(prose, "en", "web"), (tagged, "en", None), (compound, None, "web")]
     rows = [(100 + seed, write(seed), lang, source) for write, lang, source in usual for seed in range(40)]
     rows += [(1, tagged(1), "en", "web"), (2, compound(1), "en", "web"), (3, prose(1), None, "small source")]
-    rows += [(4, prose(1, 200) + "\nagain" * 9, "en", "web"), (5, prose(1, 49), "en", "web"), (6, "a b " * 40, "en", "web")]
+    faulty = {4: prose(1, 200) + "\nagain" * 9, 5: prose(1, 49), 6: "a b " * 40}
+    rows += [(doc_id, text, "en", "web") for doc_id, text in faulty.items()]
     docs = with_clashing_columns(table(spark, "documents", rows))
     judged = by_id(quality_rules.apply_rules(docs))
-    assert [row.failed_rules for row in judged[:4]] == [["symbols"], ["word_length"], ["word_length"], ["duplicate_lines"]]
+    failures = [["symbols"], ["word_length"], ["word_length"], ["duplicate_lines"]]
+    assert [row.failed_rules for row in judged[:4]] == failures
     assert [row.doc_id for row in judged if row.base_failed] == [5, 6]
     assert [row.kept for row in judged] == [False] * 6 + [True] * 120
     assert_same_rows(quality_rules.keep_passing(docs), docs.where("doc_id >= 100"))

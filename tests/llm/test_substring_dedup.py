@@ -52,7 +52,8 @@ def plain_removal(texts, length):
         for start in range(len(content) - length + 1):
             covered[start : start + length] |= counts[content[start : start + length]] > 1
         runs = [list(run) for is_covered, run in groupby(range(len(content)), covered.__getitem__) if is_covered]
-        yield len(content), [(run[0], run[-1] + 1) for run in runs], np.frombuffer(content, np.uint8)[~covered].tobytes()
+        kept = np.frombuffer(content, np.uint8)[~covered].tobytes()
+        yield len(content), [(run[0], run[-1] + 1) for run in runs], kept
 
 
 def outcomes(cleaned):
