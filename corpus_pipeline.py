@@ -3,14 +3,19 @@
 Each stage is a function of `(spark, docs, sf_dir)`, where `sf_dir` is the folder of corpus tables.
 Its result is written as Parquet and read again as the next stage's `docs`, so a lost executor never
 costs more than part of one stage. All stages but the last return the columns of `documents`.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhound.llm import line_dedup, mixing, near_dedup, piece_encoding, queries
 from ledgerhound.llm.documents import read_table
-from ledgerhound.sources.scratch import materialize, workspace
+from ledgerhound.session import build_session
+from ledgerhound.sources.scratch import Store, materialize, workspace
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -55,11 +60,29 @@ STAGES = [
 ]
 
 
+def _last_stage(spark: SparkSession, sf_dir: str, store: Store) -> DataFrame:
+    """Run and store all stages but the last, and return that one."""
+    docs = read_table(spark, sf_dir, "documents")
+    *earlier, (_, last) = STAGES
+    for name, stage in earlier:
+        docs = store(stage(spark, docs, sf_dir), name).rows
+    return last(spark, docs, sf_dir)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's `documents`. Only the last one's files are kept."""
-    docs = read_table(spark, sf_dir, "documents")
-    *earlier, (last_name, last_stage) = STAGES
     with workspace(spark) as store:
-        for name, stage in earlier:
-            docs = store(stage(spark, docs, sf_dir), name).rows
-        return materialize(last_stage(spark, docs, sf_dir), last_name).rows
+        return materialize(_last_stage(spark, sf_dir, store), "encoded").rows
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn raw documents into token ids.")
+    parser.add_argument("tables", help="the folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    arguments, spark = parser.parse_args(), build_session()
+    with workspace(spark) as store:
+        _last_stage(spark, arguments.tables, store).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
