@@ -3,6 +3,7 @@
 Every pass is written to scratch space, so a lost executor costs part of one pass.
 """
 
+from dataclasses import replace
 from itertools import count
 
 from pyspark.sql import DataFrame, Window
@@ -11,10 +12,10 @@ from pyspark.sql import functions as F
 from ledgerhound.operators import graph_blocks
 from ledgerhound.operators.joins import measured_lookup, salted_lookup
 from ledgerhound.operators.ranking import in_order
-from ledgerhound.sources.scratch import Materialized, materialize
+from ledgerhound.sources.scratch import Materialized, Store, materialize, read_together, workspace
 
-# With more edges than this, a block spans so little time that a chain rarely takes two steps in it.
-FOLLOW_IN_BLOCKS_UP_TO = 1_000_000_000
+# The edges that one pass of `earliest_arrivals` reads: enough to keep a large cluster busy.
+SLICE_EDGES = 500_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -52,55 +53,60 @@ def _elect(edges: DataFrame, draw: int) -> DataFrame:
     return led.withColumn("chief", F.first("leader").over(lowest_lot_first))
 
 
-def earliest_arrivals(edges: DataFrame, follow_in_blocks_up_to: int = FOLLOW_IN_BLOCKS_UP_TO) -> DataFrame:
+def earliest_arrivals(edges: DataFrame, slice_edges: int = SLICE_EDGES) -> DataFrame:
     """The first `step` at which each `node` can be reached along edges that never go back in time.
 
     `edges` has `source`, `target`, `step` and `is_start`; paths begin with a start edge. The result
-    also tells whether a start edge itself ends in the node, as `is_start`. Each pass goes on only
-    from the nodes whose arrival the last pass improved.
+    also tells whether a start edge itself ends in the node, as `is_start`.
+
+    The edges are stored once in blocks of time, and swept in slices of about `slice_edges`. Arrivals
+    in a slice are final, so no later pass reads it again. A pass follows whole chains inside every
+    block of its slice and writes only the nodes whose arrival it improved.
     """
-    # Stored in time order, a path crosses each block once and a pass skips the edges that are too early.
-    stored = materialize(in_order(edges, "step", "source", "target"), "edges")
-    improved = F.col("improved")
-    offers = stored.rows.where("is_start").select(
-        F.col("target").alias("node"), F.lit(None).cast("int").alias("step"), F.col("step").alias("offered"), "is_start"
-    )
+    with workspace(edges.sparkSession) as store:
+        in_blocks = in_order(edges, "step", "source", "target").withColumn("block", F.spark_partition_id())
+        stored = store(in_blocks, "edges").rows
+        arrivals, remaining = [], stored
+        for last_step in _slice_ends(stored, slice_edges):
+            arrivals += _sweep(remaining.where(F.col("step") <= last_step), arrivals, store)
+            remaining = stored.where(F.col("step") > last_step)
+        offers = stored.where("is_start").select(F.col("target").alias("node"), "step", "is_start")
+        if arrivals:
+            offers = offers.unionByName(read_together(arrivals), allowMissingColumns=True)
+        best = offers.groupBy("node").agg(F.min("step").alias("step"), (F.count_if("is_start") > 0).alias("is_start"))
+        return materialize(best, "arrivals").rows
+
+
+def _slice_ends(stored: DataFrame, slice_edges: int) -> list[int]:
+    """The last step of each slice. All edges of one step are in the same slice."""
+    one_row_per_block = stored.groupBy("block").agg(F.count("*"), F.max("step")).collect()
+    ends, before = {}, 0
+    for _, size, last_step in sorted(one_row_per_block):
+        ends[before // slice_edges] = last_step
+        before += size
+    return sorted(set(ends.values()))
+
+
+def _sweep(edges: DataFrame, earlier: list[Materialized], store: Store) -> list[Materialized]:
+    """The arrivals that one slice adds to the `earlier` ones, pass by pass."""
+    if earlier:
+        reached = read_together(earlier)
+        useful = edges.join(reached.select(F.col("node").alias("target")), "target", "left_anti")
+        known = useful.join(reached.toDF("source", "since"), "source", "left")
+        edges = store(known.withColumn("is_start", F.expr("is_start OR since IS NOT NULL")).drop("since"), "slice").rows
+    passes, marked = [], edges.withColumn("taken", F.col("is_start"))
     while True:
-        reached = materialize(
-            _best_offers(offers),
-            "arrivals",
-            nodes=F.count_if(improved),
-            name_bytes=F.sum(F.when(improved, F.octet_length("node"))),
-            earliest=F.min(F.when(improved, F.col("step"))),
-        )
-        news = reached.figures
-        if not news["nodes"]:
-            return reached.rows.drop("improved")
-        fresh = reached.rows.where(improved).select(F.col("node").alias("source"), F.col("step").alias("since"))
-        frontier = Materialized(fresh, news["nodes"], news["name_bytes"], {})
-        later = stored.rows.where(~F.col("is_start") & (F.col("step") >= news["earliest"]))
-        onward = _go_on(later, frontier, in_blocks=stored.count <= follow_in_blocks_up_to)
-        offers = reached.rows.unionByName(onward.toDF("node", "offered"), allowMissingColumns=True)
-
-
-def _best_offers(offers: DataFrame) -> DataFrame:
-    """Per node, the earlier of its known `step` and any newly `offered` one, and whether that is new."""
-    known, offered = F.min("step"), F.min("offered")
-    return offers.groupBy("node").agg(
-        F.least(known, offered).alias("step"),
-        (F.count_if("is_start") > 0).alias("is_start"),
-        F.coalesce(offered < known, known.isNull()).alias("improved"),
-    )
-
-
-def _go_on(edges: DataFrame, frontier: Materialized, in_blocks: bool) -> DataFrame:
-    """Nodes and steps reached from the frontier: by one edge, or by whole chains inside a block.
-
-    Only a broadcast frontier leaves the edges in their blocks, which hold payments close in time.
-    """
-    taken = F.coalesce(F.col("since") <= F.col("step"), F.lit(False))
-    marked = measured_lookup(edges, frontier, ["source"], spread_by=["target", "step"]).withColumn("taken", taken)
-    if in_blocks and frontier.is_small:
-        blocks = marked.select("source", "target", "step", "taken")
-        return blocks.mapInArrow(graph_blocks.follow_in_time, "node string, step int")
-    return marked.where("taken").select("target", "step")
+        blocks = marked.select("block", "source", "target", "step", "taken").repartition("block")
+        followed = blocks.sortWithinPartitions("block").mapInArrow(graph_blocks.follow_in_time, "node string, step int")
+        offers = followed.groupBy("node").agg(F.min("step").alias("step"))
+        if passes:
+            no_later = F.expr("node = known AND since <= step")
+            offers = offers.join(read_together(passes).toDF("known", "since"), no_later, "left_anti")
+        improved = store(offers, "improved", earliest=F.min("step"))
+        if not improved.count:
+            return passes
+        passes.append(improved)
+        later = edges.where(~F.col("is_start") & (F.col("step") >= improved.figures["earliest"]))
+        frontier = replace(improved, rows=improved.rows.toDF("source", "since"))
+        joined = measured_lookup(later, frontier, ["source"], spread_by=["target", "step"])
+        marked = joined.withColumn("taken", F.coalesce(F.col("since") <= F.col("step"), F.lit(False)))

@@ -4,7 +4,7 @@ They live under `spark.checkpoint.dir`, so they outlast the loss of any executor
 """
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from itertools import count
@@ -46,6 +46,7 @@ class Materialized:
     count: int
     size_in_bytes: int
     figures: dict[str, Any]
+    path: str
 
     @property
     def is_small(self) -> bool:
@@ -65,6 +66,12 @@ def materialize(rows: DataFrame, label: str, **figures: Column) -> Materialized:
     return _write_and_measure(rows, scratch_path(rows.sparkSession, label), figures)
 
 
+def read_together(parts: Sequence[Materialized]) -> DataFrame:
+    """The union of one or more parts with the same columns, as a single scan."""
+    first = parts[0].rows
+    return first.sparkSession.read.schema(first.schema).parquet(*(part.path for part in parts))
+
+
 Store = Callable[..., Materialized]
 
 
@@ -84,4 +91,4 @@ def _write_and_measure(rows: DataFrame, path: str, figures: dict[str, Column]) -
         rows.observe(observation, *measures).write.parquet(path, compression="zstd")
     measured = observation.get
     stored = spark.read.schema(rows.schema).parquet(path)
-    return Materialized(stored, measured.pop("row_count"), files.size_in_bytes(spark, path), measured)
+    return Materialized(stored, measured.pop("row_count"), files.size_in_bytes(spark, path), measured, path)

@@ -87,9 +87,26 @@ def test_arrivals_found_block_by_block(spark, tiny_blocks):
     assert_same_rows(graph.earliest_arrivals(edges_of(spark, edges)), plain_arrivals(edges))
 
 
-def test_arrivals_found_by_joins_alone(spark):
+@pytest.fixture
+def edges_per_pass(monkeypatch):
+    """How many edges each pass of `earliest_arrivals` has to look at."""
+    sizes, sweep = [], graph._sweep
+
+    def counting(edges, earlier, store):
+        improvements = sweep(edges, earlier, store)
+        sizes.extend([edges.count()] * (len(improvements) + 1))
+        return improvements
+
+    monkeypatch.setattr(graph, "_sweep", counting)
+    return sizes
+
+
+def test_a_pass_reads_only_its_own_slice_of_time(spark, as_if_large, edges_per_pass):
     edges = random_transfers()
-    assert_same_rows(graph.earliest_arrivals(edges_of(spark, edges), follow_in_blocks_up_to=0), plain_arrivals(edges))
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        arrivals = graph.earliest_arrivals(edges_of(spark, edges), slice_edges=150)
+    assert_same_rows(arrivals, plain_arrivals(edges))
+    assert max(edges_per_pass) < len(edges) / 2
 
 
 def test_an_earlier_arrival_by_a_longer_path_opens_more_edges(spark, as_if_large):
@@ -105,7 +122,7 @@ def test_an_earlier_arrival_by_a_longer_path_opens_more_edges(spark, as_if_large
     assert_same_rows(graph.earliest_arrivals(edges_of(spark, edges)), expected)
 
 
-def test_a_long_chain_is_followed_to_its_end(spark, passes):
+def test_a_long_chain_is_followed_to_its_end_without_a_pass_per_hop(spark, as_if_large, edges_per_pass):
     edges = [(f"n{at}", f"n{at + 1}", at // 3, at == 0) for at in range(2000)]
     assert graph.earliest_arrivals(edges_of(spark, edges[::-1])).count() == 2000
-    assert len(passes) <= 10
+    assert len(edges_per_pass) <= 10
