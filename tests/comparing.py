@@ -1,6 +1,7 @@
 """Holding DataFrames against each other and against SQL."""
 
 import re
+from collections.abc import Iterable
 
 import duckdb
 import pytest
@@ -8,13 +9,29 @@ from pyspark.sql import DataFrame
 
 from ledgerhound.sources.inputs import INPUT_SCHEMAS, input_path
 
+# The Spark types that may stand for each of DuckDB's, which widens integers more readily.
+SPARK_TYPES = {"VARCHAR": {"string"}, "BOOLEAN": {"boolean"}, "DOUBLE": {"double"}, "INTEGER": {"int"}}
+SPARK_TYPES |= dict.fromkeys(["BIGINT", "HUGEINT"], {"int", "bigint"})
 
-def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+
+def _execute(data_dir: str, sql: str, tables: Iterable[str]) -> tuple[list[str], list[str], list[tuple]]:
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
+        for name in tables:
             connection.read_parquet(input_path(data_dir, name)).create_view(name)
         result = connection.sql(sql)
-        return result.columns, result.fetchall()
+        return result.columns, [str(kind) for kind in result.types], result.fetchall()
+
+
+def run_sql(data_dir: str, sql: str, tables: Iterable[str] = INPUT_SCHEMAS) -> tuple[list[str], list[tuple]]:
+    columns, _, rows = _execute(data_dir, sql, tables)
+    return columns, rows
+
+
+def is_same_type(in_spark: str, in_duckdb: str) -> bool:
+    """Decimals must agree in their places; how many digits a sum is given is each engine's own choice."""
+    if in_duckdb.startswith("DECIMAL"):
+        return in_spark.startswith("decimal") and in_spark.split(",")[1] == in_duckdb.split(",")[1]
+    return in_spark in SPARK_TYPES[in_duckdb]
 
 
 def in_any_order(rows) -> list[tuple]:
@@ -36,10 +53,11 @@ def assert_same_rows(actual, expected) -> None:
     assert_rows_equal(in_any_order(actual), in_any_order(expected))
 
 
-def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
-    """The same columns and rows, and the same order too if the statement ends by sorting."""
-    columns, expected = run_sql(data_dir, sql)
+def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str, tables: Iterable[str] = INPUT_SCHEMAS) -> None:
+    """The same columns, types and rows, and the same order too if the statement ends by sorting."""
+    columns, types, expected = _execute(data_dir, sql, tables)
     assert actual.columns == columns
+    assert not [(*ours, theirs) for ours, theirs in zip(actual.dtypes, types) if not is_same_type(ours[1], theirs)]
     outermost = sql
     while "(" in outermost:
         outermost = re.sub(r"\([^()]*\)", "", outermost)
