@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from ledgerhound.schemas import MONEY
+from ledgerhound.schemas import MONEY_CHANGE
 
 HOURS_PER_DAY = 24
 ID_DIGITS = 8
@@ -46,9 +46,14 @@ def hour_of_day(first_step: int = 1) -> Column:
     return F.pmod(F.col("step").cast("long") - first_step, HOURS_PER_DAY).cast("int")
 
 
-def day_number(first_step: int = 1) -> Column:
+def day_number(first_step: int = 1, step: str = "step") -> Column:
     """The day on the same clock. Steps before `first_step` fall on day 0 and earlier."""
-    return (F.floor((F.col("step").cast("long") - first_step) / HOURS_PER_DAY) + 1).cast("int")
+    return (F.floor((F.col(step).cast("long") - first_step) / HOURS_PER_DAY) + 1).cast("int")
+
+
+def is_in_days(first_day: int, last_day: int) -> Column:
+    """Whether a payment falls in an inclusive range of days, as a test on `step` that a scan can use."""
+    return F.col("step").between((first_day - 1) * HOURS_PER_DAY + 1, last_day * HOURS_PER_DAY)
 
 
 def size_band(limits: SizeLimits = SizeLimits()) -> Column:
@@ -78,8 +83,8 @@ def tiered_type_risk() -> Column:
 
 
 def balance_change() -> Column:
-    """How the sender's balance moved: negative when money left, null if too large to be money."""
-    return (F.col("newbalanceorig") - F.col("oldbalanceorg")).try_cast(MONEY)
+    """How the sender's balance moved: negative when money left."""
+    return (F.col("newbalanceorig") - F.col("oldbalanceorg")).cast(MONEY_CHANGE)
 
 
 def account_drained() -> Column:

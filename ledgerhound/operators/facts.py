@@ -18,10 +18,12 @@ STANDARD_TYPE_ROWS = (
 )
 STANDARD_TYPES = tuple(row[0] for row in STANDARD_TYPE_ROWS)
 
-# Fact columns that the scored ledger holds under another name or type.
+# Fact columns that the scored ledger holds under another name or type. A payment whose balances lie
+# too far apart for a money column is kept, with no change on record.
 _FACT_SOURCES = {
     "sender_account": "nameorig",
     "receiver_account": "namedest",
+    "balance_change": f"try_cast(balance_change AS {schemas.MONEY.simpleString()})",
     "is_fraud": "isfraud = 1",
     "is_flagged_fraud": "isflaggedfraud = 1",
 }

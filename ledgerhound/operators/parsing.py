@@ -1,7 +1,7 @@
 """From the lines of headed CSV ledger files to typed payments, with a verdict on every line."""
 
 import operator
-import re
+import string
 from collections.abc import Sequence
 from functools import reduce
 
@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from ledgerhound import schemas
 from ledgerhound.functions import csv_text
 from ledgerhound.operators.joins import measured_lookup
-from ledgerhound.sources.scratch import materialize
+from ledgerhound.sources.scratch import Materialized, materialize
 
 OK = "ok"
 
+_READ_COLUMNS = ("transaction_id", *schemas.PAYMENT_COLUMNS)
 _NUMBER_READERS = {schemas.INT: csv_text.to_integer, schemas.MONEY: csv_text.to_money}
 
 
@@ -22,7 +23,17 @@ def is_readable() -> Column:
     return F.col("status") == OK
 
 
-def parse_ledger_lines(lines: DataFrame, header: Sequence[str] = schemas.PAYMENT_COLUMNS) -> DataFrame:
+def is_data_line() -> Column:
+    """Whether a line is neither in the header's place nor empty. One whose text was dropped was readable."""
+    return (F.col("position") != 0) & ~F.coalesce(F.col("line").isin("", "\r"), F.lit(False))
+
+
+def may_be_header() -> Column:
+    """A quick test that every valid header passes, and hardly any payment."""
+    return F.lower("line").contains(schemas.PAYMENT_COLUMNS[-1])
+
+
+def parse_ledger_lines(lines: DataFrame) -> DataFrame:
     """Add `status` and the eleven payment columns to every data line that isn't empty.
 
     `lines` has `file_no`, `position` and `line`, in any order. A position is a line number or a
@@ -32,24 +43,44 @@ def parse_ledger_lines(lines: DataFrame, header: Sequence[str] = schemas.PAYMENT
     - bad_header: the file's header is missing or, ignoring case, not the declared one
     - bad_shape: the line has another number of fields, or a quote is open or out of place
     - bad_number: a numeric field holds something that isn't a number fitting its column
+    """
+    return judge_lines(lines.where(is_data_line()), lines.where(F.col("position") == 0), "file_no", ["position"])
 
-    A `header` in lower case may declare further columns, of which only `transaction_id` is read.
+
+def _layouts(headers: DataFrame, file_key: str, extra_columns: bool) -> Materialized:
+    """For each file with a valid header: its number of fields, and the place of each column from 1."""
+    # Only ASCII letters change case, so no look-alike letter can pass.
+    text = F.translate(csv_text.without_carriage_return(F.col("line")), string.ascii_uppercase, string.ascii_lowercase)
+    names, declared = F.split(text, ","), F.lit(list(schemas.PAYMENT_COLUMNS))
+    is_valid = names == declared
+    if extra_columns:
+        found = F.filter(names, lambda name: name.isin(*schemas.PAYMENT_COLUMNS))
+        is_valid |= (F.array_sort(found) == F.array_sort(declared)) & (F.size(names) > F.size(declared))
+    places = [F.array_position(names, name).cast("int").alias(f"_at_{name}") for name in _READ_COLUMNS]
+    layouts = headers.where(is_valid).select(file_key, F.size(names).alias("_width"), *places).distinct()
+    return materialize(layouts, "layouts", with_ids=F.count_if(F.col("_at_transaction_id") > 0))
+
+
+def judge_lines(
+    lines: DataFrame, headers: DataFrame, file_key: str, spread_by: Sequence[str], extra_columns: bool = False
+) -> DataFrame:
+    """The work of `parse_ledger_lines`, given the header `line` of each file.
+
+    With `extra_columns`, a header may also name the eleven columns among others, of which only
+    `transaction_id` is read. No file's header has any bearing on another file.
     """
     text, fields = csv_text.without_carriage_return(F.col("line")), F.col("_fields")
-    # The pattern ignores the case of ASCII letters only, so no look-alike letter can pass.
-    headers = lines.where((F.col("position") == 0) & text.rlike(rf"(?i)\A{re.escape(','.join(header))}\z"))
-    headed_files = materialize(headers.select("file_no", F.lit(True).alias("_headed")).distinct(), "headed-files")
-    data_lines = lines.where((F.col("position") != 0) & ~F.col("line").isin("", "\r"))
-
-    wanted = [name for name in ("transaction_id", *schemas.PAYMENT_COLUMNS) if name in header]
-    texts = {f"_{name}": F.nullif(F.get(fields, header.index(name)), F.lit("")) for name in wanted}
+    layouts = _layouts(headers, file_key, extra_columns)
+    wanted = _READ_COLUMNS if layouts.figures["with_ids"] else schemas.PAYMENT_COLUMNS
+    places = {name: F.col(f"_at_{name}") - 1 if extra_columns else at for at, name in enumerate(wanted)}
+    texts = {f"_{name}": F.nullif(F.get(fields, place), F.lit("")) for name, place in places.items()}
     numbers = {
         field.name: _NUMBER_READERS[field.dataType](F.col(f"_{field.name}"))
         for field in schemas.PAYMENT
         if field.dataType in _NUMBER_READERS
     }
     read = (
-        measured_lookup(data_lines, headed_files, ["file_no"], spread_by=["position"])
+        measured_lookup(lines, layouts, [file_key], spread_by)
         .withColumn("_text", text)
         .withColumn("_fields", csv_text.split_fields(F.col("_text")))
         .withColumns(texts)
@@ -58,8 +89,8 @@ def parse_ledger_lines(lines: DataFrame, header: Sequence[str] = schemas.PAYMENT
 
     unread_number = reduce(operator.or_, (F.isnotnull(f"_{name}") & F.isnull(name) for name in numbers))
     status = (
-        F.when(F.isnull("_headed"), "bad_header")
-        .when(~F.array_size(fields).eqNullSafe(len(header)), "bad_shape")
+        F.when(F.isnull("_width"), "bad_header")
+        .when(~F.array_size(fields).eqNullSafe(F.col("_width")), "bad_shape")
         .when(unread_number, "bad_number")
         .otherwise(OK)
     )

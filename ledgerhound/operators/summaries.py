@@ -12,6 +12,8 @@ from ledgerhound.functions.risk import HIGH_RISK_SCORE
 from ledgerhound.functions.rounding import nearest_integer, percentage, quotient
 from ledgerhound.functions.totals import amount_lost, money_total
 
+_SUMS = ("total_transactions", "fraud_transactions", "account_drained_count", "amount_total", "risk_score_total")
+
 
 def sender_totals(fact: DataFrame) -> DataFrame:
     """Per sender, the unrounded figures that its summary is made from."""
@@ -25,18 +27,21 @@ def sender_totals(fact: DataFrame) -> DataFrame:
     )
 
 
-def add_sender_totals(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """Combine the `sender_totals` of two sets of payments that have none in common."""
-    sums = [name for name in later.columns if name not in ("customer_id", "highest_transaction")]
-    return (
-        earlier.select(later.columns)
-        .unionByName(later)
-        .groupBy("customer_id")
-        .agg(
-            *(F.sum(name).cast(later.schema[name].dataType).alias(name) for name in sums),
-            F.max("highest_transaction").alias("highest_transaction"),
-        )
-    )
+def changes_of_totals(gained: DataFrame, lost: DataFrame) -> DataFrame:
+    """The `sender_totals` of new payments, and the negated ones of removed payments with their `highest_lost`."""
+    negated = lost.withColumns({name: -F.col(name) for name in _SUMS})
+    removed = negated.withColumnRenamed("highest_transaction", "highest_lost")
+    return gained.unionByName(removed, allowMissingColumns=True)
+
+
+def apply_changes(totals: DataFrame, changes: DataFrame) -> DataFrame:
+    """`sender_totals` after `changes_of_totals`. The largest payment is null where it may have been removed."""
+    earlier = totals.select("customer_id", *_SUMS, F.col("highest_transaction").alias("highest_before"))
+    before, gained, lost = (F.max(name) for name in ("highest_before", "highest_transaction", "highest_lost"))
+    is_known = lost.isNull() | (lost < before) | (gained >= before)
+    sums = [F.sum(name).cast(changes.schema[name].dataType).alias(name) for name in _SUMS]
+    senders = earlier.unionByName(changes, allowMissingColumns=True).groupBy("customer_id")
+    return senders.agg(*sums, F.when(is_known, F.greatest(before, gained)).alias("highest_transaction"))
 
 
 def with_customer_figures(totals: DataFrame) -> DataFrame:

@@ -3,10 +3,33 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhound.functions.risk import is_high_risk
-from ledgerhound.operators.cases import is_pending
+from ledgerhound.functions.risk import HIGH_RISK_SCORE, is_high_risk
+from ledgerhound.operators.cases import PENDING, is_pending
 from ledgerhound.operators.joins import weighted_lookup
 
+# The same views as the catalog keeps them: as SQL text over the tables of one database.
+CATALOG_VIEWS = {
+    "vw_high_risk_transactions": f"""
+        SELECT transaction_id, sender_account, receiver_account, amount, risk_score, priority, type
+        FROM {{database}}.fact_transactions WHERE risk_score >= {HIGH_RISK_SCORE}""",
+    "vw_high_risk_customers": """
+        SELECT customer_id, total_transactions, fraud_transactions, average_risk_score, account_drained_count
+        FROM {database}.customer_summary WHERE high_risk_customer_flag""",
+    "vw_daily_fraud": "SELECT * FROM {database}.daily_fraud_summary ORDER BY day",
+    "vw_hourly_fraud": "SELECT * FROM {database}.hourly_fraud_summary ORDER BY hour",
+    "vw_cashout_fraud": """
+        SELECT transaction_id, sender_account, amount, account_drained
+        FROM {database}.fact_transactions WHERE is_fraud AND type = 'CASH_OUT'""",
+    "vw_transfer_fraud": """
+        SELECT transaction_id, sender_account, receiver_account, amount, account_drained
+        FROM {database}.fact_transactions WHERE is_fraud AND type = 'TRANSFER'""",
+    "vw_priority_cases": f"""
+        SELECT transaction_id, customer_id, amount, priority, investigation_status,
+            fraud_percentage AS sender_historic_fraud_rate, account_drained_count AS sender_prior_drains
+        FROM {{database}}.fraud_investigation LEFT JOIN {{database}}.customer_summary USING (customer_id)
+        WHERE investigation_status = '{PENDING}' AND risk_score >= {HIGH_RISK_SCORE}""",
+}
+
 
 def high_risk_transactions(fact: DataFrame) -> DataFrame:
     """Payments that score 60 or more, whatever their label."""

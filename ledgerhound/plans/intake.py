@@ -1,51 +1,113 @@
-"""The whole chain from raw CSV files to the analysts' queue, resuming where it last stopped."""
+"""The whole chain from raw CSV files to the analysts' queue, resuming where it last stopped.
+
+Files come in deliveries. Each delivery is parsed once and numbered on from the one before, so an id,
+and with it an analyst's decision, stays with its payment whatever arrives later.
+"""
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerhound.operators import scoring
-from ledgerhound.plans import loading
-from ledgerhound.plans.ledger_files import ledger_from_lines
+from ledgerhound import schemas
+from ledgerhound.operators import facts, scoring
+from ledgerhound.plans import ledger_files, loading
+from ledgerhound.plans.ledger_files import ParsedLines
 from ledgerhound.reports import investigation
 from ledgerhound.sources import files
-from ledgerhound.sources.csv_files import read_lines, write_csv
+from ledgerhound.sources.csv_files import read_csv, write_csv
+from ledgerhound.sources.scratch import materialize
+from ledgerhound.sources.table import StoredTable
 from ledgerhound.warehouse import StoredWarehouse
 
 log = logging.getLogger(__name__)
 
+# The mark under which a table records the last delivery that it holds.
 DELIVERY = "delivery"
 
 
 def take_in_files(spark: SparkSession, input_path: str, location: str) -> DataFrame:
-    """Build the warehouse at `location` from a folder of headed CSV files, and return the queue."""
-    delivery = files.fingerprint(spark, input_path)
-    return take_in_lines(lambda: read_lines(spark, input_path), delivery, StoredWarehouse(spark, location))
+    """Add the new files of a folder of headed CSV files to the warehouse at `location`, and return the queue.
 
+    The files that a run finds new are one delivery, in the order of their paths. A known file may be
+    removed. If its size or time has changed, the run is refused: corrections belong in the feed.
+    """
+    warehouse = StoredWarehouse(spark, location)
+    arrived = _new_files(warehouse, input_path)
+    delivery = _last_delivery(warehouse.delivered_files)
+    if delivery:
+        _take_in(warehouse, delivery, partial(_parse_delivery, warehouse, delivery))
+    if not arrived.isEmpty():
+        delivery += 1
+        warehouse.delivered_files.append(arrived.withColumn(DELIVERY, F.lit(delivery)), {DELIVERY: delivery})
+        _take_in(warehouse, delivery, partial(_parse_delivery, warehouse, delivery))
+    return _finish(warehouse)
 
-def take_in_lines(read: Callable[[], DataFrame], delivery: str, warehouse: StoredWarehouse) -> DataFrame:
-    """The same for the lines that `read` returns, whose contents `delivery` identifies.
 
-    Each stage records the delivery it was completed for, and is skipped when that one comes again.
-    Rows are numbered by their place in the files, so repeating a stage never renumbers them.
-    """
+def take_in_lines(lines: DataFrame, warehouse: StoredWarehouse, delivery: int = 1) -> DataFrame:
+    """The same for files that come as placed lines. Deliveries count from 1, and a known one is skipped."""
+    _take_in(warehouse, delivery, partial(ledger_files.parse_lines, lines))
+    return _finish(warehouse)
+
+
+def _last_delivery(table: StoredTable) -> int:
+    return table.version().marks.get(DELIVERY, 0)
+
+
+def _new_files(warehouse: StoredWarehouse, input_path: str) -> DataFrame:
+    known = warehouse.delivered_files.read().select("file_path", F.col("state").alias("known_state"))
+    listed = files.listing(warehouse.spark, input_path).join(known, "file_path", "left")
+    changed = F.min(F.when(F.col("state") != F.col("known_state"), F.col("file_path")))
+    compared = materialize(listed, "files", changed=changed)
+    if compared.figures["changed"]:
+        raise ValueError(f"{compared.figures['changed']} has changed since it was taken in")
+    return compared.rows.where(F.isnull("known_state"))
+
+
+def _parse_delivery(warehouse: StoredWarehouse, delivery: int) -> ParsedLines:
+    known = warehouse.delivered_files.read()
+    paths = [row.file_path for row in known.where(F.col(DELIVERY) == delivery).select("file_path").collect()]
+    files_before = known.where(F.col(DELIVERY) < delivery).count()
+    return ledger_files.parse_files(warehouse.spark, paths, files_before)
+
+
+def _take_in(warehouse: StoredWarehouse, delivery: int, parse: Callable[[], ParsedLines]) -> None:
+    """Score and load one delivery. Each stage records that it is complete and is then skipped."""
     spark = warehouse.spark
-    scored_path = f"{warehouse.location}/scored_ledger"
-    scored_marker = f"{scored_path}/_{DELIVERY}"
 
-    if files.exists(spark, scored_marker) and files.read_text(spark, scored_marker) == delivery:
-        log.info("This delivery is already scored")
-    else:
-        write_csv(scoring.score(ledger_from_lines(read(), warehouse.rejected_lines.path)), scored_path)
-        files.create_text(spark, scored_marker, delivery)
+    def scored_path(number: int) -> str:
+        return f"{warehouse.location}/scored_ledger/{number}"
+
+    def last_number_path(number: int) -> str:
+        return f"{scored_path(number)}/_last_txn_no"
 
-    loaded_tables = (warehouse.fact_table, warehouse.rejected_payments)
-    if all(table.version().marks.get(DELIVERY) == delivery for table in loaded_tables):
-        log.info("This delivery is already loaded")
+    if files.exists(spark, last_number_path(delivery)):
+        log.info("Delivery %d is already scored", delivery)
     else:
-        loading.load_scored_csv(warehouse, scored_path, {DELIVERY: delivery})
+        rows_before = int(files.read_text(spark, last_number_path(delivery - 1))) if delivery > 1 else 0
+        parsed = parse()
+        _store_once(warehouse.rejected_lines, parsed.unreadable(), delivery)
+        write_csv(scoring.score(parsed.ledger(rows_before)), scored_path(delivery))
+        files.create_text(spark, last_number_path(delivery), str(rows_before + parsed.readable_count))
+
+    scored, required = read_csv(spark, scored_path(delivery), schemas.SCORED), schemas.SCORED.names
+    _store_once(warehouse.fact_table, facts.to_fact(scored, required), delivery, check_key=delivery > 1)
+    _store_once(warehouse.rejected_payments, facts.rejected(scored, required).hint("rebalance"), delivery)
+
+
+def _store_once(table: StoredTable, rows: DataFrame, delivery: int, check_key: bool = False) -> None:
+    """Add a delivery's rows unless the table has them. The first delivery replaces whatever was there."""
+    stored = _last_delivery(table)
+    if stored < delivery - 1:
+        raise RuntimeError(f"{table.path} no longer holds the earlier deliveries; another job must have replaced it")
+    if stored < delivery:
+        write = table.append if stored else table.replace
+        write(rows, {DELIVERY: delivery, loading.BATCH_WRITTEN: True}, check_key)
+
 
+def _finish(warehouse: StoredWarehouse) -> DataFrame:
     loading.rebuild_stale_tables(warehouse)
     loading.publish_and_count(warehouse)
     return investigation.queue(warehouse.cases, warehouse.customers)

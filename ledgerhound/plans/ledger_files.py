@@ -2,62 +2,86 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhound import schemas
-from ledgerhound.operators.parsing import is_readable, parse_ledger_lines
+from ledgerhound.functions.features import zero_based_transaction_id
+from ledgerhound.operators import parsing
+from ledgerhound.operators.parsing import is_readable
 from ledgerhound.operators.ranking import number_in_file_order
 from ledgerhound.operators.scoring import conform_payments
-from ledgerhound.sources import files
-from ledgerhound.sources.csv_files import read_header, read_lines
+from ledgerhound.sources import csv_files, files
 from ledgerhound.sources.scratch import materialize
 from ledgerhound.sources.table import StoredTable
 
 log = logging.getLogger(__name__)
 
 
-def parse_and_quarantine(
-    lines: DataFrame, quarantine_path: str | None, header: Sequence[str] = schemas.PAYMENT_COLUMNS
-) -> DataFrame:
-    """Parse the lines once, and return each data line's place, status and payment.
+@dataclass(frozen=True)
+class ParsedLines:
+    """Data lines that were parsed and stored once: each has its place, status and payment, or else its text."""
 
-    Unreadable lines replace the table at `quarantine_path`, with their text, place and reason.
-    Without such a path they are an error, so that no payment is ever lost in silence.
-    """
-    if "file_path" not in lines.columns:
-        lines = lines.withColumn("file_path", F.lit(None).cast("string"))
-    judged = parse_ledger_lines(lines, header).withColumn("line", F.when(~is_readable(), F.col("line")))
-    parsed = materialize(judged, "parsed-lines", unreadable=F.count_if(~is_readable()))
-    unreadable = parsed.figures["unreadable"]
-    if quarantine_path:
-        quarantine = StoredTable(lines.sparkSession, quarantine_path, schemas.REJECTED_LINES)
-        quarantine.replace(parsed.rows.where(~is_readable()).withColumnRenamed("status", "reason").hint("rebalance"))
-    elif unreadable:
-        raise ValueError(f"{unreadable} lines can't be read; give a quarantine path to set them aside")
-    log.info("Read %d data lines, of which %d are unreadable", parsed.count, unreadable)
-    return parsed.rows.drop("file_path", "line")
-
-
-def ledger_from_lines(
-    lines: DataFrame, quarantine_path: str | None, header: Sequence[str] = schemas.PAYMENT_COLUMNS
-) -> DataFrame:
-    """The readable lines as one ledger, numbered in file order."""
-    readable = parse_and_quarantine(lines, quarantine_path, header).where(is_readable())
-    return number_in_file_order(readable).drop("file_no", "position", "status")
+    rows: DataFrame
+    readable_count: int
+
+    def ledger(self, rows_before: int = 0) -> DataFrame:
+        """The readable lines as one ledger, numbered in file order after `rows_before` others."""
+        numbered = number_in_file_order(self.rows.where(is_readable()).drop("file_path", "line", "status"))
+        return numbered.withColumn("txn_no", F.col("txn_no") + rows_before).drop("file_no", "position")
+
+    def unreadable(self) -> DataFrame:
+        rejected = self.rows.where(~is_readable()).withColumnRenamed("status", "reason")
+        return rejected.select(schemas.REJECTED_LINES.names).hint("rebalance")
+
+    def quarantine(self, path: str | None) -> None:
+        """Replace the table at `path` with the unreadable lines, their places and their reasons.
+
+        Without a path they are an error, so that no payment is ever lost in silence.
+        """
+        if path:
+            stored = StoredTable(self.rows.sparkSession, path, schemas.REJECTED_LINES).replace(self.unreadable())
+            log.info("Read %d payments and set %d lines aside", self.readable_count, stored.rows_written)
+        elif count := self.rows.where(~is_readable()).count():
+            raise ValueError(f"{count} lines can't be read; give a quarantine path to set them aside")
+
+
+def _stage(judged: DataFrame) -> ParsedLines:
+    compact = judged.withColumn("line", F.when(~is_readable(), F.col("line")))
+    staged = materialize(compact, "parsed-lines", readable=F.count_if(is_readable()))
+    return ParsedLines(staged.rows, staged.figures["readable"])
+
+
+def parse_lines(lines: DataFrame) -> ParsedLines:
+    """Parse lines that come with their `file_no` and `position`."""
+    return _stage(parsing.parse_ledger_lines(lines.withColumn("file_path", F.lit(None).cast("string"))))
+
+
+def parse_files(spark: SparkSession, paths: str | Sequence[str], files_before: int = 0) -> ParsedLines:
+    """Parse a folder or a list of files, each by its own header, in the scan that reads them."""
+    lines = csv_files.scan_lines(spark, paths)
+    headers = csv_files.first_lines(lines, parsing.may_be_header())
+    staged = _stage(parsing.judge_lines(lines, headers, "file_path", ["split"], extra_columns=True))
+    placed = csv_files.place_lines(staged.rows, files_before).where(parsing.is_data_line())
+    return ParsedLines(placed, staged.readable_count)
 
 
 def read_ledger(spark: SparkSession, path: str, quarantine_path: str | None = None) -> DataFrame:
     """The ledger in a file or folder, which must exist.
 
     Parquet files carry their own `txn_no` or `transaction_id`. Any other files are headed CSV, whose
-    rows are numbered here, once. If the first has columns besides the eleven, all must have them.
+    rows are numbered here, once. Each may have columns besides the eleven. If some bring their own
+    `transaction_id`, the rows without one get the zero-based id of a balance audit.
     """
     path = files.require(spark, path).rstrip("/")
     first_file = path if path.endswith(".parquet") else files.first_file(spark, path)
     if first_file.endswith(".parquet"):
         return conform_payments(spark.read.parquet(path))
-    names = read_header(spark, first_file)
-    header = names if set(names) > set(schemas.PAYMENT_COLUMNS) else schemas.PAYMENT_COLUMNS
-    return materialize(ledger_from_lines(read_lines(spark, path), quarantine_path, header), "ledger").rows
+    parsed = parse_files(spark, path)
+    parsed.quarantine(quarantine_path)
+    ledger = parsed.ledger()
+    if "transaction_id" in ledger.columns:
+        ledger = ledger.withColumn("transaction_id", F.coalesce("transaction_id", zero_based_transaction_id()))
+    return materialize(ledger, "ledger").rows

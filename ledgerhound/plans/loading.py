@@ -23,6 +23,8 @@ log = logging.getLogger(__name__)
 
 # The mark under which a derived table records the version of the fact table it was made from.
 FACT_VERSION = "fact_version"
+# The mark of a fact table to which a batch job has added payments that no stream remembers.
+BATCH_WRITTEN = "batch_written"
 
 
 class LoadReport(NamedTuple):

@@ -1,30 +1,39 @@
-"""Bring a stored warehouse up to date with new payments, corrections and analysts' edits."""
+"""Bring a stored warehouse up to date with new payments, corrections and analysts' edits.
+
+Each update writes rows in proportion to what it changes. Readers leave the superseded rows out with
+a join, until `maintain` folds the changes in.
+"""
 
 import logging
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ledgerhound.functions.risk import is_suspect
 from ledgerhound.operators import cases, facts, scoring, summaries
+from ledgerhound.operators.joins import weighted_lookup
 from ledgerhound.parallel import run_together
 from ledgerhound.plans import loading
-from ledgerhound.plans.loading import FACT_VERSION
-from ledgerhound.sources.scratch import Materialized, materialize
+from ledgerhound.plans.loading import BATCH_WRITTEN, FACT_VERSION
+from ledgerhound.sources.scratch import Materialized, materialize, workspace
 from ledgerhound.sources.table import StoredTable
 from ledgerhound.warehouse import StoredWarehouse
 
 log = logging.getLogger(__name__)
 
 COMPACT_ABOVE_FOLDERS = 100
+# What the tables that depend on the fact table need to know of a payment that was replaced.
+_SUPERSEDED = ("transaction_id", "day", "sender_account", "amount", "risk_score", "is_fraud", "account_drained")
 
 
 @dataclass(frozen=True)
 class FactChange:
     """What the merge that made one `version` of the fact table did.
 
-    `fact` is that version, `added` has the rows that the merge wrote, and `superseded` the id, day
-    and sender of those they replaced.
+    `fact` is that version, `added` has the rows that the merge wrote, and `superseded` the figures
+    of those they replaced.
     """
 
     version: int
@@ -55,8 +64,7 @@ class FactChange:
 def merge_feed(warehouse: StoredWarehouse, feed: DataFrame) -> FactChange:
     """Upsert the feed's usable payments into the fact table by id, and quarantine the others.
 
-    Only days on which a stored payment is replaced are written anew; new payments are added beside
-    the files that exist. Merging the same feed again leaves the same rows.
+    Merging the same feed again leaves the same rows.
     """
     last_sent_first = Window.partitionBy("txn_no").orderBy(F.desc("sent_at"))
     deliveries = feed.where(facts.is_usable()).withColumn("delivery", F.row_number().over(last_sent_first))
@@ -70,86 +78,99 @@ def merge_feed(warehouse: StoredWarehouse, feed: DataFrame) -> FactChange:
         ],
     )
 
-    table, stored = warehouse.fact_table, warehouse.fact
-    overtaken = stored.join(added.for_join(), "transaction_id", "left_semi")
-    superseded = materialize(
-        overtaken.select("transaction_id", "day", "sender_account"), "superseded", days=F.collect_set("day")
-    )
-    days = superseded.figures["days"]
-    survivors = stored.where(F.col("day").isin(days)).join(superseded.for_join(), "transaction_id", "left_anti")
-    if superseded.is_small:
-        # A broadcast join leaves the stored rows in place, so they are copied without any shuffle.
-        version = table.replace_partitions(survivors.unionByName(table.lay_out(added.rows)), days, laid_out=True)
-    else:
-        version = table.replace_partitions(survivors.unionByName(added.rows), days)
+    overtaken = warehouse.fact.join(added.for_join(), "transaction_id", "left_semi")
+    superseded = materialize(overtaken.select(*_SUPERSEDED), "superseded", days=F.collect_set("day"))
+    version = warehouse.fact_table.upsert(added.rows, superseded.rows, {BATCH_WRITTEN: True})
     log.info("Inserted %d payments and replaced %d", added.count - superseded.count, superseded.count)
     return FactChange(version.number, warehouse.fact, added, superseded)
 
 
 def refresh_customers(warehouse: StoredWarehouse, change: FactChange) -> None:
-    """Update the customer summary to what a rebuild would give, doing less work than one.
+    """Update the senders that a change affects, to what a rebuild would give.
 
-    New payments are added to the stored totals. Only a sender who lost a payment is counted anew,
-    since its largest one may be gone. A summary that missed an earlier change is rebuilt.
+    New payments are added to the stored totals and superseded ones subtracted. The fact table is
+    searched only for senders who lost their largest payment. A summary that missed an earlier change
+    is rebuilt.
     """
     table = warehouse.customer_table
     if not change.follows(table):
-        loading.rebuild_stale_tables(warehouse)
+        loading.store_customers(warehouse, change.fact, change.marks)
         return
-    losers = change.superseded.for_join().select(F.col("sender_account").alias("customer_id")).distinct()
-    recounted = summaries.sender_totals(change.fact).join(losers, "customer_id", "left_semi")
-    grown = summaries.add_sender_totals(table.read(), summaries.sender_totals(change.added.rows))
-    totals = recounted.unionByName(grown.join(losers, "customer_id", "left_anti"))
-    table.replace(summaries.with_customer_figures(totals), change.marks)
+    gained, lost = (summaries.sender_totals(payments.rows) for payments in (change.added, change.superseded))
+    remains, lacks_largest = F.col("total_transactions") > 0, F.isnull("highest_transaction")
+    with workspace(warehouse.spark) as store:
+        changes = store(summaries.changes_of_totals(gained, lost), "changes")
+        stored = table.read().join(changes.for_join(), "customer_id", "left_semi")
+        affected = store(
+            summaries.apply_changes(stored, changes.rows), "senders", lacking=F.count_if(remains & lacks_largest)
+        )
+        totals = affected.rows.where(remains)
+        if affected.figures["lacking"]:
+            totals = totals.where(~lacks_largest).unionByName(_with_largest(totals.where(lacks_largest), change.fact))
+        table.upsert(summaries.with_customer_figures(totals), affected.rows, change.marks)
+
+
+def _with_largest(senders: DataFrame, fact: DataFrame) -> DataFrame:
+    """Fill in `highest_transaction`, aggregating no payments but those of these senders."""
+    payments = fact.select("transaction_id", F.col("sender_account").alias("customer_id"), "amount")
+    wanted = senders.select("customer_id", "total_transactions", F.lit(True).alias("is_wanted"))
+    theirs = weighted_lookup(payments, wanted, "customer_id", "total_transactions", "transaction_id").where("is_wanted")
+    largest = theirs.groupBy("customer_id").agg(F.max("amount").alias("highest_transaction"))
+    return senders.drop("highest_transaction").join(largest, "customer_id")
+
+
+def refresh_cases(warehouse: StoredWarehouse, change: FactChange) -> None:
+    """Close the cases of superseded payments and open those of the new ones, keeping analysts' edits."""
+    if change.follows(warehouse.case_table):
+        opened = loading.edited_cases(warehouse, change.added.rows)
+        warehouse.case_table.upsert(opened, change.superseded.rows.where(is_suspect()), change.marks)
+    else:
+        loading.store_cases(warehouse, change.fact, change.marks)
 
 
 def refresh_days(warehouse: StoredWarehouse, change: FactChange) -> None:
-    """Update the cases and the daily summary by reading only the days that changed."""
-    changed = F.col("day").isin(change.days)
-    payments = change.fact.where(changed)
-    if change.follows(warehouse.case_table):
-        warehouse.case_table.replace_partitions(loading.edited_cases(warehouse, payments), change.days, change.marks)
-    if change.follows(warehouse.daily_table):
-        days = warehouse.daily.where(~changed).unionByName(summaries.daily_summary(payments))
-        warehouse.daily_table.replace(days, change.marks)
+    """Update the daily summary by reading only the days that changed."""
+    changed = F.col("day").isin(change.days) if change.follows(warehouse.daily_table) else F.lit(True)
+    days = warehouse.daily.where(~changed).unionByName(summaries.daily_summary(change.fact.where(changed)))
+    warehouse.daily_table.replace(days, change.marks)
 
 
 def apply_feed(warehouse: StoredWarehouse, feed: DataFrame) -> FactChange:
     """Merge a feed and bring every table that depends on the fact table in line with it."""
     change = merge_feed(warehouse, feed)
-    refresh_days(warehouse, change)
-    refresh_customers(warehouse, change)
+    refreshers = (refresh_customers, refresh_cases, refresh_days)
+    run_together(warehouse.spark, [partial(refresh, warehouse, change) for refresh in refreshers])
     loading.rebuild_stale_tables(warehouse)
     return change
 
 
 def merge_case_edits(warehouse: StoredWarehouse, case_updates: DataFrame) -> None:
-    """Apply analysts' edits to the stored cases, writing anew only the days that have an edited case.
+    """Apply analysts' edits to the stored cases, writing only the cases that they name.
 
     The edits are put on record first, so that they outlive a rebuild of the cases and reach a case
     that is only opened later.
     """
-    edits = cases.to_edits(case_updates)
-    stored = warehouse.case_table.read()
-    edited = stored.join(edits.select("transaction_id").distinct(), "transaction_id", "left_semi")
-    _, days = run_together(
-        warehouse.spark,
-        [
-            lambda: warehouse.edit_log.append(cases.latest_edits(edits)),
-            lambda: edited.agg(F.collect_set("day")).first()[0],
-        ],
-    )
-    if days:
-        warehouse.case_table.replace_partitions(cases.apply_edits(stored.where(F.col("day").isin(days)), edits), days)
+    table = warehouse.case_table
+    with workspace(warehouse.spark) as store:
+        edits = store(cases.latest_edits(cases.to_edits(case_updates)), "edits")
+        warehouse.edit_log.append(edits.rows)
+        named = table.read().join(edits.for_join(), "transaction_id", "left_semi")
+        version = table.upsert(cases.apply_edits(named, edits.rows), edits.rows)
+    # A stream of edits leaves `maintain` no turn.
+    if len(version.retired) > COMPACT_ABOVE_FOLDERS:
+        table.fold_in_upserts()
 
 
 def maintain(warehouse: StoredWarehouse, compact_above: int = COMPACT_ABOVE_FOLDERS) -> list[str]:
-    """Compact the tables that many appends have scattered, and rebuild stale summaries.
+    """Fold upserts in, compact the tables that many appends have scattered, and rebuild stale summaries.
 
     Run it while no stream is writing. It returns the folders that no table uses any more.
     """
     for table in warehouse.stored_tables():
-        if len(table.version().folders) > compact_above:
+        version = table.version()
+        if version.retired:
+            table.fold_in_upserts()
+        elif len(version.folders) > compact_above:
             table.compact()
     loading.rebuild_stale_tables(warehouse)
     return [folder for table in warehouse.stored_tables() for folder in table.unused_folders()]

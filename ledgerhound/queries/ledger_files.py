@@ -8,12 +8,11 @@ from ledgerhound.operators.parsing import is_readable, parse_ledger_lines
 from ledgerhound.operators.ranking import number_in_file_order
 from ledgerhound.operators.scoring import with_time
 from ledgerhound.plans.intake import take_in_lines
-from ledgerhound.plans.ledger_files import parse_and_quarantine
+from ledgerhound.plans.ledger_files import parse_lines
 from ledgerhound.queries.investigation import QUEUE_SELECT
 from ledgerhound.queries.plain_sql import warehouse_over
 from ledgerhound.schemas import PAYMENT
-from ledgerhound.sources import files
-from ledgerhound.sources.inputs import input_path, read_input
+from ledgerhound.sources.inputs import read_input
 from ledgerhound.sources.scratch import materialize, scratch_path
 from ledgerhound.warehouse import scratch_warehouse
 
@@ -24,8 +23,9 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parsed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every data line as a typed payment, or with the reason it was quarantined."""
-    parsed = parse_and_quarantine(_lines(spark, data_dir), scratch_path(spark, "quarantine"))
-    return parsed.withColumnRenamed("position", "byte_offset")
+    parsed = parse_lines(_lines(spark, data_dir))
+    parsed.quarantine(scratch_path(spark, "quarantine"))
+    return parsed.rows.drop("file_path", "line").withColumnRenamed("position", "byte_offset")
 
 
 _READ_AS = {
@@ -84,8 +84,7 @@ FROM {_NUMBERED}
 
 def files_to_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole chain from the files through scoring and the warehouse to the analysts' queue."""
-    delivery = files.fingerprint(spark, input_path(data_dir, "ledger_lines"))
-    return take_in_lines(lambda: _lines(spark, data_dir), delivery, scratch_warehouse(spark))
+    return take_in_lines(_lines(spark, data_dir), scratch_warehouse(spark))
 
 
 FILES_TO_QUEUE_SQL = f"""{warehouse_over(_NUMBERED)}, unedited AS (

@@ -39,7 +39,7 @@ WITH RECURSIVE featured AS (
              WHEN amount >= 100000 THEN 'Significant' ELSE 'Routine' END AS transaction_size,
         coalesce(type IN ('TRANSFER', 'CASH_OUT'), false) AS outgoing,
         if(outgoing, 'High', 'Low') AS transaction_risk,
-        TRY_CAST(newbalanceorig - oldbalanceorg AS DECIMAL(15, 2)) AS balance_change,
+        newbalanceorig - oldbalanceorg AS balance_change,
         coalesce(outgoing AND oldbalanceorg > 0 AND newbalanceorig = 0, false) AS account_drained
     FROM {payments}
 ), scored AS (
@@ -65,7 +65,7 @@ WITH RECURSIVE featured AS (
 ), fact AS (
     SELECT transaction_id, step, hour, day, type, amount, transaction_size,
         nameorig AS sender_account, namedest AS receiver_account, oldbalanceorg, newbalanceorig,
-        balance_change, account_drained, oldbalancedest, newbalancedest,
+        TRY_CAST(balance_change AS DECIMAL(15, 2)) AS balance_change, account_drained, oldbalancedest, newbalancedest,
         isfraud = 1 AS is_fraud, isflaggedfraud = 1 AS is_flagged_fraud, risk_score, priority
     FROM scored
     WHERE {USABLE}

@@ -1,10 +1,12 @@
 """Jobs that load, build and update the warehouse's tables. Each returns what it stored."""
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhound import schemas
 from ledgerhound.operators import scoring, views
-from ledgerhound.plans import loading, updates
+from ledgerhound.plans import loading, publishing, updates
 from ledgerhound.queries.plain_sql import PAYMENT_COLUMNS, USABLE, WAREHOUSE, warehouse_over
 from ledgerhound.reports import executive
 from ledgerhound.sources.csv_files import write_csv
@@ -190,8 +192,41 @@ def refreshed_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     loaded = warehouse.fact_table.replace(fact_rows(spark, data_dir))
     updates.merge_case_edits(warehouse, read_input(spark, data_dir, "case_updates"))
     loading.store_cases(warehouse, warehouse.fact, {loading.FACT_VERSION: loaded.number})
-    updates.refresh_days(warehouse, updates.merge_feed(warehouse, read_input(spark, data_dir, "payment_feed")))
+    updates.refresh_cases(warehouse, updates.merge_feed(warehouse, read_input(spark, data_dir, "payment_feed")))
     return warehouse.cases
 
 
 REFRESHED_CASES_SQL = f"{warehouse_over(_MERGED)} SELECT * FROM cases"
+
+
+def published_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the warehouse to the catalog, and show what a new session reads before and after updates."""
+    inputs = (read_input(spark, data_dir, name) for name in ("ledger", "case_updates", "payment_feed"))
+    return publishing.publish_warehouse(*inputs, scratch_path(spark, "warehouse"), f"fraud_{uuid.uuid4().hex}")
+
+
+_CONTROL_TOTALS = """
+SELECT '{stage}' AS stage, relation, row_count,
+    CAST(if(relation IN ('dim_transaction_type', 'vw_high_risk_customers'), NULL, coalesce(money, 0))
+        AS DECIMAL(25, 2)) AS total_amount,
+    CAST(if(relation SIMILAR TO '.*(customer|daily).*', coalesce(payments, 0), NULL) AS BIGINT) AS payment_count
+FROM (
+    SELECT 'dim_transaction_type' AS relation, 5 AS row_count, NULL AS money, NULL AS payments
+    UNION ALL SELECT 'fact_transactions', count(*), sum(amount), NULL FROM fact
+    UNION ALL SELECT 'customer_summary', count(*), sum(highest_transaction), sum(total_transactions) FROM customers
+    UNION ALL SELECT 'fraud_investigation', count(*), sum(amount), NULL FROM cases
+    UNION ALL SELECT unnest(['daily_fraud_summary', 'vw_daily_fraud']), count(*), sum(fraud_amount),
+        sum(total_transactions) FROM daily
+    UNION ALL SELECT unnest(['hourly_fraud_summary', 'vw_hourly_fraud']), count(*), sum(fraud_amount), NULL FROM hourly
+    UNION ALL SELECT 'vw_high_risk_transactions', count(*), sum(amount), NULL FROM fact WHERE risk_score >= 60
+    UNION ALL SELECT 'vw_high_risk_customers', count(*), NULL, sum(total_transactions)
+        FROM customers WHERE high_risk_customer_flag
+    UNION ALL SELECT 'vw_cashout_fraud', count(*), sum(amount), NULL FROM fact WHERE is_fraud AND type = 'CASH_OUT'
+    UNION ALL SELECT 'vw_transfer_fraud', count(*), sum(amount), NULL FROM fact WHERE is_fraud AND type = 'TRANSFER'
+    UNION ALL SELECT 'vw_priority_cases', count(*), sum(amount), NULL FROM {waiting} WHERE risk_score >= 60
+)"""
+
+PUBLISHED_WAREHOUSE_SQL = f"""
+({WAREHOUSE} {_CONTROL_TOTALS.format(stage="built", waiting="cases")})
+UNION ALL ({warehouse_over(_MERGED)} {_CONTROL_TOTALS.format(stage="refreshed", waiting="pending")})
+"""

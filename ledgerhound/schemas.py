@@ -17,6 +17,7 @@ INT = IntegerType()
 LONG = LongType()
 FLAG = BooleanType()
 MONEY = DecimalType(15, 2)
+MONEY_CHANGE = DecimalType(16, 2)
 MONEY_TOTAL = DecimalType(20, 2)
 PERCENT = DecimalType(5, 2)
 
@@ -73,7 +74,7 @@ DERIVED = schema(
     account_drained=FLAG,
     transaction_size=TEXT,
     transaction_risk=TEXT,
-    balance_change=MONEY,
+    balance_change=MONEY_CHANGE,
 )
 SCORED = schema(DERIVED, PAYMENT)
 AUDIT_SCORED = schema(
@@ -154,6 +155,7 @@ HOURLY = schema(hour=INT, fraud_count=LONG, fraud_amount=MONEY_TOTAL, fraud_rate
 
 STORED_CUSTOMERS = schema(CUSTOMERS, amount_total=DecimalType(25, 2), risk_score_total=LONG)
 STORED_CASES = schema(CASES, update_seq=LONG, day=INT)
+DELIVERED_FILES = schema(file_path=TEXT, state=TEXT, delivery=INT)
 CASE_EDITS = schema(schema(transaction_id=TEXT, update_seq=LONG), ANALYST_FIELDS)
 
 # Quarantine and the tables that only streams keep.

@@ -1,6 +1,9 @@
 """CSV files: raw ledger files as placed lines, and the scored ledger written and read without loss."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -35,32 +38,41 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, line_breaks_in_
     return spark.read.csv(files.require(spark, path), schema, **dialect, **options)
 
 
-def read_header(spark: SparkSession, file_path: str) -> list[str]:
-    """The names in a file's first line, with ASCII letters in lower case."""
-    first = spark.read.text(file_path).first()
-    return first.value.encode().lower().decode().split(",") if first else []
-
+def scan_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Every `line` of a folder, a pattern or a list of files, with `file_path`, `split` and `scan_order`.
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line of a file or folder, with `file_no`, `file_path` and its number from 0 as `position`.
-
-    Files are numbered from 1 in the order of their paths. Large files are read in parallel splits,
-    and only once: Spark may split them differently on a second scan if the cluster has changed size.
+    Large files are read in parallel splits. Spark may split them differently on a second scan if the
+    cluster has changed size, so store the rows before you give them to `place_lines`.
     """
-    text = spark.read.text(files.require(spark, path), lineSep="\n", recursiveFileLookup=True).select(
+    if isinstance(paths, str):
+        patterns = [files.require(spark, paths)]
+    else:
+        patterns = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+    return spark.read.text(patterns, lineSep="\n", recursiveFileLookup=True).select(
         F.col("_metadata.file_path").alias("file_path"),
         F.col("_metadata.file_block_start").alias("split"),
         F.monotonically_increasing_id().alias("scan_order"),
         F.col("value").alias("line"),
     )
-    lines = materialize(text, "lines").rows
-    # These windows see one row per split, no more than the file listing that Spark already holds.
+
+
+def first_lines(scanned: DataFrame, is_of_interest: Column) -> DataFrame:
+    """Each file's first `line`, or null if that isn't of interest. Only lines of interest are shuffled."""
+    marked = scanned.where(F.col("split") == 0).withColumn("line", F.when(is_of_interest, F.col("line")))
+    earliest = marked.groupBy("file_path", "line").agg(F.min("scan_order").alias("scan_order"))
+    return earliest.groupBy("file_path").agg(F.min_by("line", "scan_order").alias("line"))
+
+
+def place_lines(stored: DataFrame, files_before: int = 0) -> DataFrame:
+    """Give the stored rows of `scan_lines` a `file_no`, in the order of the paths, and a `position` from 0."""
+    # These windows see one row per split, no more than the list of tasks that Spark already holds.
     lines_before = F.sum("size").over(Window.partitionBy("file_path").orderBy("split")) - F.col("size")
     splits = (
-        lines.groupBy("file_path", "split")
+        stored.groupBy("file_path", "split")
         .agg(F.count("*").alias("size"), F.min("scan_order").alias("first"))
         .withColumn("shift", lines_before - F.col("first"))
-        .withColumn("file_no", F.dense_rank().over(Window.orderBy("file_path")).cast("long"))
+        .withColumn("file_no", F.dense_rank().over(Window.orderBy("file_path")).cast("long") + files_before)
     )
-    placed = lines.join(materialize(splits, "splits").for_join(), ["file_path", "split"])
-    return placed.select("file_no", "file_path", (F.col("scan_order") + F.col("shift")).alias("position"), "line")
+    placed = stored.join(materialize(splits, "splits").for_join(), ["file_path", "split"])
+    position = (F.col("scan_order") + F.col("shift")).alias("position")
+    return placed.select("file_no", position, *stored.drop("split", "scan_order").columns)

@@ -45,26 +45,27 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
-def _listing(spark: SparkSession, path: str) -> DataFrame:
-    """One row for each data file under `path`. No file is opened unless its content is selected."""
-    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(require(spark, path))
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path in a form that means the same to every process."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def listing(spark: SparkSession, path: str) -> DataFrame:
+    """Each data file under `path` as `file_path`, with its size and time as `state`. No file is opened."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(require(spark, path))
+    state = F.concat_ws(":", "length", F.unix_millis("modificationTime"))
+    return found.select(F.col("path").alias("file_path"), state.alias("state"))
 
 
 def first_file(spark: SparkSession, path: str) -> str:
     """The data file under `path` whose own path sorts first. It is an error if there is none."""
-    (first,) = _listing(spark, path).agg(F.min("path")).first()
+    (first,) = listing(spark, path).agg(F.min("file_path")).first()
     if first is None:
         raise FileNotFoundError(f"No data files in {path}")
     return first
 
 
-def fingerprint(spark: SparkSession, path: str) -> str:
-    """A value that changes whenever a file under `path` is added, removed or rewritten."""
-    each_file = F.xxhash64("path", "length", "modificationTime")
-    count, digest = _listing(spark, path).agg(F.count("*"), F.bit_xor(each_file)).first()
-    return f"{count}:{digest}"
-
-
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)

@@ -4,18 +4,21 @@ Overwriting a Parquet folder loses the table if the job stops midway, and is imp
 job reads that folder. Here each write goes to a new folder, and a small JSON file written last
 names the folders that now make up the table:
 
-    fact_transactions/write=w5f0c.../day=14/part-....parquet
+    fact_transactions/write=w00000001-5f0c.../day=14/part-....parquet
+    fact_transactions/retired/write=w00000002-9a41.../part-....parquet
     fact_transactions/_versions/00000002.json
 
+An upsert writes only its own rows, and under `retired` the keys whose earlier rows no longer count.
 A table has one writer at a time and any number of readers. Nothing is ever deleted;
 `unused_folders` lists what a retention job may remove.
 """
 
 import bisect
 import json
+import math
 import uuid
-from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -42,16 +45,31 @@ class Version:
     folders: list[str] = field(default_factory=list)
     marks: dict[str, Any] = field(default_factory=dict)
     rows_written: int = 0
+    retired: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table with a declared schema under `path`, optionally partitioned by one integer column."""
+    """A table with a declared schema under `path`, optionally partitioned by one integer column.
+
+    Its first column is its key. A partition's files are sorted by `sort_by`, so that filters on those
+    columns skip most of their pages. `after_write` is called with the table whenever it has changed.
+    """
 
     spark: SparkSession
     path: str
     schema: StructType
     partition_by: str | None = None
+    sort_by: Sequence[str] = ()
+    after_write: Callable[["StoredTable"], None] | None = None
+
+    @property
+    def key(self) -> str:
+        return self.schema.names[0]
+
+    @property
+    def retired_path(self) -> str:
+        return f"{self.path}/retired"
 
     def version(self) -> Version:
         """The current version. Numbers have no gaps, so a few probes find it without a listing."""
@@ -67,82 +85,88 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it stands now. Later writes don't change what the DataFrame returns."""
-        return self._read(self.version().folders)
+        return self._read(self.version())
 
     def replace(self, rows: DataFrame, marks: Marks | None = None, check_key: bool = False) -> Version:
         """Make `rows` the whole table and `marks` its only marks.
 
-        With `check_key`, a value that occurs twice in the first column is an error, and the table
-        stays as it was.
+        With `check_key`, a key that would occur twice is an error, and the table stays as it was.
         """
-        return self._write(self.lay_out(rows), self.version(), [], marks or {}, check_key)
+        return self._write(rows, Version(self.version().number), marks, check_key=check_key)
 
-    def append(self, rows: DataFrame, marks: Marks | None = None) -> Version:
-        base = self.version()
-        return self._write(self.lay_out(rows), base, base.folders, {**base.marks, **(marks or {})})
+    def append(self, rows: DataFrame, marks: Marks | None = None, check_key: bool = False) -> Version:
+        return self._write(rows, self.version(), marks, check_key=check_key)
 
-    def replace_partitions(
-        self, rows: DataFrame, values: Iterable[int], marks: Marks | None = None, laid_out: bool = False
-    ) -> Version:
-        """Drop the partitions with these values and add `rows`. Other files stay as they are.
+    def upsert(self, rows: DataFrame, outdated: DataFrame, marks: Marks | None = None) -> Version:
+        """Retire the stored rows whose key is in `outdated`, and add `rows`. No stored file is rewritten."""
+        return self._write(rows, self.version(), marks, outdated)
 
-        `laid_out` spares the shuffle for rows that are already grouped by partition.
-        """
-        base = self.version()
-        dropped = {f"{self.partition_by}={value}" for value in values}
-        kept = []
-        for folder in base.folders:
-            partitions = self._partitions_in(folder)
-            remaining = [partition for partition in partitions if partition.split("/")[1] not in dropped]
-            kept += [folder] if remaining == partitions else remaining
-        return self._write(rows if laid_out else self.lay_out(rows), base, kept, {**base.marks, **(marks or {})})
-
-    def lay_out(self, rows: DataFrame) -> DataFrame:
-        """Move rows so that a small partition gets one file and a large one many tasks."""
-        rows = rows.select(self.schema.names)
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
-
-    def compact(self, smaller_than: int = COMPACT_BELOW_BYTES) -> Version:
+    def compact(self, smaller_than: float = COMPACT_BELOW_BYTES) -> Version:
         """Merge the folders of many small writes into one. Large folders are left alone."""
         base = self.version()
         small = [f for f in base.folders if files.size_in_bytes(self.spark, f"{self.path}/{f}") < smaller_than]
-        rows = self._read(small)
-        merged = self.lay_out(rows) if self.partition_by else rows.hint("rebalance")
-        return self._write(merged, base, [folder for folder in base.folders if folder not in small], base.marks)
+        large = [folder for folder in base.folders if folder not in small]
+        rows = self._read(replace(base, folders=small))
+        kept = replace(base, folders=large, retired=base.retired if large else [])
+        return self._write(rows if self.partition_by else rows.hint("rebalance"), kept)
+
+    def fold_in_upserts(self) -> Version:
+        """Write the whole table anew without its retired rows, so that reading it needs no join."""
+        return self.compact(smaller_than=math.inf)
 
     def unused_folders(self) -> list[str]:
         """Folders left by earlier versions and by stopped writes. Ask while no write is running."""
-        used = set(self.version().folders)
-        partly_used = {folder.split("/")[0] for folder in used}
-        unused = []
-        for name in files.names_in(self.spark, self.path):
-            if name.startswith("write=") and name not in used:
-                unused += sorted(set(self._partitions_in(name)) - used) if name in partly_used else [name]
-        return [f"{self.path}/{folder}" for folder in unused]
+        current = self.version()
+        return [
+            f"{parent}/{name}"
+            for parent, used in ((self.path, current.folders), (self.retired_path, current.retired))
+            for name in files.names_in(self.spark, parent)
+            if name.startswith("write=") and name not in used
+        ]
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/_versions/{number:08d}.json"
 
-    def _partitions_in(self, folder: str) -> list[str]:
-        if "/" in folder:
-            return [folder]
-        names = files.names_in(self.spark, f"{self.path}/{folder}")
-        return [f"{folder}/{name}" for name in names if name.startswith(f"{self.partition_by}=")]
+    def _scan(self, parent: str, folders: list[str], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("basePath", parent)
+        return reader.parquet(*(f"{parent}/{folder}" for folder in folders))
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
+    def _read(self, version: Version) -> DataFrame:
+        if not version.folders:
             return literal_rows(self.spark, self.schema, [])
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders)).select(self.schema.names)
-
-    def _write(self, rows: DataFrame, base: Version, kept: list[str], marks: Marks, check_key: bool = False) -> Version:
-        folder = f"write=w{uuid.uuid4().hex}"
-        written = Observation()
-        counted = rows.select(self.schema.names).observe(written, F.count("*").alias("rows"))
-        counted.write.parquet(f"{self.path}/{folder}", partitionBy=self.partition_by)
-        count, key = written.get["rows"], self.schema.names[0]
-        if check_key and count and self._read([folder]).select(key).distinct().count() < count:
-            raise ValueError(f"Some rows for {self.path} have the same {key}")
-        version = Version(base.number + 1, [*kept, folder] if count else kept, dict(marks), count)
+        rows = self._scan(self.path, version.folders, self.schema)
+        if version.retired:
+            keys = self._scan(self.retired_path, version.retired, self.schema[:1])
+            rows = rows.join(keys, (rows[self.key] == keys[self.key]) & (rows["write"] < keys["write"]), "left_anti")
+        return rows.select(self.schema.names)
+
+    def _write(
+        self,
+        rows: DataFrame,
+        kept: Version,
+        marks: Marks | None = None,
+        outdated: DataFrame | None = None,
+        check_key: bool = False,
+    ) -> Version:
+        folder = f"write=w{kept.number + 1:08d}-{uuid.uuid4().hex}"
+        rows = rows.select(self.schema.names)
+        if self.partition_by:
+            # Rebalancing gives a small partition one file and a large one many tasks.
+            rows = rows.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *self.sort_by)
+        count = _write_counted(rows, f"{self.path}/{folder}", self.partition_by)
+        folders, retired = [*kept.folders, folder] if count else kept.folders, kept.retired
+        if outdated is not None and _write_counted(outdated.select(self.key), f"{self.retired_path}/{folder}"):
+            retired = [*retired, folder]
+        version = Version(kept.number + 1, folders, {**kept.marks, **(marks or {})}, count, retired)
+        if check_key and not self._read(version).groupBy(self.key).count().where("count > 1").isEmpty():
+            raise ValueError(f"Some rows for {self.path} have the same {self.key}")
         files.create_text(self.spark, self._version_file(version.number), json.dumps(asdict(version)))
+        if self.after_write:
+            self.after_write(self)
         return version
+
+
+def _write_counted(rows: DataFrame, path: str, partition_by: str | None = None) -> int:
+    written = Observation()
+    rows.observe(written, F.count("*").alias("rows")).write.parquet(path, partitionBy=partition_by)
+    return written.get["rows"]

@@ -9,20 +9,11 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
-def first_of_each(stream: DataFrame, keys: list[str], forget_after: str | None = None) -> DataFrame:
-    """The first row of each key. Filter beforehand, to keep unwanted rows out of the state.
-
-    By default keys are remembered for good, which is exact. Where redeliveries are known to stop,
-    a `forget_after` such as "45 days", counted from a row's arrival, bounds the state.
-    """
-    thinned = _thin_out_copies(stream, keys)
-    if forget_after is None:
-        return thinned.dropDuplicates(keys)
-    stamped = thinned.withColumn("arrived_at", F.current_timestamp()).withWatermark("arrived_at", forget_after)
-    return stamped.dropDuplicatesWithinWatermark(keys).drop("arrived_at")
+def first_of_each(stream: DataFrame, keys: list[str]) -> DataFrame:
+    """The first row of each key, however late a copy comes. Filter beforehand, to keep the state small."""
+    return _thin_out_copies(stream, keys).dropDuplicates(keys)
 
 
 def _thin_out_copies(stream: DataFrame, keys: list[str]) -> DataFrame:

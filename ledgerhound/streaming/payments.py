@@ -8,6 +8,7 @@ from ledgerhound.functions.risk import is_high_risk, is_suspect
 from ledgerhound.functions.totals import money_total
 from ledgerhound.operators import facts, scoring, summaries, views
 from ledgerhound.operators.joins import measured_lookup
+from ledgerhound.plans.loading import BATCH_WRITTEN
 from ledgerhound.reports.dashboard import FEED_MIN_AMOUNT
 from ledgerhound.reports.investigation import MULE_MIN_SENDERS
 from ledgerhound.sources.scratch import materialize
@@ -23,20 +24,25 @@ def _payments(feed: DataFrame) -> DataFrame:
     return facts.to_fact(scoring.score(feed))
 
 
-def ingest(
-    feed: DataFrame, warehouse: StoredWarehouse, every: str | None = None, forget_after: str | None = None
-) -> StreamingQuery:
-    """Score arriving payments, and append each once to the fact table or to the quarantine."""
-    current = warehouse.fact_table.version()
-    if current.folders and STREAM_BATCH not in current.marks:
-        raise ValueError("The stream can't know the payments of a loaded fact table; merge the feed instead")
+def ingest(feed: DataFrame, warehouse: StoredWarehouse, every: str | None = None) -> StreamingQuery:
+    """Score arriving payments, and append each once to the fact table or to the quarantine.
+
+    The stream remembers only its own payments, so it stops once any other job has added some.
+    """
+
+    def require_own_table() -> None:
+        current = warehouse.fact_table.version()
+        if BATCH_WRITTEN in current.marks or (current.folders and STREAM_BATCH not in current.marks):
+            raise ValueError("The stream can't know payments that were loaded or merged; merge the feed instead")
 
     def store(batch: DataFrame, batch_id: int) -> None:
+        require_own_table()
         scored = scoring.score(batch)
         append_once(warehouse.rejected_payments, facts.rejected(scored).hint("rebalance"), batch_id)
         append_once(warehouse.fact_table, facts.to_fact(scored), batch_id)
 
-    deliveries = first_of_each(feed.drop("sent_at"), ["txn_no"], forget_after)
+    require_own_table()
+    deliveries = first_of_each(feed.drop("sent_at"), ["txn_no"])
     return start(deliveries, warehouse.fact_table, store, every=every)
 
 
@@ -45,7 +51,6 @@ def raise_alerts(
     customers: DataFrame,
     alerts: StoredTable,
     every: str | None = None,
-    forget_after: str | None = None,
     min_amount: int = FEED_MIN_AMOUNT,
 ) -> StreamingQuery:
     """Append an alert for each High or Critical payment strictly above an amount.
@@ -64,15 +69,13 @@ def raise_alerts(
         rated = measured_lookup(batch, rates, ["customer_id"], spread_by=["transaction_id"])
         append_once(alerts, rated.hint("rebalance"), batch_id)
 
-    return start(first_of_each(alarming, ["transaction_id"], forget_after), alerts, store, every=every)
+    return start(first_of_each(alarming, ["transaction_id"]), alerts, store, every=every)
 
 
-def keep_daily_summary(
-    feed: DataFrame, daily: StoredTable, every: str | None = None, forget_after: str | None = None
-) -> StreamingQuery:
+def keep_daily_summary(feed: DataFrame, daily: StoredTable, every: str | None = None) -> StreamingQuery:
     """Keep the daily summary of the feed current. A late payment counts for the day of its step."""
     counted = _payments(feed).select("transaction_id", "day", "is_fraud", "amount")
-    days = summaries.daily_summary(first_of_each(counted, ["transaction_id"], forget_after))
+    days = summaries.daily_summary(first_of_each(counted, ["transaction_id"]))
     return start(days, daily, lambda batch, _: daily.replace(batch.hint("rebalance")), "complete", every)
 
 

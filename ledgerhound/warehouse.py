@@ -4,14 +4,16 @@ Reports read a `Warehouse` and don't care which kind it is. A stored one answers
 tables and prunes the fact table by day; a derived one needs no build and scans the ledger each time.
 """
 
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerhound import schemas
+from ledgerhound.functions.features import is_in_days
 from ledgerhound.operators import cases, facts, scoring, summaries, views
-from ledgerhound.sources import files
+from ledgerhound.sources import catalog, files
 from ledgerhound.sources.inputs import read_input
 from ledgerhound.sources.scratch import scratch_path
 from ledgerhound.sources.table import StoredTable
@@ -22,6 +24,8 @@ CUSTOMER_TABLE = "customer_summary"
 CASE_TABLE = "fraud_investigation"
 DAILY_TABLE = "daily_fraud_summary"
 HOURLY_TABLE = "hourly_fraud_summary"
+TABLE_NAMES = (TYPE_TABLE, FACT_TABLE, CUSTOMER_TABLE, CASE_TABLE, DAILY_TABLE, HOURLY_TABLE)
+RELATION_NAMES = (*TABLE_NAMES, *views.CATALOG_VIEWS)
 
 
 class Warehouse:
@@ -34,6 +38,14 @@ class Warehouse:
     daily: DataFrame
     hourly: DataFrame
 
+    def fact_of_days(self, first_day: int, last_day: int) -> DataFrame:
+        """The payments of an inclusive range of days, read without scanning the others."""
+        return self.fact.where(F.col("day").between(first_day, last_day))
+
+    def daily_of_days(self, first_day: int, last_day: int) -> DataFrame:
+        """The same for the daily summary."""
+        return self.daily.where(F.col("day").between(first_day, last_day))
+
     def tables(self) -> dict[str, DataFrame]:
         """The tables, by the names that SQL knows them under."""
         return {
@@ -60,7 +72,7 @@ class Warehouse:
         }
 
     def publish(self) -> dict[str, DataFrame]:
-        """Make the relations, as they stand now, available to `spark.sql`, and return them."""
+        """Make the relations, as they stand now, available to this session's `spark.sql`, and return them."""
         relations = self.relations()
         for name, rows in relations.items():
             rows.createOrReplaceTempView(name)
@@ -102,6 +114,12 @@ class DerivedWarehouse(Warehouse):
     def hourly(self) -> DataFrame:
         return summaries.hourly_summary(self.fact)
 
+    def fact_of_days(self, first_day: int, last_day: int) -> DataFrame:
+        return facts.to_fact(scoring.score(self._input("ledger").where(is_in_days(first_day, last_day))))
+
+    def daily_of_days(self, first_day: int, last_day: int) -> DataFrame:
+        return summaries.daily_summary(self.fact_of_days(first_day, last_day))
+
 
 class StoredWarehouse(Warehouse):
     """The warehouse as Parquet tables under one location. A table not yet written reads as empty."""
@@ -110,20 +128,42 @@ class StoredWarehouse(Warehouse):
         self.spark = spark
         self.location = str(location).rstrip("/")
         self.type_table = self._table(TYPE_TABLE, schemas.TRANSACTION_TYPES)
-        self.fact_table = self._table(FACT_TABLE, schemas.FACT, partition_by="day")
+        self.fact_table = self._table(FACT_TABLE, schemas.FACT, partition_by="day", sort_by=("is_fraud", "risk_score"))
         self.customer_table = self._table(CUSTOMER_TABLE, schemas.STORED_CUSTOMERS)
         self.case_table = self._table(CASE_TABLE, schemas.STORED_CASES, partition_by="day")
         self.daily_table = self._table(DAILY_TABLE, schemas.DAILY)
         self.hourly_table = self._table(HOURLY_TABLE, schemas.HOURLY)
         self.edit_log = self._table("case_edits", schemas.CASE_EDITS)
+        self.delivered_files = self._table("delivered_files", schemas.DELIVERED_FILES)
         self.rejected_payments = self._table("quarantine/payments", schemas.REJECTED_PAYMENTS)
         self.rejected_lines = self._table("quarantine/lines", schemas.REJECTED_LINES)
         self.live_alerts = self._table("live/alerts", schemas.ALERTS)
         self.live_daily = self._table("live/daily_fraud_summary", schemas.DAILY)
         self.live_mule_accounts = self._table("live/mule_accounts", schemas.MULE_ACCOUNTS)
 
-    def _table(self, name: str, schema: StructType, partition_by: str | None = None) -> StoredTable:
-        return StoredTable(self.spark, f"{self.location}/{name}", schema, partition_by)
+    def _table(self, name: str, schema: StructType, **layout) -> StoredTable:
+        after_write = partial(self._republish, name) if name in TABLE_NAMES else None
+        return StoredTable(self.spark, f"{self.location}/{name}", schema, after_write=after_write, **layout)
+
+    def publish_as(self, database: str) -> None:
+        """Put the six tables and seven views in a database of Spark's catalog, for all sessions to read.
+
+        The warehouse remembers the name, so every later write to a table renews its entry. With a
+        metastore the entries also outlive the application; without one, publish again in each.
+        """
+        catalog.create_database(self.spark, database, f"{self.location}/catalog/{database}")
+        if not files.exists(self.spark, marker := f"{self.location}/_published/{database}"):
+            files.create_text(self.spark, marker, database)
+        for table in self.stored_tables():
+            if table.after_write:
+                table.after_write(table)
+        for name, statement in views.CATALOG_VIEWS.items():
+            catalog.define_view(self.spark, database, name, statement.format(database=f"`{database}`"))
+
+    def _republish(self, name: str, table: StoredTable) -> None:
+        for database in filter(str.isidentifier, files.names_in(self.spark, f"{self.location}/_published")):
+            if self.spark.catalog.databaseExists(database):
+                catalog.define_view(self.spark, database, name, catalog.select_statement(table))
 
     def operational_relations(self) -> dict[str, DataFrame]:
         """What jobs and streams keep beside the warehouse proper, by the names to give them in SQL."""

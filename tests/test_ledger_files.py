@@ -15,7 +15,8 @@ from ledgerhound.operators import scoring
 from ledgerhound.operators.parsing import parse_ledger_lines
 from ledgerhound.plans.ledger_files import read_ledger
 from ledgerhound.session import temporary_settings
-from ledgerhound.sources.csv_files import read_csv, read_lines, write_csv
+from ledgerhound.sources.csv_files import place_lines, read_csv, scan_lines, write_csv
+from ledgerhound.sources.scratch import materialize
 from ledgerhound.sources.table import StoredTable
 from tests.builders import AWKWARD_TEXTS, HEADER, csv_line, frame, ledger_of, payment, placed_lines
 from tests.comparing import assert_same_rows
@@ -107,7 +108,7 @@ def test_lines_are_placed_exactly_however_files_are_split(spark, tmp_path):
     (tmp_path / "b c.csv").write_bytes(contents[2])
     (tmp_path / "d.csv.gz").write_bytes(gzip.compress(contents[3]))
     with temporary_settings(spark, {"spark.sql.files.maxPartitionBytes": "5000"}):
-        lines = read_lines(spark, str(tmp_path)).drop("file_path").collect()
+        lines = place_lines(materialize(scan_lines(spark, str(tmp_path)), "lines").rows).drop("file_path").collect()
     assert_same_rows(lines, [(number, *line) for number, texts in files.items() for line in enumerate(texts)])
 
 
@@ -122,6 +123,17 @@ def test_unreadable_lines_are_quarantined_or_an_error(spark, tmp_path):
     assert_same_rows(set_aside, [(1, f"file:{source}", 1, "bad_shape", "cut,short")])
 
 
+def test_each_file_is_judged_by_its_own_header(spark, tmp_path):
+    folder, quarantine = tmp_path / "files", str(tmp_path / "quarantine")
+    folder.mkdir()
+    (folder / "1.csv").write_text(f"branch,{HEADER}\nnorth,{GOOD}\n\n{GOOD}")
+    (folder / "2.csv").write_text(f"{HEADER}\n{GOOD}")
+    (folder / "3.csv").write_text(f"{GOOD}\n{HEADER}\n{GOOD}")
+    assert_same_rows(read_ledger(spark, str(folder), quarantine), ledger_of(spark, [payment(1), payment(2)]))
+    set_aside = StoredTable(spark, quarantine, schemas.REJECTED_LINES).read().select("file_no", "position", "reason")
+    assert_same_rows(set_aside, [(1, 3, "bad_shape"), (3, 1, "bad_header"), (3, 2, "bad_header")])
+
+
 def test_the_scored_csv_keeps_every_character(spark, tmp_path):
     names = [*AWKWARD_TEXTS, None, '"', '""', "\\", "\0", "\n", "null"]
     scored = scoring.score(ledger_of(spark, [payment(at, nameorig=name, type=name) for at, name in enumerate(names)]))

@@ -96,7 +96,7 @@ def test_long_ids_are_not_cut(spark):
 
 def test_balances_too_far_apart_for_money_do_not_stop_the_job(spark):
     ledger = ledger_of(spark, [payment(oldbalanceorg="9999999999999.99", newbalanceorig="-9999999999999.99")])
-    assert values(scoring.score(ledger), "balance_change") == [None]
+    assert values(scoring.score(ledger), "balance_change") == [Decimal("-19999999999999.98")]
     audited = scoring.score_with_balance_audit(ledger)
     assert values(audited, "orig_balance_error", "balance_inconsistency_flag") == [(None, 1)]
 

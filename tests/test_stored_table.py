@@ -8,10 +8,11 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ledgerhound.schemas import INT, TEXT, schema
-from ledgerhound.sources import files
+from ledgerhound.sources import catalog, files
 from ledgerhound.sources.literals import literal_rows
-from ledgerhound.sources.scratch import scratch_path
+from ledgerhound.sources.scratch import scratch_path, workspace
 from ledgerhound.sources.table import StoredTable
+from ledgerhound.sources.waves import in_waves
 from tests.comparing import assert_same_rows
 
 NOTES = schema(day=INT, note=TEXT)
@@ -47,19 +48,31 @@ def test_a_write_that_fails_changes_nothing(spark, table):
     assert_same_rows(table.read(), [(1, "a")])
 
 
-def test_replacing_partitions_leaves_the_files_of_the_others(spark, table):
+def test_an_upsert_retires_only_earlier_rows_and_rewrites_no_file(spark, table):
     table.replace(notes(spark, (1, "a"), (2, "b"), (12, "c")))
     table.append(notes(spark, (2, "d"), (3, "e")))
-    untouched = {path for path in table.read().inputFiles() if "/day=1/" in path or "/day=12/" in path}
-    table.replace_partitions(notes(spark, (2, "f"), (1, "g")), [2, 3])
-    assert_same_rows(table.read(), [(1, "a"), (1, "g"), (2, "f"), (12, "c")])
-    assert untouched < set(table.read().inputFiles())
+    stored_files = set(table.read().inputFiles())
+    assert table.upsert(notes(spark, (2, "f"), (1, "g")), notes(spark, (2, ""), (3, ""))).rows_written == 2
+    table.append(notes(spark, (3, "h")))
+    current = [(1, "a"), (1, "g"), (2, "f"), (3, "h"), (12, "c")]
+    assert stored_files < set(table.read().inputFiles())
+    assert_same_rows(table.read(), current)
+    assert_same_rows(spark.sql(catalog.select_statement(table)), current)
+    assert table.fold_in_upserts().retired == []
+    assert_same_rows(table.read(), current)
+
+
+def test_compaction_keeps_rows_of_large_folders_retired(spark, table):
+    table.replace(spark.range(5000).selectExpr("1 AS day", "md5(string(id)) AS note"))
+    table.upsert(notes(spark, (1, "new")), notes(spark, (1, "")))
+    table.compact(smaller_than=10_000)
+    assert_same_rows(table.read(), [(1, "new")])
 
 
 def test_unused_folders_hold_exactly_the_files_that_are_not_read(spark, table):
-    table.replace(notes(spark, (1, "a")))
+    table.upsert(notes(spark, (1, "a")), notes(spark, (1, "")))
     table.replace(notes(spark, (1, "b"), (2, "c")))
-    table.replace_partitions(notes(spark, (2, "d")), [2])
+    table.upsert(notes(spark, (2, "d")), notes(spark, (2, "")))
     unused = {path for folder in table.unused_folders() for path in Path(folder).rglob("*.parquet")}
     used = {Path(path.removeprefix("file://")) for path in table.read().inputFiles()}
     assert unused == set(Path(table.path).rglob("*.parquet")) - used
@@ -92,6 +105,22 @@ def test_a_version_cannot_be_written_twice(spark, tmp_path):
     assert files.read_text(spark, path) == "één"
 
 
+def test_a_workspace_is_removed_when_its_block_ends(spark):
+    with workspace(spark) as store:
+        stored = store(spark.range(3), "numbers")
+        assert stored.count == stored.rows.count() == 3
+    assert not files.exists(spark, stored.path)
+
+
+def test_waves_have_exactly_the_size_asked_for_however_many_there_are(spark):
+    rows = spark.range(1000, numPartitions=7).where("id % 3 = 0 OR id > 900")
+    with workspace(spark) as store:
+        assert len(in_waves(rows, 2, store)) == 200
+        waves = [wave.collect() for wave in in_waves(rows, 150, store)]
+    assert list(map(len, waves)) == [150, 150, 100]
+    assert_same_rows(rows, sum(waves, []))
+
+
 def session_with(master, folder):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf={"spark.checkpoint.dir": folder}, sparkContext=context)

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from ledgerhound import schemas
 from ledgerhound.operators import views
-from ledgerhound.plans import loading
+from ledgerhound.plans import loading, updates
 from ledgerhound.queries import streams
 from ledgerhound.sources import files
 from ledgerhound.sources.inputs import INPUT_SCHEMAS
 from ledgerhound.streaming import case_edits, payments
 from ledgerhound.streaming.runner import append_once, read_arriving
 from ledgerhound.warehouse import DerivedWarehouse, StoredWarehouse
-from tests.builders import drain, fact_of, odd_tables, payment, write_table
+from tests.builders import drain, fact_of, frame, odd_tables, payment, write_table
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 YEARS_AGO = 1_000_000_000
@@ -119,14 +119,13 @@ def test_a_running_stream_stores_payments_as_they_arrive(spark, tmp_path, wareho
         running.stop()
 
 
-@pytest.mark.parametrize(("forget_after", "counted"), [("45 days", 3), ("0 seconds", 4)])
-def test_ids_are_remembered_for_as_long_as_asked(spark, tmp_path, warehouse, forget_after, counted):
+def test_a_copy_is_never_counted_again_however_late_it_comes(spark, tmp_path, warehouse):
     folder, weeks_late = tmp_path / "arriving", datetime(2020, 1, 1, tzinfo=timezone.utc)
     for delivery, row in enumerate([payment(1), payment(2, sent_at=weeks_late), payment(3), payment(1)]):
         write_table(folder / f"{delivery}.parquet", schemas.PAYMENT_FEED, [row])
         feed = read_arriving(spark, str(folder), schemas.PAYMENT_FEED)
-        payments.keep_daily_summary(feed, warehouse.live_daily, forget_after=forget_after).awaitTermination()
-    assert warehouse.live_daily.read().first().total_transactions == counted
+        payments.keep_daily_summary(feed, warehouse.live_daily).awaitTermination()
+    assert warehouse.live_daily.read().first().total_transactions == 3
 
 
 def test_a_flood_of_copies_is_thinned_out_before_the_shuffle(spark, tmp_path, warehouse):
@@ -148,3 +147,21 @@ def test_a_loaded_fact_table_is_not_streamed_into(spark, tmp_path, warehouse):
     warehouse.fact_table.replace(fact_of(spark, [payment()]))
     with pytest.raises(ValueError, match="merge the feed"):
         payments.ingest(read_arriving(spark, str(tmp_path), schemas.PAYMENT_FEED), warehouse)
+
+
+def test_a_merged_payment_is_not_streamed_in_a_second_time(spark, tmp_path, warehouse):
+    folder = tmp_path / "arriving"
+    write_table(folder / "1.parquet", schemas.PAYMENT_FEED, [payment(1)])
+    arriving = read_arriving(spark, str(folder), schemas.PAYMENT_FEED)
+    running = payments.ingest(arriving, warehouse, every="0 seconds")
+    try:
+        running.processAllAvailable()
+        updates.merge_feed(warehouse, frame(spark, schemas.PAYMENT_FEED, [payment(2)]))
+        os.link(write_table(tmp_path / "2.parquet", schemas.PAYMENT_FEED, [payment(2)]), folder / "2.parquet")
+        with pytest.raises(StreamingQueryException, match="merge the feed"):
+            running.awaitTermination(120)
+    finally:
+        running.stop()
+    with pytest.raises(ValueError, match="merge the feed"):
+        payments.ingest(arriving, warehouse)
+    assert_same_rows(warehouse.fact, fact_of(spark, [payment(1), payment(2)]))

@@ -1,7 +1,9 @@
 """Building and updating a stored warehouse, including runs that stop midway."""
 
 from contextlib import contextmanager
+from dataclasses import replace
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from ledgerhound import schemas
 from ledgerhound.operators import scoring, summaries
 from ledgerhound.plans import intake, loading, updates
 from ledgerhound.queries.catalog import all_queries
-from ledgerhound.sources import files
+from ledgerhound.sources import csv_files, files
 from ledgerhound.sources.csv_files import write_csv
 from ledgerhound.sources.inputs import input_path, read_input
 from ledgerhound.warehouse import DerivedWarehouse, StoredWarehouse
@@ -88,6 +90,15 @@ def test_every_row_is_loaded_or_quarantined_with_its_reasons(spark, tmp_path):
     assert_same_rows(warehouse.rejected_payments.read().select("transaction_id", "reason"), reasons.items())
 
 
+def test_both_loaders_keep_a_payment_whose_balance_change_is_too_large_for_money(spark, tmp_path):
+    ledger = [payment(oldbalanceorg="9999999999999.99", newbalanceorig="-9999999999999.99")]
+    write_csv(scoring.score(ledger_of(spark, ledger)), str(tmp_path / "scored"))
+    from_csv = StoredWarehouse(spark, str(tmp_path / "from-csv"))
+    loading.load_scored_csv(from_csv, str(tmp_path / "scored"))
+    for warehouse in (from_csv, built(spark, tmp_path, ledger)):
+        assert_same_rows(warehouse.fact.select("transaction_id", "balance_change"), [("TXN00000001", None)])
+
+
 def test_a_file_with_a_repeated_id_is_not_loaded(spark, tmp_path):
     warehouse = built(spark, tmp_path)
     write_csv(scoring.score(ledger_of(spark, [payment(1), payment(1, step=99)])), str(tmp_path / "scored"))
@@ -160,11 +171,11 @@ def test_a_feed_gives_the_same_warehouse_as_a_rebuild(spark, tmp_path):
     """The feed lowers a sender's largest payment, removes a sender, empties a day and opens a case."""
     warehouse, feed = built(spark, tmp_path), frame(spark, schemas.PAYMENT_FEED, FEED)
     updates.merge_case_edits(warehouse, frame(spark, schemas.CASE_UPDATES, EDITS))
-    day_without_corrections = {path for path in warehouse.fact.inputFiles() if "/day=3/" in path}
+    stored_files = set(warehouse.fact.inputFiles())
 
     actions = updates.apply_feed(warehouse, feed).labelled_fact().orderBy("transaction_id").collect()
     assert [row.merge_action for row in actions] == ["replaced", "kept", "replaced", "kept", "inserted", "kept"]
-    assert day_without_corrections < set(warehouse.fact.inputFiles())
+    assert stored_files < set(warehouse.fact.inputFiles())
     assert_built_from(warehouse, tmp_path, ledger=MERGED, case_updates=EDITS)
 
     updates.apply_feed(warehouse, feed)
@@ -181,6 +192,21 @@ def test_a_feed_that_stopped_is_simply_applied_again(spark, tmp_path, table):
     assert_built_from(warehouse, tmp_path, ledger=MERGED)
 
 
+def test_updates_write_only_what_they_change(spark, tmp_path, as_if_large):
+    ledger = [drain(number, nameorig=f"C{number % 50}", amount=number) for number in range(1, 201)]
+    warehouse, corrected = built(spark, tmp_path, ledger), drain(1, nameorig="C1", amount=7)
+    change = updates.merge_feed(warehouse, frame(spark, schemas.PAYMENT_FEED, [corrected]))
+    # The sender keeps its largest payment, so the fact table must not be needed.
+    updates.refresh_customers(warehouse, replace(change, fact=None))
+    updates.refresh_cases(warehouse, replace(change, fact=None))
+    updated = (warehouse.fact_table, warehouse.customer_table, warehouse.case_table)
+    assert [table.version().rows_written for table in updated] == [1, 1, 1]
+    assert_same_rows(warehouse.customers, summaries.customer_summary(fact_of(spark, [corrected, *ledger[1:]])))
+
+    updates.merge_case_edits(warehouse, frame(spark, schemas.CASE_UPDATES, EDITS))
+    assert (warehouse.case_table.version().rows_written, warehouse.cases.count()) == (3, 200)
+
+
 def test_several_merges_can_be_followed_up_one_by_one(spark, tmp_path):
     warehouse, later = built(spark, tmp_path), payment(7, nameorig="A")
     changes = [updates.merge_feed(warehouse, frame(spark, schemas.PAYMENT_FEED, feed)) for feed in (FEED, [later])]
@@ -207,16 +233,44 @@ def test_the_chain_from_files_resumes_after_a_stop(spark, tmp_path, stage):
     assert [row.transaction_id for row in queue.collect()] == ["TXN00000001", "TXN00000003", "TXN00000006"]
     assert_built_from(warehouse, tmp_path, ledger=LEDGER)
     assert (warehouse.rejected_lines.read().count(), warehouse.rejected_payments.read().count()) == (1, 1)
-    assert warehouse.rejected_lines.version().number == (2 if stage == "scored_ledger" else 1)
-    assert warehouse.fact_table.version().number == (2 if stage == "quarantine/payments" else 1)
-    assert warehouse.customer_table.version().number == 1
-
-
-def test_changed_files_are_taken_in_anew(spark, tmp_path):
-    warehouse = StoredWarehouse(spark, str(tmp_path / "warehouse"))
-    for ledger in (LEDGER, MERGED):
-        intake.take_in_files(spark, deliver(tmp_path / "files", ledger), warehouse.location)
-    assert_built_from(warehouse, tmp_path, ledger=MERGED)
+    written_once = (warehouse.rejected_lines, warehouse.fact_table, warehouse.customer_table)
+    assert [table.version().number for table in written_once] == [1, 1, 1]
+
+
+def test_a_new_file_changes_no_id_or_decision_and_is_parsed_alone(spark, tmp_path, monkeypatch):
+    folder, warehouse = tmp_path / "files", StoredWarehouse(spark, str(tmp_path / "warehouse"))
+    ledger, approval = [drain(1, nameorig="A"), drain(2, nameorig="B", isfraud=1)], [edit(1, 1, "Approved")]
+    folder.mkdir()
+    (folder / "9.csv").write_text(f"{HEADER}\n{csv_line(ledger[0])}\nmade-up,cut,line")
+    intake.take_in_files(spark, str(folder), warehouse.location)
+    updates.merge_case_edits(warehouse, frame(spark, schemas.CASE_UPDATES, approval))
+
+    (folder / "10 [late].csv").write_text(f"{HEADER}\nmade-up,cut,line\n{csv_line(ledger[1])}")
+    monkeypatch.setattr(csv_files, "scan_lines", scan := Mock(wraps=csv_files.scan_lines))
+    queue = intake.take_in_files(spark, str(folder), warehouse.location)
+    assert [row.customer_id for row in queue.collect()] == ["B"]
+    scan.assert_called_once_with(spark, [f"file:{folder}/10 [late].csv"])
+    assert_built_from(warehouse, tmp_path, ledger=ledger, case_updates=approval)
+    assert_same_rows(warehouse.rejected_lines.read().select("file_no", "position"), [(1, 2), (2, 1)])
+
+    (folder / "9.csv").write_text(HEADER)
+    with pytest.raises(ValueError, match="9.csv has changed"):
+        intake.take_in_files(spark, str(folder), warehouse.location)
+
+
+def test_published_names_give_other_sessions_the_current_rows_only(spark, tmp_path):
+    warehouse, reader = built(spark, tmp_path / "the team's folder"), spark.newSession()
+    warehouse.publish_as("published")
+    assert reader.table("published.fact_transactions").count() == 5
+
+    updates.merge_case_edits(StoredWarehouse(spark, warehouse.location), frame(spark, schemas.CASE_UPDATES, EDITS))
+    updates.apply_feed(warehouse, frame(spark, schemas.PAYMENT_FEED, [*FEED, drain(7, type="CASH_OUT", isfraud=1)]))
+    for name, rows in warehouse.relations().items():
+        assert reader.table(f"published.{name}").dtypes == rows.dtypes
+        assert_same_rows(reader.table(f"published.{name}"), rows)
+    updates.maintain(warehouse)
+    assert not any("retired" in path for path in reader.table("published.fact_transactions").inputFiles())
+    assert_same_rows(reader.table("published.fact_transactions"), warehouse.fact)
 
 
 def test_maintenance_compacts_appends_and_catches_summaries_up(spark, tmp_path):
