@@ -1,7 +1,6 @@
 """The command line: one subcommand for each job, and `query` for the ready-made queries."""
 
 import argparse
-import importlib
 import logging
 import os
 from collections.abc import Sequence
@@ -9,7 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerhound import schemas
-from ledgerhound.narration.service import TextService, http_service
+from ledgerhound.narration.service import KEY_VARIABLE as SERVICE_KEY_VARIABLE
 from ledgerhound.operators import profiling
 from ledgerhound.plans import intake, loading, narratives, scoring_run, updates
 from ledgerhound.plans.ledger_files import read_ledger
@@ -26,7 +25,6 @@ Arguments = argparse.Namespace
 
 # Secrets come from the environment, so that they show in no process list or shell history.
 DATABASE_PASSWORD_VARIABLE = "LEDGERHOUND_DATABASE_PASSWORD"
-SERVICE_KEY_VARIABLE = "LEDGERHOUND_SERVICE_KEY"
 
 PROFILES = {
     "columns": profiling.overview,
@@ -96,8 +94,13 @@ def merge_edits(spark: SparkSession, arguments: Arguments) -> None:
     updates.merge_case_edits(_built_warehouse(spark, arguments.warehouse), edits)
 
 
+def publish(spark: SparkSession, arguments: Arguments) -> None:
+    """Publish the tables and views as a database of Spark's catalog, which later writes keep current."""
+    _built_warehouse(spark, arguments.warehouse).publish_as(arguments.database)
+
+
 def maintain(spark: SparkSession, arguments: Arguments) -> None:
-    """Compact tables that streams fill, rebuild stale summaries, and list folders no longer in use."""
+    """Fold updates in, compact tables, rebuild stale summaries, and list folders no longer in use."""
     for folder in updates.maintain(_built_warehouse(spark, arguments.warehouse)):
         print(folder)
 
@@ -115,16 +118,16 @@ def copy_to_database(spark: SparkSession, arguments: Arguments) -> None:
 def stream(spark: SparkSession, arguments: Arguments) -> None:
     """Keep one table current from the Parquet files that arrive in a folder."""
     warehouse = StoredWarehouse(spark, arguments.warehouse)
-    every, forget_after = arguments.every, arguments.forget_after
+    every = arguments.every
     schema = schemas.CASE_UPDATES if arguments.table == "cases" else schemas.PAYMENT_FEED
     arriving = read_arriving(spark, arguments.folder, schema)
     match arguments.table:
         case "fact":
-            running = payments.ingest(arriving, warehouse, every, forget_after)
+            running = payments.ingest(arriving, warehouse, every)
         case "alerts":
-            running = payments.raise_alerts(arriving, warehouse.customers, warehouse.live_alerts, every, forget_after)
+            running = payments.raise_alerts(arriving, warehouse.customers, warehouse.live_alerts, every)
         case "daily":
-            running = payments.keep_daily_summary(arriving, warehouse.live_daily, every, forget_after)
+            running = payments.keep_daily_summary(arriving, warehouse.live_daily, every)
         case "mules":
             running = payments.watch_mule_accounts(arriving, warehouse.live_mule_accounts, every)
         case _:
@@ -132,19 +135,16 @@ def stream(spark: SparkSession, arguments: Arguments) -> None:
     running.awaitTermination()
 
 
-def _text_service(arguments: Arguments) -> TextService:
-    if arguments.service:
-        module, _, name = arguments.service.partition(":")
-        return getattr(importlib.import_module(module), name)
-    key = os.environ.get(SERVICE_KEY_VARIABLE)
-    if not key:
-        raise SystemExit(f"Set {SERVICE_KEY_VARIABLE} to the key of the text service")
-    return http_service(arguments.url, {arguments.key_header: key})
+def _narrator(arguments: Arguments) -> narratives.Narrator:
+    try:
+        return narratives.Narrator.of(arguments.service or arguments.url, arguments.key_header, tasks=arguments.tasks)
+    except ValueError as error:
+        raise SystemExit(str(error)) from error
 
 
 def narrate(spark: SparkSession, arguments: Arguments) -> None:
     """Answer a table of requests with narratives from a text service."""
-    narrator = narratives.Narrator(_text_service(arguments), tasks=arguments.tasks)
+    narrator = _narrator(arguments)
     requests = spark.read.schema(schemas.BRIEF_REQUESTS).parquet(arguments.requests)
     warehouse = open_warehouse(spark, arguments.warehouse)
     _deliver(narratives.narrate_requests(requests, warehouse, narrator, arguments.store), arguments)
@@ -152,7 +152,7 @@ def narrate(spark: SparkSession, arguments: Arguments) -> None:
 
 def case_cards(spark: SparkSession, arguments: Arguments) -> None:
     """Have a text service write a card for every pending Critical or High case."""
-    narrator = narratives.Narrator(_text_service(arguments), tasks=arguments.tasks)
+    narrator = _narrator(arguments)
     warehouse = open_warehouse(spark, arguments.warehouse)
     _deliver(narratives.write_case_cards(warehouse, narrator, arguments.store), arguments)
 
@@ -211,6 +211,7 @@ def _parser() -> argparse.ArgumentParser:
     command(take_in, "files", "warehouse", options=[result])
     command(merge_feed, "feed", "warehouse")
     command(merge_edits, "edits", "warehouse")
+    command(publish, "warehouse", "database")
     command(maintain, "warehouse")
     copying = command(copy_to_database, "warehouse", "jdbc_url")
     copying.add_argument("--user", help=f"the database user, whose password is in {DATABASE_PASSWORD_VARIABLE}")
@@ -219,7 +220,6 @@ def _parser() -> argparse.ArgumentParser:
     streaming = command(stream, "folder", "warehouse")
     streaming.add_argument("table", choices=["fact", "alerts", "daily", "mules", "cases"])
     streaming.add_argument("--every", help='an interval such as "1 minute"; without it, stop once caught up')
-    streaming.add_argument("--forget-after", help='how long fact, alerts and daily remember an id, such as "45 days"')
     command(narrate, "requests", "warehouse", "store", options=[service, result])
     command(case_cards, "warehouse", "store", options=[service, result])
     querying = command(query, "data", options=[result])

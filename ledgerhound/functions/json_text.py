@@ -1,14 +1,35 @@
 """Strict checks on JSON text of any shape."""
 
+import json
+import re
+import sys
+
+import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# This code travels with each task, so executors don't need the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SPACE = r"[ \t\n\r]*+"
+_STRINGS_AND_BRACKETS = re.compile(r'"[^"\\]*(?:\\.[^"\\]*)*"?|[][{}]|[^][{}"]+', re.DOTALL)
 
 
 def is_json_object(text: Column) -> Column:
-    """Whether the text is exactly one well-formed JSON object.
+    """Whether the text is exactly one well-formed JSON object, of any depth and size.
+
+    Spark's parser turns down very deep nesting and very long numbers or names, so the few objects
+    that it rejects get a second reading in Python. No other text leaves the JVM.
+    """
+    opens_object, is_accepted = text.rlike(rf"\A{_SPACE}\{{"), _spark_accepts(text)
+    second_reading = F.arrow_udf(_are_well_formed, "boolean")(F.when(opens_object & ~is_accepted, text))
+    return F.coalesce(opens_object & (is_accepted | second_reading), F.lit(False))
+
+
+def _spark_accepts(text: Column) -> Column:
+    """Whether Spark reads the whole text as one JSON value.
 
     Spark's JSON functions stop reading after the first value and ignore what follows. The text is
     therefore read as the first element of an array whose second element is the text's own digest.
@@ -16,7 +37,31 @@ def is_json_object(text: Column) -> Column:
     """
     digest = F.md5(text)
     elements = F.from_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<string>", _STRICT)
-    return F.coalesce(text.rlike(rf"\A{_SPACE}\{{") & (F.get(elements, 1) == digest), F.lit(False))
+    return F.get(elements, 1).eqNullSafe(digest)
+
+
+def _are_well_formed(texts: pa.Array) -> pa.Array:
+    return pa.array([text is not None and is_well_formed(text) for text in texts.to_pylist()], pa.bool_())
+
+
+def is_well_formed(text: str) -> bool:
+    """Whether the text is strict JSON. Each container is checked as it closes and then stands as a 0."""
+    # Numbers are only measured, however long. NaN and Infinity are not JSON, and `int` turns them down.
+    check = json.JSONDecoder(parse_int=len, parse_float=len, parse_constant=int).decode
+    unclosed = [[]]
+    try:
+        for piece in _STRINGS_AND_BRACKETS.findall(text):
+            if piece in ("{", "["):
+                unclosed.append([])
+            unclosed[-1].append(piece)
+            if piece in ("}", "]"):
+                check("".join(unclosed.pop()))
+                unclosed[-1].append(" 0 ")
+        (outermost,) = unclosed
+        check("".join(outermost))
+    except ValueError:
+        return False
+    return True
 
 
 def is_empty_json_object(text: Column) -> Column:

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.functions.json_text import is_empty_json_object, is_json_object
+from ledgerhound.functions.rounding import percentage
+from ledgerhound.functions.totals import money_total
 from ledgerhound.operators.joins import salted_lookup, weighted_lookup
 
 OK = "ok"
 NOT_FOUND = "not_found"
 
 
-def _answer(requests: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def answer(requests: DataFrame, table: DataFrame, key: str) -> DataFrame:
     """request_id, status, the key as it was asked for, and the table's other columns."""
     found = salted_lookup(
         requests.select("request_id", key), table.withColumn("status", F.lit(OK)), [key], spread_by=["request_id"]
@@ -32,17 +34,33 @@ def find_transactions(requests: DataFrame, fact: DataFrame, customers: DataFrame
         weight="total_transactions",
         row_id="transaction_id",
     )
-    return _answer(requests, rated.drop("customer_id"), "transaction_id")
+    return answer(requests, rated.drop("customer_id"), "transaction_id")
 
 
 def find_days(requests: DataFrame, daily: DataFrame) -> DataFrame:
     """The fraud figures of each requested `day`."""
-    return _answer(requests, daily.drop("average_fraud_amount"), "day")
+    return answer(requests, daily.drop("average_fraud_amount"), "day")
+
+
+def find_periods(requests: DataFrame, daily: DataFrame, days: int) -> DataFrame:
+    """The fraud figures of the `days` days that end with each requested `last_day`, if any has payments."""
+    if days < 1:
+        raise ValueError("A period has at least one day")
+    covering = daily.withColumn("last_day", F.explode(F.sequence("day", F.col("day") + (days - 1))))
+    payments, frauds = F.sum("total_transactions"), F.sum("fraud_transactions")
+    periods = covering.groupBy((F.col("last_day") - (days - 1)).alias("first_day"), "last_day").agg(
+        payments.alias("total_transactions"),
+        frauds.alias("fraud_transactions"),
+        percentage(frauds, payments).alias("fraud_percentage"),
+        money_total("fraud_amount").alias("fraud_amount"),
+        F.max("highest_fraud_amount").alias("highest_fraud_amount"),
+    )
+    return answer(requests, periods, "last_day")
 
 
 def find_customers(requests: DataFrame, customers: DataFrame) -> DataFrame:
     """The lifetime profile of each requested `customer_id`."""
-    return _answer(requests, customers.drop("highest_transaction", "average_risk_score"), "customer_id")
+    return answer(requests, customers.drop("highest_transaction", "average_risk_score"), "customer_id")
 
 
 def check_payloads(requests: DataFrame) -> DataFrame:

@@ -1,16 +1,20 @@
 """Calls to a text service, and how their outcome is judged. This is the code that runs in tasks.
 
 A text service is any function from a `Call` to a `Reply`. It must be safe to call from several
-threads, and it should give up after `call.settings.timeout_seconds` by raising `TimeoutError`.
+threads, and it should give up after `call.settings.timeout_seconds` by raising `TimeoutError`. One
+that doesn't is left behind at that deadline, so it cannot hold up the other calls.
 """
 
+import importlib
 import json
+import os
 import sys
+import threading
 import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from concurrent.futures import Future, ThreadPoolExecutor, wait
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -19,6 +23,9 @@ from pyspark import cloudpickle
 # This code travels with each task, so executors don't need the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The key comes from the environment, so that it shows in no process list or shell history.
+KEY_VARIABLE = "LEDGERHOUND_SERVICE_KEY"
+
 
 class Settings(NamedTuple):
     """How texts are generated. The low temperature keeps them close to the figures."""
@@ -76,17 +83,43 @@ def http_service(url: str, headers: Mapping[str, str] | None = None) -> TextServ
     return post
 
 
+def named_service(name: str, key_header: str = "Authorization") -> TextService:
+    """The hosted model at an http or https address, or the function named as `module:function`."""
+    if not name.startswith(("https://", "http://")):
+        module, _, function = name.partition(":")
+        return getattr(importlib.import_module(module), function)
+    if not os.environ.get(KEY_VARIABLE):
+        raise ValueError(f"Set {KEY_VARIABLE} to the key of the text service")
+    return http_service(name, {key_header: os.environ[KEY_VARIABLE]})
+
+
 def recorded_service(call: Call) -> Reply:
     """Answer from a log of earlier calls that was joined to the briefs, at no cost."""
     return Reply(call.row["http_status"], call.row["reply_body"], call.row["elapsed_ms"] or 0)
 
 
+def _within_deadline(service: TextService, call: Call) -> Reply:
+    """Make the call in a thread of its own, and stop waiting for it when its time is up."""
+    answer = Future()
+
+    def make_call() -> None:
+        try:
+            answer.set_result(service(call))
+        except Exception as error:
+            answer.set_exception(error)
+
+    threading.Thread(target=make_call, daemon=True).start()
+    if not wait([answer], call.settings.timeout_seconds).done:
+        raise TimeoutError
+    return answer.result()
+
+
 def ask(service: TextService, call: Call) -> Outcome:
     """Call the service once. Whatever goes wrong becomes this call's outcome and no other's."""
     too_slow = Outcome("timeout", error_text=f"No answer within {call.settings.timeout_seconds:g} seconds")
     started = time.monotonic()
     try:
-        reply = service(call)
+        reply = _within_deadline(service, call)
     except TimeoutError:
         return too_slow
     except Exception as error:

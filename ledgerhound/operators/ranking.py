@@ -22,25 +22,36 @@ def in_order(rows: DataFrame, *keys: Column | str) -> DataFrame:
     return rows.hint("rebalance").orderBy(*keys)
 
 
-def with_weight_before(rows: DataFrame, order: Sequence[str], weight: Column) -> DataFrame:
+def with_weight_before(rows: DataFrame, order: Sequence[str], weight: Column, within: Sequence[str] = ()) -> DataFrame:
     """Add `weight_before`, the summed weight of all earlier rows, and `weight_total`.
 
     `order` names non-null columns from coarse to fine that together identify a row. Rows are summed
     inside their block, the blocks' totals inside the next coarser block and so on, so a task only
-    ever sorts the direct members of one block.
+    ever sorts the direct members of one block. With `within`, each group of those columns counts alone.
     """
     *block, position = order
-    members = Window.partitionBy(*block)
+    members = Window.partitionBy(*within, *block)
     inside = F.sum(weight).over(members.orderBy(position).rowsBetween(Window.unboundedPreceding, 0)) - weight
     if not block:
         return rows.withColumns({"weight_before": inside, "weight_total": F.sum(weight).over(members)})
-    totals = rows.groupBy(*block).agg(F.sum(weight).alias("_block_weight"))
-    starts = with_weight_before(totals, block, F.col("_block_weight")).drop("_block_weight")
+    totals = rows.groupBy(*within, *block).agg(F.sum(weight).alias("_block_weight"))
+    starts = with_weight_before(totals, block, F.col("_block_weight"), within).drop("_block_weight")
     # The window reuses this join's shuffle. Left to itself, Spark may broadcast the rows instead.
-    joined = rows.join(starts.hint("shuffle_hash"), block)
+    joined = rows.join(starts.hint("shuffle_hash"), [*within, *block])
     return joined.withColumn("weight_before", F.col("weight_before") + inside)
 
 
+def totals_from_here(rows: DataFrame, position: str) -> DataFrame:
+    """Replace every other column by its sum over this integer `position` and all higher ones."""
+    names = [name for name in rows.columns if name != position]
+    chunked = rows.withColumn("_chunk", F.shiftright(position, BLOCK_BITS))
+    chunks = chunked.groupBy("_chunk").agg(*(F.sum(name).alias(name) for name in names))
+    downwards, inside = Window.orderBy(F.desc("_chunk")), Window.partitionBy("_chunk").orderBy(F.desc(position))
+    above = F.struct(*((F.sum(name).over(downwards) - F.col(name)).alias(name) for name in names))
+    joined = chunked.join(chunks.select("_chunk", above.alias("_above")).hint("shuffle_hash"), "_chunk")
+    return joined.select(position, *((F.sum(name).over(inside) + F.col("_above")[name]).alias(name) for name in names))
+
+
 def number_in_file_order(rows: DataFrame, block_bits: int = BLOCK_BITS) -> DataFrame:
     """Add `txn_no`, counting from 1 without gaps by `file_no` and then `position`.
 

@@ -1,18 +1,19 @@
 """Send briefs to a text service in bulk and store what it answers."""
 
 import logging
-import math
 from dataclasses import dataclass
 from functools import partial
+from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhound.narration import briefs
-from ledgerhound.narration.service import Outcome, Settings, TextService, ask_in_batches
+from ledgerhound.narration.service import Outcome, Settings, TextService, ask_in_batches, named_service
 from ledgerhound.schemas import INT, LONG, MONEY, TEXT, schema
-from ledgerhound.sources.scratch import materialize
+from ledgerhound.sources.scratch import materialize, workspace
 from ledgerhound.sources.table import StoredTable
+from ledgerhound.sources.waves import in_waves
 from ledgerhound.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -20,10 +21,9 @@ log = logging.getLogger(__name__)
 _OUTCOME = schema(status=TEXT, narrative=TEXT, error_text=TEXT)
 _CASE = schema(transaction_id=TEXT, customer_id=TEXT, amount=MONEY, priority=TEXT, risk_score=INT)
 NARRATIVES = schema(schema(request_id=LONG, route=TEXT), _OUTCOME)
-CASE_CARDS = schema(_CASE, _OUTCOME)
+CASE_CARDS = schema(schema(card_key=TEXT), _CASE, schema(written_by=TEXT), _OUTCOME)
 
-MAX_WAVES = 100
-_TICKETS = 2**30
+SERVICE_SETTING = "spark.ledgerhound.text.service"
 
 
 @dataclass(frozen=True)
@@ -31,19 +31,29 @@ class Narrator:
     """A text service and how hard to use it.
 
     At most `tasks` times `threads_per_task` calls are in flight, which should fit the service's
-    quota; `tasks` defaults to the cluster's parallelism. Results are stored after about every
-    `calls_per_wave` calls, or every hundredth of a larger job, which bounds what a stop can waste.
+    quota; `tasks` defaults to the cluster's parallelism. Results are stored after every
+    `calls_per_wave` calls, so a stop wastes no more than that. `name` is recorded with case cards.
     """
 
     service: TextService
     settings: Settings = Settings()
     tasks: int | None = None
     threads_per_task: int = 4
-    calls_per_wave: int = 500_000
+    calls_per_wave: int = 20_000
+    name: str = "unnamed"
 
     def __post_init__(self):
         if not callable(self.service):
             raise ValueError("No text service is configured")
+        if self.calls_per_wave < 1:
+            raise ValueError("A wave has at least one call")
+
+    @classmethod
+    def of(cls, service: str, key_header: str = "Authorization", **limits: int | None) -> "Narrator":
+        """A narrator for an address or a `module:function`. Its name leaves out any secrets of the address."""
+        address = urlsplit(service)
+        name = f"{address.hostname}{address.path}" if address.hostname else service
+        return cls(named_service(service, key_header), name=name, **limits)
 
     def narrate(self, rows: DataFrame, store: StoredTable) -> int:
         """Send the `brief` of each row that `store` lacks, and return the number of calls made.
@@ -53,19 +63,20 @@ class Narrator:
         key = store.schema.names[0]
         kept = [name for name in store.schema.names if name not in Outcome._fields]
         unanswered = rows.join(store.read().select(key), key, "left_anti")
-        # Files sorted by ticket let each wave skip the rows of all the others.
-        ticketed = unanswered.withColumn("_ticket", F.pmod(F.xxhash64(key), _TICKETS)).sortWithinPartitions("_ticket")
-        waiting = materialize(ticketed, "briefs")
-
         send = partial(ask_in_batches, self.service, self.settings, self.threads_per_task, kept)
         tasks = self.tasks or rows.sparkSession.sparkContext.defaultParallelism
-        waves = min(math.ceil(waiting.count / self.calls_per_wave), MAX_WAVES)
-        for wave in range(waves):
-            turn = F.col("_ticket").between(wave * _TICKETS // waves, (wave + 1) * _TICKETS // waves - 1)
-            calls = waiting.rows.where(turn).drop("_ticket").repartition(tasks, key)
-            store.append(calls.mapInArrow(send, store.schema))
-            log.info("Stored wave %d of %d in %s", wave + 1, waves, store.path)
-        return waiting.count
+        with workspace(rows.sparkSession) as stage:
+            waves = in_waves(unanswered, self.calls_per_wave, stage)
+            for number, calls in enumerate(waves, 1):
+                store.append(calls.repartition(tasks, key).mapInArrow(send, store.schema))
+                log.info("Stored wave %d of %d in %s", number, len(waves), store.path)
+        return waves.count
+
+
+def configured_narrator(spark: SparkSession) -> Narrator | None:
+    """A narrator for the service that the setting `spark.ledgerhound.text.service` names, if it is set."""
+    service = spark.conf.get(SERVICE_SETTING, None)
+    return Narrator.of(service) if service else None
 
 
 def narrate_requests(requests: DataFrame, warehouse: Warehouse, narrator: Narrator, output_path: str) -> DataFrame:
@@ -76,11 +87,17 @@ def narrate_requests(requests: DataFrame, warehouse: Warehouse, narrator: Narrat
 
 
 def write_case_cards(warehouse: Warehouse, narrator: Narrator, output_path: str) -> DataFrame:
-    """Store a card for every pending Critical or High case, so it is ready when an analyst opens it."""
-    waiting = briefs.case_briefs(warehouse.cases, warehouse.customers)
-    store = StoredTable(waiting.sparkSession, output_path, CASE_CARDS)
-    narrator.narrate(waiting, store)
-    return store.read()
+    """Store a card for every pending Critical or High case, so it is ready when an analyst opens it.
+
+    A card belongs to one brief and one service, so a case gets a new one when its facts or the
+    service change. Only the current cards of cases that are still pending are returned.
+    """
+    card_key = F.sha2(F.concat_ws("\n", "written_by", "transaction_id", "brief"), 256)
+    pending = briefs.case_briefs(warehouse.cases, warehouse.customers).withColumn("written_by", F.lit(narrator.name))
+    waiting = materialize(pending.withColumn("card_key", card_key), "pending-cases")
+    store = StoredTable(pending.sparkSession, output_path, CASE_CARDS)
+    narrator.narrate(waiting.rows, store)
+    return store.read().join(waiting.for_join(), "card_key", "left_semi").drop("card_key")
 
 
 def forget_failures(store: StoredTable) -> None:

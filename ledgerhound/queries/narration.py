@@ -2,10 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerhound.narration import briefs, lookups
+from ledgerhound.narration import briefs, dossiers, lookups
 from ledgerhound.narration.service import recorded_service
 from ledgerhound.plans.narratives import NARRATIVES, Narrator
-from ledgerhound.queries.plain_sql import WAREHOUSE
+from ledgerhound.queries.plain_sql import WAREHOUSE, percent
 from ledgerhound.sources.inputs import read_input
 from ledgerhound.sources.scratch import scratch_path
 from ledgerhound.sources.table import StoredTable
@@ -69,6 +69,54 @@ def day_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
     return briefs.day_briefs(_requests(spark, data_dir), open_warehouse(spark, data_dir).daily)
 
 
+def period_briefs(spark: SparkSession, data_dir: str, days: int = briefs.DAYS_PER_PERIOD) -> DataFrame:
+    """For each executive-summary request, the fraud figures of the week up to its day and the brief."""
+    return briefs.period_briefs(_requests(spark, data_dir), open_warehouse(spark, data_dir).daily, days)
+
+
+# All columns of `period_briefs` but the brief.
+PERIOD_FIGURES_SQL = f"""{WAREHOUSE}
+SELECT request_id, if(count(day) > 0, 'ok', 'not_found') AS status,
+    if(status = 'ok', day_no - 6, NULL) AS first_day, if(status = 'ok', day_no, NULL) AS last_day,
+    nullif(count(day), 0) AS total_transactions, CAST(sum(CAST(is_fraud AS INT)) AS BIGINT) AS fraud_transactions,
+    {percent("fraud_transactions", "total_transactions")} AS fraud_percentage,
+    sum(amount * CAST(is_fraud AS INT)) AS fraud_amount, max(amount * CAST(is_fraud AS INT)) AS highest_fraud_amount
+FROM (FROM brief_requests WHERE route = 'executive-summary') LEFT JOIN fact ON day_no BETWEEN day AND day + 6
+GROUP BY request_id, day_no
+"""
+
+
+def dossier_briefs(spark: SparkSession, data_dir: str, recent: int = dossiers.RECENT_PAYMENTS) -> DataFrame:
+    """For each payment or sender asked about, its case, the sender's recent payments and the brief."""
+    return dossiers.dossiers(_requests(spark, data_dir), open_warehouse(spark, data_dir), recent)
+
+
+# All columns of `dossier_briefs` but the brief.
+DOSSIER_FACTS_SQL = f"""{WAREHOUSE}, placed AS (
+    SELECT *, (step, CAST(transaction_id[4:] AS BIGINT)) AS place FROM fact
+), subjects AS (
+    SELECT request_id, sender_account, transaction_id AS asked, place AS until
+    FROM brief_requests JOIN placed ON transaction_id = printf('TXN%08d', txn_no) WHERE route = 'investigate'
+    UNION ALL
+    SELECT request_id, customer_id, NULL, NULL
+    FROM brief_requests SEMI JOIN customers USING (customer_id) WHERE route = 'customer-summary'
+), recent AS (
+    SELECT request_id, string_agg(transaction_id, ',' ORDER BY place DESC) AS ids, sum(amount) AS total
+    FROM (FROM subjects JOIN placed USING (sender_account) WHERE until IS NULL OR place < until
+          QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY place DESC) <= 10)
+    GROUP BY request_id
+)
+SELECT request_id, if(sender_account IS NULL, 'not_found', 'ok') AS status, sender_account AS customer_id,
+    if(status = 'ok', transaction_id IS NOT NULL, NULL) AS has_case,
+    investigation_status, analyst_notes, recommendation,
+    if(status = 'ok', coalesce(ids, ''), NULL) AS recent_ids,
+    if(status = 'ok', coalesce(total, 0), NULL) AS recent_amount
+FROM brief_requests LEFT JOIN subjects USING (request_id) LEFT JOIN recent USING (request_id)
+LEFT JOIN cases ON transaction_id = asked
+WHERE route IN ('investigate', 'customer-summary')
+"""
+
+
 def customer_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each customer-summary request, the sender's lifetime profile and the brief."""
     return briefs.customer_briefs(_requests(spark, data_dir), open_warehouse(spark, data_dir).customers)

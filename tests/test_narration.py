@@ -2,6 +2,8 @@
 
 import io
 import json
+import threading
+import time
 import urllib.error
 import urllib.request
 import uuid
@@ -11,15 +13,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerhound import schemas
-from ledgerhound.narration import briefs, lookups
-from ledgerhound.narration.service import Call, Reply, Settings, ask, http_service
+from ledgerhound.narration import briefs, dossiers, lookups
+from ledgerhound.narration.service import KEY_VARIABLE, Call, Reply, Settings, ask, http_service
 from ledgerhound.plans import narratives
 from ledgerhound.queries import narration, views
+from ledgerhound.session import temporary_settings
 from ledgerhound.sources.inputs import read_input
 from ledgerhound.sources.table import StoredTable
 from ledgerhound.warehouse import DerivedWarehouse
-from tests.builders import frame, reply_body, request
-from tests.comparing import assert_same_rows, run_sql
+from tests.builders import drain, edit, frame, payment, reply_body, request, write_inputs
+from tests.comparing import assert_matches_sql, assert_same_rows, run_sql
 
 CALL = Call("a brief", Settings(), {})
 ROUTES = {
@@ -61,12 +64,53 @@ def test_a_brief_shows_what_was_looked_up_and_asks_for_its_headings(spark, odd_d
         assert all(f"\n{heading}:" in brief for heading in headings)
 
 
+@pytest.mark.parametrize("folder", ["odd_dir", "small_dir", None])
+@pytest.mark.parametrize(
+    ("query", "sql"),
+    [(narration.period_briefs, narration.PERIOD_FIGURES_SQL), (narration.dossier_briefs, narration.DOSSIER_FACTS_SQL)],
+    ids=["periods", "dossiers"],
+)
+def test_the_facts_of_periods_and_dossiers_match_their_sql(spark, request, tmp_path, as_if_large, folder, query, sql):
+    data_dir = request.getfixturevalue(folder) if folder else write_inputs(tmp_path)
+    assert_matches_sql(query(spark, data_dir).drop("brief"), data_dir, sql)
+
+
+def test_a_period_ends_with_the_day_asked_for_even_if_that_has_no_payments(spark, tmp_path):
+    ledger = [payment(1, step=24, amount=30, isfraud=1), payment(2, step=25), payment(3, step=48, amount=99)]
+    requests = [request(day, "executive-summary", day_no=day) for day in (6, 8, 9)]
+    answers = narration.period_briefs(spark, write_inputs(tmp_path, ledger=ledger, brief_requests=requests))
+    both, second, neither = answers.orderBy("request_id").collect()
+    assert list(map(str, both[1:-1])) == ["ok", "0", "6", "3", "1", "33.33", "30.00", "30.00"]
+    assert (second[1:-1], neither[1:]) == (("ok", 2, 8, 2, 0, 0, 0, 0), ("not_found", *[None] * 8))
+    assert all(f": {value}\n" in both.brief for value in both[2:-1]) and "\nPriority Recommendations:" in both.brief
+
+
+def test_a_dossier_holds_the_case_and_the_payments_before(spark, tmp_path):
+    ledger = [payment(100_000_000, step=5, amount=1), payment(99_999_999, step=5, amount=2), payment(7, step=4)]
+    ledger += [drain(3, step=6, amount=40), payment(4, step=6, amount=300)]
+    edits = [edit(3, 1, "Flagged", analyst_notes="rang the holder")]
+    warehouse = DerivedWarehouse(spark, write_inputs(tmp_path, ledger=ledger, case_updates=edits))
+    requests = [request(number, "investigate", txn_no=number) for number in (3, 7)]
+    requests = frame(spark, schemas.BRIEF_REQUESTS, [*requests, request(8, "customer-summary", customer_id="C1")])
+    case, first, sender = dossiers.dossiers(requests, warehouse, recent=2).orderBy("request_id").collect()
+    assert case[1:-1] == ("ok", "C1", True, "Flagged", "rang the holder", None, "TXN100000000,TXN99999999", 3)
+    assert first[3:-1] == (False, None, None, None, "", 0)
+    assert sender[3:-1] == (False, None, None, None, "TXN00000004,TXN00000003", 340)
+    shown = [": 40.00\n", ": Flagged\n", "rang the holder", "Next Action:"]
+    shown.append("TXN99999999 at step 5: PAYMENT of 2.00, score 0")
+    assert all(part in case.brief for part in shown)
+    assert "TXN00000003 at step 6: TRANSFER of 40.00, score 60" in sender.brief and "Behavior Summary:" in sender.brief
+
+
 def test_payloads_are_judged_strictly_and_passed_on_whole(spark):
     deep = '{"a":' * 200 + "1" + "}" * 200
     usable = ['{"a": null}', ' {"é": ["確認", {"b": 1e400}]}\n', '{"a": 1, "a": 2}', '{"": ""}', '{"%s": "{}"}', deep]
     usable.append(json.dumps({"series": list(range(100_000))}))
+    beyond_usual_limits = ['{"a":' * 5000 + '["]"]' + "}" * 5000, f'{{"a": {"9" * 9000}}}', f'{{"{"k" * 60_000}": 1}}']
+    usable += beyond_usual_limits
     broken = [None, "", "null", "[{}]", '"{}"', "{", '{"a": 1} x', '{"a": 1},{}', '{"a": 1}]', "{'a': 1}", "{a: 1}"]
     broken += ['{"a": NaN}', '{"a": 01}', '{"a": [1,]}', '{"a": "\t"}', "{} {}", "{ }", '{"a": 1} // note']
+    broken += [text[:-1] + ending for text in beyond_usual_limits for ending in ("", "]", ",}", "}}", "[]}")]
     expected = dict.fromkeys(usable, "ok") | dict.fromkeys(broken, "invalid")
     expected |= dict.fromkeys(["{}", " {\n\t} "], "empty_payload")
 
@@ -117,6 +161,13 @@ def test_how_a_reply_is_judged(reply, status):
     assert (outcome.narrative is not None, bool(outcome.error_text)) == (status == "ok", status != "ok")
 
 
+def test_a_call_that_hangs_times_out_at_its_deadline():
+    released, started = threading.Event(), time.monotonic()
+    outcome = ask(lambda call: released.wait(60), CALL._replace(settings=Settings(timeout_seconds=0.2)))
+    released.set()
+    assert outcome.status == "timeout" and time.monotonic() - started < 5
+
+
 def test_the_message_of_an_error_is_not_stored():
     outcome = ask(failing_with(ConnectionError("https://example.invalid/?key=made-up")), CALL)
     assert outcome == ("unavailable", None, "The call failed with ConnectionError")
@@ -208,3 +259,25 @@ def test_every_pending_priority_case_gets_one_card(spark, odd_dir, tmp_path):
     for card in cards:
         payment_id, _, amount, priority, _, fraud_rate, _ = waiting[card.transaction_id]
         assert all(f": {value}\n" in card.narrative for value in (payment_id, amount, priority, fraud_rate))
+
+
+def test_a_corrected_case_gets_a_new_card_and_a_decided_one_none(spark, tmp_path):
+    narrator = narratives.Narrator(counting_service(tmp_path / "calls"), tasks=1, name="echo")
+
+    def cards(folder, **inputs):
+        warehouse = DerivedWarehouse(spark, write_inputs(tmp_path / folder, **inputs))
+        return sorted(narratives.write_case_cards(warehouse, narrator, str(tmp_path / "cards")).collect())
+
+    _, _, unchanged = cards("before", ledger=[drain(1), drain(2), drain(3)])
+    corrected = [drain(1, amount=2_000_000), drain(2), drain(3)]
+    later = cards("after", ledger=corrected, case_updates=[edit(2, 1, "Approved")])
+    assert later[1:] == [unchanged] and len(list((tmp_path / "calls").iterdir())) == 4
+    assert (later[0].priority, later[0].written_by) == ("Critical", "echo") and ": 2000000.00\n" in later[0].narrative
+
+
+def test_a_setting_names_the_service_and_its_secrets_are_not_recorded(spark, monkeypatch):
+    assert narratives.configured_narrator(spark) is None
+    monkeypatch.setenv(KEY_VARIABLE, "made-up")
+    address = "https://me:made-up@example.invalid/model?key=made-up"
+    with temporary_settings(spark, {narratives.SERVICE_SETTING: address}):
+        assert narratives.configured_narrator(spark).name == "example.invalid/model"
