@@ -2,21 +2,29 @@
 
 import logging
 import re
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
+from itertools import pairwise
 from urllib.parse import urlsplit
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerhound.sources.scratch import scratch_path
+from ledgerhound.sources.scratch import scratch_path, workspace
+from ledgerhound.sources.waves import Waves, in_waves
 
 log = logging.getLogger(__name__)
 
 # Text that the library writes itself is short. Other text gets the database's unbounded type.
 _SHORT_TEXT = ("transaction_id", "transaction_size", "transaction_type", "priority")
 _COPY_ATTEMPTS = 3
+# The longest text that every common database can index.
+_INDEXED_TEXT = 255
+# So many random keys are kept in `<table>_keys`, from which a reader cuts even ranges.
+_LANDMARKS = 1024
 
 URL_SETTING = "spark.ledgerhound.jdbc.url"
 
@@ -29,46 +37,89 @@ class Database:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
     batch_rows: int = 100_000
+    transaction_rows: int = 1_000_000
 
     def replace_table(self, table: str, rows: DataFrame) -> int:
         """Create the table if it is missing, make `rows` its contents and return their number.
 
-        The first column is the key. Each task writes in one transaction, but a task whose executor
-        is lost just after committing is run again. The copy is therefore counted, and repeated if
-        it holds more rows than were sent.
+        The first column is the key, and gets an index. The rows are computed once and sent in waves,
+        in which each connection commits about `transaction_rows`. A task whose executor is lost just
+        after committing is run again, so the copy is counted, and repeated if it holds too many rows.
         """
-        expected = rows.count()
-        options = {**self.options, "truncate": "true", "batchsize": str(self.batch_rows)}
-        short_text = [f"{name} VARCHAR(64)" for name in rows.columns if name in _SHORT_TEXT]
-        if short_text:
-            options["createTableColumnTypes"] = ", ".join(short_text)
-        for _ in range(_COPY_ATTEMPTS):
-            rows.repartition(self.connections, rows.columns[0]).write.jdbc(self.url, table, "overwrite", options)
-            stored = self._count(rows.sparkSession, table)
-            if stored == expected:
-                return stored
-            log.warning("Table %s holds %d rows after %d were sent", table, stored, expected)
-        raise RuntimeError(f"Table {table} still differs from its source after {_COPY_ATTEMPTS} copies")
-
-    def read_table(self, spark: SparkSession, table: str, schema: StructType) -> DataFrame:
-        """The whole table, with the declared types.
-
-        A text key is read in eleven slices by its last character, which are even however the
-        payments are spread over time and accounts.
+        spark, key = rows.sparkSession, rows.schema[0]
+        lengths = {name: 64 for name in rows.columns if name in _SHORT_TEXT}
+        with workspace(spark) as store:
+            waves = in_waves(rows, self.connections * self.transaction_rows, store)
+            is_indexable = waves.rows.where(F.length(key.name) > _INDEXED_TEXT).isEmpty()
+            if is_indexable and key.dataType.typeName() == "string":
+                lengths[key.name] = _INDEXED_TEXT
+            self._copy(table, waves, lengths)
+            keys = waves.rows.select(key.name).where(F.isnotnull(key.name) & F.lit(is_indexable))
+            self._write(f"{table}_keys", keys.orderBy(F.xxhash64(key.name)).limit(_LANDMARKS), "overwrite", lengths)
+        if is_indexable:
+            self._index(spark, table, key.name)
+        return waves.count
+
+    def read_table(self, spark: SparkSession, table: str, schema: StructType, slices: int | None = None) -> DataFrame:
+        """A table that `replace_table` wrote, with the declared types.
+
+        It is read in `slices` even ranges of its indexed key, by default one per connection and 1,024
+        at most. Keys too long for an index cannot be compared in the database and give a single slice.
         """
-        key = schema[0]
-        slices = None
-        if key.dataType.typeName() == "string":
-            column = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url).quoteIdentifier(key.name)
-            slices = [f"{column} LIKE '%{digit}'" for digit in range(10)]
-            slices.append(f"{column} IS NULL OR NOT ({' OR '.join(slices)})")
+        dialect, slices = self._dialect(spark), slices or self.connections
+        key = dialect.quoteIdentifier(schema[0].name)
+        # The database sorts the landmarks, because its order of text may not be Spark's.
+        landmarks = self._column(spark, f"SELECT {key} FROM {table}_keys ORDER BY 1")
+        places = sorted({part * len(landmarks) // slices for part in range(slices)} - {0})
+        cuts = [dialect.compileValue(landmarks[place]) for place in places]
+        ranges = [f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(cuts)]
+        ranges += [f"{key} < {cuts[0]}", f"{key} >= {cuts[-1]}", f"{key} IS NULL"] if cuts else ["1 = 1"]
         options = {**self.options, "fetchsize": str(self.batch_rows)}
-        stored = spark.read.jdbc(self.url, table, predicates=slices, properties=options)
+        stored = spark.read.jdbc(self.url, table, predicates=ranges, properties=options)
         return stored.select(*(F.col(column.name).cast(column.dataType) for column in schema))
 
-    def _count(self, spark: SparkSession, table: str) -> int:
-        counted = f"(SELECT COUNT(*) AS n FROM {table}) counted"
-        return int(spark.read.jdbc(self.url, counted, properties=dict(self.options)).first()[0])
+    def _copy(self, table: str, waves: Waves, lengths: Mapping[str, int]) -> None:
+        for _ in range(_COPY_ATTEMPTS):
+            for number, wave in enumerate(waves or [waves.rows]):
+                spread = wave.repartition(self.connections, wave.columns[0])
+                self._write(table, spread, "append" if number else "overwrite", lengths)
+            (stored,) = self._column(waves.rows.sparkSession, f"SELECT COUNT(*) FROM {table}")
+            if stored == waves.count:
+                return
+            log.warning("Table %s holds %d rows after %d were sent", table, stored, waves.count)
+        raise RuntimeError(f"Table {table} still differs from its source after {_COPY_ATTEMPTS} copies")
+
+    def _write(self, table: str, rows: DataFrame, mode: str, lengths: Mapping[str, int]) -> None:
+        options = {**self.options, "truncate": "true", "batchsize": str(self.batch_rows)}
+        if bounded_text := [f"{name} VARCHAR({lengths[name]})" for name in rows.columns if name in lengths]:
+            options["createTableColumnTypes"] = ", ".join(bounded_text)
+        rows.write.jdbc(self.url, table, mode, options)
+
+    def _index(self, spark: SparkSession, table: str, key: str) -> None:
+        name = re.sub(r"\W", "_", f"{table}_by_key")
+        try:
+            with self._statement(spark) as statement:
+                statement.execute(f"CREATE INDEX {name} ON {table} ({self._dialect(spark).quoteIdentifier(key)})")
+        except Py4JJavaError as refusal:
+            # A table that was only emptied still has its index, and databases share no way to ask for it.
+            log.info("Made no new index on %s: %s", table, refusal.java_exception.getMessage())
+
+    def _dialect(self, spark: SparkSession):
+        return spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+
+    @contextmanager
+    def _statement(self, spark: SparkSession) -> Iterator:
+        """A JDBC statement, on a connection that is opened the way Spark opens its own."""
+        settings = spark._jvm.PythonUtils.toScalaMap({**self.options, "url": self.url, "dbtable": "none"})
+        options = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
+        with closing(self._dialect(spark).createConnectionFactory(options).apply(-1)) as connection:
+            yield connection.createStatement()
+
+    def _column(self, spark: SparkSession, query: str) -> list:
+        """The first column of a query with a small result, in its order."""
+        with self._statement(spark) as statement:
+            result = statement.executeQuery(query)
+            return [result.getObject(1) for _ in iter(result.next, False)]
 
 
 def configured_database(spark: SparkSession) -> Database:

@@ -1,9 +1,11 @@
 """Copies to and from a SQL database, using the embedded Derby that ships with Spark."""
 
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from ledgerhound import schemas
 from ledgerhound.sources.database import URL_SETTING, configured_database
@@ -34,6 +36,16 @@ def test_rows_that_a_repeated_task_wrote_twice_do_not_stay(spark, monkeypatch):
     assert_same_rows(database.read_table(spark, "doubled", schemas.FACT), fact)
 
 
+def test_a_table_is_written_in_waves_and_read_in_even_ranges_of_an_index(spark):
+    database = replace(configured_database(spark), connections=2, transaction_rows=70)
+    fact = fact_of(spark, [payment(number * 10) for number in range(400)])
+    assert database.replace_table("ranged", fact) == 400
+    copy = database.read_table(spark, "ranged", schemas.FACT, slices=4)
+    assert [size for _, size in copy.groupBy(F.spark_partition_id()).count().collect()] == [100] * 4
+    assert_same_rows(copy, fact)
+    assert "RANGED_BY_KEY" in database._column(spark, "SELECT conglomeratename FROM sys.sysconglomerates")
+
+
 def test_a_cluster_needs_a_database_of_its_own():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn"))
     with pytest.raises(RuntimeError, match=URL_SETTING):
