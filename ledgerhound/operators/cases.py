@@ -9,6 +9,8 @@ from ledgerhound.functions.risk import is_suspect
 
 # The status in which every case starts.
 PENDING = "Pending Review"
+# The statuses with which an analyst decides a case.
+DECISIONS = ("Approved", "Flagged")
 
 
 def is_pending() -> Column:

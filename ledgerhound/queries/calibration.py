@@ -34,6 +34,28 @@ GROUP BY threshold ORDER BY threshold
 """
 
 
+def receiver_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fraud and the honest business stopped by blocking receivers after their first or a later fraud."""
+    return calibration.backtest_receiver_blocks(open_warehouse(spark, data_dir).fact)
+
+
+RECEIVER_BLOCKS_SQL = f"""{WAREHOUSE}, marked AS (
+    SELECT *, (SELECT count(*) FROM fact WHERE is_fraud AND receiver_account = own.receiver_account AND step < own.step)
+        AS prior
+    FROM fact AS own
+), limits AS (
+    SELECT fraud_limit, count(*) AS blocked_accounts
+    FROM (SELECT unnest(generate_series(1, count(*))) AS fraud_limit FROM fact WHERE is_fraud GROUP BY receiver_account)
+    GROUP BY ALL
+)
+SELECT fraud_limit, blocked_accounts,
+    count(*) FILTER (is_fraud) AS stopped_frauds, sum(if(is_fraud, amount, 0)) AS stopped_fraud_amount,
+    count(*) FILTER (NOT is_fraud) AS stopped_honest, sum(if(NOT is_fraud, amount, 0)) AS stopped_honest_amount,
+    count(DISTINCT sender_account) FILTER (NOT is_fraud) AS honest_senders_hit
+FROM limits LEFT JOIN marked ON prior >= fraud_limit GROUP BY 1, 2 ORDER BY 1
+"""
+
+
 def size_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size bands that today's frauds suggest, and how many payments would change band."""
     fact = open_warehouse(spark, data_dir).fact

@@ -116,3 +116,29 @@ FROM (SELECT priority, risk_score, min(CAST(edit_step AS BIGINT) - step) AS dela
       WHERE is_fraud OR risk_score >= 60 GROUP BY ALL)
 GROUP BY priority ORDER BY max(risk_score) DESC
 """
+
+
+def backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day by day and per priority: the cases opened, decided and reopened, and the backlog left."""
+    return investigation.backlog(open_warehouse(spark, data_dir).fact, read_input(spark, data_dir, "case_updates"))
+
+
+BACKLOG_SQL = f"""{WAREHOUSE}, dated AS (
+    SELECT printf('TXN%08d', txn_no) AS edited,
+        CAST(floor((CAST(edit_step AS BIGINT) - 1) / 24) + 1 AS INT) AS edit_day,
+        update_seq, coalesce(investigation_status IN ('Approved', 'Flagged'), false) AS decides
+    FROM case_updates WHERE edit_step IS NOT NULL
+), states AS (
+    SELECT today, day, transaction_id, priority, amount,
+        coalesce(arg_max(decides, update_seq) FILTER (edit_day <= today), false) AS decided,
+        coalesce(arg_max(decides, update_seq) FILTER (edit_day < today AND day < today), false) AS was_decided
+    FROM fact JOIN (SELECT day AS today FROM fact UNION SELECT edit_day FROM dated) ON today >= day
+    LEFT JOIN dated ON edited = transaction_id
+    WHERE is_fraud OR risk_score >= 60 GROUP BY 1, 2, 3, 4, 5
+)
+SELECT today AS day, priority, count(*) FILTER (states.day = today) AS opened_count,
+    count(*) FILTER (decided > was_decided) AS decided_count, count(*) FILTER (decided < was_decided) AS reopened_count,
+    count(*) FILTER (NOT decided) AS backlog_count, sum(if(decided, 0, amount)) AS backlog_amount
+FROM states GROUP BY 1, 2 HAVING opened_count + decided_count + reopened_count > 0
+ORDER BY 1, list_position(['Critical', 'High', 'Medium', 'Low'], priority)
+"""

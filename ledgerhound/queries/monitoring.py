@@ -52,10 +52,10 @@ def daily_spikes(spark: SparkSession, data_dir: str, days_before: int = 7) -> Da
 
 DAILY_SPIKES_SQL = f"""{WAREHOUSE}
 SELECT *, (fraud_transactions - expected_frauds) / sqrt(greatest(expected_frauds, 1)) AS deviation,
-    coalesce(deviation >= 3, false) AS is_spike
+    deviation >= 3 AS is_spike
 FROM (SELECT day, fraud_transactions,
           (SELECT sum(fraud_transactions) / sum(total_transactions)
-           FROM (SELECT * FROM daily WHERE day < today.day ORDER BY day DESC LIMIT 7)
+           FROM daily WHERE today.day - day BETWEEN 1 AND 7 HAVING count(*) >= 3 AND sum(total_transactions) >= 100
           ) * total_transactions AS expected_frauds
       FROM daily AS today)
 ORDER BY day

@@ -122,7 +122,7 @@ def reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 RECONCILE_SQL = f"""{WAREHOUSE}, sound AS (
-    SELECT relation, unnest(checks) AS check_name, expected FROM (VALUES
+    SELECT relation, unnest(checks) AS check_name, coalesce(expected, 0) AS expected FROM (VALUES
         ('dim_transaction_type', ['unique_keys', 'complete_rows'], 5),
         ('fact_transactions', ['unique_keys', 'complete_rows', 'known_types'], (SELECT count(*) FROM fact)),
         ('fraud_investigation', ['unique_keys', 'complete_rows', 'known_payments', 'suspects_covered'],
@@ -130,10 +130,16 @@ RECONCILE_SQL = f"""{WAREHOUSE}, sound AS (
         ('customer_summary', ['unique_keys', 'complete_rows'], (SELECT count(*) FROM customers)),
         ('customer_summary', ['payments_counted'], (SELECT count(*) FROM fact)),
         ('customer_summary', ['frauds_counted'], (SELECT count(*) FROM fact WHERE is_fraud)),
+        ('customer_summary', ['drains_counted'], (SELECT count(*) FROM fact WHERE account_drained)),
+        ('customer_summary', ['largest_payment'], (SELECT max(amount) FROM fact)),
+        ('fraud_investigation', ['amount_summed'], (SELECT sum(amount) FROM cases)),
+        ('daily_fraud_summary', ['amount_summed'], (SELECT sum(amount) FROM fact WHERE is_fraud)),
+        ('daily_fraud_summary', ['largest_fraud'], (SELECT max(if(is_fraud, amount, 0)) FROM fact)),
         ('daily_fraud_summary', ['unique_keys', 'complete_rows'], (SELECT count(*) FROM daily)),
         ('daily_fraud_summary', ['payments_counted'], (SELECT count(*) FROM fact)),
         ('daily_fraud_summary', ['frauds_counted'], (SELECT count(*) FROM fact WHERE is_fraud)),
         ('hourly_fraud_summary', ['unique_keys', 'complete_rows'], (SELECT count(*) FROM hourly)),
+        ('hourly_fraud_summary', ['amount_summed'], (SELECT sum(amount) FROM fact WHERE is_fraud)),
         ('hourly_fraud_summary', ['frauds_counted'], (SELECT count(*) FROM fact WHERE is_fraud))
     ) AS counted (relation, checks, expected)
 )

@@ -1,6 +1,8 @@
 """What would change under other rules, thresholds or size bands."""
 
+from dataclasses import replace
 from decimal import ROUND_HALF_UP, Decimal
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -9,7 +11,9 @@ from ledgerhound import schemas
 from ledgerhound.functions.features import SizeLimits, size_band
 from ledgerhound.functions.totals import amount_lost
 from ledgerhound.operators import scoring
+from ledgerhound.operators.joins import measured_lookup
 from ledgerhound.operators.quantiles import exact_quantiles
+from ledgerhound.operators.ranking import totals_from_here
 from ledgerhound.sources.scratch import materialize
 
 
@@ -41,6 +45,44 @@ def backtest_thresholds(fact: DataFrame) -> DataFrame:
     ).orderBy("threshold")
 
 
+def backtest_receiver_blocks(fact: DataFrame) -> DataFrame:
+    """For each `fraud_limit`, what blocking every receiver after so many frauds would have stopped.
+
+    A block takes effect from the next hour. Each figure is first credited to the highest limit at
+    which it counts, and then summed from the highest limit down.
+    """
+    is_fraud, amount = F.col("is_fraud"), F.col("amount")
+    stopped = {
+        "stopped_frauds": F.count_if(is_fraud),
+        "stopped_fraud_amount": F.sum(F.when(is_fraud, amount)),
+        "stopped_honest": F.count_if(~is_fraud),
+        "stopped_honest_amount": F.sum(F.when(~is_fraud, amount)),
+    }
+    # Counting per hour first leaves the busiest receiver no more rows than the ledger has hours.
+    per_hour = fact.groupBy("receiver_account", "step").agg(*(total.alias(name) for name, total in stopped.items()))
+    so_far = F.sum("stopped_frauds").over(Window.partitionBy("receiver_account").orderBy("step"))
+    marked = per_hour.withColumn("frauds_so_far", so_far).where("frauds_so_far > 0")
+    marked = marked.withColumn("fraud_limit", F.col("frauds_so_far") - F.col("stopped_frauds"))
+    hours = materialize(marked, "receiver-hours", most=F.max("frauds_so_far"))
+
+    accounts = hours.rows.groupBy("receiver_account").agg(F.max("frauds_so_far").alias("fraud_limit"))
+    pairs = fact.where(~is_fraud).groupBy("sender_account", "receiver_account").agg(F.max("step").alias("step"))
+    limits = replace(hours, rows=hours.rows.select("receiver_account", "step", "fraud_limit"))
+    hit = measured_lookup(pairs, limits, ["receiver_account", "step"], ["sender_account"]).where("fraud_limit > 0")
+    senders = hit.groupBy("sender_account").agg(F.max("fraud_limit").alias("fraud_limit"))
+    credits = [
+        fact.sparkSession.range(1, (hours.figures["most"] or 0) + 1).toDF("fraud_limit"),
+        accounts.select("fraud_limit", F.lit(1).alias("blocked_accounts")),
+        hours.rows.where("fraud_limit > 0").select("fraud_limit", *stopped),
+        senders.select("fraud_limit", F.lit(1).alias("honest_senders_hit")),
+    ]
+    credited = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), credits).fillna(0)
+    per_limit = credited.groupBy("fraud_limit").agg(*(F.sum(name).alias(name) for name in credited.columns[1:]))
+    totals = totals_from_here(materialize(per_limit, "limits").rows, "fraud_limit")
+    amounts = {name: F.col(name).cast(schemas.MONEY_TOTAL) for name in stopped if name.endswith("amount")}
+    return totals.withColumns(amounts).orderBy("fraud_limit")
+
+
 def size_limits_from_fraud(fact: DataFrame, current: SizeLimits = SizeLimits()) -> SizeLimits:
     """Start High-Value at the median fraud and Extreme at the upper quartile; no fraud, no change."""
     fields = {0.5: "high_value", 0.75: "extreme"}

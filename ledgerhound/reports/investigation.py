@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerhound.functions.features import transaction_id
+from ledgerhound.functions.features import day_number, transaction_id
 from ledgerhound.functions.risk import is_suspect, most_urgent_first
 from ledgerhound.functions.rounding import percentage
 from ledgerhound.functions.totals import money_total
 from ledgerhound.operators import views
-from ledgerhound.operators.cases import is_pending
+from ledgerhound.operators.cases import DECISIONS, is_pending
 from ledgerhound.operators.joins import salted_lookup
 from ledgerhound.operators.ranking import in_order
 from ledgerhound.operators.sketches import approximate_distinct
+from ledgerhound.schemas import MONEY_TOTAL
 from ledgerhound.sources.scratch import materialize
 
 # The amounts above which a pending case goes on a list of its own.
@@ -132,3 +133,42 @@ def review_delay(fact: DataFrame, case_updates: DataFrame, target_hours: int = R
         )
         .orderBy(most_urgent_first())
     )
+
+
+def backlog(fact: DataFrame, case_updates: DataFrame) -> DataFrame:
+    """Per day and priority with any movement: the cases opened, decided and reopened, and those left open.
+
+    At the end of a day, a case shows the edit with the highest number among those dated up to then.
+    Edits without a date are ignored, and those dated before the payment count from the payment's day.
+    """
+    cases = fact.where(is_suspect()).select("transaction_id", "day", "priority", "amount")
+    is_decision = F.coalesce(F.col("investigation_status").isin(*DECISIONS), F.lit(False))
+    edit = F.struct("update_seq", is_decision.cast("int").alias("decided"))
+    dated = case_updates.where(F.isnotnull("edit_step")).withColumn("edit_day", day_number(step="edit_step"))
+    # One row per case and day, however often a case is edited.
+    edit_days = dated.groupBy(transaction_id().alias("transaction_id"), "edit_day").agg(F.max(edit).alias("edit"))
+    effective = edit_days.join(cases, "transaction_id").withColumn("day", F.greatest("day", "edit_day"))
+    timeline = Window.partitionBy("transaction_id").orderBy("day")
+    changes = (
+        effective.groupBy(*cases.columns)
+        .agg(F.max("edit").alias("edit"))
+        .withColumn("decided", F.max("edit").over(timeline)["decided"])
+        .select(*cases.columns, (F.col("decided") - F.lag("decided", 1, 0).over(timeline)).alias("closed"))
+    )
+
+    openings = cases.withColumns({"closed": F.lit(0), "opened": F.lit(1)})
+    events = changes.withColumn("opened", F.lit(0)).unionByName(openings)
+    growth = F.col("opened") - F.col("closed")
+    days = events.where(growth != 0).groupBy("day", "priority").agg(
+        F.sum("opened").alias("opened_count"),
+        F.count_if(F.col("closed") > 0).alias("decided_count"),
+        F.count_if(F.col("closed") < 0).alias("reopened_count"),
+        F.sum(growth).alias("backlog_count"),
+        F.sum(growth * F.col("amount")).alias("backlog_amount"),
+    )
+    so_far = Window.partitionBy("priority").orderBy("day")
+    left_open = {
+        "backlog_count": F.sum("backlog_count").over(so_far),
+        "backlog_amount": F.sum("backlog_amount").over(so_far).cast(MONEY_TOTAL),
+    }
+    return days.withColumns(left_open).orderBy("day", most_urgent_first())

@@ -8,6 +8,9 @@ from ledgerhound.operators.ranking import in_order
 from ledgerhound.schemas import MONEY_TOTAL
 
 SPIKE_FROM_DEVIATIONS = 3
+# The least that the days before must hold for their fraud rate to predict anything.
+BASELINE_MIN_DAYS = 3
+BASELINE_MIN_PAYMENTS = 100
 
 
 def _last_hours(account: str, hours: int) -> WindowSpec:
@@ -69,15 +72,19 @@ def daily_spikes(daily: DataFrame, days_before: int = 7) -> DataFrame:
     """Each day's frauds against the number that the fraud rate of the days before would predict.
 
     The deviation is counted in standard deviations of a Poisson count, taken as at least 1,
-    so that a single fraud after a quiet week raises no alarm.
+    so that a single fraud after a quiet week raises no alarm. The baseline is the `days_before`
+    calendar days. Unless 3 of them have payments, 100 in all, there is no verdict and all is null.
     """
-    before = Window.orderBy("day").rowsBetween(-days_before, -1)
-    usual_rate = F.sum("fraud_transactions").over(before) / F.sum("total_transactions").over(before)
+    before = Window.orderBy("day").rangeBetween(-days_before, -1)
+    payments = F.sum("total_transactions").over(before)
+    has_enough_days = F.count("*").over(before) >= min(BASELINE_MIN_DAYS, days_before)
+    has_baseline = has_enough_days & (payments >= BASELINE_MIN_PAYMENTS)
+    usual_rate = F.when(has_baseline, F.sum("fraud_transactions").over(before) / payments)
     expected = F.col("expected_frauds")
     return (
         daily.select("day", "fraud_transactions", (usual_rate * F.col("total_transactions")).alias("expected_frauds"))
         .withColumn("deviation", (F.col("fraud_transactions") - expected) / F.sqrt(F.greatest(expected, F.lit(1.0))))
-        .withColumn("is_spike", F.coalesce(F.col("deviation") >= SPIKE_FROM_DEVIATIONS, F.lit(False)))
+        .withColumn("is_spike", F.col("deviation") >= SPIKE_FROM_DEVIATIONS)
         .orderBy("day")
     )
 

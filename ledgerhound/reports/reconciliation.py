@@ -5,17 +5,21 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
 from ledgerhound import schemas
 from ledgerhound.functions.risk import is_suspect
+from ledgerhound.functions.totals import amount_lost
 from ledgerhound.warehouse import CASE_TABLE, CUSTOMER_TABLE, DAILY_TABLE, FACT_TABLE, HOURLY_TABLE, TYPE_TABLE
 
-NULLABLE_COLUMNS = (*schemas.ANALYST_FIELDS.names, "average_fraud_amount")
+NULLABLE_COLUMNS = (*schemas.ANALYST_FIELDS.names, "average_fraud_amount", "balance_change")
+# Holds any count, and any sum of money to the cent.
+FIGURE = DecimalType(27, 2)
 
 
 def _figure(relation: str, check: str, expected: Column | int = 0, observed: Column | int = 0) -> Column:
     """What one table adds to either side of a check."""
-    sides = (F.lit(value).cast("long").alias(side) for side, value in (("expected", expected), ("observed", observed)))
+    sides = (F.lit(value).cast(FIGURE).alias(side) for side, value in (("expected", expected), ("observed", observed)))
     return F.struct(F.lit(relation).alias("relation"), F.lit(check).alias("check_name"), *sides)
 
 
@@ -33,14 +37,37 @@ def _own_constraints(name: str, rows: DataFrame) -> DataFrame:
     )
 
 
+def _totals() -> dict[str, dict[str, tuple[Column, Column]]]:
+    """For each summary and check, an aggregate of the fact table and one of the summary that must equal it."""
+    payments, frauds, lost = F.count("*"), F.count_if("is_fraud"), F.sum(amount_lost())
+    return {
+        CUSTOMER_TABLE: {
+            "payments_counted": (payments, F.sum("total_transactions")),
+            "frauds_counted": (frauds, F.sum("fraud_transactions")),
+            "drains_counted": (F.count_if("account_drained"), F.sum("account_drained_count")),
+            "largest_payment": (F.max("amount"), F.max("highest_transaction")),
+        },
+        CASE_TABLE: {"amount_summed": (F.sum(F.when(is_suspect(), F.col("amount"))), F.sum("amount"))},
+        DAILY_TABLE: {
+            "payments_counted": (payments, F.sum("total_transactions")),
+            "frauds_counted": (frauds, F.sum("fraud_transactions")),
+            "amount_summed": (lost, F.sum("fraud_amount")),
+            "largest_fraud": (F.max(amount_lost()), F.max("highest_fraud_amount")),
+        },
+        HOURLY_TABLE: {
+            "frauds_counted": (frauds, F.sum("fraud_count")),
+            "amount_summed": (lost, F.sum("fraud_amount")),
+        },
+    }
+
+
 def reconcile(tables: dict[str, DataFrame]) -> DataFrame:
-    """Check `Warehouse.tables()`: each row holds two counts, and has `passed` if they are equal.
+    """Check `Warehouse.tables()`: each row holds two exact figures, and has `passed` if they are equal.
 
-    The checks cover keys and required columns of every table, the two foreign keys, and the totals
-    of each derived table against the fact table.
+    The checks cover keys and required columns of every table, the two foreign keys, and the counts
+    and the money of each derived table against the fact table.
     """
-    fact, cases = tables[FACT_TABLE], tables[CASE_TABLE]
-    rows, frauds = F.count("*"), F.count_if("is_fraud")
+    fact, cases, rows, totals = tables[FACT_TABLE], tables[CASE_TABLE], F.count("*"), _totals()
     of_known_type = fact.groupBy("type").count().join(tables[TYPE_TABLE], "type", "left_semi")
     of_a_suspect = cases.join(fact.where(is_suspect()), "transaction_id", "left_semi")
     parts = [
@@ -49,8 +76,7 @@ def reconcile(tables: dict[str, DataFrame]) -> DataFrame:
             fact,
             _figure(FACT_TABLE, "known_types", expected=rows),
             _figure(CASE_TABLE, "suspects_covered", expected=F.count_if(is_suspect())),
-            *(_figure(name, "payments_counted", expected=rows) for name in (CUSTOMER_TABLE, DAILY_TABLE)),
-            *(_figure(name, "frauds_counted", expected=frauds) for name in (CUSTOMER_TABLE, DAILY_TABLE, HOURLY_TABLE)),
+            *(_figure(name, check, expected=total) for name in totals for check, (total, _) in totals[name].items()),
         ),
         _measure(of_known_type, _figure(FACT_TABLE, "known_types", observed=F.sum("count"))),
         _measure(cases, _figure(CASE_TABLE, "known_payments", expected=rows)),
@@ -60,14 +86,9 @@ def reconcile(tables: dict[str, DataFrame]) -> DataFrame:
             _figure(CASE_TABLE, "suspects_covered", observed=rows),
         ),
         *(
-            _measure(
-                tables[name],
-                _figure(name, "payments_counted", observed=F.sum("total_transactions")),
-                _figure(name, "frauds_counted", observed=F.sum("fraud_transactions")),
-            )
-            for name in (CUSTOMER_TABLE, DAILY_TABLE)
+            _measure(tables[name], *(_figure(name, check, observed=total) for check, (_, total) in checks.items()))
+            for name, checks in totals.items()
         ),
-        _measure(tables[HOURLY_TABLE], _figure(HOURLY_TABLE, "frauds_counted", observed=F.sum("fraud_count"))),
     ]
     sides = reduce(DataFrame.union, parts).fillna(0).groupBy("relation", "check_name")
     checks = sides.agg(F.sum("expected").alias("expected"), F.sum("observed").alias("observed"))

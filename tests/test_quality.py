@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 from ledgerhound.operators import quality, scoring
 from ledgerhound.queries.quality import constraint_violations
 from ledgerhound.reports.reconciliation import reconcile
-from ledgerhound.warehouse import CASE_TABLE, DAILY_TABLE, FACT_TABLE, HOURLY_TABLE, TYPE_TABLE, DerivedWarehouse
+from ledgerhound.warehouse import (
+    CASE_TABLE,
+    CUSTOMER_TABLE,
+    DAILY_TABLE,
+    FACT_TABLE,
+    HOURLY_TABLE,
+    TYPE_TABLE,
+    DerivedWarehouse,
+)
 from tests.builders import drain, edit, ledger_of, payment, write_inputs
 from tests.comparing import assert_same_rows
 
@@ -62,3 +70,13 @@ def test_reconciliation_finds_what_is_wrong_with_a_warehouse(spark, tmp_path):
             (HOURLY_TABLE, "frauds_counted", 1, 0),
         ],
     )
+
+
+def test_reconciliation_finds_a_single_cent_and_a_single_drain(spark, tmp_path):
+    tables = DerivedWarehouse(spark, write_inputs(tmp_path, ledger=[drain(amount=10**12, isfraud=1)])).tables()
+    for name in (DAILY_TABLE, HOURLY_TABLE):
+        tables[name] = tables[name].withColumn("fraud_amount", F.expr("fraud_amount + 0.01"))
+    tables[CUSTOMER_TABLE] = tables[CUSTOMER_TABLE].withColumn("account_drained_count", F.lit(0))
+    failed = reconcile(tables).where("NOT passed").select("relation", "check_name")
+    expected = {DAILY_TABLE: "amount_summed", HOURLY_TABLE: "amount_summed", CUSTOMER_TABLE: "drains_counted"}
+    assert_same_rows(failed, expected.items())

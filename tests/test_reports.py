@@ -1,12 +1,25 @@
 """Reports on a handful of payments, against figures worked out by hand."""
 
+import math
 from decimal import Decimal
 
 import pytest
 
+from ledgerhound import schemas
 from ledgerhound.operators import cases, scoring, summaries
-from ledgerhound.reports import calibration, dashboard, executive, investigation, ledger_profile, monitoring, rules
-from tests.builders import drain, fact_of, ledger_of, payment
+from ledgerhound.reports import (
+    calibration,
+    customers,
+    dashboard,
+    executive,
+    investigation,
+    ledger_profile,
+    monitoring,
+    questions,
+    rules,
+)
+from ledgerhound.warehouse import DerivedWarehouse
+from tests.builders import drain, edit, fact_of, frame, ledger_of, payment
 from tests.comparing import assert_same_rows
 
 
@@ -89,12 +102,85 @@ def test_a_span_of_24_hours_includes_both_ends(spark, last_step, found):
     assert rows_of(monitoring.pass_through_accounts(fact)) == [("C2", 2, 1, 1, 10, 23)] * found
 
 
-def test_one_fraud_after_a_quiet_day_is_no_spike_but_many_are(spark):
-    frauds_per_day = {1: 0, 2: 1, 3: 8}
+def test_a_spike_needs_many_frauds_and_a_recent_baseline(spark):
+    frauds_per_day = {1: 0, 2: 0, 3: 0, 4: 1, 5: 8, 20: 30}
     ledger = [
-        payment(day * 10 + at, step=on_day(day), isfraud=int(at < frauds))
+        payment(day * 40 + at, step=on_day(day), isfraud=int(at < frauds))
         for day, frauds in frauds_per_day.items()
-        for at in range(10)
+        for at in range(40)
     ]
-    spikes = monitoring.daily_spikes(summaries.daily_summary(fact_of(spark, ledger)))
-    assert rows_of(spikes) == [(1, 0, None, None, False), (2, 1, 0, 1, False), (3, 8, 0.5, 7.5, True)]
+    spikes = rows_of(monitoring.daily_spikes(summaries.daily_summary(fact_of(spark, ledger))))
+    assert spikes[3:5] == [(4, 1, 0, 1, False), (5, 8, 0.25, 7.75, True)]
+    assert {day[2:] for day in (*spikes[:3], spikes[5])} == {(None, None, None)}
+
+
+def test_stray_payments_before_the_month_do_not_make_its_first_day_a_spike(spark, sample_dir):
+    spikes = monitoring.daily_spikes(DerivedWarehouse(spark, sample_dir).daily).where("is_spike")
+    days = [row.day for row in spikes.collect()]
+    assert 14 in days and 1 not in days
+
+
+@pytest.fixture(scope="module")
+def three_senders(spark):
+    """A is drained by two frauds, B is honest and busy, and C loses as much as A in one critical fraud."""
+    ledger = [drain(1, nameorig="A", amount=10**6, isfraud=1), drain(2, nameorig="A", step=25, amount=10**6, isfraud=1)]
+    ledger += [drain(3, nameorig="C", step=25, amount=2 * 10**6, isfraud=1, type="CASH_OUT"), payment(4, nameorig="A")]
+    fact = fact_of(spark, ledger + [payment(number, nameorig="B", step=49) for number in range(10, 21)])
+    return fact, summaries.customer_summary(fact)
+
+
+def test_customer_reports(three_senders):
+    fact, senders = three_senders
+    assert rows_of(customers.top_risk(senders)) == [("C", 1, 1, 100, 85), ("A", 3, 2, Decimal("66.67"), 47)]
+    assert rows_of(customers.repeat_fraud(senders)) == rows_of(customers.repeat_drains(senders)) == [("A", 2, 3)]
+    assert rows_of(customers.lifetime_value(fact)) == [("B", 11, 110), ("A", 1, 10)]
+    assert rows_of(customers.loss_rank(fact)) == [(1, "A", 2_000_000), (1, "C", 2_000_000)]
+    assert rows_of(customers.spend_percentile(senders, 0)) == [("C", 2_000_000, 100), ("A", 666_670, 50), ("B", 10, 0)]
+    tiers = [("Single Transaction (New/Burner)", 1, 1, 100), ("Occasional (2-10)", 1, 1, 100)]
+    tiers.append(("Regular (11-50)", 1, 0, 0))
+    assert_same_rows(customers.volume_tiers(senders), tiers)
+
+
+def test_answers_to_analysts_questions(three_senders):
+    fact, senders = three_senders
+    opened, daily = cases.open_cases(fact), summaries.daily_summary(fact)
+    second_day = [("CASH_OUT", "Extreme", 1, 2_000_000), ("TRANSFER", "High-Value", 1, 1_000_000)]
+    assert rows_of(questions.day_breakdown(fact, 2)) == second_day
+    assert rows_of(questions.top_critical(opened, senders)) == [("TXN00000003", "C", 2_000_000, 1)]
+    assert rows_of(questions.urgent_customer(senders)) == [("C", 1, 1, 1, 85)]
+    riskiest = ("TXN00000003", "CASH_OUT", 2_000_000, "C", "C2", 85, True, -100)
+    assert rows_of(questions.riskiest_pending(fact, opened)) == [riskiest]
+    assert rows_of(questions.period_summary(daily, 2, 3)) == [(13, 2, 3_000_000, 2_000_000)]
+
+
+def test_the_review_delay_runs_to_the_earliest_edit(spark):
+    fact = fact_of(spark, [drain(number, step=10) for number in (1, 2, 3)])
+    dated = [(1, 1, 30), (1, 2, 11), (2, 1, 14), (3, 1, None)]
+    edits = [edit(number, sequence, None, edit_step=step) for number, sequence, step in dated]
+    delays = investigation.review_delay(fact, frame(spark, schemas.CASE_UPDATES, edits))
+    assert rows_of(delays) == [("High", 3, 2, 1, 2.5, 4)]
+
+
+def test_a_score_seen_on_one_side_only_has_a_finite_drift(spark):
+    drift = monitoring.score_drift(fact_of(spark, [payment()]), fact_of(spark, [drain()]))
+    assert_same_rows(drift, [(0, 1, 0, 0.75, 0.25, math.log(3) / 2), (60, 0, 1, 0.25, 0.75, math.log(3) / 2)])
+
+
+def test_the_backlog_follows_edit_numbers_and_not_their_dates(spark):
+    fact = fact_of(spark, [drain(1, step=on_day(2), amount=5), drain(2, step=on_day(2), amount=70)])
+    dated = [(1, 1, "Approved", 1), (1, 3, "Reviewing", 4), (1, 2, "Flagged", 5)]
+    dated += [(2, 1, "Flagged", 6), (2, 2, "Approved", 7)]
+    edits = [edit(*named, edit_step=on_day(day)) for *named, day in dated] + [edit(2, 9, "Reviewing")]
+    assert rows_of(investigation.backlog(fact, frame(spark, schemas.CASE_UPDATES, edits))) == [
+        (2, "High", 2, 1, 0, 1, 70),
+        (4, "High", 0, 0, 1, 2, 75),
+        (6, "High", 0, 1, 0, 1, 5),
+    ]
+
+
+def test_a_block_stops_payments_from_the_next_hour_on(spark):
+    frauds = [drain(number, step=step, amount=100, isfraud=1) for number, step in enumerate([1, 1, 2])]
+    honest = [drain(3, step=1), drain(4, step=2), drain(5, step=3), drain(6, step=2, nameorig="other")]
+    elsewhere = [payment(7, step=9, isfraud=1), payment(8, step=9)]
+    blocks = calibration.backtest_receiver_blocks(fact_of(spark, frauds + honest + elsewhere))
+    assert rows_of(blocks) == [(1, 2, 1, 100, 3, 30, 2), (2, 1, 1, 100, 3, 30, 2), (3, 1, 0, 0, 1, 10, 1)]
