@@ -73,6 +73,14 @@ def most_urgent_first(column: str = "priority") -> Column:
     return F.array_position(F.lit(list(PRIORITIES)), F.col(column))
 
 
+def possible_scores(rules: Sequence[Rule]) -> list[int]:
+    """Every score that some combination of the rules adds up to."""
+    totals = {0}
+    for rule in rules:
+        totals |= {total + rule.points for total in totals}
+    return sorted({min(max(total, MIN_SCORE), MAX_SCORE) for total in totals})
+
+
 def is_high_risk() -> Column:
     """Whether a payment belongs in the High or the Critical queue."""
     return F.col("risk_score") >= HIGH_RISK_SCORE

@@ -11,6 +11,7 @@ from ledgerhound.sources.scratch import materialize
 
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 STATISTICS = ("count", "mean", "std", "min", *QUARTILES, "max")
+MAX_CLASSES = 10_000
 
 
 def numeric_columns(rows: DataFrame) -> list[str]:
@@ -46,11 +47,11 @@ def duplicate_rows(rows: DataFrame) -> DataFrame:
     return copies.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("duplicate_rows"))
 
 
-def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """How often each non-null value of the columns occurs."""
-    as_text = rows.select(*(F.col(name).cast("string") for name in columns))
-    values = as_text.unpivot([], list(columns), "column_name", "item").where(F.isnotnull("item"))
-    return values.groupBy("column_name", "item").agg(F.count("*").alias("value_count"))
+def value_counts(rows: DataFrame, columns: Sequence[str], weight: Column | int = 1) -> DataFrame:
+    """How often each non-null value of the columns occurs, if each row stands for `weight` rows."""
+    as_text = rows.select(F.lit(weight).alias("_weight"), *(F.col(name).cast("string") for name in columns))
+    values = as_text.unpivot(["_weight"], list(columns), "column_name", "item").where(F.isnotnull("item"))
+    return values.groupBy("column_name", "item").agg(F.sum("_weight").alias("value_count"))
 
 
 def with_percent(counts: DataFrame) -> DataFrame:
@@ -64,11 +65,15 @@ def with_percent(counts: DataFrame) -> DataFrame:
 def crosstab(rows: DataFrame, across: str, label: str) -> DataFrame:
     """The row count of every occurring value of `across` under every occurring `label`, even if 0.
 
-    `label` is a class column with few values. Rows with a null in either column are left out.
+    `label` is a class column, so more than 10,000 values are an error. Rows with a null in either
+    column are left out.
     """
     pairs = rows.dropna(subset=[across, label]).groupBy(across, label)
-    counts = materialize(pairs.agg(F.count("*").alias("row_count")), "crosstab", labels=F.collect_set(label))
-    labels = F.lit(counts.figures["labels"]).cast(ArrayType(rows.schema[label].dataType))
+    counts = materialize(pairs.agg(F.count("*").alias("row_count")), "crosstab")
+    classes = [row[0] for row in counts.rows.select(label).distinct().take(MAX_CLASSES + 1)]
+    if len(classes) > MAX_CLASSES:
+        raise ValueError(f"{label} has too many values to be a class column")
+    labels = F.lit(classes).cast(ArrayType(rows.schema[label].dataType))
     zeros = counts.rows.select(across, F.explode(labels).alias(label), F.lit(0).alias("row_count"))
     return counts.rows.unionByName(zeros).groupBy(across, label).agg(F.sum("row_count").alias("row_count"))
 

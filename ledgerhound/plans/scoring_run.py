@@ -3,17 +3,17 @@
 import logging
 from dataclasses import dataclass
 from decimal import Decimal
-from functools import partial
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerhound.functions.risk import STANDARD_RULES, possible_scores
 from ledgerhound.operators import quality, scoring
-from ledgerhound.parallel import run_together
 from ledgerhound.plans.ledger_files import read_ledger
 from ledgerhound.reports import risk
+from ledgerhound.schemas import INT, LONG, schema
 from ledgerhound.sources.csv_files import write_csv
-from ledgerhound.sources.scratch import materialize
+from ledgerhound.sources.literals import literal_rows
 
 log = logging.getLogger(__name__)
 
@@ -32,27 +32,28 @@ def score_ledger(
     """Replace `output_path` with the ledger at `input_path`, scored under the standard rules.
 
     Checks that fail are logged and reported, but never stop the run. `read_ledger` describes the
-    forms that the input may have.
+    forms that the input may have. Checks and counts are taken during the write, so it is read once.
     """
     scored = scoring.score(read_ledger(spark, input_path, quarantine_path))
-    checks = quality.run_checks(scored, quality.scored_checks(scored))
-    _, outcomes, distribution = run_together(
-        spark, [partial(write_csv, scored, output_path), checks.collect, partial(_distribution, scored)]
+    scores, measured = possible_scores(STANDARD_RULES), Observation()
+    frequencies = F.array(*(F.count_if(F.col("risk_score") == score) for score in scores)).alias("frequencies")
+    checks = F.array(*quality.scored_checks(scored)).alias("checks")
+    write_csv(scored.observe(measured, frequencies, checks), output_path)
+
+    occurring = [(score, count) for score, count in zip(scores, measured.get["frequencies"]) if count]
+    counts = literal_rows(spark, schema(risk_score=INT, transaction_count=LONG), occurring)
+    report = ScoringReport(
+        sum(count for _, count in occurring),
+        risk.score_summary(counts).first().asDict(),
+        dict(risk.priority_share(counts).collect()),
+        quality.warn_of_failures(measured.get["checks"]),
     )
-    report = ScoringReport(*distribution, quality.warn_of_failures(outcomes))
     log.info("Scored %d payments into %s", report.row_count, output_path)
     log.info("Scores: %s", report.scores)
     log.info("Priorities: %s", ", ".join(f"{name} {share}%" for name, share in report.priority_percentages.items()))
     return report
 
 
-def _distribution(scored: DataFrame) -> tuple[int, dict[str, float], dict[str, Decimal]]:
-    """The row count, score statistics and priority shares, all from one narrow scan."""
-    counts = materialize(risk.score_counts(scored), "scores", payments=F.sum("transaction_count"))
-    summary, shares = risk.score_summary(counts.rows).first(), risk.priority_share(counts.rows).collect()
-    return counts.figures["payments"] or 0, summary.asDict(), dict(shares)
-
-
 def audit_ledger(spark: SparkSession, input_path: str, output_path: str, quarantine_path: str | None = None) -> None:
     """Replace `output_path` with the ledger under the balance-audit rules, keeping any ids it has."""
     write_csv(scoring.score_with_balance_audit(read_ledger(spark, input_path, quarantine_path)), output_path)

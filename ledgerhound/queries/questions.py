@@ -9,7 +9,7 @@ from ledgerhound.warehouse import open_warehouse
 
 def day_breakdown(spark: SparkSession, data_dir: str, day: int = 14) -> DataFrame:
     """What made up the fraud of one day, by payment type and size band."""
-    return questions.day_breakdown(open_warehouse(spark, data_dir).fact, day)
+    return questions.day_breakdown(open_warehouse(spark, data_dir).fact_of_days(day, day), day)
 
 
 DAY_BREAKDOWN_SQL = f"""{WAREHOUSE}
@@ -55,7 +55,8 @@ FROM fact SEMI JOIN pending USING (transaction_id) ORDER BY risk_score DESC, amo
 
 def period_summary(spark: SparkSession, data_dir: str, first_day: int = 1, last_day: int = 7) -> DataFrame:
     """The totals of a range of days, by default the first week."""
-    return questions.period_summary(open_warehouse(spark, data_dir).daily, first_day, last_day)
+    daily = open_warehouse(spark, data_dir).daily_of_days(first_day, last_day)
+    return questions.period_summary(daily, first_day, last_day)
 
 
 PERIOD_SUMMARY_SQL = f"""{WAREHOUSE}

@@ -48,14 +48,19 @@ def explore(ledger: DataFrame) -> DataFrame:
     """Shape, missing values, duplicates, type and label frequencies, and statistics per column."""
     payments = ledger.select(*PAYMENT_COLUMNS)
     log.info("Ledger columns: %s", ", ".join(f"{name} {kind}" for name, kind in payments.dtypes))
-    columns = profiling.overview(payments)
-    shape = columns.agg(F.max("row_count").alias("rows"), F.count("null_count").alias("columns"))
-    counts = profiling.with_percent(profiling.value_counts(payments, ["type", "isfraud"]))
+    # One scan gives all the counts: equal rows are merged, and then tallied by type and label.
+    copies = F.col("count")
+    nulls = [F.sum(F.when(profiling.is_missing(payments, name), copies)).alias(f"_{name}") for name in PAYMENT_COLUMNS]
+    kinds = payments.groupBy(*PAYMENT_COLUMNS).count().groupBy("type", "isfraud")
+    tallied = kinds.agg(F.sum(copies).alias("rows"), F.sum(copies - 1).alias("duplicate_rows"), *nulls)
+    tallies = materialize(tallied, "tallies").rows
+    shape = tallies.agg(*(F.sum(name).alias(name) for name in ("rows", "duplicate_rows"))).fillna(0)
+    missing = tallies.agg(*(F.sum(f"_{name}").alias(name) for name in PAYMENT_COLUMNS)).fillna(0)
+    counts = profiling.with_percent(profiling.value_counts(tallies, ["type", "isfraud"], weight=F.col("rows")))
     frequencies = _figures(counts, ["column_name", "item"])
     parts = [
-        _figures(shape),
-        _figures(profiling.duplicate_rows(payments)),
-        _figures(columns.select("column_name", F.col("null_count").alias("nulls")), ["column_name"]),
+        _figures(shape.withColumn("columns", F.lit(len(PAYMENT_COLUMNS)))),
+        _figures(missing, named_in="column_name").withColumn("measure", F.lit("nulls")),
         frequencies.where((F.col("measure") == "value_count") | (F.col("column_name") == "isfraud")),
         _figures(profiling.describe(payments), ["column_name"]),
     ]

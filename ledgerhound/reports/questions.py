@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledgerhound.functions.risk import CRITICAL_SCORE, is_suspect
 from ledgerhound.functions.totals import money_total
 from ledgerhound.operators.cases import is_pending
+from ledgerhound.sources.scratch import materialize
 
 
 def day_breakdown(fact: DataFrame, day: int) -> DataFrame:
@@ -21,14 +22,13 @@ def day_breakdown(fact: DataFrame, day: int) -> DataFrame:
 def top_critical(cases: DataFrame, customers: DataFrame, limit: int = 10) -> DataFrame:
     """The largest pending Critical cases, with how often each sender was drained."""
     largest_first = [F.desc("amount"), "transaction_id"]
-    largest = (
-        cases.where(is_pending() & (F.col("risk_score") >= CRITICAL_SCORE))
-        .select("transaction_id", "customer_id", "amount")
-        .orderBy(*largest_first)
-        .limit(limit)
-    )
-    drains = customers.select("customer_id", F.col("account_drained_count").alias("sender_prior_drains"))
-    joined = largest.join(drains, "customer_id").select(*largest.columns, "sender_prior_drains")
+    critical = cases.where(is_pending() & (F.col("risk_score") >= CRITICAL_SCORE))
+    shown = critical.select("transaction_id", "customer_id", "amount")
+    largest = materialize(shown.orderBy(*largest_first).limit(limit), "largest").for_join()
+    # Spark moves this semi-join below a summary that is still to be made, so no other sender is counted.
+    theirs = customers.join(largest, "customer_id", "left_semi")
+    drains = theirs.select("customer_id", F.col("account_drained_count").alias("sender_prior_drains"))
+    joined = drains.join(largest, "customer_id").select(*largest.columns, "sender_prior_drains")
     return joined.orderBy(*largest_first).limit(limit)
 
 

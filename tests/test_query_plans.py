@@ -8,13 +8,15 @@ import pytest
 
 from ledgerhound.operators.parsing import parse_ledger_lines
 from ledgerhound.plans.loading import build_warehouse
-from ledgerhound.queries import executive, features, investigation, questions, scoring
+from ledgerhound.queries import executive, features, investigation, profiles, questions, scoring
 from ledgerhound.queries.catalog import all_queries
+from ledgerhound.session import temporary_settings
 from ledgerhound.sources.inputs import input_path, read_input
 
 QUERIES = all_queries()
 ANALYSES = [name for name in QUERIES if not name.startswith(("features", "streams", "tables"))]
 USES_PYTHON = {"narration.replayed_narratives", "networks.mule_rings", "networks.trace_stolen_funds"}
+REREADS_REJECTED_JSON = {"narration.dashboard_briefs", "narration.replayed_narratives"}
 LARGEST_METHOD_THAT_THE_JVM_COMPILES = 8000
 
 
@@ -28,8 +30,9 @@ def operators_in(plan: str) -> list[str]:
     return re.findall(r"^[ :|]*[+:]- (?:\*\(\d+\) )?(\w+(?: SinglePartition)?)", plan, re.MULTILINE)
 
 
-@pytest.mark.parametrize("name", ANALYSES)
-def test_no_step_pairs_all_rows_or_gathers_them_in_one_task(spark, small_dir, as_if_large, monkeypatch, name):
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The plan of every write that is made during a test."""
     plans, frame_type = [], type(spark.range(0))
     observe = frame_type.observe
 
@@ -38,10 +41,16 @@ def test_no_step_pairs_all_rows_or_gathers_them_in_one_task(spark, small_dir, as
         return observe(rows, *arguments)
 
     monkeypatch.setattr(frame_type, "observe", record_write)
+    return plans
+
+
+@pytest.mark.parametrize("name", ANALYSES)
+def test_no_step_pairs_all_rows_or_gathers_them_in_one_task(spark, small_dir, as_if_large, plans, name):
     plans.append(plan_of(QUERIES[name].run(spark, small_dir)))
 
     steps = [step for plan in plans for step in operators_in(plan) if step not in ("Project", "Filter", "Coalesce")]
-    assert not {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"} & set(steps)
+    assert not {"CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"} & set(steps)
+    assert name in REREADS_REJECTED_JSON or "ArrowEvalPython" not in steps
     assert name in USES_PYTHON or "MapInArrow" not in steps
     for step, source in zip(steps, steps[1:]):
         assert step != "Exchange SinglePartition" or source.endswith("Aggregate")
@@ -63,6 +72,25 @@ def test_the_queue_aggregates_senders_once(spark, small_dir, as_if_large):
     assert "ReusedExchange" in plan_of(queue)
 
 
+@pytest.mark.parametrize(
+    ("query", "first", "last"), [(questions.day_breakdown, 313, 336), (questions.period_summary, 1, 168)]
+)
+def test_a_range_of_days_reaches_the_ledger_scan(spark, small_dir, query, first, last):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = plan_of(query(spark, small_dir), "formatted")
+    assert f"GreaterThanOrEqual(step,{first})" in plan and f"LessThanOrEqual(step,{last})" in plan
+
+
+def test_only_the_senders_of_the_top_cases_are_aggregated(spark, small_dir, as_if_large):
+    plan = plan_of(questions.top_critical(spark, small_dir))
+    assert plan.rindex("HashAggregate") < plan.index("LeftSemi")
+
+
+def test_exploring_scans_the_ledger_four_times_at_most(spark, sample_dir, plans):
+    plans.append(plan_of(profiles.explore_ledger(spark, sample_dir)))
+    assert sum(len(re.findall(r"FileScan parquet \[step#", plan)) for plan in plans) in (3, 4)
+
+
 def test_a_stored_warehouse_spares_the_fact_table(spark, small_dir, tmp_path):
     build_warehouse(spark, input_path(small_dir, "ledger"), str(tmp_path))
     assert all("daily_fraud_summary" in path for path in executive.exposure(spark, str(tmp_path)).inputFiles())
