@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerhound.llm import arrays, blocks, minimizers, suffix_sorting
 from ledgerhound.llm.documents import KEY_TYPE, document_key, restore, set_aside
 from ledgerhound.operators.joins import measured_lookup, weighted_lookup
-from ledgerhound.sources.scratch import Materialized, materialize, workspace
+from ledgerhound.sources.scratch import materialize, workspace
 
 SEGMENTS_PER_SORT = 1024
 # Each time a bucket is dealt out again, a suffix has this many times fewer anchors to choose from.
@@ -46,7 +46,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_bucket_segments: i
     strings = keyed.select("key", content.alias("content"), F.lit(1).cast("long").alias("copies"))
     repeats = _repeats(strings, min_bytes, max(1, 2 * min_bytes // 3), max_bucket_segments)
     remove = blocks.block_udf(_remove_spans, f"spans {SPANS}, kept binary")
-    cleaned = keyed.join(repeats.for_join(), "key", "left").withColumn("result", remove(content, "spans"))
+    cleaned = keyed.join(repeats, "key", "left").withColumn("result", remove(content, "spans"))
     return restore(
         cleaned,
         n_bytes=F.length(content).cast("long"),
@@ -55,13 +55,13 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_bucket_segments: i
     )
 
 
-def _repeats(strings: DataFrame, length: int, choices: int, max_bucket: int) -> Materialized:
+def _repeats(strings: DataFrame, length: int, choices: int, max_bucket: int) -> DataFrame:
     """For the `strings` that have any, the `spans` that repeats cover. A string stands for `copies` of itself."""
     with workspace(strings.sparkSession) as store:
         places = f"key {KEY_TYPE}, start long, end long, anchor long, hits long"
         anchored = store(strings.mapInArrow(partial(_place_anchors, length, choices), places), "anchors").rows
         wanted = _shared(anchored).groupBy("key").agg(F.collect_set(F.struct("start", "end", "anchor")).alias("wanted"))
-        cut_out = strings.join(store(wanted, "wanted").for_join(), "key").mapInArrow(
+        cut_out = strings.join(store(wanted, "wanted").rows, "key").mapInArrow(
             _cut_out, f"key {KEY_TYPE}, copies long, start long, anchor long, content binary"
         )
         segment = F.struct(F.col("anchor").alias("id"), F.xxhash64("content").alias("digest"))
@@ -78,8 +78,8 @@ def _repeats(strings: DataFrame, length: int, choices: int, max_bucket: int) ->
         found = store(found, "sorted").rows
         if crowded.count:
             again = marked.where("count IS NOT NULL").select(*strings.columns)
-            found = found.unionByName(_repeats(again, length, max(1, choices // NARROWING), max_bucket).rows)
-        return materialize(_spans_by_string(occurrences, found), "repeats")
+            found = found.unionByName(_repeats(again, length, max(1, choices // NARROWING), max_bucket))
+        return materialize(_spans_by_string(occurrences, found), "repeats").rows
 
 
 def _place_anchors(length: int, choices: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
