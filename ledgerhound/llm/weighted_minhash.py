@@ -127,10 +127,11 @@ def profiles(distinct_texts: DataFrame, similarity: Similarity, store: Store) ->
             partial(_count_by_shard, similarity.shingle_words, buckets),
             "bucket long, shard string, hashes binary, counts binary",
         )
-        answers = sent.groupBy("bucket").applyInArrow(_answer_shards, "shard string, hashes binary, counts binary")
-        shards = stored.rows.groupBy("shard").cogroup(step(answers, "frequencies").rows.groupBy("shard"))
+        by_bucket = sent.repartition(buckets, "bucket").groupBy("bucket")
+        answers = step(by_bucket.applyInArrow(_answer_shards, "shard string, hashes binary, counts binary"), "answers")
+        shards, known = (side.rows.repartition(buckets, "shard").groupBy("shard") for side in (stored, answers))
         profile = partial(_profile_shard, similarity, stored.count)
-        return store(shards.applyInArrow(lambda shard, known: profile(shard, known), PROFILE_TYPE), "profiles")
+        return store(shards.cogroup(known).applyInArrow(lambda a, b: profile(a, b), PROFILE_TYPE), "profiles")
 
 
 def _name_shards(digests: pa.Array, sizes: pa.Array) -> pa.Array:
