@@ -12,6 +12,7 @@ SCHEMAS = {
     "conversations": "conv_id long, turn long, role string, text string",
 }
 KEY_TYPE = "struct<id: long, digest: long>"
+_SET_ASIDE = "_given_"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -24,14 +25,23 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("digest"))
 
 
+def _column(name: str) -> Column:
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def set_aside(docs: DataFrame, **working: Column) -> DataFrame:
-    """The `working` columns, and the caller's own in one struct `document`, where no name can clash."""
-    return docs.select(F.struct("*").alias("document"), *(column.alias(name) for name, column in working.items()))
+    """The `working` columns, and the caller's own under names with which none can clash."""
+    theirs = [_column(name).alias(_SET_ASIDE + name) for name in docs.columns]
+    return docs.select(*theirs, *(column.alias(name) for name, column in working.items()))
+
+
+def given(name: str) -> Column:
+    """One of the columns that were set aside."""
+    return _column(_SET_ASIDE + name)
 
 
 def restore(rows: DataFrame, **results: Column) -> DataFrame:
     """The columns that were set aside and the `results`, which replace any column of the same name."""
-    document = F.col("document")
-    for name, column in results.items():
-        document = document.withField(name, column)
-    return rows.select(document.alias("document")).select("document.*")
+    names = [name.removeprefix(_SET_ASIDE) for name in rows.columns if name.startswith(_SET_ASIDE)]
+    columns = {name.lower() if name.lower() in results else name: given(name) for name in names} | results
+    return rows.select(*(column.alias(name) for name, column in columns.items()))

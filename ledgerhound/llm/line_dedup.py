@@ -13,7 +13,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhound.llm.documents import document_key, restore, set_aside
+from ledgerhound.llm.documents import document_key, given, restore, set_aside
 from ledgerhound.operators.joins import weighted_lookup
 from ledgerhound.sources.scratch import materialize, workspace
 
@@ -41,7 +41,7 @@ def delete_repeated_runs(docs: DataFrame, min_lines: int = 3, min_bytes: int = 2
         doomed = _later(runs).select("key", F.explode(F.sequence("first_line", "last_line")).alias("line_no"))
         deletions = materialize(doomed.groupBy("key").agg(F.collect_set("line_no").alias("deleted")), "deletions")
 
-    text, deleted = F.col("document.text"), F.col("deleted")
+    text, deleted = given("text"), F.col("deleted")
     return restore(
         set_aside(docs, key=document_key()).join(deletions.rows, "key", "left"),
         text=F.when(deleted.isNull(), text).otherwise(_without_lines(text, deleted)),

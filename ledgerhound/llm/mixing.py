@@ -74,7 +74,7 @@ def mix(docs: DataFrame, recipe: Recipe, tokens: Column | None = None) -> DataFr
     """
     sized = _sized(docs, recipe, tokens)
     with workspace(docs.sparkSession) as store:
-        sizes = store(sized.drop("document"), "sizes").rows.where("n_tokens > 0")
+        sizes = store(sized.select(*LEVELS, "identity", "n_tokens"), "sizes").rows.where("n_tokens > 0")
         leaves = _budgets(sizes, recipe, store)
         epochs = leaves.select(*LEVELS, F.expr("budget div tokens AS full_epochs"), F.expr("budget % tokens AS rest"))
         last_lots = _last_lots(sizes, store(epochs.where("rest > 0"), "open_epochs"), recipe, store)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhound.llm import weighted_minhash
-from ledgerhound.llm.documents import restore, set_aside
+from ledgerhound.llm.documents import given, restore, set_aside
 from ledgerhound.llm.verification import verified_links
 from ledgerhound.llm.weighted_minhash import Similarity
 from ledgerhound.operators.graph import connected_components
@@ -37,7 +37,7 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     classes = _classes(docs, similarity).rows.select("digest", "copies", "class_id", "class_size")
     return restore(
         weighted_lookup(keyed, classes, "digest", "copies", "place"),
-        class_id=F.coalesce("class_id", "document.doc_id"),
+        class_id=F.coalesce("class_id", given("doc_id")),
         class_size=F.coalesce("class_size", F.lit(1)),
     )
 
@@ -46,7 +46,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """Exactly one row of each class of `near_duplicate_classes`: one with the smallest id, nulls last."""
     replaced = _classes(docs, similarity).rows.where(F.col("digest") != F.col("kept_digest"))
     # Spark applies a filter on the first row number before the shuffle too, so copies don't pile up.
-    copies = Window.partitionBy("digest").orderBy(F.asc_nulls_last("document.doc_id"))
+    copies = Window.partitionBy("digest").orderBy(F.asc_nulls_last(given("doc_id")))
     originals = set_aside(docs, digest=_digest()).withColumn("copy", F.row_number().over(copies)).where("copy = 1")
     return restore(originals.join(replaced.select("digest").hint("shuffle_hash"), "digest", "left_anti"))
 
@@ -74,7 +74,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> Materialized:
             components = store(connected_components(links), "components")
 
         texts = docs.groupBy(_digest().alias("digest")).agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
-        labelled = texts.join(components.for_join().withColumnRenamed("node", "digest"), "digest", "left")
+        labelled = texts.join(components.rows.withColumnRenamed("node", "digest"), "digest", "left")
         grouped = labelled.where("copies > 1 OR component IS NOT NULL")
         members = store(grouped.withColumn("component", F.coalesce("component", "digest")), "members").rows
         classes = members.groupBy("component").agg(

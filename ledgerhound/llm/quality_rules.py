@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.llm import arrays, blocks, quantile_sketch, texts
-from ledgerhound.llm.documents import restore, set_aside
+from ledgerhound.llm.documents import given, restore, set_aside
 from ledgerhound.operators.joins import measured_lookup
 from ledgerhound.sources.scratch import materialize
 
@@ -58,9 +58,7 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3
     any other. Repeated rows all count and get one verdict. The new columns replace any of the same
     name, and `text` is left out; `keep_passing` returns the texts.
     """
-    measured = set_aside(docs, group=_group(), counts=_counts())
-    measured = measured.withColumn("document", F.col("document").dropFields("text"))
-    measured = materialize(measured, "counts").rows
+    measured = materialize(set_aside(docs, group=_group(), counts=_counts()).drop(given("text")), "counts").rows
     judged = _judge(measured, thresholds(sketch_ratios(measured, rules), rules, reach, min_group), rules)
     verdicts = {name: F.col(name) for name in ("base_failed", "kept", "failed_rules")}
     return restore(judged, **{name: F.col("counts")[name] for name in COUNTS}, **verdicts)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.llm import arrays, blocks, minimizers, suffix_sorting
-from ledgerhound.llm.documents import KEY_TYPE, document_key, restore, set_aside
+from ledgerhound.llm.documents import KEY_TYPE, document_key, given, restore, set_aside
 from ledgerhound.operators.joins import measured_lookup, weighted_lookup
 from ledgerhound.sources.scratch import materialize, workspace
 
@@ -42,7 +42,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_bucket_segments: i
     if min_bytes < 1 or max_bucket_segments < 1:
         raise ValueError("min_bytes and max_bucket_segments must be positive")
     keyed = set_aside(docs, key=document_key())
-    content = F.coalesce(F.col("document.text"), F.lit("")).cast("binary")
+    content = F.coalesce(given("text"), F.lit("")).cast("binary")
     strings = keyed.select("key", content.alias("content"), F.lit(1).cast("long").alias("copies"))
     repeats = _repeats(strings, min_bytes, max(1, 2 * min_bytes // 3), max_bucket_segments)
     remove = blocks.block_udf(_remove_spans, f"spans {SPANS}, kept binary")
