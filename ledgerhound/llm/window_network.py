@@ -71,7 +71,7 @@ def log_probabilities(layers: SimpleNamespace, prior: np.ndarray, tokens: np.nda
 def gradient(layers: SimpleNamespace, prior: np.ndarray, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The gradient of the summed negative `log_probabilities`, laid out like the weights."""
     flat = np.zeros(descent.weight_count(SHAPES), layers.output.dtype)
-    slopes = descent.named_views(flat, SHAPES)
+    slopes, input_errors = descent.named_views(flat, SHAPES), np.empty((len(places), len(layers.hidden)), flat.dtype)
     for first in range(0, len(places), PLACES_AT_ONCE):
         state = _forward(layers, prior, tokens, places[first : first + PLACES_AT_ONCE])
         error = np.einsum("ij,i->ij", state.odds, 1 / state.totals).reshape(-1, 2 * SIDE)
@@ -80,7 +80,8 @@ def gradient(layers: SimpleNamespace, prior: np.ndarray, tokens: np.ndarray, pla
         slopes.output += state.hidden.T @ error
         slopes.hidden += state.inputs.T @ hidden_error
         slopes.hidden_bias += np.einsum("ij->j", hidden_error)
-        input_error = (hidden_error @ layers.hidden.T).reshape(-1, EMBEDDING)
-        for slope, part in zip(slopes.embeddings.T, input_error.T):
-            np.add.at(slope, state.context.ravel(), part)
+        input_errors[first : first + PLACES_AT_ONCE] = hidden_error @ layers.hidden.T
+    context = tokens.take(places[:, None] + NEIGHBOURS).ravel()
+    for dimension, errors in enumerate(input_errors.reshape(-1, EMBEDDING).T):
+        slopes.embeddings[:, dimension] = np.bincount(context, errors, TOKENS + 1)
     return flat
