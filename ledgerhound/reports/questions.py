@@ -24,11 +24,11 @@ def top_critical(cases: DataFrame, customers: DataFrame, limit: int = 10) -> Dat
     largest_first = [F.desc("amount"), "transaction_id"]
     critical = cases.where(is_pending() & (F.col("risk_score") >= CRITICAL_SCORE))
     shown = critical.select("transaction_id", "customer_id", "amount")
-    largest = materialize(shown.orderBy(*largest_first).limit(limit), "largest").for_join()
-    # Spark moves this semi-join below a summary that is still to be made, so no other sender is counted.
-    theirs = customers.join(largest, "customer_id", "left_semi")
+    top = materialize(shown.orderBy(*largest_first).limit(limit), "largest", senders=F.collect_set("customer_id"))
+    # A filter on these few names reaches the scan, so a summary that is still to be made counts no others.
+    theirs = customers.where(F.col("customer_id").isin(top.figures["senders"]))
     drains = theirs.select("customer_id", F.col("account_drained_count").alias("sender_prior_drains"))
-    joined = drains.join(largest, "customer_id").select(*largest.columns, "sender_prior_drains")
+    joined = drains.join(top.for_join(), "customer_id").select(*shown.columns, "sender_prior_drains")
     return joined.orderBy(*largest_first).limit(limit)
 
 

@@ -82,8 +82,8 @@ def test_a_range_of_days_reaches_the_ledger_scan(spark, small_dir, query, first,
 
 
 def test_only_the_senders_of_the_top_cases_are_aggregated(spark, small_dir, as_if_large):
-    plan = plan_of(questions.top_critical(spark, small_dir))
-    assert plan.rindex("HashAggregate") < plan.index("LeftSemi")
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        assert re.search(r"PushedFilters: .*In\(nameorig,", plan_of(questions.top_critical(spark, small_dir)))
 
 
 def test_exploring_scans_the_ledger_four_times_at_most(spark, sample_dir, plans):
