@@ -6,6 +6,7 @@ A view names exactly the folders of one version, so it never shows an earlier ve
 import re
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from ledgerhound.sources import files
 from ledgerhound.sources.table import StoredTable
@@ -23,13 +24,13 @@ def define_view(spark: SparkSession, database: str, name: str, statement: str) -
     spark.sql(f"{'ALTER' if spark.catalog.tableExists(view) else 'CREATE'} VIEW {view} AS {statement}")
 
 
-def select_statement(table: StoredTable) -> str:
-    """SQL for what `table.read()` returns now."""
+def select_statement(table: StoredTable, columns: StructType) -> str:
+    """SQL for these columns of what `table.read()` returns now."""
     version = table.version()
     if not version.folders:
-        nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in table.schema)
+        nulls = ", ".join(f"CAST(NULL AS {field.dataType.simpleString()}) AS {field.name}" for field in columns)
         return f"SELECT {nulls} WHERE false"
-    statement = f"SELECT {', '.join(table.schema.names)} FROM {_scan(table.spark, table.path, version.folders)} AS kept"
+    statement = f"SELECT {', '.join(columns.names)} FROM {_scan(table.spark, table.path, version.folders)} AS kept"
     if version.retired:
         statement += f" ANTI JOIN {_scan(table.spark, table.retired_path, version.retired)} AS retired"
         statement += f" ON kept.{table.key} = retired.{table.key} AND kept.write < retired.write"

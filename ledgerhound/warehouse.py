@@ -24,8 +24,16 @@ CUSTOMER_TABLE = "customer_summary"
 CASE_TABLE = "fraud_investigation"
 DAILY_TABLE = "daily_fraud_summary"
 HOURLY_TABLE = "hourly_fraud_summary"
-TABLE_NAMES = (TYPE_TABLE, FACT_TABLE, CUSTOMER_TABLE, CASE_TABLE, DAILY_TABLE, HOURLY_TABLE)
-RELATION_NAMES = (*TABLE_NAMES, *views.CATALOG_VIEWS)
+# The columns that readers see. A stored table may have more, for its own updates.
+TABLE_SCHEMAS = {
+    TYPE_TABLE: schemas.TRANSACTION_TYPES,
+    FACT_TABLE: schemas.FACT,
+    CUSTOMER_TABLE: schemas.CUSTOMERS,
+    CASE_TABLE: schemas.CASES,
+    DAILY_TABLE: schemas.DAILY,
+    HOURLY_TABLE: schemas.HOURLY,
+}
+RELATION_NAMES = (*TABLE_SCHEMAS, *views.CATALOG_VIEWS)
 
 
 class Warehouse:
@@ -142,7 +150,7 @@ class StoredWarehouse(Warehouse):
         self.live_mule_accounts = self._table("live/mule_accounts", schemas.MULE_ACCOUNTS)
 
     def _table(self, name: str, schema: StructType, **layout) -> StoredTable:
-        after_write = partial(self._republish, name) if name in TABLE_NAMES else None
+        after_write = partial(self._republish, name) if name in TABLE_SCHEMAS else None
         return StoredTable(self.spark, f"{self.location}/{name}", schema, after_write=after_write, **layout)
 
     def publish_as(self, database: str) -> None:
@@ -163,7 +171,7 @@ class StoredWarehouse(Warehouse):
     def _republish(self, name: str, table: StoredTable) -> None:
         for database in filter(str.isidentifier, files.names_in(self.spark, f"{self.location}/_published")):
             if self.spark.catalog.databaseExists(database):
-                catalog.define_view(self.spark, database, name, catalog.select_statement(table))
+                catalog.define_view(self.spark, database, name, catalog.select_statement(table, TABLE_SCHEMAS[name]))
 
     def operational_relations(self) -> dict[str, DataFrame]:
         """What jobs and streams keep beside the warehouse proper, by the names to give them in SQL."""

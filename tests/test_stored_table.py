@@ -57,7 +57,7 @@ def test_an_upsert_retires_only_earlier_rows_and_rewrites_no_file(spark, table):
     current = [(1, "a"), (1, "g"), (2, "f"), (3, "h"), (12, "c")]
     assert stored_files < set(table.read().inputFiles())
     assert_same_rows(table.read(), current)
-    assert_same_rows(spark.sql(catalog.select_statement(table)), current)
+    assert_same_rows(spark.sql(catalog.select_statement(table, NOTES)), current)
     assert table.fold_in_upserts().retired == []
     assert_same_rows(table.read(), current)
 
