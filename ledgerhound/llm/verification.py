@@ -27,10 +27,13 @@ def verified_links(members: DataFrame, profiles: DataFrame, similarity: Similari
     form a forest.
     """
     is_probe, tile, probe_tiles = F.col("is_probe"), F.col("tile"), F.col("probe_tiles")
+    # A profile cannot be split, so a huge one fills just one tile.
+    share = F.least(F.col("bytes") / TILE_BYTES, F.lit(1))
     layouts = members.groupBy("group").agg(
         F.count("*").alias("count"),
-        F.ceil(F.sum(F.when(is_probe, F.col("bytes")).otherwise(0)) / TILE_BYTES).alias("probe_tiles"),
-        F.ceil(F.sum(F.when(is_probe, 0).otherwise(F.col("bytes"))) / TILE_BYTES).alias("other_tiles"),
+        F.count_if(is_probe).alias("probes"),
+        F.ceil(F.sum(F.when(is_probe, share).otherwise(0))).alias("probe_tiles"),
+        F.ceil(F.sum(F.when(is_probe, 0).otherwise(share))).alias("other_tiles"),
     )
     placed = members.withColumn("lot", F.xxhash64("group", "digest"))
     probed = weighted_lookup(placed, layouts.where((probe_tiles > 0) & (F.col("count") > 1)), "group", "count", "lot")
@@ -38,7 +41,7 @@ def verified_links(members: DataFrame, profiles: DataFrame, similarity: Similari
     own_tile = F.when(is_probe, F.pmod("lot", probe_tiles)).otherwise(probe_tiles + F.pmod("lot", "other_tiles"))
     partners = F.sequence(F.lit(0), probe_tiles + F.when(is_probe, F.col("other_tiles")).otherwise(0) - 1)
     meetings = probed.where(probe_tiles > 0).withColumn("tile", own_tile).withColumn("partner", F.explode(partners))
-    seats = meetings.select(
+    seats = meetings.where("partner != tile OR probes > 1").select(
         F.xxhash64("group", F.least(tile, "partner"), F.greatest(tile, "partner")).alias("meeting"),
         (tile <= F.col("partner")).alias("asks"),
         (tile >= F.col("partner")).alias("answers"),
