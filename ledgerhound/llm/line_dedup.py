@@ -41,9 +41,11 @@ def delete_repeated_runs(docs: DataFrame, min_lines: int = 3, min_bytes: int = 2
         doomed = _later(runs).select("key", F.explode(F.sequence("first_line", "last_line")).alias("line_no"))
         deletions = materialize(doomed.groupBy("key").agg(F.collect_set("line_no").alias("deleted")), "deletions")
 
+    # The deletions grow with the corpus and Parquet understates their size, so they are never broadcast.
+    joined = set_aside(docs, key=document_key()).join(deletions.rows.hint("merge"), "key", "left")
     text, deleted = given("text"), F.col("deleted")
     return restore(
-        set_aside(docs, key=document_key()).join(deletions.rows, "key", "left"),
+        joined,
         text=F.when(deleted.isNull(), text).otherwise(_without_lines(text, deleted)),
         n_lines=F.when(text != "", F.size(F.split(text, "\n"))).otherwise(0),
         n_deleted_lines=F.coalesce(F.array_size(deleted), F.lit(0)),
