@@ -90,10 +90,12 @@ def _slice_ends(stored: DataFrame, slice_edges: int) -> list[int]:
 def _sweep(edges: DataFrame, earlier: list[Materialized], store: Store) -> list[Materialized]:
     """The arrivals that one slice adds to the `earlier` ones, pass by pass."""
     if earlier:
-        reached = read_together(earlier)
-        useful = edges.join(reached.select(F.col("node").alias("target")), "target", "left_anti")
-        known = useful.join(reached.toDF("source", "since"), "source", "left")
-        edges = store(known.withColumn("is_start", F.expr("is_start OR since IS NOT NULL")).drop("since"), "slice").rows
+        reached = read_together(earlier).groupBy("node").agg(F.min("step"))
+        for end, other_end in (("target", "source"), ("source", "target")):
+            edges = salted_lookup(edges, reached.toDF(end, f"{end}_since"), [end], spread_by=[other_end, "step"])
+        useful = edges.where(F.isnull("target_since"))
+        starts = F.col("is_start") | F.isnotnull("source_since")
+        edges = store(useful.select("block", "source", "target", "step", starts.alias("is_start")), "slice").rows
     passes, marked = [], edges.withColumn("taken", F.col("is_start"))
     while True:
         blocks = marked.select("block", "source", "target", "step", "taken").repartition("block")
