@@ -5,13 +5,25 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhound.llm import arrays
 
 # Small enough for the processor's cache, and large enough to outweigh the cost of a NumPy call.
 BLOCK_BYTES = 1 << 20
+BATCH_BYTES = 4 << 20
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python in batches of 4 MB, unless the session has a limit of its own.
+
+    By default a batch of texts has up to 64 MB, which both the JVM and a worker hold outside the heap
+    several times over. The setting stays, because the operators' results are computed later.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
 
 
 def _sizes(column: pa.Array) -> np.ndarray:
@@ -35,6 +47,7 @@ def block_udf(function: Callable[..., pa.Array], return_type: str) -> Callable[.
             for rows in arrays.portions(_sizes(columns[0]), BLOCK_BYTES):
                 yield function(*(column[rows] for column in columns))
 
+    limit_batches(SparkSession.active())
     return F.arrow_udf(by_block, return_type)
 
 
@@ -64,6 +77,7 @@ def summed_matrix(
         filled = np.flatnonzero(matrix.any(axis=1))
         yield pa.record_batch([filled, *np.ascontiguousarray(matrix[filled].T, np.float64)], ["row", *names])
 
+    limit_batches(rows.sparkSession)
     parts = rows.mapInArrow(filled_rows, ", ".join(["row long", *(f"{name} double" for name in names)]))
     added = parts.groupBy("row").agg(*(F.sum(name).alias(name) for name in names)).toArrow()
     total = np.zeros(shape)

@@ -50,6 +50,7 @@ def format_conversations(turns: DataFrame, tokenizer: Tokenizer, learn_to_stop:
     Rows are ordered by `turn` with nulls last, then by role and text; repeated rows are all kept. A
     null role or text is empty, and rows without an id form one conversation. Other columns are ignored.
     """
+    blocks.limit_batches(turns.sparkSession)
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", role, text)))
     grouped = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(in_order.alias("turns"))

@@ -29,7 +29,6 @@ from ledgerhound.sources.scratch import workspace
 # common direction, without which averaging their weights would cancel what they learned.
 SLICE_EDGES = (0, 1, 4, 16)
 END_OF_WORD = ord(" ")
-COUNTING_BLOCK_BYTES = 8 << 20
 
 
 @dataclass(frozen=True)
@@ -64,6 +63,7 @@ def train(
     Null and empty texts add nothing, repeated rows count each time, and without any text all shapes
     and bytes are equally likely. The same input in the same partitions gives the same model.
     """
+    blocks.limit_batches(docs.sparkSession)
     model = _frequency_model(docs, seed)
     sixteenth = F.pmod(F.xxhash64(F.lit(seed), "text"), SLICE_EDGES[-1])
     shape = (len(model.weights) // EMBEDDING + 1, EMBEDDING)
@@ -91,7 +91,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for block in blocks.in_blocks(batches, "text", COUNTING_BLOCK_BYTES):
+    for block in blocks.in_blocks(batches, "text", blocks.BATCH_BYTES):
         words = texts.split_words(block["text"])
         yield pa.record_batch({"word": words.distinct, "count": np.bincount(words.codes)})
 

@@ -41,6 +41,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 200, max_bucket_segments: i
     """
     if min_bytes < 1 or max_bucket_segments < 1:
         raise ValueError("min_bytes and max_bucket_segments must be positive")
+    blocks.limit_batches(docs.sparkSession)
     keyed = set_aside(docs, key=document_key())
     content = F.coalesce(given("text"), F.lit("")).cast("binary")
     strings = keyed.select("key", content.alias("content"), F.lit(1).cast("long").alias("copies"))

@@ -118,6 +118,7 @@ def profiles(distinct_texts: DataFrame, similarity: Similarity, store: Store) ->
     alone and gets no row. `bands` holds a hash for each band of the signature of all its shingles.
     """
     spark = distinct_texts.sparkSession
+    blocks.limit_batches(spark)
     with workspace(spark) as step:
         size = F.octet_length("text")
         sharded = distinct_texts.withColumn("shard", F.arrow_udf(_name_shards, "string")("digest", size))
