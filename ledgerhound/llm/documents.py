@@ -13,6 +13,7 @@ SCHEMAS = {
 }
 KEY_TYPE = "struct<id: long, digest: long>"
 _SET_ASIDE = "_given_"
+_LOTS = 2**62
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,6 +26,12 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64("text").alias("digest"))
 
 
+def bounded_sample(rows: DataFrame, size: int, *drawn_from: Column | str) -> DataFrame:
+    """Up to `size` rows, chosen by a hash of the given columns. Only about twice as many ever meet in one task."""
+    lot, share = F.pmod(F.xxhash64(*drawn_from), _LOTS), (2 * size + 100) / max(rows.count(), 1)
+    return rows.where(lot < share * _LOTS).orderBy(lot).limit(size)
+
+
 def _column(name: str) -> Column:
     return F.col(f"`{name.replace('`', '``')}`")
 

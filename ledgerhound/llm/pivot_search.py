@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerhound.llm import arrays, blocks
+from ledgerhound.llm.documents import bounded_sample
 from ledgerhound.sources.scratch import materialize
 
 PIVOT_SAMPLE_ROWS = 2048
@@ -92,7 +93,7 @@ def _deal(rows: DataFrame, grid: dict[str, int], own: str, other: str) -> DataFr
 
 def choose_pivots(candidates: DataFrame, count: int) -> pa.ListArray:
     """Vectors that lie far apart, picked greedily from a bounded sample. They affect only the speed."""
-    sample = candidates.orderBy(F.xxhash64("vec_id"), "vector").limit(PIVOT_SAMPLE_ROWS).toArrow()
+    sample = bounded_sample(candidates, PIVOT_SAMPLE_ROWS, "vec_id", "vector").toArrow()
     vectors = pa.array([[], *sample["vector"].to_pylist()], pa.list_(pa.int64()))
     matrix = _matrices(vectors)[0].astype(np.float64)
     chosen, nearest = [], np.full(len(matrix), np.inf)

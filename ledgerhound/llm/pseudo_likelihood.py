@@ -28,6 +28,8 @@ from ledgerhound.sources.scratch import workspace
 # An epoch visits the corpus in slices between these sixteenths. The small first ones give all tasks a
 # common direction, without which averaging their weights would cancel what they learned.
 SLICE_EDGES = (0, 1, 4, 16)
+# A rarer word never becomes a token, so no more than a million words compete for the places.
+MIN_WORD_SHARE = 1e-6
 END_OF_WORD = ord(" ")
 
 
@@ -100,8 +102,10 @@ def _frequency_model(docs: DataFrame, seed: int) -> LanguageModel:
     """The model before training: exact frequencies of the words, and of the shapes and bytes of rare ones."""
     with workspace(docs.sparkSession) as store:
         counted = docs.select("text").mapInArrow(_count_words, "word string, count long")
-        counts = store(counted.groupBy("word").agg(F.sum("count").alias("count")), "words").rows
-        frequent = counts.where("count > 1").orderBy(F.desc("count"), "word").limit(TOKENS - texts.SHAPES).toArrow()
+        stored = store(counted.groupBy("word").agg(F.sum("count").alias("count")), "words", total=F.sum("count"))
+        counts, too_rare = stored.rows, max(1, MIN_WORD_SHARE * (stored.figures["total"] or 0))
+        by_frequency = counts.where(F.col("count") > too_rare).orderBy(F.desc("count"), "word")
+        frequent = by_frequency.limit(TOKENS - texts.SHAPES).toArrow()
         words = frequent["word"].combine_chunks()
         shapes, spelled = 1 + blocks.summed_matrix(counts, partial(_tally_rare_words, words), (256, 2)).T
     tokens = np.concatenate([shapes[: texts.SHAPES], frequent["count"].to_numpy()])

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.llm import arrays, blocks, descent, random_indexing
+from ledgerhound.llm.documents import bounded_sample
 
 HIDDEN_UNITS = 32
 STEPS, BATCH_ROWS, LEARNING_RATE, WEIGHT_DECAY = 2000, 128, 0.01, 1e-4
@@ -69,12 +70,12 @@ def _training_sample(
     def pooled(block: pa.Array) -> pa.Array:
         return arrays.to_binary(random_indexing.pool(vectors, block).ravel(), width * np.arange(len(block) + 1))
 
-    draw = [F.xxhash64(F.lit(seed), "doc_id"), "doc_id"]
+    draw = [F.lit(seed), "doc_id"]
     usable = labels.where(F.col("quality").isin(0, 1) & F.isnotnull("doc_id"))
-    chosen = usable.groupBy("doc_id").agg(F.avg("quality").alias("target")).orderBy(*draw).limit(max_rows)
+    chosen = bounded_sample(usable.groupBy("doc_id").agg(F.avg("quality").alias("target")), max_rows, *draw)
     labelled = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     examples = labelled.select("doc_id", "target", blocks.block_udf(pooled, "binary")("text").alias("features"))
-    sample = examples.distinct().orderBy(*draw, "features").limit(max_rows).toArrow()
+    sample = examples.distinct().orderBy(F.xxhash64(*draw), "features").limit(max_rows).toArrow()
     features, _ = arrays.from_binary(sample["features"], np.float32)
     return features.reshape(-1, width).astype(np.float64), sample["target"].to_numpy()
 

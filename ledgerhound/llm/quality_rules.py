@@ -58,7 +58,7 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3
     any other. Repeated rows all count and get one verdict. The new columns replace any of the same
     name, and `text` is left out; `keep_passing` returns the texts.
     """
-    measured = materialize(set_aside(docs, group=_group(), counts=_counts()).drop(given("text")), "counts").rows
+    measured = materialize(_measure(docs).drop(given("text")), "counts").rows
     judged = _judge(measured, thresholds(sketch_ratios(measured, rules), rules, reach, min_group), rules)
     verdicts = {name: F.col(name) for name in ("base_failed", "kept", "failed_rules")}
     return restore(judged, **{name: F.col("counts")[name] for name in COUNTS}, **verdicts)
@@ -66,17 +66,14 @@ def apply_rules(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3
 
 def keep_passing(docs: DataFrame, rules: Sequence[Rule] = RULES, reach: float = 3.0, min_group: int = 30) -> DataFrame:
     """The rows that `apply_rules` keeps, unchanged. Texts are counted twice, which costs less than moving them."""
-    measured = set_aside(docs, group=_group(), counts=_counts())
+    measured = _measure(docs)
     sketches = materialize(sketch_ratios(measured, rules), "sketches").rows
     return restore(_judge(measured, thresholds(sketches, rules, reach, min_group), rules).where("kept"))
 
 
-def _group() -> Column:
-    return F.struct("lang", "source")
-
-
-def _counts() -> Column:
-    return blocks.block_udf(count_block, ", ".join(f"{name} long" for name in (*COUNTS, "n_lines")))("text")
+def _measure(docs: DataFrame) -> DataFrame:
+    counts = blocks.block_udf(count_block, ", ".join(f"{name} long" for name in (*COUNTS, "n_lines")))
+    return set_aside(docs, group=F.struct("lang", "source"), lot=F.xxhash64("doc_id"), counts=counts("text"))
 
 
 def _base_failed() -> Column:
@@ -114,7 +111,7 @@ def _judge(measured: DataFrame, limits: DataFrame, rules: Sequence[Rule]) -> Dat
         too_low = (rule.ratio() < fences["lower"]) & F.lit(rule.has_lower_limit)
         return F.when(too_low | (rule.ratio() > fences["upper"]), rule.name)
 
-    joined = measured_lookup(measured, materialize(limits, "limits"), ["group"], spread_by=["counts"])
+    joined = measured_lookup(measured, materialize(limits, "limits"), ["group"], spread_by=["lot"])
     failed = F.array_compact(F.array(*map(name_if_failed, rules)))
     kept = ~_base_failed() & (F.size(failed) == 0)
     return joined.withColumns({"base_failed": _base_failed(), "kept": kept, "failed_rules": failed})

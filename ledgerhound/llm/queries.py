@@ -82,7 +82,7 @@ FROM scored QUALIFY rank <= 5
 
 def removed_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document lies in repeated strings of 200 bytes, and a digest of what remains."""
-    cleaned = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    cleaned = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
     removed = F.aggregate("removed_spans", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
     return cleaned.select(
         "doc_id",

@@ -131,8 +131,12 @@ def profiles(distinct_texts: DataFrame, similarity: Similarity, store: Store) ->
         by_bucket = sent.repartition(buckets, "bucket").groupBy("bucket")
         answers = step(by_bucket.applyInArrow(_answer_shards, "shard string, hashes binary, counts binary"), "answers")
         shards, known = (side.rows.repartition(buckets, "shard").groupBy("shard") for side in (stored, answers))
-        profile = partial(_profile_shard, similarity, stored.count)
-        return store(shards.cogroup(known).applyInArrow(lambda a, b: profile(a, b), PROFILE_TYPE), "profiles")
+        text_count = stored.count
+
+        def profile(shard: pa.Table, frequencies: pa.Table) -> pa.Table:
+            return _profile_shard(similarity, text_count, shard, frequencies)
+
+        return store(shards.cogroup(known).applyInArrow(profile, PROFILE_TYPE), "profiles")
 
 
 def _name_shards(digests: pa.Array, sizes: pa.Array) -> pa.Array:
