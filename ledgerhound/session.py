@@ -3,8 +3,9 @@
 No result depends on them: every function in the library also works with a session of your own.
 """
 
+import threading
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,6 +20,10 @@ RECOMMENDED_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For each setting that is changed just now: its original value, followed by those of the open blocks.
+_VALUES_IN_FORCE: dict[tuple[SparkSession, str], list[str | None]] = {}
+_SETTINGS_LOCK = threading.Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Get or create the session. Leave `master` out under spark-submit, which supplies it."""
@@ -30,15 +35,24 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 @contextmanager
 def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Change settings of a session for the length of a block."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
+    """Change settings of a session for the length of a block. Blocks of several threads may overlap."""
+    with ExitStack() as stack:
         for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
+            with _SETTINGS_LOCK:
+                values = _VALUES_IN_FORCE.get((spark, name)) or [spark.conf.get(name, None)]
                 spark.conf.set(name, value)
+                _VALUES_IN_FORCE[spark, name] = [*values, value]
+            stack.callback(_withdraw, spark, name, value)
+        yield
+
+
+def _withdraw(spark: SparkSession, name: str, value: str) -> None:
+    with _SETTINGS_LOCK:
+        original, *others = _VALUES_IN_FORCE.pop((spark, name))
+        del others[max(at for at, other in enumerate(others) if other == value)]
+        if others:
+            _VALUES_IN_FORCE[spark, name] = [original, *others]
+        if (current := [original, *others][-1]) is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, current)

@@ -1,4 +1,5 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
@@ -47,11 +48,23 @@ def odd_dir(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(scope="session")
+def large_table_paths(spark):
+    """A context in which small tables take the paths of large ones: nothing fits a broadcast, and few keys do."""
+
+    @contextmanager
+    def context():
+        with pytest.MonkeyPatch.context() as patch:
+            patch.setattr(scratch, "BROADCAST_MAX_ROWS", 0)
+            patch.setattr(joins, "HEAVY_KEYS", 2)
+            patch.setattr(joins, "HEAVY_FROM_ROWS", 5)
+            with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+                yield
+
+    return context
+
+
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small tables take the paths of large ones: nothing fits a broadcast, and few keys do."""
-    monkeypatch.setattr(scratch, "BROADCAST_MAX_ROWS", 0)
-    monkeypatch.setattr(joins, "HEAVY_KEYS", 2)
-    monkeypatch.setattr(joins, "HEAVY_FROM_ROWS", 5)
-    with temporary_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+def as_if_large(large_table_paths):
+    with large_table_paths():
         yield

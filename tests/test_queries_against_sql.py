@@ -1,5 +1,7 @@
 """Every query that has a SQL statement returns what that statement returns."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ledgerhound.queries.catalog import all_queries
@@ -10,31 +12,65 @@ STATED = {name: query for name, query in all_queries().items() if query.sql}
 FRAUD_FIGURES = [name for name in STATED if name.startswith(("executive", "dashboard", "risk", "calibration"))]
 
 
-def check(spark, data_dir, name):
-    assert_matches_sql(STATED[name].run(spark, data_dir), data_dir, STATED[name].sql)
+def compared(request, spark, data_dir):
+    """The outcome for each selected test that uses the calling fixture. Small queries leave most cores idle."""
+
+    def check(name):
+        assert_matches_sql(STATED[name].run(spark, data_dir), data_dir, STATED[name].sql)
+
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(check, name) for name in (test.callspec.params["name"] for test in tests)}
+
+
+@pytest.fixture(scope="module")
+def on_sample_tables(request, spark, sample_dir):
+    return compared(request, spark, sample_dir)
+
+
+@pytest.fixture(scope="module")
+def on_odd_rows(request, spark, odd_dir, large_table_paths):
+    with large_table_paths():
+        return compared(request, spark, odd_dir)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, spark, tmp_path_factory):
+    return compared(request, spark, write_inputs(tmp_path_factory.mktemp("empty")))
+
+
+@pytest.fixture(scope="module")
+def without_fraud(request, spark, tmp_path_factory):
+    ledger = [payment(1), drain(2, step=30), drain(3, step=100)]
+    return compared(request, spark, write_inputs(tmp_path_factory.mktemp("honest"), ledger=ledger))
+
+
+@pytest.fixture(scope="module")
+def with_cancelling_frauds(request, spark, tmp_path_factory):
+    ledger = [drain(1, amount=-5, isfraud=1), drain(2, step=30, amount=5, isfraud=1, type="CASH_OUT")]
+    return compared(request, spark, write_inputs(tmp_path_factory.mktemp("cancelling"), ledger=ledger))
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_the_sample_tables(spark, sample_dir, name):
-    check(spark, sample_dir, name)
+def test_on_the_sample_tables(on_sample_tables, name):
+    on_sample_tables[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_odd_rows_without_broadcasts(spark, odd_dir, as_if_large, name):
-    check(spark, odd_dir, name)
+def test_on_odd_rows_without_broadcasts(on_odd_rows, name):
+    on_odd_rows[name].result()
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, tmp_path, name):
-    check(spark, write_inputs(tmp_path), name)
+def test_on_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()
 
 
 @pytest.mark.parametrize("name", FRAUD_FIGURES)
-def test_without_any_fraud(spark, tmp_path, name):
-    check(spark, write_inputs(tmp_path, ledger=[payment(1), drain(2, step=30), drain(3, step=100)]), name)
+def test_without_any_fraud(without_fraud, name):
+    without_fraud[name].result()
 
 
 @pytest.mark.parametrize("name", FRAUD_FIGURES)
-def test_with_frauds_that_cancel_out(spark, tmp_path, name):
-    ledger = [drain(1, amount=-5, isfraud=1), drain(2, step=30, amount=5, isfraud=1, type="CASH_OUT")]
-    check(spark, write_inputs(tmp_path, ledger=ledger), name)
+def test_with_frauds_that_cancel_out(with_cancelling_frauds, name):
+    with_cancelling_frauds[name].result()

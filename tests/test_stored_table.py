@@ -1,5 +1,6 @@
 """Stored tables and scratch space."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,6 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ledgerhound.schemas import INT, TEXT, schema
+from ledgerhound.session import temporary_settings
 from ledgerhound.sources import catalog, files
 from ledgerhound.sources.literals import literal_rows
 from ledgerhound.sources.scratch import scratch_path, workspace
@@ -121,6 +123,16 @@ def test_waves_have_exactly_the_size_asked_for_however_many_there_are(spark):
     assert_same_rows(rows, sum(waves, []))
 
 
+def test_a_setting_is_restored_when_the_last_of_overlapping_blocks_ends(spark):
+    name = "spark.ledgerhound.made.up"
+    with ExitStack() as first, ExitStack() as second:
+        first.enter_context(temporary_settings(spark, {name: "1"}))
+        second.enter_context(temporary_settings(spark, {name: "2"}))
+        first.close()
+        assert spark.conf.get(name) == "2"
+    assert spark.conf.get(name, None) is None
+
+
 def session_with(master, folder):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     return SimpleNamespace(conf={"spark.checkpoint.dir": folder}, sparkContext=context)
