@@ -23,6 +23,8 @@ from ledgerhound.sources.scratch import Materialized, Store, workspace
 
 # The text in one shard, and the text whose shingles fill one bucket.
 SHARD_BYTES = 4 << 20
+# Shards and buckets are few and large, so it takes this many times the usual tasks to even them out.
+MORE_TASKS = 4
 SHINGLES_AT_ONCE = 512
 PROFILE_TYPE = "digest string, total double, shared double, hashes binary, weights binary, bands array<long>"
 
@@ -123,14 +125,16 @@ def profiles(distinct_texts: DataFrame, similarity: Similarity, store: Store) ->
         size = F.octet_length("text")
         sharded = distinct_texts.withColumn("shard", F.arrow_udf(_name_shards, "string")("digest", size))
         stored = step(sharded, "texts", size=F.coalesce(F.sum(size), F.lit(0)))
-        buckets = max(stored.figures["size"] // SHARD_BYTES, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        usual_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        buckets = max(stored.figures["size"] // SHARD_BYTES, usual_tasks)
+        tasks = min(buckets, MORE_TASKS * usual_tasks)
         sent = stored.rows.select("shard", "text").mapInArrow(
             partial(_count_by_shard, similarity.shingle_words, buckets),
             "bucket long, shard string, hashes binary, counts binary",
         )
-        by_bucket = sent.repartition(buckets, "bucket").groupBy("bucket")
+        by_bucket = sent.repartition(tasks, "bucket").groupBy("bucket")
         answers = step(by_bucket.applyInArrow(_answer_shards, "shard string, hashes binary, counts binary"), "answers")
-        shards, known = (side.rows.repartition(buckets, "shard").groupBy("shard") for side in (stored, answers))
+        shards, known = (side.rows.repartition(tasks, "shard").groupBy("shard") for side in (stored, answers))
         text_count = stored.count
 
         def profile(shard: pa.Table, frequencies: pa.Table) -> pa.Table:
