@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from ledgerhound.operators import scoring
+from ledgerhound.operators import cases, scoring
 from ledgerhound.plans import loading, updates
 from ledgerhound.schemas import LONG, TEXT, schema
 from ledgerhound.sources.literals import literal_rows
@@ -21,16 +21,18 @@ def publish_warehouse(
     """Build at `location`, publish as the database `name`, then apply the edits and the feed.
 
     It returns the control totals that another session reads by name after the build and after the
-    updates. Running it again, also after a stop, gives the same warehouse; analysts' edits are never
-    forgotten, so such a run already shows them after its build.
+    updates. Running it again, also after a stop, gives the same totals and the same warehouse. Edits
+    from an earlier run are applied again with the given ones.
     """
     spark = ledger.sparkSession
     warehouse = StoredWarehouse(spark, location)
     loading.load_fact(warehouse, scoring.score(ledger))
+    marks = {loading.FACT_VERSION: warehouse.fact_table.version().number}
+    warehouse.case_table.replace(cases.open_cases(warehouse.fact), marks)
     loading.rebuild_stale_tables(warehouse)
     warehouse.publish_as(name)
     built = control_totals(spark.newSession(), name, "built")
-    updates.merge_case_edits(warehouse, case_updates)
+    updates.merge_case_edits(warehouse, case_updates, replay=True)
     updates.apply_feed(warehouse, feed)
     return literal_rows(spark, FIGURES, built + control_totals(spark.newSession(), name, "refreshed"))
 

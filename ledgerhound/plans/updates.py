@@ -144,15 +144,17 @@ def apply_feed(warehouse: StoredWarehouse, feed: DataFrame) -> FactChange:
     return change
 
 
-def merge_case_edits(warehouse: StoredWarehouse, case_updates: DataFrame) -> None:
+def merge_case_edits(warehouse: StoredWarehouse, case_updates: DataFrame, replay: bool = False) -> None:
     """Apply analysts' edits to the stored cases, writing only the cases that they name.
 
     The edits are put on record first, so that they outlive a rebuild of the cases and reach a case
-    that is only opened later.
+    that is only opened later. With `replay`, all edits that are already on record are applied too.
     """
-    table = warehouse.case_table
+    table, offered = warehouse.case_table, cases.to_edits(case_updates)
+    if replay:
+        offered = offered.unionByName(warehouse.edit_log.read())
     with workspace(warehouse.spark) as store:
-        edits = store(cases.latest_edits(cases.to_edits(case_updates)), "edits")
+        edits = store(cases.latest_edits(offered), "edits")
         warehouse.edit_log.append(edits.rows)
         named = table.read().join(edits.for_join(), "transaction_id", "left_semi")
         version = table.upsert(cases.apply_edits(named, edits.rows), edits.rows)

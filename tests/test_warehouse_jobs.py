@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from ledgerhound import schemas
 from ledgerhound.operators import scoring, summaries
-from ledgerhound.plans import intake, loading, updates
+from ledgerhound.plans import intake, loading, publishing, updates
 from ledgerhound.queries.catalog import all_queries
+from ledgerhound.queries.tables import PUBLISHED_WAREHOUSE_SQL
 from ledgerhound.sources import csv_files, files
 from ledgerhound.sources.csv_files import write_csv
 from ledgerhound.sources.inputs import input_path, read_input
@@ -281,3 +282,12 @@ def test_maintenance_compacts_appends_and_catches_summaries_up(spark, tmp_path):
     assert len(warehouse.fact_table.version().folders) == 1
     assert len([folder for folder in unused if "/fact_transactions/" in folder]) == 4
     assert_built_from(warehouse, tmp_path, ledger=LEDGER[:4])
+
+
+def test_publishing_again_after_a_stop_gives_the_same_totals(spark, tmp_path):
+    data_dir = write_inputs(tmp_path / "inputs", ledger=LEDGER, case_updates=EDITS, payment_feed=FEED)
+    inputs = [read_input(spark, data_dir, name) for name in ("ledger", "case_updates", "payment_feed")]
+    with stopping_at("customer_summary/_versions/00000002"):
+        publishing.publish_warehouse(*inputs, str(tmp_path / "warehouse"), "resumed")
+    totals = publishing.publish_warehouse(*inputs, str(tmp_path / "warehouse"), "resumed")
+    assert_matches_sql(totals, data_dir, PUBLISHED_WAREHOUSE_SQL)
