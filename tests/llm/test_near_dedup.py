@@ -11,6 +11,7 @@ from ledgerhound.llm import verification, weighted_minhash
 from ledgerhound.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from ledgerhound.llm.weighted_minhash import Similarity
 from tests.llm.corpora import AWKWARD_TEXTS, by_id, documents, edited, prose, table, with_clashing_columns
+from tests.test_query_plans import plan_of
 
 
 def plain_classes(texts, threshold=0.8):
@@ -81,3 +82,10 @@ def test_exactly_one_row_of_each_class_stays(spark):
 
 def test_an_empty_table(spark):
     assert classes_of(documents(spark, [])) == []
+
+
+def test_texts_are_not_shuffled_for_a_caller_who_wants_only_the_classes(spark, as_if_large, tmp_path):
+    documents(spark, [prose(1), prose(1)]).write.parquet(str(tmp_path / "documents"))
+    classes = near_duplicate_classes(spark.read.parquet(str(tmp_path / "documents"))).select("doc_id", "class_id")
+    plan = plan_of(classes)
+    assert "_given_doc_id" in plan and "_given_text" not in plan
