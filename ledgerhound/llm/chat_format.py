@@ -3,6 +3,9 @@
 A conversation is rendered whole and encoded once, so its tokens are the ones that a model sees at
 inference. The mask comes from the tokens' offsets: a binary search finds the first and the last
 token of each turn that is to be learned.
+
+A conversation too long for one task is cut between turns. No token crosses the edge of a turn, so
+its parts, laid end to end, have exactly the text, the tokens and the mask of the whole.
 """
 
 import os
@@ -11,17 +14,25 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledgerhound.llm import arrays, blocks, chat_template
+from ledgerhound.operators.joins import measured_lookup
+from ledgerhound.operators.ranking import with_weight_before
+from ledgerhound.sources.scratch import materialize
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+# About a quarter of a million tokens. The tokenizer needs far more memory than the text that it encodes.
+PART_BYTES = 1 << 20
+# What a turn weighs besides its role and text, which bounds the number of empty turns in a part.
+TURN_OVERHEAD_BYTES = 16
+PART_COLUMNS = ("conv_id", "part", "is_whole")
 PER_TOKEN = ("token_ids", "token_starts", "token_ends", "loss_mask")
 FORMATTED_TYPE = (
-    "conv_id long, formatted string, token_ids array<int>, token_starts array<int>, token_ends array<int>,"
-    " loss_mask array<boolean>"
+    "conv_id long, part long, is_whole boolean, formatted string, token_ids array<int>, token_starts array<int>,"
+    " token_ends array<int>, loss_mask array<boolean>"
 )
 
 
@@ -39,40 +50,80 @@ def load_tokenizer(path: str | None = None) -> Tokenizer:
     return tokenizer
 
 
-def format_conversations(turns: DataFrame, tokenizer: Tokenizer, learn_to_stop: bool = False) -> DataFrame:
+def format_conversations(
+    turns: DataFrame, tokenizer: Tokenizer, learn_to_stop: bool = False, part_bytes: int = PART_BYTES
+) -> DataFrame:
     """One row for each `conv_id` of the rows (`conv_id`, `turn`, `role`, `text`).
 
     It holds the `formatted` text and four lists with an entry per token: `token_ids`, `token_starts`
     and `token_ends` in code points, and `loss_mask`. The mask covers exactly the assistant's texts,
-    and with `learn_to_stop` also the marker that ends each. A conversation is one row and one
-    encoding, so like a document it has to fit in a task's memory.
+    and with `learn_to_stop` also the marker that ends each.
+
+    A conversation of up to `part_bytes` has `is_whole` set. A longer one comes in rows of about that
+    size, in ascending `part` from 0, each with offsets into its own text. A turn is never cut, so
+    like a document it has to fit in a task's memory.
 
     Rows are ordered by `turn` with nulls last, then by role and text; repeated rows are all kept. A
     null role or text is empty, and rows without an id form one conversation. Other columns are ignored.
     """
+    if part_bytes < 1:
+        raise ValueError("part_bytes must be positive")
     blocks.limit_batches(turns.sparkSession)
+    in_order = F.sort_array(F.collect_list("entry"))
+    grouped = _in_parts(turns, part_bytes).groupBy(*PART_COLUMNS).agg(in_order.alias("turns"))
+    parts = grouped.select(*PART_COLUMNS, F.col("turns.role").alias("roles"), F.col("turns.text").alias("texts"))
+    return parts.mapInArrow(partial(_format, tokenizer, learn_to_stop), FORMATTED_TYPE)
+
+
+def _entry_bytes() -> Column:
+    return F.octet_length("entry.role") + F.octet_length("entry.text") + TURN_OVERHEAD_BYTES
+
+
+def _in_parts(turns: DataFrame, part_bytes: int) -> DataFrame:
+    """Each row as an `entry` that sorts in the order of the turns, with the `PART_COLUMNS` of its part."""
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
-    in_order = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", role, text)))
-    grouped = turns.groupBy(F.col("conv_id").cast("long").alias("conv_id")).agg(in_order.alias("turns"))
-    conversations = grouped.select("conv_id", F.col("turns.role").alias("roles"), F.col("turns.text").alias("texts"))
-    return conversations.mapInArrow(partial(_format, tokenizer, learn_to_stop), FORMATTED_TYPE)
+    entry = F.struct(F.isnull("turn").alias("is_unnumbered"), "turn", role, text)
+    # As a struct, a null id joins like any other.
+    conversation = F.struct(F.col("conv_id").cast("long").alias("conv_id"))
+    entries = turns.select(conversation.alias("conversation"), entry.alias("entry"))
+    sizes = entries.groupBy("conversation").agg(F.sum(_entry_bytes()).alias("bytes"))
+    too_long = materialize(sizes.where(F.col("bytes") > part_bytes), "long_conversations")
+    marked = measured_lookup(entries, too_long, ["conversation"], spread_by=["entry"])
+    is_whole = F.isnull("bytes")
+    placed = marked.where(is_whole).withColumn("bytes_before", F.lit(0))
+    if too_long.count:
+        placed = placed.unionByName(_with_bytes_before(marked.where(~is_whole)))
+    part = F.call_function("div", "bytes_before", F.lit(part_bytes))
+    return placed.select("conversation.conv_id", part.alias("part"), is_whole.alias("is_whole"), "entry")
+
+
+def _with_bytes_before(entries: DataFrame) -> DataFrame:
+    """Add the size of all earlier entries of the conversation, counted in ranges of its turns."""
+    # The bounds of the ranges are collected, so they hold only the start of a text. The sort compares all of it.
+    bounds = ["entry.is_unnumbered", "entry.turn", "entry.role", F.substring("entry.text", 1, 32)]
+    ordered = entries.repartitionByRange("conversation", *bounds).sortWithinPartitions("conversation", "entry")
+    levels = {"block": F.spark_partition_id(), "position": F.monotonically_increasing_id()}
+    numbered = materialize(ordered.withColumns(levels), "long_turns").rows
+    counted = with_weight_before(numbered, list(levels), _entry_bytes(), within=["conversation"])
+    return counted.select(*entries.columns, F.col("weight_before").alias("bytes_before"))
 
 
 def _format(tokenizer: Tokenizer, learn_to_stop: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    encode = partial(_encode, tokenizer, learn_to_stop)
     for batch in batches:
         _, text_offsets = arrays.from_binary(batch["texts"].flatten())
         sizes = np.diff(text_offsets[arrays.list_offsets(batch["texts"])])
         for rows in arrays.portions(sizes, blocks.BLOCK_BYTES):
-            conversations = map(zip, batch["roles"][rows].to_pylist(), batch["texts"][rows].to_pylist())
-            formatted, *per_token = zip(*(_encode(tokenizer, turns, learn_to_stop) for turns in conversations))
+            parts, roles, texts = (batch[name][rows].to_pylist() for name in ("part", "roles", "texts"))
+            formatted, *per_token = zip(*map(encode, parts, map(zip, roles, texts)))
             offsets = arrays.offsets_of([len(ids) for ids in per_token[0]])
             lists = [arrays.to_lists(np.concatenate(values), offsets) for values in per_token]
-            columns = [batch["conv_id"][rows], pa.array(formatted), *lists]
-            yield pa.record_batch(columns, ["conv_id", "formatted", *PER_TOKEN])
+            columns = [*(batch[name][rows] for name in PART_COLUMNS), pa.array(formatted), *lists]
+            yield pa.record_batch(columns, [*PART_COLUMNS, "formatted", *PER_TOKEN])
 
 
-def _encode(tokenizer: Tokenizer, turns: Iterable[chat_template.Turn], learn_to_stop: bool) -> tuple:
-    formatted, spans = chat_template.render(turns)
+def _encode(tokenizer: Tokenizer, learn_to_stop: bool, part: int, turns: Iterable[chat_template.Turn]) -> tuple:
+    formatted, spans = chat_template.render(turns, is_continuation=part > 0)
     encoding = tokenizer.encode(formatted, add_special_tokens=False)
     starts, ends = np.array(encoding.offsets, np.int32).T
     replies = [span for span in spans if span.role == chat_template.ASSISTANT]

@@ -39,9 +39,10 @@ def unescape(text: str) -> str:
     return re.sub(r"\\(.)", r"\1", text)
 
 
-def render(turns: Iterable[Turn]) -> tuple[str, list[Span]]:
-    """The whole conversation as one string, and the span of each turn in code points."""
-    parts, spans, closed = [BEGIN], [], len(BEGIN)
+def render(turns: Iterable[Turn], is_continuation: bool = False) -> tuple[str, list[Span]]:
+    """The turns as one string, and the span of each in code points. A continuation lacks `BEGIN`."""
+    begin = "" if is_continuation else BEGIN
+    parts, spans, closed = [begin], [], len(begin)
     for role, text in turns:
         opening, closing = TURN_MARKERS.get(role) or (OTHER_ROLE + escape(role) + OTHER_TEXT, OTHER_END)
         body = escape(text)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerhound.llm import (
+    chat_audit,
     chat_format,
     line_dedup,
     mixing,
@@ -120,17 +121,7 @@ def likelihood_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_digests(turns: DataFrame) -> DataFrame:
     """Format the conversations, read them back, and give digests of their turns and of the text to be learned."""
-    read = chat_format.read_back(chat_format.format_conversations(turns, chat_format.load_tokenizer()))
-    transcript = F.array_join(F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit(""))), "")
-    return read.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(transcript, 256).alias("turns_sha256"),
-        F.length("loss_text").cast("long").alias("loss_chars"),
-        F.sha2("loss_text", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
-        F.size("token_ids").cast("long").alias("n_tokens"),
-    )
+    return chat_audit.digests(chat_format.format_conversations(turns, chat_format.load_tokenizer()))
 
 
 def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:

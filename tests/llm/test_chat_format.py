@@ -1,11 +1,15 @@
 """Chat formatting, by exact round trips. Every chat turn here is made up for the tests."""
 
+import hashlib
+from itertools import chain
+
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ledgerhound.llm import chat_format, chat_template
+from ledgerhound.llm import chat_audit, chat_format, chat_template
+from ledgerhound.session import temporary_settings
 from tests.llm.corpora import AWKWARD_TEXTS, prose, table, with_clashing_columns
 
 HOSTILE = st.lists(st.sampled_from([*chat_template.MARKERS, *"\\[<]/s>\n é", "INST]", "[\\"]), max_size=8).map("".join)
@@ -60,5 +64,57 @@ def test_nulls_ties_and_repeated_rows(spark, tokenizer):
     assert (found[1].loss_text, found[None].loss_text) == ("", "</s>")
 
 
+def long_turns(seed):
+    """Turns in their order, with gaps, ties, copies, missing numbers and one that is longer than a part."""
+    turns = [(7 * at - 50, ("user", "assistant")[at % 2], prose(seed + at, 20)) for at in range(200)]
+    turns += [(5000, "assistant", prose(seed, 2000)), *[(5001, "assistant", "</s>\\")] * 200]
+    return turns + [(None, "tool", "the same long start of every text " + text) for text in sorted(AWKWARD_TEXTS[1:])]
+
+
+@pytest.fixture(scope="module")
+def conversations():
+    return {1: long_turns(1), None: long_turns(1000), 2: [(0, "user", "Hi"), (1, "assistant", "Hello")]}
+
+
+@pytest.fixture(scope="module")
+def in_parts(spark, tokenizer, conversations, large_table_paths):
+    rows = [(conv_id, *turn) for conv_id, turns in conversations.items() for turn in reversed(turns)]
+    turns = with_clashing_columns(table(spark, "conversations", rows))
+    with large_table_paths(), temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        parts = chat_format.format_conversations(turns, tokenizer, part_bytes=2000)
+        return spark.createDataFrame(parts.toArrow())
+
+
+def test_the_parts_of_a_long_conversation_add_up_to_one_encoding(tokenizer, conversations, in_parts):
+    rows = sorted(in_parts.collect(), key=lambda row: row.part)
+    for conv_id, turns in conversations.items():
+        parts = [row for row in rows if row.conv_id == conv_id]
+        rendered, spans = chat_template.render(turn[1:] for turn in turns)
+        whole = tokenizer.encode(rendered, add_special_tokens=False)
+        learned = {at for span in spans if span.role == "assistant" for at in range(span.start, span.end)}
+        assert "".join(part.formatted for part in parts) == rendered
+        assert list(chain(*(part.token_ids for part in parts))) == whole.ids
+        assert list(chain(*(part.loss_mask for part in parts))) == [start in learned for start, _ in whole.offsets]
+        assert {part.is_whole for part in parts} == {conv_id == 2}
+
+
+def test_only_its_last_turn_takes_a_part_over_the_limit(in_parts):
+    for part in in_parts.collect():
+        assert sum(len(turn.text.encode()) for turn in chat_template.parse(part.formatted)[:-1]) < 2000
+
+
+def test_digests_cover_all_parts_of_a_conversation(conversations, in_parts):
+    expected = set()
+    for conv_id, turns in conversations.items():
+        transcript = "".join(f"{role}\n{text}\n" for _, role, text in turns)
+        learned = "".join(text for _, role, text in turns if role == "assistant")
+        turns_digest, loss_digest = (hashlib.sha256(text.encode()).hexdigest() for text in (transcript, learned))
+        rendered, _ = chat_template.render(turn[1:] for turn in turns)
+        expected.add((conv_id, len(turns), turns_digest, len(learned), loss_digest, len(rendered)))
+    found = [tuple(row[:6]) for row in chat_audit.digests(in_parts).collect()]
+    assert len(found) == len(expected) and set(found) == expected
+
+
 def test_an_empty_table(spark, tokenizer):
-    assert formatted(spark, tokenizer, []) == {}
+    nothing = chat_format.format_conversations(table(spark, "conversations", []), tokenizer)
+    assert chat_format.read_back(nothing).collect() == chat_audit.digests(nothing).collect() == []
