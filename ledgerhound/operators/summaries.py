@@ -65,27 +65,54 @@ def customer_summary(fact: DataFrame) -> DataFrame:
     return with_customer_figures(sender_totals(fact)).select(schemas.CUSTOMERS.names)
 
 
+def hour_totals(fact: DataFrame) -> DataFrame:
+    """Per day and hour, the figures that both `days_of` and `hours_of` add up."""
+    return _added_up(_as_totals(fact), "day", "hour")
+
+
 def daily_summary(fact: DataFrame) -> DataFrame:
     """One row per day with payments. A day without fraud has amounts of 0 and no mean."""
-    totals = fact.groupBy("day").agg(
-        F.count("*").alias("total_transactions"),
-        F.count_if("is_fraud").alias("fraud_transactions"),
-        money_total(amount_lost()).alias("fraud_amount"),
-        F.max(amount_lost()).alias("highest_fraud_amount"),
-    )
+    return days_of(_as_totals(fact))
+
+
+def hourly_summary(fact: DataFrame) -> DataFrame:
+    """One row per hour of the day with payments, pooled over all days."""
+    return hours_of(_as_totals(fact))
+
+
+def days_of(totals: DataFrame) -> DataFrame:
+    """The `daily_summary` of the payments behind these `hour_totals`."""
     frauds = F.col("fraud_transactions")
-    return totals.withColumns(
+    figures = {
+        "fraud_percentage": percentage(frauds, F.col("total_transactions")),
+        "average_fraud_amount": quotient(F.col("fraud_amount"), frauds, schemas.MONEY),
+    }
+    return _added_up(totals, "day").withColumns(figures).select(schemas.DAILY.names)
+
+
+def hours_of(totals: DataFrame) -> DataFrame:
+    """The `hourly_summary` of the payments behind these `hour_totals`."""
+    frauds = F.col("fraud_transactions")
+    rate = percentage(frauds, F.col("total_transactions")).alias("fraud_rate")
+    return _added_up(totals, "hour").select("hour", frauds.alias("fraud_count"), "fraud_amount", rate)
+
+
+def _as_totals(fact: DataFrame) -> DataFrame:
+    """Each payment as the totals of a period that holds no other."""
+    return fact.withColumns(
         {
-            "fraud_percentage": percentage(frauds, F.col("total_transactions")),
-            "average_fraud_amount": quotient(F.col("fraud_amount"), frauds, schemas.MONEY),
+            "total_transactions": F.lit(1),
+            "fraud_transactions": F.when(F.col("is_fraud"), 1).otherwise(0),
+            "fraud_amount": amount_lost(),
+            "highest_fraud_amount": amount_lost(),
         }
-    ).select(schemas.DAILY.names)
+    )
 
 
-def hourly_summary(fact: DataFrame) -> DataFrame:
-    """One row per hour of the day with payments, pooled over all days."""
-    return fact.groupBy("hour").agg(
-        F.count_if("is_fraud").alias("fraud_count"),
-        money_total(amount_lost()).alias("fraud_amount"),
-        percentage(F.count_if("is_fraud"), F.count("*")).alias("fraud_rate"),
+def _added_up(totals: DataFrame, *period: str) -> DataFrame:
+    return totals.groupBy(*period).agg(
+        F.sum("total_transactions").alias("total_transactions"),
+        F.sum("fraud_transactions").alias("fraud_transactions"),
+        money_total("fraud_amount").alias("fraud_amount"),
+        F.max("highest_fraud_amount").alias("highest_fraud_amount"),
     )

@@ -90,16 +90,22 @@ def store_hourly(warehouse: StoredWarehouse, fact: DataFrame, marks: Marks | Non
     warehouse.hourly_table.replace(summaries.hourly_summary(fact), marks)
 
 
+def rebuild_stale_periods(warehouse: StoredWarehouse, fact: DataFrame, marks: Marks) -> None:
+    """Bring the daily and hourly summaries to these marks. They share the stored totals of one scan."""
+    totals = warehouse.hour_totals
+    if totals.version().marks != marks:
+        totals.replace(summaries.hour_totals(fact), marks)
+    for table, summarize in ((warehouse.daily_table, summaries.days_of), (warehouse.hourly_table, summaries.hours_of)):
+        if table.version().marks != marks:
+            table.replace(summarize(totals.read()), marks)
+
+
 def rebuild_stale_tables(warehouse: StoredWarehouse) -> None:
     """Rebuild each table that was made from another version of the fact table than the stored one."""
     fact, marks = warehouse.fact, {FACT_VERSION: warehouse.fact_table.version().number}
-    builders = [
-        (warehouse.customer_table, store_customers),
-        (warehouse.case_table, store_cases),
-        (warehouse.daily_table, store_daily),
-        (warehouse.hourly_table, store_hourly),
-    ]
-    jobs = [partial(store, warehouse, fact, marks) for table, store in builders if table.version().marks != marks]
+    builders = [(warehouse.customer_table, store_customers), (warehouse.case_table, store_cases)]
+    stale = [store for table, store in builders if table.version().marks != marks]
+    jobs = [partial(store, warehouse, fact, marks) for store in (rebuild_stale_periods, *stale)]
     run_together(warehouse.spark, [*jobs, partial(store_types, warehouse)])
 
 

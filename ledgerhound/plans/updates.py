@@ -128,17 +128,19 @@ def refresh_cases(warehouse: StoredWarehouse, change: FactChange) -> None:
         loading.store_cases(warehouse, change.fact, change.marks)
 
 
-def refresh_days(warehouse: StoredWarehouse, change: FactChange) -> None:
-    """Update the daily summary by reading only the days that changed."""
-    changed = F.col("day").isin(change.days) if change.follows(warehouse.daily_table) else F.lit(True)
-    days = warehouse.daily.where(~changed).unionByName(summaries.daily_summary(change.fact.where(changed)))
-    warehouse.daily_table.replace(days, change.marks)
+def refresh_periods(warehouse: StoredWarehouse, change: FactChange) -> None:
+    """Update the daily and hourly summaries by reading only the days that changed."""
+    totals, changed = warehouse.hour_totals, F.col("day").isin(change.days)
+    if change.follows(totals):
+        renewed = summaries.hour_totals(change.fact.where(changed))
+        totals.replace(totals.read().where(~changed).unionByName(renewed), change.marks)
+    loading.rebuild_stale_periods(warehouse, change.fact, change.marks)
 
 
 def apply_feed(warehouse: StoredWarehouse, feed: DataFrame) -> FactChange:
     """Merge a feed and bring every table that depends on the fact table in line with it."""
     change = merge_feed(warehouse, feed)
-    refreshers = (refresh_customers, refresh_cases, refresh_days)
+    refreshers = (refresh_customers, refresh_cases, refresh_periods)
     run_together(warehouse.spark, [partial(refresh, warehouse, change) for refresh in refreshers])
     loading.rebuild_stale_tables(warehouse)
     return change

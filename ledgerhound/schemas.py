@@ -155,6 +155,14 @@ HOURLY = schema(hour=INT, fraud_count=LONG, fraud_amount=MONEY_TOTAL, fraud_rate
 
 STORED_CUSTOMERS = schema(CUSTOMERS, amount_total=DecimalType(25, 2), risk_score_total=LONG)
 STORED_CASES = schema(CASES, update_seq=LONG, day=INT)
+HOUR_TOTALS = schema(
+    day=INT,
+    hour=INT,
+    total_transactions=LONG,
+    fraud_transactions=LONG,
+    fraud_amount=MONEY_TOTAL,
+    highest_fraud_amount=MONEY,
+)
 DELIVERED_FILES = schema(file_path=TEXT, state=TEXT, delivery=INT)
 CASE_EDITS = schema(schema(transaction_id=TEXT, update_seq=LONG), ANALYST_FIELDS)
 

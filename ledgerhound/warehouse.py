@@ -141,6 +141,7 @@ class StoredWarehouse(Warehouse):
         self.case_table = self._table(CASE_TABLE, schemas.STORED_CASES, partition_by="day")
         self.daily_table = self._table(DAILY_TABLE, schemas.DAILY)
         self.hourly_table = self._table(HOURLY_TABLE, schemas.HOURLY)
+        self.hour_totals = self._table("hour_totals", schemas.HOUR_TOTALS)
         self.edit_log = self._table("case_edits", schemas.CASE_EDITS)
         self.delivered_files = self._table("delivered_files", schemas.DELIVERED_FILES)
         self.rejected_payments = self._table("quarantine/payments", schemas.REJECTED_PAYMENTS)

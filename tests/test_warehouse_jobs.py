@@ -208,6 +208,17 @@ def test_updates_write_only_what_they_change(spark, tmp_path, as_if_large):
     assert (warehouse.case_table.version().rows_written, warehouse.cases.count()) == (3, 200)
 
 
+def test_a_feed_renews_both_period_summaries_from_its_own_days(spark, tmp_path, monkeypatch):
+    warehouse, correction = built(spark, tmp_path), payment(3, step=90, nameorig="D", amount=7, isfraud=1)
+    monkeypatch.setattr(summaries, "hour_totals", added_up := Mock(wraps=summaries.hour_totals))
+    updates.apply_feed(warehouse, frame(spark, schemas.PAYMENT_FEED, [correction]))
+    [call] = added_up.call_args_list
+    assert_same_rows(call.args[0], fact_of(spark, [correction]))
+    days = warehouse.daily.select("day", "total_transactions", "fraud_transactions", "fraud_amount")
+    assert_same_rows(days, [(1, 3, 0, 0), (3, 1, 0, 0), (4, 1, 1, 7)])
+    assert_same_rows(warehouse.hourly, [*((hour, 0, 0, 0) for hour in (0, 1, 2, 11)), (17, 1, 7, 100)])
+
+
 def test_several_merges_can_be_followed_up_one_by_one(spark, tmp_path):
     warehouse, later = built(spark, tmp_path), payment(7, nameorig="A")
     changes = [updates.merge_feed(warehouse, frame(spark, schemas.PAYMENT_FEED, feed)) for feed in (FEED, [later])]
