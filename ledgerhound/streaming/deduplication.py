@@ -4,11 +4,10 @@ A watermark on the time of payment would drop late payments, so there is none. A
 remembers the keys it has seen, in state that is spread over the executors' disks.
 """
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def first_of_each(stream: DataFrame, keys: list[str]) -> DataFrame:
@@ -20,13 +19,15 @@ def _thin_out_copies(stream: DataFrame, keys: list[str]) -> DataFrame:
     """Drop the copies that lie close together, before anything is shuffled.
 
     On a stream, `dropDuplicates` sends all copies of a key to one task, so a sender stuck in a loop
-    of redeliveries would hold up every batch.
+    of redeliveries would hold up every batch. Only the keys cross into Python.
     """
 
-    def first_in_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table({"_row": np.arange(batch.num_rows), **{key: batch[key] for key in keys}})
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
-            yield batch.take(firsts["_row_min"].to_numpy())
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(*columns: pa.Array) -> pa.Array:
+        rows = np.arange(len(columns[0]))
+        numbered = pa.table([rows, *columns], ["_row", *keys])
+        firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+        return pa.array(np.isin(rows, firsts["_row_min"].to_numpy()))
 
-    return stream.mapInArrow(first_in_batch, stream.schema)
+    # A row's answer depends on its neighbours, so Spark must not move this filter past another.
+    return stream.where(is_first_in_batch.asNondeterministic()(*keys))
