@@ -133,9 +133,9 @@ def requests_on(requests: DataFrame, route: str) -> DataFrame:
     return requests.where(F.col("route") == route).withColumns(keys)
 
 
-def transaction_briefs(requests: DataFrame, fact: DataFrame, customers: DataFrame) -> DataFrame:
+def transaction_briefs(requests: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Answer investigation requests. A payment that isn't found has only a request and a status."""
-    answers = lookups.find_transactions(requests_on(requests, TRANSACTION_ROUTE), fact, customers)
+    answers = lookups.find_transactions(requests_on(requests, TRANSACTION_ROUTE), warehouse)
     return with_brief(answers.withColumn("transaction_id", F.when(_is_ok(), F.col("transaction_id"))), TRANSACTION)
 
 
@@ -151,9 +151,9 @@ def period_briefs(requests: DataFrame, daily: DataFrame, days: int = DAYS_PER_PE
     return with_brief(answers.withColumn("last_day", F.when(_is_ok(), F.col("last_day"))), PERIOD)
 
 
-def customer_briefs(requests: DataFrame, customers: DataFrame) -> DataFrame:
+def customer_briefs(requests: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Answer customer-summary requests. The name asked for is kept even if it isn't found."""
-    answers = lookups.find_customers(requests_on(requests, CUSTOMER_ROUTE), customers)
+    answers = lookups.find_customers(requests_on(requests, CUSTOMER_ROUTE), warehouse)
     first = ["request_id", "customer_id"]
     return with_brief(answers.select(*first, *answers.drop(*first).columns), CUSTOMER)
 
@@ -166,11 +166,10 @@ def dashboard_briefs(requests: DataFrame) -> DataFrame:
 
 def usable_briefs(requests: DataFrame, warehouse: Warehouse) -> DataFrame:
     """request_id, route and brief of every request, of any route, that can be answered."""
-    customers = warehouse.customers
     by_route = {
-        TRANSACTION_ROUTE: transaction_briefs(requests, warehouse.fact, customers),
+        TRANSACTION_ROUTE: transaction_briefs(requests, warehouse),
         DAY_ROUTE: day_briefs(requests, warehouse.daily),
-        CUSTOMER_ROUTE: customer_briefs(requests, customers),
+        CUSTOMER_ROUTE: customer_briefs(requests, warehouse),
         DASHBOARD_ROUTE: dashboard_briefs(requests),
     }
     usable = (

@@ -41,7 +41,7 @@ def dossiers(requests: DataFrame, warehouse: Warehouse, recent: int = RECENT_PAY
 
     fact = warehouse.fact.withColumnRenamed("sender_account", "customer_id")
     involved = fact.join(asked_payments, "transaction_id", "left_semi").select("customer_id").union(asked_senders)
-    profiles = materialize(warehouse.customers.join(involved.distinct(), "customer_id", "left_semi"), "profiles").rows
+    profiles = materialize(warehouse.customers_among(materialize(involved.distinct(), "involved")), "profiles").rows
     history = materialize(_histories(fact, profiles), "histories").rows
 
     case_fields = warehouse.cases.select("transaction_id", F.lit(True).alias("has_case"), *schemas.ANALYST_FIELDS.names)

@@ -10,6 +10,8 @@ from ledgerhound.functions.json_text import is_empty_json_object, is_json_object
 from ledgerhound.functions.rounding import percentage
 from ledgerhound.functions.totals import money_total
 from ledgerhound.operators.joins import salted_lookup, weighted_lookup
+from ledgerhound.sources.scratch import materialize
+from ledgerhound.warehouse import Warehouse
 
 OK = "ok"
 NOT_FOUND = "not_found"
@@ -23,13 +25,14 @@ def answer(requests: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return found.fillna({"status": NOT_FOUND}).select("request_id", "status", *table.columns)
 
 
-def find_transactions(requests: DataFrame, fact: DataFrame, customers: DataFrame) -> DataFrame:
+def find_transactions(requests: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The payment with each requested `transaction_id`, and its sender's lifetime fraud rate."""
     shown = ["transaction_id", "amount", "risk_score", "priority", "type", "account_drained"]
-    payments = fact.join(requests.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    asked = warehouse.fact.join(requests.select("transaction_id").distinct(), "transaction_id", "left_semi")
+    payments = materialize(asked.select(*shown, F.col("sender_account").alias("customer_id")), "asked-payments")
     rated = weighted_lookup(
-        payments.select(*shown, F.col("sender_account").alias("customer_id")),
-        customers.select("customer_id", "total_transactions", "fraud_percentage"),
+        payments.rows,
+        warehouse.customers_among(payments).select("customer_id", "total_transactions", "fraud_percentage"),
         "customer_id",
         weight="total_transactions",
         row_id="transaction_id",
@@ -58,9 +61,11 @@ def find_periods(requests: DataFrame, daily: DataFrame, days: int) -> DataFrame:
     return answer(requests, periods, "last_day")
 
 
-def find_customers(requests: DataFrame, customers: DataFrame) -> DataFrame:
+def find_customers(requests: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The lifetime profile of each requested `customer_id`."""
-    return answer(requests, customers.drop("highest_transaction", "average_risk_score"), "customer_id")
+    asked = materialize(requests.select("customer_id").distinct(), "asked-senders")
+    profiles = warehouse.customers_among(asked).drop("highest_transaction", "average_risk_score")
+    return answer(requests, profiles, "customer_id")
 
 
 def check_payloads(requests: DataFrame) -> DataFrame:

@@ -18,9 +18,8 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def transaction_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts of each payment asked about, for callers that need no text."""
-    warehouse = open_warehouse(spark, data_dir)
     asked = briefs.requests_on(_requests(spark, data_dir), briefs.TRANSACTION_ROUTE)
-    return lookups.find_transactions(asked, warehouse.fact, warehouse.customers)
+    return lookups.find_transactions(asked, open_warehouse(spark, data_dir))
 
 
 TRANSACTION_LOOKUPS_SQL = f"""{WAREHOUSE}
@@ -48,7 +47,7 @@ FROM brief_requests LEFT JOIN daily ON daily.day = day_no WHERE route = 'executi
 def customer_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The profile of each sender asked about, for callers that need no text."""
     asked = briefs.requests_on(_requests(spark, data_dir), briefs.CUSTOMER_ROUTE)
-    return lookups.find_customers(asked, open_warehouse(spark, data_dir).customers)
+    return lookups.find_customers(asked, open_warehouse(spark, data_dir))
 
 
 CUSTOMER_LOOKUPS_SQL = f"""{WAREHOUSE}
@@ -60,8 +59,7 @@ FROM brief_requests LEFT JOIN customers USING (customer_id) WHERE route = 'custo
 
 def transaction_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each investigation request, the payment, its sender's fraud rate and the brief."""
-    warehouse = open_warehouse(spark, data_dir)
-    return briefs.transaction_briefs(_requests(spark, data_dir), warehouse.fact, warehouse.customers)
+    return briefs.transaction_briefs(_requests(spark, data_dir), open_warehouse(spark, data_dir))
 
 
 def day_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +117,7 @@ WHERE route IN ('investigate', 'customer-summary')
 
 def customer_briefs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each customer-summary request, the sender's lifetime profile and the brief."""
-    return briefs.customer_briefs(_requests(spark, data_dir), open_warehouse(spark, data_dir).customers)
+    return briefs.customer_briefs(_requests(spark, data_dir), open_warehouse(spark, data_dir))
 
 
 def dashboard_briefs(spark: SparkSession, data_dir: str) -> DataFrame:

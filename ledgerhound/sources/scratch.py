@@ -6,7 +6,7 @@ They live under `spark.checkpoint.dir`, so they outlast the loss of any executor
 import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import count
 from typing import Any
 
@@ -57,6 +57,10 @@ class Materialized:
         """The rows, marked for broadcast if they are small and left to a shuffle join if not."""
         return F.broadcast(self.rows) if self.is_small else self.rows
 
+    def keys_for_join(self, key: str) -> DataFrame:
+        """The distinct values of one column, marked in the same way."""
+        return replace(self, rows=self.rows.select(key).distinct()).for_join()
+
 
 def materialize(rows: DataFrame, label: str, **figures: Column) -> Materialized:
     """Write rows to scratch space and read them back, which cuts their lineage.

@@ -15,7 +15,7 @@ from ledgerhound.functions.features import is_in_days
 from ledgerhound.operators import cases, facts, scoring, summaries, views
 from ledgerhound.sources import catalog, files
 from ledgerhound.sources.inputs import read_input
-from ledgerhound.sources.scratch import scratch_path
+from ledgerhound.sources.scratch import Materialized, scratch_path
 from ledgerhound.sources.table import StoredTable
 
 TYPE_TABLE = "dim_transaction_type"
@@ -54,6 +54,10 @@ class Warehouse:
         """The same for the daily summary."""
         return self.daily.where(F.col("day").between(first_day, last_day))
 
+    def customers_among(self, wanted: Materialized) -> DataFrame:
+        """The summary rows of the senders whose `customer_id` occurs in `wanted`."""
+        return self.customers.join(wanted.keys_for_join("customer_id"), "customer_id", "left_semi")
+
     def tables(self) -> dict[str, DataFrame]:
         """The tables, by the names that SQL knows them under."""
         return {
@@ -128,6 +132,13 @@ class DerivedWarehouse(Warehouse):
     def daily_of_days(self, first_day: int, last_day: int) -> DataFrame:
         return summaries.daily_summary(self.fact_of_days(first_day, last_day))
 
+    def customers_among(self, wanted: Materialized) -> DataFrame:
+        # Without a broadcast, filtering first would shuffle every payment, and a hot sender's to one task.
+        if not wanted.is_small:
+            return super().customers_among(wanted)
+        senders = wanted.keys_for_join("customer_id").toDF("sender_account")
+        return summaries.customer_summary(self.fact.join(senders, "sender_account", "left_semi"))
+
 
 class StoredWarehouse(Warehouse):
     """The warehouse as Parquet tables under one location. A table not yet written reads as empty."""

@@ -8,7 +8,7 @@ import pytest
 
 from ledgerhound.operators.parsing import parse_ledger_lines
 from ledgerhound.plans.loading import build_warehouse
-from ledgerhound.queries import executive, features, investigation, profiles, questions, scoring
+from ledgerhound.queries import executive, features, investigation, narration, profiles, questions, scoring
 from ledgerhound.queries.catalog import all_queries
 from ledgerhound.session import temporary_settings
 from ledgerhound.sources.inputs import input_path, read_input
@@ -86,6 +86,13 @@ def test_only_the_senders_of_the_top_cases_are_aggregated(spark, small_dir, as_i
         assert re.search(r"PushedFilters: .*In\(nameorig,", plan_of(questions.top_critical(spark, small_dir)))
 
 
+@pytest.mark.parametrize("query", [narration.transaction_briefs, narration.customer_briefs])
+def test_only_the_senders_asked_about_are_aggregated(spark, small_dir, query):
+    plan = plan_of(query(spark, small_dir))
+    sources = re.findall(r"HashAggregate\(keys=\[sender_account.*partial_.*\n(?:.*- (?:Project|Filter) .*\n)*(.*)", plan)
+    assert sources and all(re.search("BroadcastHashJoin.*LeftSemi", source) for source in sources)
+
+
 def test_exploring_scans_the_ledger_four_times_at_most(spark, sample_dir, plans):
     plans.append(plan_of(profiles.explore_ledger(spark, sample_dir)))
     assert sum(len(re.findall(r"FileScan parquet \[step#", plan)) for plan in plans) in (3, 4)
