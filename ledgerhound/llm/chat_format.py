@@ -16,15 +16,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from ledgerhound.llm import arrays, blocks, chat_template
+from ledgerhound.llm.offset_tokenizer import SPLIT_PATTERN, OffsetTokenizer
 from ledgerhound.operators.joins import measured_lookup
 from ledgerhound.operators.ranking import with_weight_before
 from ledgerhound.sources.scratch import materialize
 
-DEFAULT_TOKENIZER = "byte_bpe_50k.json"
-# About a quarter of a million tokens. The tokenizer needs far more memory than the text that it encodes.
+DEFAULT_TOKENIZER = "byte_bpe_50k.tiktoken"
+# About a quarter of a million tokens. Their ids, offsets and mask take several times the space of the text.
 PART_BYTES = 1 << 20
 # What a turn weighs besides its role and text, which bounds the number of empty turns in a part.
 TURN_OVERHEAD_BYTES = 16
@@ -36,22 +36,18 @@ FORMATTED_TYPE = (
 )
 
 
-def load_tokenizer(path: str | None = None) -> Tokenizer:
-    """Read a local tokenizer file, by default `byte_bpe_50k.json` in the folder that `TOKENIZER_DIR` names.
+def load_tokenizer(path: str | None = None, split_pattern: str = SPLIT_PATTERN) -> OffsetTokenizer:
+    """Read a local file of BPE ranks, by default `byte_bpe_50k.tiktoken` in the folder that `TOKENIZER_DIR` names.
 
-    The template's markers become its only added tokens. So no token straddles the edge of a turn,
-    and no text can spell another special token of the file. Offsets cover white space too.
+    The template's markers become its only special tokens, so no token straddles the edge of a turn.
+    The tables travel with the tasks, so executors don't need the file.
     """
-    given = Tokenizer.from_file(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    tokenizer = Tokenizer(given.model)
-    for step in ("normalizer", "pre_tokenizer", "decoder"):
-        setattr(tokenizer, step, getattr(given, step))
-    tokenizer.add_special_tokens(list(chat_template.MARKERS))
-    return tokenizer
+    path = path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+    return OffsetTokenizer.from_file(path, chat_template.MARKERS, split_pattern)
 
 
 def format_conversations(
-    turns: DataFrame, tokenizer: Tokenizer, learn_to_stop: bool = False, part_bytes: int = PART_BYTES
+    turns: DataFrame, tokenizer: OffsetTokenizer, learn_to_stop: bool = False, part_bytes: int = PART_BYTES
 ) -> DataFrame:
     """One row for each `conv_id` of the rows (`conv_id`, `turn`, `role`, `text`).
 
@@ -108,7 +104,9 @@ def _with_bytes_before(entries: DataFrame) -> DataFrame:
     return counted.select(*entries.columns, F.col("weight_before").alias("bytes_before"))
 
 
-def _format(tokenizer: Tokenizer, learn_to_stop: bool, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _format(
+    tokenizer: OffsetTokenizer, learn_to_stop: bool, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     encode = partial(_encode, tokenizer, learn_to_stop)
     for batch in batches:
         _, text_offsets = arrays.from_binary(batch["texts"].flatten())
@@ -122,13 +120,12 @@ def _format(tokenizer: Tokenizer, learn_to_stop: bool, batches: Iterable[pa.Reco
             yield pa.record_batch(columns, [*PART_COLUMNS, "formatted", *PER_TOKEN])
 
 
-def _encode(tokenizer: Tokenizer, learn_to_stop: bool, part: int, turns: Iterable[chat_template.Turn]) -> tuple:
+def _encode(tokenizer: OffsetTokenizer, learn_to_stop: bool, part: int, turns: Iterable[chat_template.Turn]) -> tuple:
     formatted, spans = chat_template.render(turns, is_continuation=part > 0)
-    encoding = tokenizer.encode(formatted, add_special_tokens=False)
-    starts, ends = np.array(encoding.offsets, np.int32).T
+    ids, starts, ends = tokenizer.encode(formatted)
     replies = [span for span in spans if span.role == chat_template.ASSISTANT]
     learned = [(span.start, span.closed if learn_to_stop else span.end) for span in replies]
-    return formatted, np.array(encoding.ids, np.int32), starts, ends, overlapping_tokens(starts, ends, learned)
+    return formatted, ids, starts, ends, overlapping_tokens(starts, ends, learned)
 
 
 def overlapping_tokens(starts: np.ndarray, ends: np.ndarray, spans: list[tuple[int, int]]) -> np.ndarray:

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from tokenizers import Tokenizer
 
 from ledgerhound.llm import chat_audit, chat_format, chat_template
 from ledgerhound.session import temporary_settings
@@ -21,6 +22,22 @@ def tokenizer(tokenizer_dir):
     return chat_format.load_tokenizer()
 
 
+@pytest.fixture(scope="module")
+def peer(tokenizer_dir):
+    """The same vocabulary in another library, which tracks offsets by itself."""
+    stored = Tokenizer.from_file(f"{tokenizer_dir}/byte_bpe_50k.json")
+    peer = Tokenizer(stored.model)
+    peer.pre_tokenizer, peer.decoder = stored.pre_tokenizer, stored.decoder
+    peer.add_special_tokens(list(chat_template.MARKERS))
+    return peer
+
+
+def assert_encoded_alike(tokenizer, peer, text):
+    (ids, starts, ends), expected = tokenizer.encode(text), peer.encode(text, add_special_tokens=False)
+    assert np.array_equal(ids, expected.ids)
+    assert np.array_equal(np.column_stack([starts, ends]), expected.offsets)
+
+
 def formatted(spark, tokenizer, rows, **settings):
     turns = with_clashing_columns(table(spark, "conversations", rows))
     result = chat_format.read_back(chat_format.format_conversations(turns, tokenizer, **settings))
@@ -43,16 +60,27 @@ def test_the_binary_search_finds_the_tokens_that_a_scan_finds(sizes, edges):
     assert chat_format.overlapping_tokens(ends - sizes, ends, spans).tolist() == scanned
 
 
-def test_the_mask_covers_exactly_what_the_assistant_says(spark, tokenizer):
+@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@given(st.lists(st.sampled_from([*AWKWARD_TEXTS[2:-1], *" \n\t'sé7!\u2003𝄞", "'ll", "</s>", "[INST]"]), min_size=1))
+def test_ids_and_offsets_equal_those_of_another_library(tokenizer, peer, pieces):
+    assert_encoded_alike(tokenizer, peer, "".join(pieces))
+
+
+@pytest.mark.parametrize(("character", "count"), [("\n", 1001), ("\n", 2002), ("\n", 1_100_001), ("x", 1_100_001)])
+def test_a_very_long_run_of_one_character_is_encoded(tokenizer, peer, character, count):
+    assert_encoded_alike(tokenizer, peer, f"<s>{character * count}end")
+
+
+def test_the_mask_covers_exactly_what_the_assistant_says(spark, tokenizer, peer):
     texts = [*AWKWARD_TEXTS, "</s>[INST] ok [/INST]", "<|endoftext|>", "ends in \\", "[", prose(1, 30_000)]
     turns = [(role, text) for text in texts for role in ("user", "assistant")]
     [row] = formatted(spark, tokenizer, [(1, at, *turn) for at, turn in enumerate(turns)][::-1]).values()
     assert [tuple(turn) for turn in row.turns] == [(role, text or "") for role, text in turns]
     assert row.loss_text == "".join(text or "" for text in texts)
-    assert tokenizer.decode(row.token_ids, skip_special_tokens=False) == row.formatted
+    assert peer.decode(row.token_ids, skip_special_tokens=False) == row.formatted
     learned = [token for token, is_learned in zip(row.token_ids, row.loss_mask) if is_learned]
-    assert chat_template.unescape(tokenizer.decode(learned, skip_special_tokens=False)) == row.loss_text
-    assert not {tokenizer.token_to_id(marker) for marker in (*chat_template.MARKERS, "<|endoftext|>")} & set(learned)
+    assert chat_template.unescape(peer.decode(learned, skip_special_tokens=False)) == row.loss_text
+    assert not {peer.token_to_id(marker) for marker in (*chat_template.MARKERS, "<|endoftext|>")} & set(learned)
 
 
 def test_nulls_ties_and_repeated_rows(spark, tokenizer):
@@ -85,12 +113,12 @@ def in_parts(spark, tokenizer, conversations, large_table_paths):
         return spark.createDataFrame(parts.toArrow())
 
 
-def test_the_parts_of_a_long_conversation_add_up_to_one_encoding(tokenizer, conversations, in_parts):
+def test_the_parts_of_a_long_conversation_add_up_to_one_encoding(peer, conversations, in_parts):
     rows = sorted(in_parts.collect(), key=lambda row: row.part)
     for conv_id, turns in conversations.items():
         parts = [row for row in rows if row.conv_id == conv_id]
         rendered, spans = chat_template.render(turn[1:] for turn in turns)
-        whole = tokenizer.encode(rendered, add_special_tokens=False)
+        whole = peer.encode(rendered, add_special_tokens=False)
         learned = {at for span in spans if span.role == "assistant" for at in range(span.start, span.end)}
         assert "".join(part.formatted for part in parts) == rendered
         assert list(chain(*(part.token_ids for part in parts))) == whole.ids
