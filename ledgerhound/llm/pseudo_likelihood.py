@@ -2,7 +2,7 @@
 
 Every word is predicted from the words on both sides by a `window_network`, and a document's score is
 the sum of those log-probabilities. The most frequent words of the corpus are tokens of their own.
-Any other word is predicted as its shape and then spelled byte by byte, so gibberish cannot hide
+Any other word is predicted as its shape and then drawn from the `lexicon`, so gibberish cannot hide
 behind a likely "unknown" token.
 
 The network learns from every word of the corpus by local descent and averaging (McMahan et al.,
@@ -20,17 +20,17 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhound.llm import arrays, blocks, descent, texts, window_network
+from ledgerhound.llm import arrays, blocks, descent, lexicon, texts, window_network
 from ledgerhound.llm.documents import restore, set_aside
+from ledgerhound.llm.lexicon import Lexicon
 from ledgerhound.llm.window_network import BOUNDARY, EMBEDDING, MAX_OUTPUT_WEIGHT, REACH, SHAPES, TOKENS
 from ledgerhound.sources.scratch import workspace
 
 # An epoch visits the corpus in slices between these sixteenths. The small first ones give all tasks a
 # common direction, without which averaging their weights would cancel what they learned.
 SLICE_EDGES = (0, 1, 4, 16)
-# A rarer word never becomes a token, so no more than a million words compete for the places.
+# A rarer word is spelled, so no more than a million words become tokens or enter the lexicon.
 MIN_WORD_SHARE = 1e-6
-END_OF_WORD = ord(" ")
 
 
 @dataclass(frozen=True)
@@ -39,7 +39,7 @@ class LanguageModel:
 
     words: pa.Array
     prior: np.ndarray
-    byte_log_probabilities: np.ndarray
+    lexicon: Lexicon
     weights: np.ndarray
 
     def tokens_of(self, words: pa.Array) -> np.ndarray:
@@ -49,9 +49,9 @@ class LanguageModel:
     def score_block(self, block: pa.Array) -> pa.StructArray:
         words = texts.split_words(block)
         token = self.tokens_of(words.distinct)
-        content, offsets = arrays.from_binary(words.distinct)
-        spelling = arrays.sums(self.byte_log_probabilities[content], offsets) + self.byte_log_probabilities[END_OF_WORD]
-        scores = np.where(token < texts.SHAPES, spelling, 0)[words.codes]
+        is_rare, given_shape = token < texts.SHAPES, np.zeros(len(token))
+        given_shape[is_rare] = self.lexicon.log_probabilities(words.distinct.filter(is_rare), token[is_rare])
+        scores = given_shape[words.codes]
         layers = descent.named_views(self.weights, SHAPES)
         scores += window_network.log_probabilities(layers, self.prior, *_laid_out(words, token))
         return arrays.to_structs(count=np.diff(words.offsets), total=arrays.sums(scores, words.offsets))
@@ -103,26 +103,14 @@ def _frequency_model(docs: DataFrame, seed: int) -> LanguageModel:
     with workspace(docs.sparkSession) as store:
         counted = docs.select("text").mapInArrow(_count_words, "word string, count long")
         stored = store(counted.groupBy("word").agg(F.sum("count").alias("count")), "words", total=F.sum("count"))
-        counts, too_rare = stored.rows, max(1, MIN_WORD_SHARE * (stored.figures["total"] or 0))
-        by_frequency = counts.where(F.col("count") > too_rare).orderBy(F.desc("count"), "word")
+        is_listed = F.col("count") > max(1, MIN_WORD_SHARE * (stored.figures["total"] or 0))
+        by_frequency = stored.rows.where(is_listed).orderBy(F.desc("count"), "word")
         frequent = by_frequency.limit(TOKENS - texts.SHAPES).toArrow()
         words = frequent["word"].combine_chunks()
-        shapes, spelled = 1 + blocks.summed_matrix(counts, partial(_tally_rare_words, words), (256, 2)).T
-    tokens = np.concatenate([shapes[: texts.SHAPES], frequent["count"].to_numpy()])
+        others = lexicon.gather(stored.rows, is_listed, words)
+    tokens = np.concatenate([others.shape_counts, frequent["count"].to_numpy()])
     prior = window_network.prior_of(np.pad(tokens, (0, TOKENS - len(tokens))))
-    return LanguageModel(words, prior, np.log(spelled / spelled.sum()), window_network.initial_weights(seed))
-
-
-def _tally_rare_words(frequent: pa.Array, batches: Iterable[pa.RecordBatch]) -> np.ndarray:
-    """How often each shape and each byte occurs among the other words, as two columns."""
-    shapes, spelled = np.zeros(256), np.zeros(256)
-    for batch in batches:
-        rare = batch.filter(pc.invert(pc.is_in(batch["word"], frequent)))
-        counts, (content, offsets) = rare["count"].to_numpy(), arrays.from_binary(rare["word"])
-        shapes += np.bincount(texts.shapes(rare["word"]), counts, 256)
-        spelled += np.bincount(content, np.repeat(counts, np.diff(offsets)), 256)
-        spelled[END_OF_WORD] += counts.sum()
-    return np.column_stack([shapes, spelled])
+    return LanguageModel(words, prior, others, window_network.initial_weights(seed))
 
 
 def _laid_out(words: texts.Words, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -58,6 +58,14 @@ def test_unseen_text_beats_the_same_words_shuffled_and_those_beat_gibberish(spar
     assert typical < 1.5 < 20 ** (1 / 3) and 60 < shuffled < gibberish
 
 
+def test_a_word_without_a_token_beats_an_unseen_one_of_the_same_letters(spark):
+    words = [f"ka{number:04}lo" for number in range(TOKENS)]
+    trained = pseudo_likelihood.train(documents(spark, [" ".join(words)] * 2), epochs=0)
+    assert words[-1] not in trained.words.to_pylist()
+    seen, unseen = trained.score_block(pa.array([words[-1], words[-1][::-1]])).field("total").to_pylist()
+    assert seen == pytest.approx(math.log(1 / len(words)), abs=0.05) and unseen < seen - 10
+
+
 def test_odd_rows_score_as_they_do_alone(spark, model):
     rows = [(None, phrases(1, 70_000)), *enumerate(AWKWARD_TEXTS), (50, phrases(2)), (50, phrases(2))]
     scored = by_id(pseudo_likelihood.score(with_clashing_columns(table(spark, "documents", rows)).coalesce(1), model))
