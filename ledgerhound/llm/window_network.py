@@ -1,11 +1,15 @@
 """A small network that predicts a masked token from the tokens on both sides of it.
 
 The embeddings of the neighbours are concatenated and pass one hidden layer. Tokens are laid out in a
-square, and the network picks the row and then the column (Li et al., "LightRNN", 2016), so a
-properly normalised prediction over 4,096 tokens costs two softmaxes over 64. Both start from the
+cube, and the network picks one coordinate after another (after Li et al., "LightRNN", 2016), so a
+properly normalised prediction over 4,096 tokens costs three choices among 16. Each starts from the
 corpus frequencies, and the network learns how the context changes them.
+
+A logit `x` multiplies a frequency by `(1 + x / 256) ** 256`. That is close to `exp(x)`, and several
+times cheaper on processors for which NumPy has no vectorised exponential.
 """
 
+import math
 from types import SimpleNamespace
 
 import numpy as np
@@ -14,27 +18,32 @@ from ledgerhound.llm import descent
 
 REACH = 2
 NEIGHBOURS = np.array([step for step in range(-REACH, REACH + 1) if step])
-EMBEDDING, HIDDEN, SIDE = 8, 32, 64
-TOKENS = SIDE * SIDE
+EMBEDDING, HIDDEN = 8, 32
+SIDE, AXES = 16, 3
+TOKENS = SIDE**AXES
+COORDINATES = np.arange(TOKENS)[:, None] // SIDE ** np.arange(AXES) % SIDE
 # The token that stands beyond both ends of a text. It is never predicted.
 BOUNDARY = TOKENS
 SHAPES = {
     "embeddings": (TOKENS + 1, EMBEDDING),
     "hidden": (len(NEIGHBOURS) * EMBEDDING, HIDDEN),
     "hidden_bias": (HIDDEN,),
-    "output": (HIDDEN, 2 * SIDE),
+    "output": (HIDDEN, AXES * SIDE),
 }
-# With output weights within this bound, no logit can overflow or underflow a 32-bit exponential.
+SQUARINGS = 8
+# With output weights within this bound, the factor of a logit cannot overflow or underflow 32 bits.
 MAX_OUTPUT_WEIGHT = 48 / HIDDEN
 # So many places keep their activations in the processor's cache.
-PLACES_AT_ONCE = 512
+PLACES_AT_ONCE = 1024
 
 
 def prior_of(counts: np.ndarray) -> np.ndarray:
-    """For each row of the square: the frequencies of all rows, followed by those of its own columns."""
-    square = counts.reshape(SIDE, SIDE).T
-    rows = square.sum(axis=1)
-    return np.hstack([np.tile(rows / rows.sum(), (SIDE, 1)), square / rows[:, None]]).astype(np.float32)
+    """For each line along the cube's last axis: the frequencies on every axis, given the earlier coordinates."""
+    lines, shares = np.arange(TOKENS // SIDE), []
+    for axis in range(AXES):
+        joint = counts.reshape(-1, SIDE, SIDE**axis).sum(axis=0).T
+        shares.append((joint / np.maximum(joint.sum(axis=1, keepdims=True), 1))[lines % SIDE**axis])
+    return np.hstack(shares).astype(np.float32, order="C")
 
 
 def initial_weights(seed: int) -> np.ndarray:
@@ -45,27 +54,32 @@ def initial_weights(seed: int) -> np.ndarray:
 
 
 def _forward(layers: SimpleNamespace, prior: np.ndarray, tokens: np.ndarray, places: np.ndarray) -> SimpleNamespace:
-    """The activations. Each place has two lines of unnormalised `odds`, for the row and for the column."""
+    """The activations. Each place has a line of unnormalised `odds` for every axis."""
     context = tokens.take(places[:, None] + NEIGHBOURS)
-    column, row = np.divmod(tokens.take(places), SIDE)
+    masked = tokens.take(places)
     inputs = layers.embeddings.take(context, axis=0).reshape(len(places), -1)
     hidden = np.tanh(inputs @ layers.hidden + layers.hidden_bias)
-    odds = hidden @ layers.output
-    np.exp(odds, out=odds)
-    odds *= prior.take(row, axis=0)
+    bases = hidden @ (layers.output / 2**SQUARINGS)
+    bases += 1
+    odds = bases * bases
+    for _ in range(SQUARINGS - 1):
+        odds *= odds
+    odds *= prior.take(masked % len(prior), axis=0)
     odds = odds.reshape(-1, SIDE)
-    truth = np.arange(0, odds.size, SIDE) + np.column_stack([row, column]).ravel()
+    truth = np.arange(0, odds.size, SIDE) + COORDINATES.take(masked, axis=0).ravel()
     totals = odds @ np.ones(SIDE, odds.dtype)
-    return SimpleNamespace(context=context, inputs=inputs, hidden=hidden, odds=odds, truth=truth, totals=totals)
+    return SimpleNamespace(
+        context=context, inputs=inputs, hidden=hidden, bases=bases, odds=odds, truth=truth, totals=totals
+    )
 
 
 def log_probabilities(layers: SimpleNamespace, prior: np.ndarray, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The natural logarithm of the probability of the token at each place, given its neighbours."""
-    probabilities = np.empty(2 * len(places))
+    probabilities = np.empty(AXES * len(places))
     for first in range(0, len(places), PLACES_AT_ONCE):
         state = _forward(layers, prior, tokens, places[first : first + PLACES_AT_ONCE])
-        probabilities[2 * first : 2 * (first + PLACES_AT_ONCE)] = state.odds.take(state.truth) / state.totals
-    return np.log(probabilities[::2] * probabilities[1::2])
+        probabilities[AXES * first : AXES * (first + PLACES_AT_ONCE)] = state.odds.take(state.truth) / state.totals
+    return np.log(math.prod(probabilities[axis::AXES] for axis in range(AXES)))
 
 
 def gradient(layers: SimpleNamespace, prior: np.ndarray, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -74,8 +88,9 @@ def gradient(layers: SimpleNamespace, prior: np.ndarray, tokens: np.ndarray, pla
     slopes, input_errors = descent.named_views(flat, SHAPES), np.empty((len(places), len(layers.hidden)), flat.dtype)
     for first in range(0, len(places), PLACES_AT_ONCE):
         state = _forward(layers, prior, tokens, places[first : first + PLACES_AT_ONCE])
-        error = np.einsum("ij,i->ij", state.odds, 1 / state.totals).reshape(-1, 2 * SIDE)
+        error = np.einsum("ij,i->ij", state.odds, 1 / state.totals).reshape(state.bases.shape)
         error.reshape(-1)[state.truth] -= 1
+        error /= state.bases
         hidden_error = (error @ layers.output.T) * (1 - state.hidden * state.hidden)
         slopes.output += state.hidden.T @ error
         slopes.hidden += state.inputs.T @ hidden_error
