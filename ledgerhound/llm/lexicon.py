@@ -3,9 +3,12 @@
 Words that the corpus repeats are listed with their counts. What the other words of a shape weigh
 together is spread over all spellings, byte by byte, so an ordinary word is far likelier than gibberish
 of the same length, and still no word is impossible.
+
+The list grows with the corpus, so it stays a table. Texts are gathered in shards of bounded size, and
+each shard asks buckets of the list for its distinct words: a word in every text costs one entry a shard.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -13,21 +16,25 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledgerhound.llm import arrays, blocks, texts
+from ledgerhound.sources.scratch import materialize
 
 END_OF_WORD = ord(" ")
+SHARD_BYTES = 4 << 20
+BUCKET_WORDS = 250_000
 
 
 @dataclass(frozen=True)
 class Lexicon:
-    """The sorted 64-bit `hashes` of the listed words and their `counts`: 16 bytes a word, however long it is.
+    """`listed` has the 64-bit `hash` and the `count` of each listed word. A task holds only the rows it needs.
 
     For each shape, `shape_counts` covers all words without a token and `spelled_counts` the unlisted ones.
     """
 
-    hashes: np.ndarray
-    counts: np.ndarray
+    listed: DataFrame | pa.Table | None
     shape_counts: np.ndarray
     spelled_counts: np.ndarray
     byte_log_probabilities: np.ndarray
@@ -35,31 +42,81 @@ class Lexicon:
     def log_probabilities(self, words: pa.Array, shapes: np.ndarray) -> np.ndarray:
         content, offsets = arrays.from_binary(words)
         spelling = arrays.sums(self.byte_log_probabilities[content], offsets) + self.byte_log_probabilities[END_OF_WORD]
-        weights, hashes = np.log(self.spelled_counts)[shapes] + spelling, _hashes(words).to_numpy()
-        entries = np.searchsorted(self.hashes, hashes)
-        inside = np.flatnonzero(entries < len(self.hashes))
-        listed = inside[self.hashes[entries[inside]] == hashes[inside]]
-        weights[listed] = np.logaddexp(weights[listed], np.log(self.counts[entries[listed]]))
+        weights, counts = np.log(self.spelled_counts)[shapes] + spelling, self._counts(_hashes(words))
+        listed = np.flatnonzero(counts)
+        weights[listed] = np.logaddexp(weights[listed], np.log(counts[listed]))
         return weights - np.log(self.shape_counts)[shapes]
 
+    def _counts(self, hashes: pa.Array) -> np.ndarray:
+        listed = self.listed
+        if isinstance(listed, DataFrame):
+            asked = listed.sparkSession.createDataFrame(pa.table({"hash": hashes}))
+            listed = listed.join(F.broadcast(asked), "hash", "left_semi").toArrow()
+        return listed["count"].take(pc.index_in(hashes, listed["hash"])).fill_null(0).to_numpy()
+
 
 def gather(counts: DataFrame, is_listed: Column, tokens: pa.Array) -> Lexicon:
     """The lexicon of a corpus with these `counts` (`word`, `count`), whose `tokens` are predicted without it.
 
-    The hashes of the listed words are collected, so `is_listed` must bound their number. Every shape
-    and byte is counted once more than it occurs.
+    The listed words are kept in scratch space until the application ends. Every shape and byte is
+    counted once more than it occurs.
     """
     hashed = counts.where(is_listed).select(blocks.block_udf(_hashes, "long")("word").alias("hash"), "count")
-    listed = hashed.toArrow().sort_by("hash")
+    listed = materialize(hashed, "lexicon").rows
     tallies = blocks.summed_matrix(counts.withColumn("is_listed", is_listed), partial(_tally, tokens), (256, 3))
     shapes, spelled, letters = 1 + tallies.T
-    return Lexicon(
-        listed["hash"].to_numpy(),
-        listed["count"].to_numpy(),
-        shapes[: texts.SHAPES],
-        spelled[: texts.SHAPES],
-        np.log(letters / letters.sum()),
-    )
+    return Lexicon(listed, shapes[: texts.SHAPES], spelled[: texts.SHAPES], np.log(letters / letters.sum()))
+
+
+def map_with_counts(
+    rows: DataFrame, listed: DataFrame, function: Callable[[pa.Array, pa.Table], pa.Array], result_type: str
+) -> DataFrame:
+    """Add `result`: what `function` gives for blocks of `text` and the rows of `listed` that their words have."""
+    spark = rows.sparkSession
+    blocks.limit_batches(spark)
+    buckets = max(listed.count() // BUCKET_WORDS, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    name = F.arrow_udf(_name_shards, "long")("shard", F.octet_length("text"))
+    # The shards are read twice and must be the same both times.
+    sharded = materialize(rows.withColumn("shard", F.monotonically_increasing_id()).withColumn("shard", name), "shards")
+    ask = partial(_ask, buckets)
+    asked = sharded.rows.select("shard", "text").mapInArrow(ask, "bucket long, shard long, hashes binary")
+    entries = listed.withColumn("bucket", F.pmod("hash", F.lit(buckets))).groupBy("bucket")
+    answers = asked.groupBy("bucket").cogroup(entries).applyInArrow(_answer, "shard long, hashes binary, counts binary")
+
+    def with_result(shard: pa.Table, answered: pa.Table) -> pa.Table:
+        hashes, counts = (arrays.from_binary(answered[column], np.int64)[0] for column in ("hashes", "counts"))
+        known = pa.table({"hash": hashes, "count": counts})
+        results = [function(block["text"], known) for block in blocks.in_blocks(shard.to_batches(), "text")]
+        return shard.drop_columns("shard").append_column("result", pa.chunked_array(results))
+
+    schema = StructType(list(rows.schema)).add("result", StructType.fromDDL(result_type)).toNullable()
+    return sharded.rows.groupBy("shard").cogroup(answers.groupBy("shard")).applyInArrow(with_result, schema)
+
+
+def _name_shards(row_ids: pa.Array, sizes: pa.Array) -> pa.Array:
+    """Gather neighbouring rows into shards, each named after its first row, so that copies of a text spread too."""
+    firsts = np.zeros(len(row_ids), np.int64)
+    for rows in arrays.portions(sizes.fill_null(0).to_numpy(), SHARD_BYTES):
+        firsts[rows] = rows.start
+    return row_ids.take(firsts)
+
+
+def _ask(buckets: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for shard in blocks.whole_groups(batches, "shard", 1):
+        hashes = _hashes(texts.split_words(shard["text"]).distinct).to_numpy()
+        hashes = hashes[np.argsort(hashes % buckets)]
+        starts = arrays.run_starts(hashes % buckets)
+        packed = arrays.to_binary(hashes, np.append(starts, len(hashes)))
+        names = pa.repeat(shard["shard"][0], len(starts))
+        yield pa.record_batch([hashes[starts] % buckets, names, packed], ["bucket", "shard", "hashes"])
+
+
+def _answer(asked: pa.Table, entries: pa.Table) -> pa.Table:
+    hashes, offsets = arrays.from_binary(asked["hashes"], np.int64)
+    counts = entries["count"].take(pc.index_in(hashes, entries["hash"])).fill_null(0).to_numpy()
+    found = np.flatnonzero(counts)
+    packed = [arrays.to_binary(values[found], np.searchsorted(found, offsets)) for values in (hashes, counts)]
+    return pa.table([asked["shard"], *packed], ["shard", "hashes", "counts"])
 
 
 def _hashes(words: pa.Array) -> pa.Array:

@@ -29,19 +29,24 @@ from ledgerhound.sources.scratch import workspace
 # An epoch visits the corpus in slices between these sixteenths. The small first ones give all tasks a
 # common direction, without which averaging their weights would cancel what they learned.
 SLICE_EDGES = (0, 1, 4, 16)
-# A rarer word is spelled, so no more than a million words become tokens or enter the lexicon.
-MIN_WORD_SHARE = 1e-6
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """Tokens below `texts.SHAPES` are shapes, and those from there on the `words`. It can be pickled."""
+    """Tokens below `texts.SHAPES` are shapes, and those from there on the `words`.
+
+    Its lexicon is a table in scratch space, so the model lasts as long as the application.
+    """
 
     words: pa.Array
     prior: np.ndarray
     lexicon: Lexicon
     weights: np.ndarray
 
+    def with_counts(self, listed: pa.Table | None) -> "LanguageModel":
+        """The model with only these rows of the lexicon's table, in which form it can be pickled."""
+        return replace(self, lexicon=replace(self.lexicon, listed=listed))
+
     def tokens_of(self, words: pa.Array) -> np.ndarray:
         found = pc.index_in(words, self.words).fill_null(-1).to_numpy()
         return np.where(found < 0, texts.shapes(words), texts.SHAPES + found)
@@ -72,7 +77,8 @@ def train(
     for epoch in range(epochs):
         for first, end in pairwise(SLICE_EDGES):
             part = docs.select("text").where(sixteenth.between(first, end - 1))
-            moves = blocks.summed_matrix(part, partial(_descend, model, batch_words, rate, seed + epoch), shape)
+            descend = partial(_descend, model.with_counts(None), batch_words, rate, seed + epoch)
+            moves = blocks.summed_matrix(part, descend, shape)
             model = replace(model, weights=model.weights + (moves[1:].ravel() / max(moves[0, 0], 1)).astype(np.float32))
     return model
 
@@ -83,15 +89,22 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     A null or wordless text has no tokens, a likelihood of 0 and a null loss. Only `text` is
     read, so repeated rows score alike. The new columns replace any of the same name.
     """
-    scored = set_aside(docs, scored=blocks.block_udf(model.score_block, "count long, total double")("text"))
+    # The other columns travel under their numbers, so that no name can clash.
+    rows = docs.toDF(*("text" if name.lower() == "text" else f"column_{at}" for at, name in enumerate(docs.columns)))
+    score_block = partial(_score_block, model.with_counts(None))
+    scored = lexicon.map_with_counts(rows, model.lexicon.listed, score_block, "count long, total double")
     return restore(
-        scored,
+        scored.toDF(*set_aside(docs).columns, "scored"),
         n_tokens=F.col("scored.count"),
         pseudo_log_likelihood=F.col("scored.total"),
         loss_per_token=-F.try_divide("scored.total", "scored.count"),
     )
 
 
+def _score_block(model: LanguageModel, block: pa.Array, listed: pa.Table) -> pa.StructArray:
+    return model.with_counts(listed).score_block(block)
+
+
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for block in blocks.in_blocks(batches, "text", blocks.BATCH_BYTES):
         words = texts.split_words(block["text"])
@@ -102,8 +115,9 @@ def _frequency_model(docs: DataFrame, seed: int) -> LanguageModel:
     """The model before training: exact frequencies of the words, and of the shapes and bytes of rare ones."""
     with workspace(docs.sparkSession) as store:
         counted = docs.select("text").mapInArrow(_count_words, "word string, count long")
-        stored = store(counted.groupBy("word").agg(F.sum("count").alias("count")), "words", total=F.sum("count"))
-        is_listed = F.col("count") > max(1, MIN_WORD_SHARE * (stored.figures["total"] or 0))
+        stored = store(counted.groupBy("word").agg(F.sum("count").alias("count")), "words")
+        # A word that occurs once is spelled, or else any gibberish in the corpus would vouch for itself.
+        is_listed = F.col("count") > 1
         by_frequency = stored.rows.where(is_listed).orderBy(F.desc("count"), "word")
         frequent = by_frequency.limit(TOKENS - texts.SHAPES).toArrow()
         words = frequent["word"].combine_chunks()

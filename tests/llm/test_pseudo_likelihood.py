@@ -66,6 +66,22 @@ def test_a_word_without_a_token_beats_an_unseen_one_of_the_same_letters(spark):
     assert seen == pytest.approx(math.log(1 / len(words)), abs=0.05) and unseen < seen - 10
 
 
+def test_a_word_seen_twice_keeps_its_count_among_millions_of_copied_words(spark):
+    words = [f"ka{number:04}lo" for number in range(TOKENS)]
+    trained = pseudo_likelihood.train(documents(spark, [" ".join(words)] * 2 + ["mi " * 10_000] * 300), epochs=0)
+    assert words[-1] not in trained.words.to_pylist()
+    scored = by_id(pseudo_likelihood.score(documents(spark, [words[-1][::-1], *words]).repartition(3), trained))
+    unseen, *seen = (row.pseudo_log_likelihood for row in scored)
+    assert seen == pytest.approx([math.log(2 / (2 * TOKENS + 3_000_000))] * TOKENS, abs=0.01)
+    assert unseen < min(seen) - 10
+
+
+def test_rows_without_any_word_come_back_with_their_columns(spark, model):
+    scored = by_id(pseudo_likelihood.score(with_clashing_columns(documents(spark, [None, "", " "])), model))
+    found = [(row.text, row["with.dot"], row.n_tokens, row.pseudo_log_likelihood) for row in scored]
+    assert found == [(text, "theirs", 0, 0) for text in (None, "", " ")]
+
+
 def test_odd_rows_score_as_they_do_alone(spark, model):
     rows = [(None, phrases(1, 70_000)), *enumerate(AWKWARD_TEXTS), (50, phrases(2)), (50, phrases(2))]
     scored = by_id(pseudo_likelihood.score(with_clashing_columns(table(spark, "documents", rows)).coalesce(1), model))
