@@ -2,10 +2,13 @@
 
 Every word is predicted from the words on both sides by a `window_network`, and a document's score is
 the sum of those log-probabilities. The most frequent words of the corpus are tokens of their own.
-Any other word is predicted as its shape and then drawn from the `lexicon`, so gibberish cannot hide
-behind a likely "unknown" token.
+Any other word is its shape followed by its `word_pieces`, which a second network predicts and both
+read as context, so no text hides behind an "unknown" token. A token is masked together with the rest
+of its word (Kauf and Ivanova, 2023), which makes the product over the pieces a probability of the word.
+That is averaged with the word's probability in the `lexicon` (as in Bengio et al., 2003), because a
+small network cannot remember which of millions of spellings are words.
 
-The network learns from every word of the corpus by local descent and averaging (McMahan et al.,
+The model learns from every word of the corpus by local descent and averaging (McMahan et al.,
 2017): each task improves a copy of the weights on its partition, and Spark averages the copies.
 """
 
@@ -20,28 +23,33 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerhound.llm import arrays, blocks, descent, lexicon, texts, window_network
+from ledgerhound.llm import arrays, blocks, descent, lexicon, texts, window_network, word_pieces
 from ledgerhound.llm.documents import restore, set_aside
 from ledgerhound.llm.lexicon import Lexicon
-from ledgerhound.llm.window_network import BOUNDARY, EMBEDDING, MAX_OUTPUT_WEIGHT, REACH, SHAPES, TOKENS
+from ledgerhound.llm.window_network import BOUNDARY, EMBEDDING, FIRST_PIECE, MAX_OUTPUT_WEIGHT, REACH, SHAPES, TOKENS
 from ledgerhound.sources.scratch import workspace
 
 # An epoch visits the corpus in slices between these sixteenths. The small first ones give all tasks a
 # common direction, without which averaging their weights would cancel what they learned.
 SLICE_EDGES = (0, 1, 4, 16)
+# What the predicted pieces weigh against the lexicon, once their network has learned from any.
+PIECE_SHARE = 0.5
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """Tokens below `texts.SHAPES` are shapes, and those from there on the `words`.
 
-    Its lexicon is a table in scratch space, so the model lasts as long as the application.
+    `priors` and `weights` each have an entry for the network of words and one for that of `pieces`.
+    The lexicon is a table in scratch space, so the model lasts as long as the application.
     """
 
     words: pa.Array
-    prior: np.ndarray
+    pieces: pa.Array
+    priors: tuple[np.ndarray, np.ndarray]
     lexicon: Lexicon
     weights: np.ndarray
+    piece_share: float = 0
 
     def with_counts(self, listed: pa.Table | None) -> "LanguageModel":
         """The model with only these rows of the lexicon's table, in which form it can be pickled."""
@@ -56,9 +64,16 @@ class LanguageModel:
         token = self.tokens_of(words.distinct)
         is_rare, given_shape = token < texts.SHAPES, np.zeros(len(token))
         given_shape[is_rare] = self.lexicon.log_probabilities(words.distinct.filter(is_rare), token[is_rare])
-        scores = given_shape[words.codes]
-        layers = descent.named_views(self.weights, SHAPES)
-        scores += window_network.log_probabilities(layers, self.prior, *_laid_out(words, token))
+        windows, word_of_piece = _windows(words, token, self.pieces)
+        of_tokens, of_pieces = (
+            window_network.log_probabilities(descent.named_views(weights, SHAPES), prior, *_laid_out(rows))
+            for weights, prior, rows in zip(self.weights, self.priors, windows)
+        )
+        scores, rare = given_shape[words.codes], np.flatnonzero(is_rare[words.codes])
+        if share := self.piece_share:
+            predicted = np.bincount(word_of_piece, of_pieces)[rare]
+            scores[rare] = np.logaddexp(scores[rare] + np.log1p(-share), predicted + np.log(share))
+        scores += of_tokens
         return arrays.to_structs(count=np.diff(words.offsets), total=arrays.sums(scores, words.offsets))
 
 
@@ -73,13 +88,16 @@ def train(
     blocks.limit_batches(docs.sparkSession)
     model = _frequency_model(docs, seed)
     sixteenth = F.pmod(F.xxhash64(F.lit(seed), "text"), SLICE_EDGES[-1])
-    shape = (len(model.weights) // EMBEDDING + 1, EMBEDDING)
+    shape = (model.weights.size // EMBEDDING + 1, EMBEDDING)
     for epoch in range(epochs):
         for first, end in pairwise(SLICE_EDGES):
             part = docs.select("text").where(sixteenth.between(first, end - 1))
             descend = partial(_descend, model.with_counts(None), batch_words, rate, seed + epoch)
             moves = blocks.summed_matrix(part, descend, shape)
-            model = replace(model, weights=model.weights + (moves[1:].ravel() / max(moves[0, 0], 1)).astype(np.float32))
+            move = moves[1:].reshape(model.weights.shape) / max(moves[0, 0], 1)
+            model = replace(model, weights=model.weights + move.astype(np.float32))
+            if moves[0, 1]:
+                model = replace(model, piece_share=PIECE_SHARE)
     return model
 
 
@@ -112,7 +130,7 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _frequency_model(docs: DataFrame, seed: int) -> LanguageModel:
-    """The model before training: exact frequencies of the words, and of the shapes and bytes of rare ones."""
+    """The model before training: exact frequencies of the words, and of the shapes and pieces of rare ones."""
     with workspace(docs.sparkSession) as store:
         counted = docs.select("text").mapInArrow(_count_words, "word string, count long")
         stored = store(counted.groupBy("word").agg(F.sum("count").alias("count")), "words")
@@ -122,32 +140,55 @@ def _frequency_model(docs: DataFrame, seed: int) -> LanguageModel:
         frequent = by_frequency.limit(TOKENS - texts.SHAPES).toArrow()
         words = frequent["word"].combine_chunks()
         others = lexicon.gather(stored.rows, is_listed, words)
+        pieces, piece_counts = word_pieces.choose(stored.rows, words)
     tokens = np.concatenate([others.shape_counts, frequent["count"].to_numpy()])
-    prior = window_network.prior_of(np.pad(tokens, (0, TOKENS - len(tokens))))
-    return LanguageModel(words, prior, others, window_network.initial_weights(seed))
+    priors = window_network.prior_of(np.pad(tokens, (0, TOKENS - len(tokens)))), window_network.prior_of(piece_counts)
+    return LanguageModel(words, pieces, priors, others, np.stack([window_network.initial_weights(seed)] * len(priors)))
 
 
-def _laid_out(words: texts.Words, token: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The tokens of all texts with boundaries around each, and the places of the words among them."""
-    places = np.arange(len(words.codes)) + REACH * (arrays.owners(words.offsets) + 1)
-    tokens = np.full(len(words.codes) + REACH * len(words.offsets), BOUNDARY)
-    tokens[places] = token[words.codes]
-    return tokens, places
+def _windows(words: texts.Words, token: np.ndarray, pieces: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+    """The windows around all words and around all pieces, and the word that each piece belongs to.
+
+    A window is a row of the tokens before the masked one, that token, and the tokens after its word.
+    """
+    rare = np.flatnonzero(token < texts.SHAPES)
+    piece, piece_offsets = word_pieces.split(words.distinct.take(rare), pieces)
+    sizes = np.ones(len(token), np.int64)
+    sizes[rare] += np.diff(piece_offsets)
+    starts = arrays.offsets_of(sizes)
+    written = np.repeat(token, sizes)
+    written[arrays.ranges(starts[rare] + 1, sizes[rare] - 1)] = FIRST_PIECE + piece
+
+    bounds, margins = arrays.offsets_of(sizes[words.codes]), REACH * (arrays.owners(words.offsets) + 1)
+    word = arrays.owners(bounds)
+    places, ends = np.arange(len(word)) + margins[word], (bounds[1:] + margins)[word]
+    tokens = np.full(len(word) + REACH * len(words.offsets), BOUNDARY, np.min_scalar_type(BOUNDARY))
+    tokens[places] = written[arrays.ranges(starts[words.codes], sizes[words.codes])]
+    up_to_masked = [tokens.take(places + step) for step in range(-REACH, 1)]
+    rows = np.column_stack([*up_to_masked, *(tokens.take(ends + step) for step in range(REACH))])
+    is_piece = up_to_masked[-1] >= FIRST_PIECE
+    return [rows.compress(~is_piece, axis=0), rows.compress(is_piece, axis=0)], word[is_piece]
+
+
+def _laid_out(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The windows end to end, and the places of their masked tokens."""
+    return windows.ravel(), np.arange(REACH, windows.size, 2 * REACH + 1)
 
 
 def _descend(
     model: LanguageModel, batch_words: int, rate: float, seed: int, batches: Iterable[pa.RecordBatch]
 ) -> np.ndarray:
-    """Train on one partition. Returns its number of words, and below that the change of weights times it."""
-    weights, random, seen = model.weights.copy(), np.random.default_rng(seed), 0
-    layers, optimizer = descent.named_views(weights, SHAPES), descent.Adam(weights, rate)
+    """Train on one partition. Returns its numbers of words and pieces, then the change of weights times the first."""
+    weights, random, seen = model.weights.copy(), np.random.default_rng(seed), np.zeros(EMBEDDING)
+    networks = [(descent.named_views(own, SHAPES), descent.Adam(own, rate)) for own in weights]
     for block in blocks.in_blocks(batches, "text"):
         words = texts.split_words(block["text"])
-        tokens, places = _laid_out(words, model.tokens_of(words.distinct))
-        steps = -(-len(places) // batch_words)
-        # A batch takes evenly spaced words, so that it mixes all the documents of the block.
-        for first in random.permutation(steps):
-            optimizer.step(window_network.gradient(layers, model.prior, tokens, places[first::steps]))
-            layers.output.clip(-MAX_OUTPUT_WEIGHT, MAX_OUTPUT_WEIGHT, out=layers.output)
-        seen += len(places)
-    return seen * np.vstack([np.ones(EMBEDDING), (weights - model.weights).reshape(-1, EMBEDDING)])
+        windows, _ = _windows(words, model.tokens_of(words.distinct), model.pieces)
+        for (layers, optimizer), prior, rows in zip(networks, model.priors, windows):
+            steps = -(-len(rows) // batch_words)
+            # A batch takes evenly spaced tokens, so that it mixes all the documents of the block.
+            for first in random.permutation(steps):
+                optimizer.step(window_network.gradient(layers, prior, *_laid_out(rows[first::steps])))
+                layers.output.clip(-MAX_OUTPUT_WEIGHT, MAX_OUTPUT_WEIGHT, out=layers.output)
+        seen[: len(windows)] += [len(rows) for rows in windows]
+    return np.vstack([seen, seen[0] * (weights - model.weights).reshape(-1, EMBEDDING)])

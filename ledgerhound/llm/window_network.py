@@ -22,10 +22,12 @@ EMBEDDING, HIDDEN = 8, 32
 SIDE, AXES = 16, 3
 TOKENS = SIDE**AXES
 COORDINATES = np.arange(TOKENS)[:, None] // SIDE ** np.arange(AXES) % SIDE
+# A network predicts the tokens of one cube and reads those of two: words, and from here on their pieces.
+FIRST_PIECE = TOKENS
 # The token that stands beyond both ends of a text. It is never predicted.
-BOUNDARY = TOKENS
+BOUNDARY = FIRST_PIECE + TOKENS
 SHAPES = {
-    "embeddings": (TOKENS + 1, EMBEDDING),
+    "embeddings": (BOUNDARY + 1, EMBEDDING),
     "hidden": (len(NEIGHBOURS) * EMBEDDING, HIDDEN),
     "hidden_bias": (HIDDEN,),
     "output": (HIDDEN, AXES * SIDE),
@@ -56,7 +58,7 @@ def initial_weights(seed: int) -> np.ndarray:
 def _forward(layers: SimpleNamespace, prior: np.ndarray, tokens: np.ndarray, places: np.ndarray) -> SimpleNamespace:
     """The activations. Each place has a line of unnormalised `odds` for every axis."""
     context = tokens.take(places[:, None] + NEIGHBOURS)
-    masked = tokens.take(places)
+    masked = tokens.take(places) % TOKENS
     inputs = layers.embeddings.take(context, axis=0).reshape(len(places), -1)
     hidden = np.tanh(inputs @ layers.hidden + layers.hidden_bias)
     bases = hidden @ (layers.output / 2**SQUARINGS)
@@ -98,5 +100,5 @@ def gradient(layers: SimpleNamespace, prior: np.ndarray, tokens: np.ndarray, pla
         input_errors[first : first + PLACES_AT_ONCE] = hidden_error @ layers.hidden.T
     context = tokens.take(places[:, None] + NEIGHBOURS).ravel()
     for dimension, errors in enumerate(input_errors.reshape(-1, EMBEDDING).T):
-        slopes.embeddings[:, dimension] = np.bincount(context, errors, TOKENS + 1)
+        slopes.embeddings[:, dimension] = np.bincount(context, errors, BOUNDARY + 1)
     return flat

@@ -76,6 +76,18 @@ def test_a_word_seen_twice_keeps_its_count_among_millions_of_copied_words(spark)
     assert unseen < min(seen) - 10
 
 
+def test_words_without_a_token_are_predicted_from_their_neighbours_and_predict_them(spark):
+    frequent = " ".join(f"ka{number:04}lo" for number in range(TOKENS))
+    pairs = ["turavi estora", "milone ulanka", "vianor rasomi", "oresta nekatu"]
+    paired = [" ".join(random.Random(seed).sample(pairs, len(pairs))) for seed in range(200)]
+    docs = documents(spark, [f"{frequent} {text}" for text in paired] + [frequent]).coalesce(1)
+    trained = pseudo_likelihood.train(docs, epochs=2, batch_words=256)
+    assert not set(" ".join(pairs).split()) & set(trained.words.to_pylist())
+    texts = ["turavi estora milone ulanka vianor rasomi", "turavi ulanka milone estora vianor rasomi"]
+    usual, swapped = by_id(pseudo_likelihood.score(documents(spark, texts), trained))
+    assert usual.pseudo_log_likelihood > swapped.pseudo_log_likelihood + 2
+
+
 def test_rows_without_any_word_come_back_with_their_columns(spark, model):
     scored = by_id(pseudo_likelihood.score(with_clashing_columns(documents(spark, [None, "", " "])), model))
     found = [(row.text, row["with.dot"], row.n_tokens, row.pseudo_log_likelihood) for row in scored]
