@@ -90,3 +90,11 @@ def test_a_row_id_that_is_also_a_key_does_not_mislead_the_weighted_lookup(spark,
     table = spark.range(101).selectExpr("id AS key", "if(id = 100, 20, 1) AS weight", "id AS found")
     joined = joins.weighted_lookup(rows, table, "key", weight="weight", row_id="id")
     assert [row.found for row in joined.collect()] == [100] * 20
+
+
+def test_the_weighted_lookup_keeps_columns_with_dots_and_backticks(spark):
+    rows = spark.range(2).select(F.col("id").alias("key"), "id", F.lit(7).alias("a.b"), F.lit(8).alias("c`d"))
+    table = spark.range(1).selectExpr("id AS key", "1 AS weight", "9 AS found")
+    joined = joins.weighted_lookup(rows, table, "key", weight="weight", row_id="id")
+    assert joined.columns == [*rows.columns, "found"]
+    assert sorted(joined.collect()) == [(0, 0, 7, 8, 9), (1, 1, 7, 8, None)]
