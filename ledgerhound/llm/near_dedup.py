@@ -25,9 +25,9 @@ PROFILE_OVERHEAD_BYTES = 2048
 def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Add `class_id`, the smallest `doc_id` of each document's class, and `class_size`, its number of rows.
 
-    Two texts are linked if they are equal or if the weighted Jaccard similarity of their TF-IDF
-    shingles reaches the threshold. Copies count once in the document frequencies, so a flood of them
-    takes no weight from their shingles.
+    Two texts are linked if they are equal or if the weighted Jaccard similarity of their shingles
+    reaches the threshold, by TF-IDF or by their counts alone. Copies count once in the document
+    frequencies, and no flood of near copies can undo a link by counts.
 
     A null text is empty, and texts without words are linked only to their exact copies. A repeated
     row is a copy. Null ids are passed over when a class is named, so `class_id` is null only if all
@@ -89,7 +89,7 @@ def _classes(docs: DataFrame, similarity: Similarity) -> Materialized:
 def _followers(profiles: DataFrame) -> DataFrame:
     """The members of each `bucket` but its `leader`, which is the text with the least weight of its own."""
     size = F.length("hashes") + F.length("weights") + PROFILE_OVERHEAD_BYTES
-    text = F.struct((F.col("shared") / F.col("total")).alias("typicality"), "digest", size.alias("bytes"))
+    text = F.struct((F.col("shared")[0] / F.col("total")[0]).alias("typicality"), "digest", size.alias("bytes"))
     members = profiles.select(text.alias("text"), F.posexplode("bands").alias("band", "bucket"))
     leaders = members.groupBy("bucket").agg(F.count("*").alias("count"), F.max("text").alias("leader"))
     placed = members.withColumn("place", F.xxhash64("text.digest", "band"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerhound.llm import arrays, blocks
-from ledgerhound.llm.weighted_minhash import Similarity
+from ledgerhound.llm.weighted_minhash import WEIGHTINGS, Similarity
 from ledgerhound.operators.joins import weighted_lookup
 
 # The profiles in one tile. A task holds two tiles at a time.
@@ -67,26 +67,27 @@ def _hold_meetings(similarity: Similarity, batches: Iterable[pa.RecordBatch]) ->
 def _forest(meeting: pa.RecordBatch, similarity: Similarity) -> Iterator[tuple[str, str]]:
     components = meeting["component"].dictionary_encode()
     names, label = components.dictionary.to_pylist(), components.indices.to_numpy().copy()
-    total, shared = meeting["total"].to_numpy(), meeting["shared"].to_numpy()
+    total, shared = (meeting[name].flatten().to_numpy().reshape(-1, WEIGHTINGS) for name in ("total", "shared"))
     hashes, offsets = arrays.from_binary(meeting["hashes"], np.uint64)
-    weights, _ = arrays.from_binary(meeting["weights"], np.float64)
+    weights = arrays.from_binary(meeting["weights"], np.float64)[0].reshape(-1, WEIGHTINGS)
     shingle, sizes = pa.array(hashes).dictionary_encode().indices.to_numpy(), np.diff(offsets)
     earlier_bands = meeting["bands"].flatten().to_numpy().reshape(len(meeting), -1)[:, : meeting["band"][0].as_py()]
     answers = meeting["answers"].to_numpy(zero_copy_only=False)
-    own_weights = np.zeros(len(hashes))
+    own_weights = np.zeros(weights.shape)
     for probe in np.flatnonzero(meeting["asks"].to_numpy(zero_copy_only=False)):
         answers[probe] = False
         at_most = np.minimum(shared, shared[probe])
-        possible = similarity.is_reached(at_most, total + total[probe] - at_most)
+        possible = similarity.is_reached(at_most, total + total[probe] - at_most).any(axis=1)
         others = np.flatnonzero(answers & possible & (label != label[probe]))
         others = others[(earlier_bands[others] != earlier_bands[probe]).all(axis=1)]
         if not len(others):
             continue
         own, theirs = slice(offsets[probe], offsets[probe + 1]), arrays.ranges(offsets[others], sizes[others])
         own_weights[shingle[own]] = weights[own]
-        smaller = np.minimum(own_weights[shingle[theirs]], weights[theirs])
+        smaller = np.minimum(own_weights.take(shingle[theirs], axis=0), weights.take(theirs, axis=0))
         own_weights[shingle[own]] = 0
         overlap = arrays.sums(smaller, arrays.offsets_of(sizes[others]))
-        joined = np.unique(label[others[similarity.is_reached(overlap, total[others] + total[probe] - overlap)]])
+        is_similar = similarity.is_reached(overlap, total[others] + total[probe] - overlap).any(axis=1)
+        joined = np.unique(label[others[is_similar]])
         yield from ((names[label[probe]], names[other]) for other in joined)
         label[np.isin(label, joined)] = label[probe]

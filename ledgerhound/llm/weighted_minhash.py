@@ -4,6 +4,10 @@ Document frequencies are exact. The texts are stored in shards of bounded size.
 shingle hashes, packed and counted, to buckets of the hash range, and each bucket answers with the
 frequencies of those that occur in two texts or more. A shingle in every text thus costs one entry
 per shard, and no task ever holds more than a shard or a bucket.
+
+Near copies make their own shingles frequent while their edits stay rare, so by TF-IDF the same two
+texts drift apart as their group grows. Every text is therefore weighed twice: by the counts of its
+shingles, which no other text can change, and by TF-IDF, which looks past differing boilerplate.
 """
 
 from collections.abc import Iterable, Iterator
@@ -26,7 +30,10 @@ SHARD_BYTES = 4 << 20
 # Shards and buckets are few and large, so it takes this many times the usual tasks to even them out.
 MORE_TASKS = 4
 SHINGLES_AT_ONCE = 512
-PROFILE_TYPE = "digest string, total double, shared double, hashes binary, weights binary, bands array<long>"
+WEIGHTINGS = 2
+PROFILE_TYPE = (
+    "digest string, total array<double>, shared array<double>, hashes binary, weights binary, bands array<long>"
+)
 
 
 @dataclass(frozen=True)
@@ -84,19 +91,22 @@ def signature(hashes: np.ndarray, weights: np.ndarray, samples: int, seed: int)
     Two weighted sets agree in each sample with a probability equal to their weighted Jaccard
     similarity. A sample is the element with the smallest `a` together with its level `t`; the random
     `r`, `c` and `beta` behind them depend only on the element, the sample's number and the seed.
+    Several rows of `weights` share those draws, and each gives a row of samples.
     """
     keys = arrays.scramble(arrays.scramble(np.array([seed])) + np.arange(3 * samples, dtype=np.uint64))
-    best, chosen, each = np.full(samples, np.inf), np.zeros(samples, np.uint64), np.arange(samples)
+    shape = (*weights.shape[:-1], samples)
+    best, chosen, each = np.full(shape, np.inf), np.zeros(shape, np.uint64), np.indices(shape, sparse=True)
     for first in range(0, len(hashes), SHINGLES_AT_ONCE):
         part = slice(first, first + SHINGLES_AT_ONCE)
         draws = _uniforms(hashes[part], keys.view(np.uint32).reshape(6, samples)[:5])
         r, c, beta = -np.log(next(draws) * next(draws)), -np.log(next(draws) * next(draws)), next(draws)
-        t = np.floor(np.log(weights[part], dtype=np.float32) / r + beta)
+        t = np.floor(np.log(weights[..., None, part], dtype=np.float32) / r + beta)
         log_a = np.log(c) - r * (t - beta + 1)
-        winner = log_a.argmin(axis=1)
-        sample = arrays.scramble(hashes[part][winner] ^ arrays.scramble(t[each, winner].astype(np.int64)))
-        chosen = np.where(log_a[each, winner] < best, sample, chosen)
-        best = np.minimum(best, log_a[each, winner])
+        winner = log_a.argmin(axis=-1)
+        won = (*each, winner)
+        sample = arrays.scramble(hashes[part][winner] ^ arrays.scramble(t[won].astype(np.int64)))
+        chosen = np.where(log_a[won] < best, sample, chosen)
+        best = np.minimum(best, log_a[won])
     return chosen
 
 
@@ -114,10 +124,11 @@ def _uniforms(hashes: np.ndarray, key_rows: np.ndarray) -> Iterator[np.ndarray]:
 def profiles(distinct_texts: DataFrame, similarity: Similarity, store: Store) -> Materialized:
     """What is needed to compare those of the texts (`digest`, `text`) that can have a near duplicate.
 
-    A shingle weighs `count * (1 + ln((1 + texts) / (1 + texts with it)))`. One that no other text
-    has adds to the `total` weight but to no overlap, so only the `shared` ones are listed in `hashes`
-    and `weights`. If they weigh less than the threshold's share of the total, the text is provably
-    alone and gets no row. `bands` holds a hash for each band of the signature of all its shingles.
+    A shingle has two weights: `count`, and `count * (1 + ln((1 + texts) / (1 + texts with it)))`. One
+    that no other text has adds to the `total` weights but to no overlap, so only the `shared` ones are
+    listed in `hashes` and `weights`. If both ways they weigh less than the threshold's share of the
+    total, the text is provably alone and gets no row. `bands` holds a hash for each band of the two
+    signatures of all its shingles.
     """
     spark = distinct_texts.sparkSession
     blocks.limit_batches(spark)
@@ -181,21 +192,26 @@ def _profile_shard(similarity: Similarity, text_count: int, shard: pa.Table, ans
     for block in blocks.in_blocks(shard.to_batches(), "text"):
         hashes, counts, offsets = shingles(block["text"], similarity.shingle_words)
         entry = pc.index_in(hashes, known).fill_null(len(known)).to_numpy()
-        weights, listed = counts * rarity[entry], np.flatnonzero(entry < len(known))
+        weights, listed = np.column_stack([counts, counts * rarity[entry]]), np.flatnonzero(entry < len(known))
         listed_offsets = np.searchsorted(listed, offsets)
         total, shared = arrays.sums(weights, offsets), arrays.sums(weights[listed], listed_offsets)
-        chosen = np.flatnonzero((shared > 0) & similarity.is_reached(shared, total))
-        bands = np.zeros((len(chosen), similarity.bands), np.int64)
+        chosen = np.flatnonzero(((shared > 0) & similarity.is_reached(shared, total)).any(axis=1))
+        bands = np.zeros((len(chosen), WEIGHTINGS * similarity.bands), np.int64)
         for row, (start, end) in enumerate(zip(offsets[chosen], offsets[chosen + 1])):
             bands[row] = _bands(hashes[start:end], weights[start:end], similarity)
-        packed = [arrays.to_binary(values[listed], listed_offsets) for values in (hashes, weights)]
-        rows = pa.table([block["digest"], total, shared, *packed], ["digest", "total", "shared", "hashes", "weights"])
-        band_lists = arrays.to_lists(bands.ravel(), similarity.bands * np.arange(len(chosen) + 1))
-        parts.append(rows.take(chosen).append_column("bands", band_lists))
+        packed_hashes = arrays.to_binary(hashes[listed], listed_offsets)
+        packed_weights = arrays.to_binary(weights[listed].ravel(), WEIGHTINGS * listed_offsets)
+        columns = [block["digest"], _row_lists(total), _row_lists(shared), packed_hashes, packed_weights]
+        rows = pa.table(columns, ["digest", "total", "shared", "hashes", "weights"])
+        parts.append(rows.take(chosen).append_column("bands", _row_lists(bands)))
     return pa.concat_tables(parts)
 
 
+def _row_lists(matrix: np.ndarray) -> pa.ListArray:
+    return arrays.to_lists(matrix.ravel(), matrix.shape[1] * np.arange(len(matrix) + 1))
+
+
 def _bands(hashes: np.ndarray, weights: np.ndarray, similarity: Similarity) -> np.ndarray:
-    samples = signature(hashes, weights, similarity.bands * similarity.band_rows, similarity.seed)
+    samples = signature(hashes, weights.T.copy(), similarity.bands * similarity.band_rows, similarity.seed).ravel()
     numbered = arrays.scramble(samples + np.arange(len(samples), dtype=np.uint64))
-    return numbered.reshape(similarity.bands, -1).sum(axis=1).view(np.int64)
+    return numbered.reshape(-1, similarity.band_rows).sum(axis=1).view(np.int64)

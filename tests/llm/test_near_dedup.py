@@ -23,14 +23,15 @@ def plain_classes(texts, threshold=0.8):
     counts = {text: shingles(text) for text in texts}
     frequencies = Counter(shingle for found in counts.values() for shingle in found)
     rarity = {shingle: 1 + math.log((1 + len(counts)) / (1 + frequency)) for shingle, frequency in frequencies.items()}
-    totals = {text: sum(count * rarity[shingle] for shingle, count in found.items()) for text, found in counts.items()}
     classes = {text: {text} for text in counts}
-    for one, other in combinations(counts, 2):
-        common = counts[one].keys() & counts[other].keys()
-        overlap = sum(min(counts[one][shingle], counts[other][shingle]) * rarity[shingle] for shingle in common)
-        if overlap and overlap >= threshold * (totals[one] + totals[other] - overlap):
-            merged = classes[one] | classes[other]
-            classes.update(dict.fromkeys(merged, merged))
+    for weight in (rarity, dict.fromkeys(rarity, 1)):
+        totals = {text: sum(count * weight[shingle] for shingle, count in counts[text].items()) for text in counts}
+        for one, other in combinations(counts, 2):
+            common = counts[one].keys() & counts[other].keys()
+            overlap = sum(min(counts[one][shingle], counts[other][shingle]) * weight[shingle] for shingle in common)
+            if overlap and overlap >= threshold * (totals[one] + totals[other] - overlap):
+                merged = classes[one] | classes[other]
+                classes.update(dict.fromkeys(merged, merged))
     members = [[at for at, other in enumerate(texts) if other in classes[text]] for text in texts]
     return [(ids[0], len(ids)) for ids in members]
 
@@ -70,6 +71,20 @@ def test_no_link_is_lost_in_buckets_that_span_many_tiles_and_classes(spark, as_i
     assert classes_of(documents(spark, texts), Similarity(bands=8, band_rows=1)) == expected
 
 
+@pytest.mark.parametrize("copies", [2, 300])
+def test_near_copies_stay_together_however_many_there_are(spark, copies):
+    original = prose(1, 300)
+    texts = [original, *(edited(original, 5, seed) for seed in range(copies)), prose(2, 300)]
+    assert classes_of(documents(spark, texts)) == [(0, copies + 1)] * (copies + 1) + [(copies + 1, 1)]
+
+
+def test_texts_that_differ_only_in_frequent_boilerplate_are_linked(spark):
+    footers = [prose(1, 30), prose(2, 30)]
+    texts = [f"{prose(3, 200)} {footer}" for footer in footers]
+    texts += [f"{prose(seed, 60)} {footers[seed % 2]}" for seed in range(4, 64)]
+    assert classes_of(documents(spark, texts)) == [(0, 2)] * 2 + [(at, 1) for at in range(2, len(texts))]
+
+
 def test_exactly_one_row_of_each_class_stays(spark):
     one, other = prose(1, 300), prose(2, 300)
     rows = [(None, one), (7, one), (5, edited(one, 1, 1)), (8, other), (8, other)]
