@@ -4,17 +4,16 @@ from dataclasses import replace
 from decimal import ROUND_HALF_UP, Decimal
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from ledgerhound import schemas
 from ledgerhound.functions.features import SizeLimits, size_band
 from ledgerhound.functions.totals import amount_lost
 from ledgerhound.operators import scoring
-from ledgerhound.operators.joins import measured_lookup
 from ledgerhound.operators.quantiles import exact_quantiles
 from ledgerhound.operators.ranking import totals_from_here
-from ledgerhound.sources.scratch import materialize
+from ledgerhound.sources.scratch import Materialized, materialize
 
 
 def compare_rule_sets(ledger: DataFrame) -> DataFrame:
@@ -58,18 +57,18 @@ def backtest_receiver_blocks(fact: DataFrame) -> DataFrame:
         "stopped_honest": F.count_if(~is_fraud),
         "stopped_honest_amount": F.sum(F.when(~is_fraud, amount)),
     }
+    payments, hour = _from_first_fraud(fact), ["receiver_account", "step"]
     # Counting per hour first leaves the busiest receiver no more rows than the ledger has hours.
-    per_hour = fact.groupBy("receiver_account", "step").agg(*(total.alias(name) for name, total in stopped.items()))
+    per_hour = _grouped_in_portions(payments, *hour).agg(*(total.alias(name) for name, total in stopped.items()))
     so_far = F.sum("stopped_frauds").over(Window.partitionBy("receiver_account").orderBy("step"))
     marked = per_hour.withColumn("frauds_so_far", so_far).where("frauds_so_far > 0")
     marked = marked.withColumn("fraud_limit", F.col("frauds_so_far") - F.col("stopped_frauds"))
     hours = materialize(marked, "receiver-hours", most=F.max("frauds_so_far"))
 
     accounts = hours.rows.groupBy("receiver_account").agg(F.max("frauds_so_far").alias("fraud_limit"))
-    pairs = fact.where(~is_fraud).groupBy("sender_account", "receiver_account").agg(F.max("step").alias("step"))
-    limits = replace(hours, rows=hours.rows.select("receiver_account", "step", "fraud_limit"))
-    hit = measured_lookup(pairs, limits, ["receiver_account", "step"], ["sender_account"]).where("fraud_limit > 0")
-    senders = hit.groupBy("sender_account").agg(F.max("fraud_limit").alias("fraud_limit"))
+    limits = replace(hours, rows=hours.rows.where("fraud_limit > 0").select(*hour, "fraud_limit"))
+    hit = payments.where(~is_fraud).join(_by_measured_size(limits), hour).select("sender_account", "fraud_limit")
+    senders = _grouped_in_portions(hit, "sender_account").agg(F.max("fraud_limit").alias("fraud_limit"))
     credits = [
         fact.sparkSession.range(1, (hours.figures["most"] or 0) + 1).toDF("fraud_limit"),
         accounts.select("fraud_limit", F.lit(1).alias("blocked_accounts")),
@@ -83,6 +82,29 @@ def backtest_receiver_blocks(fact: DataFrame) -> DataFrame:
     return totals.withColumns(amounts).orderBy("fraud_limit")
 
 
+def _from_first_fraud(fact: DataFrame) -> DataFrame:
+    """Each receiver's payments from the hour of its first fraud on. No other can cause or meet a block."""
+    frauds = fact.where("is_fraud").select("receiver_account", "step")
+    firsts = _grouped_in_portions(frauds, "receiver_account").agg(F.min("step").alias("first_step"))
+    joined = fact.join(_by_measured_size(materialize(firsts, "first-frauds")), "receiver_account")
+    later = joined.where("step >= first_step").select(*frauds.columns, "sender_account", "is_fraud", "amount")
+    return materialize(later, "blockable").rows
+
+
+def _by_measured_size(table: Materialized) -> DataFrame:
+    """One side of a join. Left to itself, Spark broadcasts millions of rows if their files are small."""
+    return table.rows.hint("broadcast" if table.is_small else "merge")
+
+
+def _grouped_in_portions(rows: DataFrame, *keys: str) -> GroupedData:
+    """`groupBy` for keys that are mostly distinct, of which a task would otherwise hold a whole file split's worth.
+
+    The rows are first dealt into portions of Spark's advisory size. Dealing by a hash of the keys
+    instead of the keys themselves leaves Spark free to split a hot one.
+    """
+    return rows.withColumn("_lot", F.hash(*keys)).hint("rebalance", "_lot").groupBy(*keys)
+
+
 def size_limits_from_fraud(fact: DataFrame, current: SizeLimits = SizeLimits()) -> SizeLimits:
     """Start High-Value at the median fraud and Extreme at the upper quartile; no fraud, no change."""
     fields = {0.5: "high_value", 0.75: "extreme"}

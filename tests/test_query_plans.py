@@ -10,8 +10,10 @@ from ledgerhound.operators.parsing import parse_ledger_lines
 from ledgerhound.plans.loading import build_warehouse
 from ledgerhound.queries import executive, features, investigation, narration, profiles, questions, scoring
 from ledgerhound.queries.catalog import all_queries
+from ledgerhound.reports import calibration
 from ledgerhound.session import temporary_settings
 from ledgerhound.sources.inputs import input_path, read_input
+from tests.builders import fact_of, payment
 
 QUERIES = all_queries()
 ANALYSES = [name for name in QUERIES if not name.startswith(("features", "streams", "tables"))]
@@ -93,6 +95,15 @@ def test_only_the_senders_asked_about_are_aggregated(spark, small_dir, query):
     assert sources and all(re.search("BroadcastHashJoin.*LeftSemi", source) for source in sources)
 
 
+def test_receiver_blocks_neither_group_the_whole_ledger_nor_broadcast_large_tables(spark, plans, monkeypatch):
+    monkeypatch.setattr("ledgerhound.sources.scratch.BROADCAST_MAX_ROWS", 0)
+    fact = fact_of(spark, [payment(step, step=step, isfraud=int(step == 2)) for step in (1, 2, 3)])
+    assert [row.stopped_honest for row in calibration.backtest_receiver_blocks(fact).collect()] == [1]
+    over_ledger = [plan for plan in plans if re.search("LocalTableScan|ExistingRDD", plan)]
+    assert over_ledger and not any(re.search(r"Aggregate\(keys?=\[[^\]]*(step|sender)", plan) for plan in over_ledger)
+    assert not any("BroadcastHashJoin [receiver_account" in plan for plan in plans)
+
+
 def test_exploring_scans_the_ledger_four_times_at_most(spark, sample_dir, plans):
     plans.append(plan_of(profiles.explore_ledger(spark, sample_dir)))
     assert sum(len(re.findall(r"FileScan parquet \[step#", plan)) for plan in plans) in (3, 4)
