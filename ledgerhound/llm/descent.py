@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Mapping
+from itertools import accumulate, pairwise
 from types import SimpleNamespace
 
 import numpy as np
@@ -15,7 +16,7 @@ def weight_count(shapes: Shapes) -> int:
 
 def named_views(weights: np.ndarray, shapes: Shapes) -> SimpleNamespace:
     """The vector seen as named matrices. Writing to one of them changes the vector."""
-    parts = np.split(weights, np.cumsum([math.prod(shape) for shape in shapes.values()])[:-1])
+    parts = (weights[start:end] for start, end in pairwise(accumulate(map(math.prod, shapes.values()), initial=0)))
     return SimpleNamespace(**{name: part.reshape(shape) for (name, shape), part in zip(shapes.items(), parts)})
 
 
@@ -31,7 +32,13 @@ class Adam:
         # The tiny term keeps the averages of unused weights out of the slow subnormal numbers.
         gradient = gradient + 1e-15
         self.steps += 1
-        self.mean += 0.1 * (gradient - self.mean)
-        self.square += 0.001 * (gradient * gradient - self.square)
+        spare = np.square(gradient)
+        for average, latest, share in ((self.square, spare, 0.001), (self.mean, gradient, 0.1)):
+            latest -= average
+            latest *= share
+            average += latest
         rate = self.rate * math.sqrt(1 - 0.999**self.steps) / (1 - 0.9**self.steps)
-        self.weights -= rate * self.mean / (np.sqrt(self.square) + 1e-8)
+        move, scale = np.multiply(self.mean, rate, out=gradient), np.sqrt(self.square, out=spare)
+        scale += 1e-8
+        move /= scale
+        self.weights -= move

@@ -153,21 +153,26 @@ def _windows(words: texts.Words, token: np.ndarray, pieces: pa.Array) -> tuple[l
     """
     rare = np.flatnonzero(token < texts.SHAPES)
     piece, piece_offsets = word_pieces.split(words.distinct.take(rare), pieces)
-    sizes = np.ones(len(token), np.int64)
-    sizes[rare] += np.diff(piece_offsets)
-    starts = arrays.offsets_of(sizes)
-    written = np.repeat(token, sizes)
-    written[arrays.ranges(starts[rare] + 1, sizes[rare] - 1)] = FIRST_PIECE + piece
-
-    bounds, margins = arrays.offsets_of(sizes[words.codes]), REACH * (arrays.owners(words.offsets) + 1)
-    word = arrays.owners(bounds)
-    places, ends = np.arange(len(word)) + margins[word], (bounds[1:] + margins)[word]
-    tokens = np.full(len(word) + REACH * len(words.offsets), BOUNDARY, np.min_scalar_type(BOUNDARY))
-    tokens[places] = written[arrays.ranges(starts[words.codes], sizes[words.codes])]
-    up_to_masked = [tokens.take(places + step) for step in range(-REACH, 1)]
-    rows = np.column_stack([*up_to_masked, *(tokens.take(ends + step) for step in range(REACH))])
-    is_piece = up_to_masked[-1] >= FIRST_PIECE
-    return [rows.compress(~is_piece, axis=0), rows.compress(is_piece, axis=0)], word[is_piece]
+    sizes = np.zeros(len(token), np.int64)
+    sizes[rare] = np.diff(piece_offsets)
+    lengths = sizes.take(words.codes)
+    bounds = arrays.offsets_of(lengths)
+    # So many words and boundaries stand before the pieces of each word.
+    others = np.arange(1, len(bounds)) + REACH * (arrays.owners(words.offsets) + 1)
+    word, number = arrays.owners(bounds), np.arange(bounds[-1])
+    word_places, piece_places, ends = bounds[:-1] + others - 1, number + others.take(word), bounds[1:] + others
+    to_source = arrays.offsets_of(sizes).take(words.codes) - bounds[:-1]
+
+    tokens = np.full(len(lengths) + len(word) + REACH * len(words.offsets), BOUNDARY, np.min_scalar_type(BOUNDARY))
+    tokens[word_places] = token.astype(tokens.dtype).take(words.codes)
+    tokens[piece_places] = (FIRST_PIECE + piece).astype(tokens.dtype).take(number + to_source.take(word))
+    return [_around(tokens, word_places, ends), _around(tokens, piece_places, ends.take(word))], word
+
+
+def _around(tokens: np.ndarray, places: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    firsts = places - REACH
+    up_to_masked = [tokens[step:].take(firsts) for step in range(REACH + 1)]
+    return np.column_stack([*up_to_masked, *(tokens[step:].take(ends) for step in range(REACH))])
 
 
 def _laid_out(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -188,7 +193,8 @@ def _descend(
             steps = -(-len(rows) // batch_words)
             # A batch takes evenly spaced tokens, so that it mixes all the documents of the block.
             for first in random.permutation(steps):
-                optimizer.step(window_network.gradient(layers, prior, *_laid_out(rows[first::steps])))
+                batch = rows.take(np.arange(first, len(rows), steps), axis=0)
+                optimizer.step(window_network.gradient(layers, prior, *_laid_out(batch)))
                 layers.output.clip(-MAX_OUTPUT_WEIGHT, MAX_OUTPUT_WEIGHT, out=layers.output)
         seen[: len(windows)] += [len(rows) for rows in windows]
     return np.vstack([seen, seen[0] * (weights - model.weights).reshape(-1, EMBEDDING)])

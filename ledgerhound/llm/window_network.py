@@ -10,6 +10,7 @@ times cheaper on processors for which NumPy has no vectorised exponential.
 """
 
 import math
+from collections.abc import Iterator
 from types import SimpleNamespace
 
 import numpy as np
@@ -36,7 +37,9 @@ SQUARINGS = 8
 # With output weights within this bound, the factor of a logit cannot overflow or underflow 32 bits.
 MAX_OUTPUT_WEIGHT = 48 / HIDDEN
 # So many places keep their activations in the processor's cache.
-PLACES_AT_ONCE = 1024
+PLACES_AT_ONCE = 512
+# Where each token's embedding lies among all of them, counted in pairs of numbers.
+EMBEDDING_PAIRS = np.arange((BOUNDARY + 1) * EMBEDDING // 2).reshape(BOUNDARY + 1, -1)
 
 
 def prior_of(counts: np.ndarray) -> np.ndarray:
@@ -55,50 +58,63 @@ def initial_weights(seed: int) -> np.ndarray:
     return weights
 
 
-def _forward(layers: SimpleNamespace, prior: np.ndarray, tokens: np.ndarray, places: np.ndarray) -> SimpleNamespace:
-    """The activations. Each place has a line of unnormalised `odds` for every axis."""
-    context = tokens.take(places[:, None] + NEIGHBOURS)
-    masked = tokens.take(places) % TOKENS
-    inputs = layers.embeddings.take(context, axis=0).reshape(len(places), -1)
-    hidden = np.tanh(inputs @ layers.hidden + layers.hidden_bias)
-    bases = hidden @ (layers.output / 2**SQUARINGS)
-    bases += 1
-    odds = bases * bases
-    for _ in range(SQUARINGS - 1):
-        odds *= odds
-    odds *= prior.take(masked % len(prior), axis=0)
-    odds = odds.reshape(-1, SIDE)
-    truth = np.arange(0, odds.size, SIDE) + COORDINATES.take(masked, axis=0).ravel()
-    totals = odds @ np.ones(SIDE, odds.dtype)
-    return SimpleNamespace(
-        context=context, inputs=inputs, hidden=hidden, bases=bases, odds=odds, truth=truth, totals=totals
-    )
+def _context(tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
+    firsts = places - REACH
+    return np.column_stack([tokens[REACH + step :].take(firsts) for step in NEIGHBOURS])
+
+
+def _forward(layers: SimpleNamespace, prior: np.ndarray, context: np.ndarray, masked: np.ndarray) -> Iterator[tuple]:
+    """Slices of the places with their activations, which the caller may overwrite.
+
+    Each place has a line of unnormalised `odds` for every axis. NumPy is slow to broadcast over short
+    rows, so operands are given the same shape beforehand.
+    """
+    most, masked = min(len(masked), PLACES_AT_ONCE), masked % TOKENS
+    biases, output = layers.hidden_bias[None].repeat(most, axis=0), layers.output / 2**SQUARINGS
+    line_starts, ones = np.arange(0, most * AXES * SIDE, SIDE), np.ones(SIDE, output.dtype)
+    lines = masked % len(prior)
+    for first in range(0, len(masked), PLACES_AT_ONCE):
+        part = slice(first, first + PLACES_AT_ONCE)
+        inputs = layers.embeddings.take(context[part], axis=0).reshape(-1, len(layers.hidden))
+        hidden = inputs @ layers.hidden
+        hidden += biases[: len(hidden)]
+        np.tanh(hidden, out=hidden)
+        bases = hidden @ output
+        bases += 1
+        odds = bases * bases
+        for _ in range(SQUARINGS - 1):
+            odds *= odds
+        odds *= prior.take(lines[part], axis=0)
+        totals = odds.reshape(-1, SIDE) @ ones
+        truth = line_starts[: len(totals)] + COORDINATES.take(masked[part], axis=0).ravel()
+        yield part, inputs, hidden, bases, odds, truth, totals
 
 
 def log_probabilities(layers: SimpleNamespace, prior: np.ndarray, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The natural logarithm of the probability of the token at each place, given its neighbours."""
-    probabilities = np.empty(AXES * len(places))
-    for first in range(0, len(places), PLACES_AT_ONCE):
-        state = _forward(layers, prior, tokens, places[first : first + PLACES_AT_ONCE])
-        probabilities[AXES * first : AXES * (first + PLACES_AT_ONCE)] = state.odds.take(state.truth) / state.totals
-    return np.log(math.prod(probabilities[axis::AXES] for axis in range(AXES)))
+    probabilities = np.empty((len(places), AXES))
+    for part, *_, odds, truth, totals in _forward(layers, prior, _context(tokens, places), tokens.take(places)):
+        probabilities[part] = (odds.take(truth) / totals).reshape(-1, AXES)
+    return np.log(math.prod(probabilities.T))
 
 
 def gradient(layers: SimpleNamespace, prior: np.ndarray, tokens: np.ndarray, places: np.ndarray) -> np.ndarray:
     """The gradient of the summed negative `log_probabilities`, laid out like the weights."""
     flat = np.zeros(descent.weight_count(SHAPES), layers.output.dtype)
-    slopes, input_errors = descent.named_views(flat, SHAPES), np.empty((len(places), len(layers.hidden)), flat.dtype)
-    for first in range(0, len(places), PLACES_AT_ONCE):
-        state = _forward(layers, prior, tokens, places[first : first + PLACES_AT_ONCE])
-        error = np.einsum("ij,i->ij", state.odds, 1 / state.totals).reshape(state.bases.shape)
-        error.reshape(-1)[state.truth] -= 1
-        error /= state.bases
-        hidden_error = (error @ layers.output.T) * (1 - state.hidden * state.hidden)
-        slopes.output += state.hidden.T @ error
-        slopes.hidden += state.inputs.T @ hidden_error
-        slopes.hidden_bias += np.einsum("ij->j", hidden_error)
-        input_errors[first : first + PLACES_AT_ONCE] = hidden_error @ layers.hidden.T
-    context = tokens.take(places[:, None] + NEIGHBOURS).ravel()
-    for dimension, errors in enumerate(input_errors.reshape(-1, EMBEDDING).T):
-        slopes.embeddings[:, dimension] = np.bincount(context, errors, BOUNDARY + 1)
+    slopes, context = descent.named_views(flat, SHAPES), _context(tokens, places)
+    to_hidden, to_inputs, ones = layers.output.T.copy(), layers.hidden.T.copy(), np.ones(PLACES_AT_ONCE, flat.dtype)
+    # Seen as complex numbers, the errors are added to their embeddings two at a time.
+    pair = np.result_type(flat, np.complex64)
+    pair_slopes = slopes.embeddings.view(pair).ravel()
+    for part, inputs, hidden, bases, error, truth, totals in _forward(layers, prior, context, tokens.take(places)):
+        np.subtract.at(error.ravel(), truth, totals)
+        bases *= totals.repeat(SIDE).reshape(bases.shape)
+        error /= bases
+        slopes.output += hidden.T @ error
+        hidden_error = error @ to_hidden
+        hidden_error *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
+        slopes.hidden += inputs.T @ hidden_error
+        slopes.hidden_bias += ones[: len(hidden)] @ hidden_error
+        input_errors = (hidden_error @ to_inputs).view(pair)
+        np.add.at(pair_slopes, EMBEDDING_PAIRS.take(context[part], axis=0).ravel(), input_errors.ravel())
     return flat

@@ -39,29 +39,39 @@ def choose(counts: DataFrame, whole_words: pa.Array) -> tuple[pa.Array, np.ndarr
 
 def split(words: pa.Array, keys: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The tokens of the words' pieces, and the offsets between the words."""
-    cuts, sizes, offsets = _cut(words)
-    triple, pair = (pc.index_in(_keys(cuts[:, :size]), keys).fill_null(-1).to_numpy() for size in (3, 2))
-    ranks = np.searchsorted(keys.to_numpy(), BYTE_KEYS)[cuts]
-    is_piece = np.arange(3) < sizes[:, None]
-    for size, rank in ((2, pair), (3, triple)):
-        joined = (sizes >= size) & (rank >= 0)
-        ranks[joined, 0], is_piece[joined, 1:size] = rank[joined], False
-    return TOKEN_OF_RANK[ranks[is_piece]], arrays.offsets_of(is_piece.ravel())[3 * offsets]
+    cuts, offsets = _cut(words)
+    whole = _ranks(cuts, keys)
+    broken = np.flatnonzero(whole < 0)
+    parts, byte_ranks = cuts[broken], _ranks(BYTE_KEYS, keys)
+    pair, sizes, counts = _ranks(_prefix(parts, 2), keys), parts & 3, np.ones(len(cuts), np.int64)
+    counts[broken] = sizes - (pair >= 0)
+    ranks, starts = np.repeat(whole, counts), arrays.offsets_of(counts)
+    ranks[starts[broken]] = np.where(pair >= 0, pair, byte_ranks[parts >> 24])
+    # After a pair, the last byte takes the place of the second.
+    ranks[starts[broken] + 1] = byte_ranks[parts >> 16 & 255]
+    ranks[starts[broken + 1] - 1] = byte_ranks[parts >> (32 - 8 * sizes) & 255]
+    return TOKEN_OF_RANK.take(ranks), starts[offsets]
 
 
-def _cut(words: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Rows of three bytes, how many of each row are in use, and the offsets between the words' rows."""
-    content, bounds = arrays.from_binary(words)
-    lengths = np.diff(bounds)
-    offsets = arrays.offsets_of(lengths // 3 + 1)
-    cuts, sizes = np.full(3 * offsets[-1], END_OF_WORD), np.full(offsets[-1], 3)
-    cuts[arrays.ranges(3 * offsets[:-1], lengths)] = content
-    sizes[offsets[1:] - 1] = lengths % 3 + 1
-    return cuts.reshape(-1, 3), sizes, offsets
+def _ranks(pieces: np.ndarray, keys: pa.Array) -> np.ndarray:
+    return pc.index_in(pieces, keys).fill_null(-1).to_numpy()
 
 
-def _keys(pieces: np.ndarray) -> np.ndarray:
-    return sum(column << shift for column, shift in zip(pieces.T, (24, 16, 8))) + pieces.shape[1]
+def _cut(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of the words' cuts, and the offsets between the words."""
+    content, bounds = arrays.from_binary(pc.binary_join_element_wise(words.cast(pa.string()), "", chr(END_OF_WORD)))
+    counts = (np.diff(bounds) + 2) // 3
+    offsets = arrays.offsets_of(counts)
+    starts = np.repeat(bounds[:-1] - 3 * offsets[:-1], counts) + np.arange(0, 3 * offsets[-1], 3)
+    four_bytes = np.ndarray(len(content), ">u4", np.pad(content, (0, 4)), strides=1)
+    cuts, last = _prefix(four_bytes[starts].astype(np.int64), 3), offsets[1:] - 1
+    cuts[last] = _prefix(cuts[last], bounds[1:] - starts[last])
+    return cuts, offsets
+
+
+def _prefix(cuts: np.ndarray, size: np.ndarray | int) -> np.ndarray:
+    """The keys of the first `size` bytes."""
+    return cuts & (-1 << (32 - 8 * size)) | size
 
 
 def _to_split(whole_words: pa.Array, batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
@@ -72,10 +82,10 @@ def _to_split(whole_words: pa.Array, batches: Iterable[pa.RecordBatch]) -> Itera
 
 def _candidates(whole_words: pa.Array, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for words, counts in _to_split(whole_words, batches):
-        cuts, sizes, offsets = _cut(words)
-        weights = np.repeat(counts, np.diff(offsets))
+        cuts, offsets = _cut(words)
+        sizes, weights = cuts & 3, np.repeat(counts, np.diff(offsets))
         for size in (2, 3):
-            found = pa.array(_keys(cuts[sizes >= size, :size])).dictionary_encode()
+            found = pa.array(_prefix(cuts[sizes >= size], size)).dictionary_encode()
             totals = np.bincount(found.indices.to_numpy(), weights[sizes >= size])
             yield pa.record_batch({"key": found.dictionary, "count": totals.astype(np.int64)})
 

@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -49,6 +50,19 @@ def test_the_gradient_matches_numerical_derivatives(random_network):
         assert change.sum() == pytest.approx(2 * slopes @ step, rel=1e-4)
 
 
+def test_a_large_batch_has_the_gradient_of_its_parts_without_keeping_all_their_errors(random_network):
+    (weights, prior), count = random_network, 100_000
+    layers, places = descent.named_views(weights, SHAPES), np.arange(2, count + 2)
+    tokens = np.random.default_rng(3).integers(0, TOKENS, count + 4, np.uint16)
+    tracemalloc.start()
+    whole = window_network.gradient(layers, prior, tokens, places)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    parts = [window_network.gradient(layers, prior, tokens, part) for part in np.array_split(places, 7)]
+    np.testing.assert_allclose(whole, sum(parts), atol=1e-8)
+    assert peak_bytes < 64 * count
+
+
 def test_unseen_text_beats_the_same_words_shuffled_and_those_beat_gibberish(spark, model):
     words = phrases(1000).split()
     texts = [words, random.Random(1).sample(words, len(words)), [f"{word}qz" for word in words]]
